@@ -13,7 +13,7 @@ from pyspark.sql.types import DecimalType
 
 from tallymill.functions.dates import floor_divide
 from tallymill.functions.money import exact_mean, to_cents
-from tallymill.operators.quantiles import histogram
+from tallymill.operators.quantiles import histogram, with_median
 from tallymill.operators.skew import split_hot_keys
 from tallymill.plans.merge import join_tables
 from tallymill.sources.tables import BankTables, DataFolder
@@ -32,7 +32,9 @@ def _mark_kept_by_windows(rows: DataFrame, sigmas: int, passes: int) -> DataFram
     spread = {"mean": F.avg(remaining).over(customer), "deviation": F.stddev_samp(remaining).over(customer)}
     limit = F.col("deviation") * sigmas * _TOLERANCE
     survivor = F.when((limit > 0) & (F.abs(remaining - F.col("mean")) > limit), None).otherwise(remaining)
-    rows = rows.withColumn("remaining", F.col("cents").cast("double"))
+    # Measured from the median, even the largest amounts keep their cents as doubles.
+    rows = with_median(rows, ["customer_id"], F.col("cents"), "median")
+    rows = rows.withColumn("remaining", (F.col("cents") - F.col("median")).cast("double"))
     for _ in range(passes):
         rows = rows.withColumns(spread).select("customer_id", "cents", survivor.alias("remaining"))
     return rows.withColumns({"weight": F.lit(1), "kept": remaining.isNotNull()})

@@ -78,7 +78,8 @@ def _name_chances(groups: DataFrame) -> DataFrame:
     # A name's reordered aliases must not make its own words look common.
     in_order = F.col("alias") == F.array_join(F.sort_array(F.split("alias", " ")), " ")
     uses = names.where(in_order).select(F.explode(F.array_distinct(F.split("alias", " "))).alias("word"))
-    share = (F.col("count") - 1 + UNSEEN_WORD_COUNT) / max(name_count, 1)
+    # Nor must the two records being compared, each of which may spell the name its own way.
+    share = (F.greatest(F.col("count") - 2, F.lit(0)) + UNSEEN_WORD_COUNT) / max(name_count, 1)
     surplus = F.greatest(F.max("size") - PLAUSIBLE_IDS, F.lit(0)) / bearer_count
     return (
         salted_join(mentions, uses.groupBy("word").count(), ["word"])

@@ -35,9 +35,10 @@ def start_opening_matches(
     copied = openings.dropDuplicates(["change_id", "changed_at"]).withColumn(
         "lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1)))
     )
-    opened_at = F.col("changed_at")
+    # An interval of whole days would follow the session's daylight saving time; one of seconds does not.
+    reach = F.make_interval(secs=F.lit(within.total_seconds()))
     matches = divided.join(copied, ["account_id", "lane"]).where(
-        F.col("received_at").between(opened_at - F.lit(within), opened_at + F.lit(within))
+        F.col("received_at").between(F.col("changed_at") - reach, F.col("changed_at") + reach)
     )
     shown = ("delivery_id", "change_id", "account_id", "transaction_id", "amount", "customer_id", "account_type")
     return target.append(matches.select(*shown), large_state=True)
