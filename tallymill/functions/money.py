@@ -54,10 +54,14 @@ def signed_amount() -> Column:
     return F.when(kind == DEPOSIT, amount).when(kind == WITHDRAWAL, -amount).otherwise(0).cast(MONEY)
 
 
+def amount_of(kind: str, amount: Column | None = None) -> Column:
+    """A transaction's amount if it is of the given `flow_kind`, else null."""
+    return F.when(flow_kind() == kind, F.col("amount") if amount is None else amount)
+
+
 def flow_totals(amount: Column | None = None) -> list[Column]:
     """Aggregates: `total_deposit` and `total_withdrawal` of a group of transactions."""
-    kind, amount = flow_kind(), F.col("amount") if amount is None else amount
-    return [total(F.when(kind == name, amount)).alias(f"total_{name}") for name in (DEPOSIT, WITHDRAWAL)]
+    return [total(amount_of(kind, amount)).alias(f"total_{kind}") for kind in (DEPOSIT, WITHDRAWAL)]
 
 
 def log_size() -> Column:

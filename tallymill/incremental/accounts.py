@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill import schemas
 from tallymill.incremental.messages import CHANGE_ORDER, is_close
-from tallymill.operators.rows import greatest_per_key, stack
+from tallymill.operators.rows import last_per_key, stack
 from tallymill.operators.skew import join_dimension
 from tallymill.sources.tables import DataFolder
 from tallymill.sources.upsert_table import UpsertTable
@@ -31,7 +31,7 @@ def apply_changes(table: UpsertTable, changes: DataFrame) -> None:
     A log touches most accounts, so the table is written as a new snapshot and not as a change set.
     """
     logged = changes.select(*schemas.ACCOUNT_CHANGES.names).where(F.isnotnull("account_id"))
-    last = checkpoint(greatest_per_key(logged, ["account_id"], CHANGE_ORDER))
+    last = checkpoint(last_per_key(logged, ["account_id"], CHANGE_ORDER))
     details = [name for name in last.columns if name != "account_id"]
     stored = table.read()
 

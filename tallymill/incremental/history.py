@@ -7,7 +7,7 @@ from tallymill.functions.dates import month_label, month_number, utc_date
 from tallymill.functions.money import total
 from tallymill.incremental.messages import CHANGE_ORDER, is_close
 from tallymill.operators.ordered import OrderedGroups
-from tallymill.operators.rows import drop_incomplete, greatest_per_key, is_complete, least_per_key, stack
+from tallymill.operators.rows import drop_incomplete, first_per_key, is_complete, last_per_key, stack
 from tallymill.sources.export import overwrite_table
 from tallymill.sources.tables import DataFolder, read_table
 from tallymill.workspace import new_folder
@@ -56,9 +56,10 @@ def attach_account_state(feed: DataFrame, changes: DataFrame) -> DataFrame:
 def _monthly_states(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     """Each account's stored state, and its last usable change of every month that has one."""
     columns = ["account_id", "account_type", "balance"]
-    stored = least_per_key(drop_incomplete(accounts.select(*columns)), ["account_id"], [-F.col("balance"), "account_type"])
+    preference = [F.desc("balance"), "account_type"]
+    stored = first_per_key(drop_incomplete(accounts.select(*columns)), ["account_id"], preference)
     usable = changes.where(F.isnotnull("account_id") & (is_close() | is_complete(columns)))
-    logged = greatest_per_key(usable.withColumn("closed", is_close()), ["account_id", "month"], CHANGE_ORDER)
+    logged = last_per_key(usable.withColumn("closed", is_close()), ["account_id", "month"], CHANGE_ORDER)
     states = stack([stored.withColumns({"month": F.lit(_BEFORE_THE_LOG), "closed": F.lit(False)}), logged])
     return states.select(*columns, "month", "closed")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import midnight_utc, month_start, utc_date
-from tallymill.operators.rows import drop_incomplete, greatest_per_key
+from tallymill.operators.rows import drop_incomplete, last_per_key
 
 # Later entries win; the id settles entries of the same instant.
 MESSAGE_ORDER = ("received_at", "delivery_id")
@@ -20,7 +20,7 @@ def is_close() -> Column:
 
 def latest_messages(feed: DataFrame) -> DataFrame:
     """The last complete message of each transaction id. Earlier ones are redeliveries or have been corrected."""
-    return greatest_per_key(drop_incomplete(feed), ["transaction_id"], MESSAGE_ORDER)
+    return last_per_key(drop_incomplete(feed), ["transaction_id"], MESSAGE_ORDER)
 
 
 def monthly_batches(feed: DataFrame) -> Iterator[DataFrame]:

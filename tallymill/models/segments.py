@@ -30,7 +30,7 @@ def describe_customers(tables: BankTables) -> DataFrame:
     )
     rows = merged_sum("rows")
     return (
-        credit_holders(by_account, tables)
+        credit_holders(by_account, tables, "customer_id")
         .groupBy("customer_id")
         .agg(
             F.log(rows).alias("log_count"),

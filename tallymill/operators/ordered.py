@@ -1,9 +1,9 @@
-"""Running totals and neighbours within ordered groups of any size.
+"""Running totals, neighbours and row numbers within ordered groups of any size.
 
-A plain window sorts a whole group in one task. Here a large group is cut into consecutive blocks at fence values taken
+A plain window sorts a whole group in one task. Here a hot group is cut into consecutive blocks at fence values taken
 from a sample. Windows run inside the blocks, and a summary with one row per block carries results across the fences.
 The number of fences follows the width of the cluster and not the size of the data, so fences and summaries can be
-broadcast. A group too small to have a fence is a single block and takes no part in the summary.
+broadcast. A group that fits one task has no fence, is a single block and takes no part in the summary.
 
 Rows that lie exactly on a fence form a block of their own. They are all tied, so their results come from the summary
 alone and they can be spread over tasks freely. That is what keeps a huge run of equal rows out of any one task.
@@ -15,11 +15,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallymill.operators.skew import SAMPLE_SEED, key_hash, piece_count
+from tallymill.operators.skew import PIECES_PER_TASK, SAMPLES_PER_PIECE, key_hash, piece_count, sample_pieces
 from tallymill.workspace import checkpoint
 
-SAMPLES_PER_BLOCK = 32
-
 _BLOCK = "_block"
 _SPREAD = "_spread"
 _CARRY = "_carry"
@@ -37,15 +35,14 @@ class OrderedGroups:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample_from: DataFrame | None = None
     ) -> "OrderedGroups":
-        """Cut groups into blocks. No keys means one group of all rows.
+        """Cut hot groups into blocks. No keys means one group of all rows.
 
         The rows are read several times, so checkpoint costly ones. Fences come from `sample_from` if it is given.
         """
-        blocks = piece_count(rows.sparkSession)
-        fences = _choose_fences(rows if sample_from is None else sample_from, keys, order, blocks)
-        fenced = rows.withColumn("_hash", key_hash(keys)).join(F.broadcast(fences), "_hash", "left")
-        block = F.when(F.isnotnull("_fences"), _block_number(F.struct(*order), F.col("_fences"), blocks))
-        return cls(fenced.select(*rows.columns, block.alias(_BLOCK)), tuple(keys), tuple(order))
+        fences = _choose_fences(rows if sample_from is None else sample_from, keys, order)
+        if fences is None:
+            return cls(rows.withColumn(_BLOCK, F.lit(None).cast("int")), tuple(keys), tuple(order))
+        return cls(_number_blocks(rows, fences, keys, order), tuple(keys), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
@@ -114,7 +111,7 @@ class OrderedGroups:
         self, per_block: dict[str, Column], carried: dict[str, Column], added: dict[str, Column]
     ) -> "OrderedGroups":
         """Aggregate each block, run windows over those summaries, and combine them with windows inside the blocks."""
-        grouped = self.blocked.withColumn("_group", F.struct(F.isnotnull(_BLOCK), *self.keys))
+        grouped = self.blocked.withColumn("_group", F.struct(F.isnotnull(_BLOCK).alias("_is_cut"), *self.keys))
         summary = (
             grouped.where(F.isnotnull(_BLOCK))
             .groupBy("_group", _BLOCK)
@@ -129,12 +126,25 @@ class OrderedGroups:
         return replace(self, blocked=extended)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1 without gaps or repeats. Tied rows take consecutive numbers in any order."""
-    # Once checkpointed, the tie-breaker is ordinary data and survives a rerun of any later task.
-    untied = checkpoint(rows.withColumn("_tie_break", F.monotonically_increasing_id()))
-    counted = OrderedGroups.of(untied, keys, [*order, "_tie_break"]).running_sums(_rows=F.lit(1))
-    return counted.rows.select(*rows.columns, F.col("_rows_through").alias(name))
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, sections: Sequence[str]) -> DataFrame:
+    """Number rows in `order` without gaps or repeats, from 1 in each section. Tied rows take consecutive numbers.
+
+    Each value of the `sections` columns must cover one unbroken stretch of the order, and there must be few of them.
+    Tasks sort one range of the order each and are then told how many rows the ranges before theirs hold.
+    """
+    # With the source partition as the last criterion, even a run of identical rows is divided among ranges.
+    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    # Once checkpointed, the places are ordinary data and survive a rerun of any later task.
+    placed = checkpoint(ranged.drop("_source").sortWithinPartitions(*order).withColumns(places))
+    earlier_rows = F.sum("rows").over(Window.partitionBy(*sections).orderBy("_range")) - F.col("rows")
+    shifts = (
+        placed.groupBy(*sections, "_range")
+        .agg(F.count("*").alias("rows"), F.min("_place").alias("first_place"))
+        .select(*sections, "_range", (earlier_rows - F.col("first_place") + 1).alias("_shift"))
+    )
+    shifted = placed.join(F.broadcast(shifts), [*sections, "_range"])
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
 def _carry(field: str) -> Column:
@@ -145,27 +155,39 @@ def _on_fence() -> Column:
     return F.col(_BLOCK) % 2 == 1
 
 
-def _choose_fences(rows: DataFrame, keys: Sequence[str], order: Sequence[str], blocks: int) -> DataFrame:
-    """The sorted fences of each large group, about `blocks` in all, checkpointed so that all readers agree."""
-    fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(rows.count(), 1))
-    sample = rows.select(*keys, *order).sample(fraction, SAMPLE_SEED)
-    return checkpoint(
+def _choose_fences(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """The sorted fences of each hot group, checkpointed so that all readers agree. None if no group is hot."""
+    sample = sample_pieces(rows.select(*keys, *order))
+    if sample is None:
+        return None
+    fences = checkpoint(
         sample.select(key_hash(keys).alias("_hash"), F.struct(*order).alias("position"))
         .withColumn("place", F.row_number().over(Window.partitionBy("_hash").orderBy("position")))
-        .where(F.col("place") % SAMPLES_PER_BLOCK == 0)
         .groupBy("_hash")
-        .agg(F.sort_array(F.collect_set("position")).alias("_fences"))
+        .agg(
+            F.count("*").alias("samples"),
+            F.collect_set(F.when(F.col("place") % SAMPLES_PER_PIECE == 0, F.col("position"))).alias("fences"),
+        )
+        .where(F.col("samples") > PIECES_PER_TASK * SAMPLES_PER_PIECE)
+        .select("_hash", F.sort_array("fences").alias("_fences"))
     )
-
-
-def _block_number(position: Column, fences: Column, blocks: int) -> Column:
-    """By binary search: 2i - 1 for a position on fence i, and 2i for one between fences i and i + 1."""
-    strides = F.lit([1 << power for power in range(blocks.bit_length(), -1, -1)])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(fences, passed + stride - 1) <= position, passed + stride).otherwise(passed)
-
-    def number(passed: Column) -> Column:
-        return passed * 2 - F.when(F.get(fences, passed - 1) == position, 1).otherwise(0)
-
-    return F.aggregate(strides, F.lit(0), advance, number)
+    return None if fences.isEmpty() else fences
+
+
+def _number_blocks(rows: DataFrame, fences: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's block: 2i - 1 on fence i, 2i between fences i and i + 1, and null in a group without fences.
+
+    The binary search is one projection per step. A higher-order function would fall out of generated code, and the
+    whole list of fences would then be copied into every row.
+    """
+    position, passed = F.col("_position"), F.col("_passed")
+    searching = rows.withColumns({"_hash": key_hash(keys), "_position": F.struct(*order), "_passed": F.lit(0)})
+    searching = searching.join(F.broadcast(fences), "_hash", "left")
+    for power in range(piece_count(rows.sparkSession).bit_length(), -1, -1):
+        further = passed + (1 << power)
+        step = F.when(F.get("_fences", further - 1) <= position, further).otherwise(passed)
+        searching = searching.withColumn("_passed", step)
+    on_fence = F.get("_fences", passed - 1).eqNullSafe(position)
+    block = F.when(F.isnotnull("_fences"), passed * 2 - on_fence.cast("int"))
+    # A generator keeps later filters on the block from being pushed down, which would spell the search out in them.
+    return searching.select(*rows.columns, F.explode(F.array(block)).alias(_BLOCK))

@@ -4,7 +4,7 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,22 +42,15 @@ def stack_named(tables: Iterable[tuple[str, DataFrame]], label: str) -> DataFram
     return stack(table.select(F.lit(name).alias(label), "*") for name, table in tables)
 
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """For each key, the whole row that comes last in `order`.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """For each key, the whole row that comes first in `order`.
 
-    This is an aggregate and not a ranking window, so every task passes on only its own best row of a key.
+    Spark applies a rank limit before the shuffle as well, so every task passes on only its own first row of a key.
     """
-    return _pick(rows, keys, F.max_by(F.struct(*_other_columns(rows, keys)), F.struct(*order)))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """For each key, the whole row that comes first in `order`."""
-    return _pick(rows, keys, F.min_by(F.struct(*_other_columns(rows, keys)), F.struct(*order)))
-
-
-def _other_columns(rows: DataFrame, keys: Sequence[str]) -> list[str]:
-    return [column for column in rows.columns if column not in keys]
-
-
-def _pick(rows: DataFrame, keys: Sequence[str], winner: Column) -> DataFrame:
-    return rows.groupBy(*keys).agg(winner.alias("_winner")).select(*keys, "_winner.*").select(*rows.columns)
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, the whole row that comes last when the `order` columns ascend."""
+    return first_per_key(rows, keys, [F.desc(column) for column in order])

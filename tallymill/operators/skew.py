@@ -1,6 +1,7 @@
 """Joins and splits that keep tasks balanced when a few keys hold much of the data.
 
-Hot keys are found in a sample. The sample only decides how work is spread; results never depend on it.
+Hot keys are found in a sample whose size follows the width of the cluster and not the size of the data. The sample only
+decides how work is spread; results never depend on it.
 """
 
 from collections.abc import Sequence
@@ -10,11 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+from tallymill.session import BROADCAST_LIMIT_BYTES, MIN_HOT_KEY_ROWS
+from tallymill.workspace import checkpoint
+
 MAX_PIECES = 100_000
-SAMPLE_FRACTION = 0.01
+PIECES_PER_TASK = 2
+SAMPLES_PER_PIECE = 64
 SAMPLE_SEED = 1
-MIN_SAMPLED_ROWS = 10
 
 _BYTES_PER_FIELD = 8
 _JOINS_THAT_KEEP_THE_LEFT_SIDE = ("inner", "left", "left_semi", "left_anti")
@@ -23,7 +26,7 @@ _JOINS_THAT_KEEP_THE_LEFT_SIDE = ("inner", "left", "left_semi", "left_anti")
 def piece_count(spark: SparkSession) -> int:
     """Into how many even pieces to cut a table so that each is about half of one shuffle task's work."""
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return min(2 * tasks, MAX_PIECES)
+    return min(PIECES_PER_TASK * tasks, MAX_PIECES)
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -31,23 +34,33 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
+def sample_pieces(rows: DataFrame) -> DataFrame | None:
+    """About `SAMPLES_PER_PIECE` rows for each piece of a table, or None if it is too small to hold a hot key."""
+    spark, row_count = rows.sparkSession, rows.count()
+    min_hot_rows = MIN_HOT_KEY_ROWS.value(spark)
+    if row_count <= min_hot_rows:
+        return None
+    rows_per_piece = max(row_count / piece_count(spark), min_hot_rows / PIECES_PER_TASK, SAMPLES_PER_PIECE)
+    return rows.sample(SAMPLES_PER_PIECE / rows_per_piece, SAMPLE_SEED)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Map the `key_hash` of each key with more than one piece of the rows to the number of pieces it fills.
+    """Map the `key_hash` of each key with more than one task's share of the rows to the number of pieces it fills.
 
-    Fewer than `piece_count` keys can each hold more than a piece, which bounds the result.
+    There are fewer such keys than tasks, which bounds the result.
     """
-    sample = rows.select(*keys).sample(SAMPLE_FRACTION, SAMPLE_SEED)
-    counts = sample.groupBy(key_hash(keys).alias("hash")).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    pieces = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).select(
-        "hash", F.ceil(share * piece_count(rows.sparkSession)).alias("pieces")
-    )
-    return dict(pieces.where(F.col("pieces") > 1).collect())
+    sample = sample_pieces(rows.select(*keys))
+    if sample is None:
+        return {}
+    pieces = sample.groupBy(key_hash(keys)).agg(F.ceil(F.count("*") / SAMPLES_PER_PIECE).alias("pieces"))
+    return dict(pieces.where(F.col("pieces") > PIECES_PER_TASK).collect())
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def split_hot_keys(
+    rows: DataFrame, keys: Sequence[str], sample_from: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of keys that fit one task, and the rows of the few keys that do not (None if there are none)."""
-    hot = find_hot_keys(rows, keys)
+    hot = find_hot_keys(rows if sample_from is None else sample_from, keys)
     if not hot:
         return rows, None
     is_hot = key_hash(keys).isin(*hot)
@@ -60,12 +73,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     Spark's own estimate is of little use after a join or a filter. A session that has turned broadcast joins off
     is taken at its word.
     """
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    spark = rows.sparkSession
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * (len(rows.columns) + 1)
     [(size,)] = rows.agg(F.sum(row_bytes)).collect()
-    return (size or 0) <= BROADCAST_LIMIT_BYTES
+    return (size or 0) <= BROADCAST_LIMIT_BYTES.value(spark)
 
 
 def salted_join(
@@ -73,7 +87,9 @@ def salted_join(
 ) -> DataFrame:
     """An equi-join that spreads each hot key of `left` over several tasks and copies its `right` rows to all of them.
 
-    `sample_from` stands in for `left` in the search for hot keys, where `left` is a stream or costly to compute.
+    `sample_from` stands in for `left` in the search for hot keys, where `left` is a stream or costly to compute. An
+    unfiltered Parquet table serves best: its rows are counted from file footers and only its key columns are read.
+
     The salt is the number of the partition that a row comes from. That separates even identical rows and, unlike a
     random salt, comes out the same when a lost task is run again.
     """
@@ -110,3 +126,13 @@ def join_dimension(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     return salted_join(facts, dimension, keys, how, sample_from)
+
+
+def drop_unique_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Leave out nearly all rows whose key occurs once, and no others, to narrow a search for repeats.
+
+    Only key hashes are counted, which is far less to shuffle than the rows. A hash collision lets a unique key through.
+    """
+    hashed = rows.withColumn("_key", key_hash(keys))
+    repeated = checkpoint(hashed.groupBy("_key").count().where(F.col("count") > 1).select("_key"))
+    return join_dimension(hashed, repeated, ["_key"], "left_semi").select(*rows.columns)

@@ -1,34 +1,86 @@
-"""The three summaries of the merged table."""
+"""The three summaries of the merged table.
+
+All three are sums, so they are defined on a roll-up, in which a row stands for any number of merged rows: `rows` counts
+them, and `amount`, `balance`, `deposits` and `withdrawals` add them up. A merged table is the roll-up with one row per
+merged row. The batch job uses a far smaller one and never builds the merged table for the summaries.
+"""
+
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.money import flow_totals
+from tallymill.functions.dates import year_month
+from tallymill.functions.money import DEPOSIT, WITHDRAWAL, amount_of, exact_mean, total
 from tallymill.operators.checks import require_columns
+from tallymill.operators.rows import drop_incomplete
+from tallymill.plans.merge import credit_holders
+from tallymill.sources.tables import BankTables
+from tallymill.workspace import checkpoint
 
 REQUIRED_COLUMNS = ("customer_id", "account_id", "amount", "transaction_type", "year_month", "account_type", "balance")
 
 
-def sum_monthly_flows(merged: DataFrame) -> DataFrame:
+def sum_monthly_flows(rollup: DataFrame) -> DataFrame:
     """Deposits and withdrawals per account and month. A month with only other types shows 0.00 for both."""
-    return merged.groupBy("account_id", "year_month").agg(*flow_totals())
+    return rollup.groupBy("account_id", "year_month").agg(
+        total("deposits").alias("total_deposit"), total("withdrawals").alias("total_withdrawal")
+    )
 
 
-def sum_balances(merged: DataFrame) -> DataFrame:
+def sum_balances(rollup: DataFrame) -> DataFrame:
     """Balances per account type and month, weighted by activity: a balance counts once for every merged row."""
-    return merged.groupBy("account_type", "year_month").agg(F.sum("balance").alias("total_balance"))
+    return rollup.groupBy("account_type", "year_month").agg(total("balance").alias("total_balance"))
 
 
-def average_amounts(merged: DataFrame) -> DataFrame:
+def average_amounts(rollup: DataFrame) -> DataFrame:
     """Each customer's mean amount to six decimals. Withdrawals are not negated."""
-    return merged.groupBy("customer_id").agg(F.avg("amount").alias("avg_transaction_amount"))
+    return rollup.groupBy("customer_id").agg(exact_mean(F.sum("amount"), F.sum("rows")).alias("avg_transaction_amount"))
+
+
+# Each summary, and the columns besides the account that its roll-up must keep apart.
+SUMMARIES = {
+    "total_deposits_withdrawals": (sum_monthly_flows, {"year_month"}),
+    "total_balance_by_account_type": (sum_balances, {"year_month", "account_type", "balance"}),
+    "avg_transaction_per_customer": (average_amounts, {"customer_id"}),
+}
 
 
 def analyze(merged: DataFrame) -> dict[str, DataFrame]:
-    """The three summaries by table name. An empty merged table gives three empty summaries."""
+    """The three summaries of any merged table, by name. An empty table gives three empty summaries."""
     require_columns(merged, REQUIRED_COLUMNS, "merged_data")
-    return {
-        "total_deposits_withdrawals": sum_monthly_flows(merged),
-        "total_balance_by_account_type": sum_balances(merged),
-        "avg_transaction_per_customer": average_amounts(merged),
+    rollup = merged.withColumns(
+        {"rows": F.when(F.isnotnull("amount"), 1), "deposits": amount_of(DEPOSIT), "withdrawals": amount_of(WITHDRAWAL)}
+    )
+    return {name: summarise(rollup) for name, (summarise, _) in SUMMARIES.items()}
+
+
+def analyze_tables(tables: BankTables, names: Sequence[str] = tuple(SUMMARIES)) -> dict[str, DataFrame]:
+    """The named summaries straight from the bank tables. Together they read the transactions once."""
+    chosen = {name: SUMMARIES[name] for name in names}
+    if not chosen:
+        return {}
+    rollup = roll_up(tables, {column for _, columns in chosen.values() for column in columns})
+    if len(chosen) > 1:
+        rollup = checkpoint(rollup)
+    return {name: summarise(rollup) for name, (summarise, _) in chosen.items()}
+
+
+def roll_up(tables: BankTables, kept_apart: Collection[str]) -> DataFrame:
+    """The merged table summed up by account and the `kept_apart` columns.
+
+    Transactions are summed before they meet their holders, so neither a busy account nor one with many holders weighs
+    on the join.
+    """
+    month = [year_month("transaction_date").alias("year_month")] if "year_month" in kept_apart else []
+    sums = {
+        "rows": F.count("*"),
+        "amount": F.sum("amount"),
+        "deposits": F.sum(amount_of(DEPOSIT)),
+        "withdrawals": F.sum(amount_of(WITHDRAWAL)),
     }
+    by_account = drop_incomplete(tables.transactions).groupBy("account_id", *month)
+    activity = by_account.agg(*(value.alias(name) for name, value in sums.items()))
+    credited = credit_holders(activity, tables, *sorted(set(kept_apart) - {"year_month"}))
+    rollup = credited.withColumns({name: F.col(name) * F.col("copies") for name in sums}).drop("copies")
+    return rollup.withColumn("balance", F.col("balance") * F.col("rows")) if "balance" in kept_apart else rollup

@@ -2,11 +2,13 @@
 
 Every report replaces its whole table and the job keeps no other state. After a stop, running it again is all that is
 needed; until then, the tables it had not reached still hold the previous run.
+
+A full run reads the transactions twice and caches nothing: once to sum them up for the three summaries, and once to
+write the classified table, from which the last two reports are then read.
 """
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +17,13 @@ from pyspark.sql.types import DecimalType
 from tallymill.functions.classes import DEFAULT_CUTOFFS, Cutoffs
 from tallymill.operators.checks import require_rows
 from tallymill.operators.rows import stack_named
-from tallymill.plans.analysis import analyze
-from tallymill.plans.enrichment import NO_MERGED_ROWS, enrich
-from tallymill.plans.merge import has_merged_rows, merge_tables
+from tallymill.plans.analysis import SUMMARIES, analyze_tables
+from tallymill.plans.enrichment import NO_MERGED_ROWS, enrich_tables
+from tallymill.plans.merge import has_merged_rows
 from tallymill.sources.export import overwrite_table, protect_inputs, require_export_paths
 from tallymill.sources.filesystem import join_path
 from tallymill.sources.tables import BankTables, DataFolder, load_bank, read_table
-from tallymill.workspace import cached, new_folder
+from tallymill.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +60,8 @@ def run_batch(
     If no transaction survives the merge, nothing is written: summaries come back empty, and enrichments are an error.
     """
     try:
+        if unknown := [name for name in reports if name not in REPORTS]:
+            raise ValueError(f"Unknown reports: {unknown}")
         require_export_paths(reports, output_paths)
         tables = load_bank(spark, input_paths)
         for name in reports:
@@ -65,15 +69,15 @@ def run_batch(
         if not has_merged_rows(tables):
             return _empty_summaries(tables, reports)
 
-        merged = merge_tables(tables, check_inputs=False)
+        summaries = analyze_tables(tables, [name for name in reports if name in SUMMARIES])
         written = {}
-        with cached(merged) if len(reports) > 1 else nullcontext():
-            results = analyze(merged) | enrich(merged, cutoffs, check_rows=False)
-            for name in reports:
-                overwrite_table(results[name], output_paths[name], table_format)
-                written[name] = read_table(spark, str(output_paths[name]), results[name].schema, table_format)
-                if on_written:
-                    on_written(name)
+        for name in reports:
+            stored = written.get("classified_data")
+            rows = summaries[name] if name in summaries else enrich_tables(tables, name, cutoffs, stored)
+            overwrite_table(rows, output_paths[name], table_format)
+            written[name] = read_table(spark, str(output_paths[name]), rows.schema, table_format)
+            if on_written:
+                on_written(name)
         return written
     except Exception:
         log.exception("The batch job failed.")
@@ -81,12 +85,12 @@ def run_batch(
 
 
 def _empty_summaries(tables: BankTables, reports: Sequence[str]) -> dict[str, DataFrame]:
+    """Without merged rows, fail on an empty input or a wanted enrichment, and otherwise write nothing."""
     require_rows(tables.items())
-    summaries = analyze(merge_tables(tables, check_inputs=False))
-    if any(name not in summaries for name in reports):
+    if any(name not in SUMMARIES for name in reports):
         raise ValueError(NO_MERGED_ROWS)
     log.warning("No transaction survives the merge; %s left untouched.", ", ".join(reports))
-    return {name: summaries[name] for name in reports}
+    return analyze_tables(tables, reports)
 
 
 def control_totals(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,13 +1,14 @@
 """Amount classes on transactions, and the two tables derived from them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.classes import DEFAULT_CUTOFFS, Cutoffs
 from tallymill.functions.dates import utc_date, year_month
 from tallymill.operators.checks import require_columns
-from tallymill.operators.rows import dates_to_timestamps, least_per_key
-from tallymill.sources.tables import DataFolder
+from tallymill.operators.rows import dates_to_timestamps, first_per_key
+from tallymill.plans.merge import join_weighted, merge_first_holders, merge_tables
+from tallymill.sources.tables import BankTables, DataFolder
 
 REQUIRED_COLUMNS = ("transaction_id", "transaction_date", "amount")
 NO_MERGED_ROWS = "Merged data is missing or empty."
@@ -18,24 +19,23 @@ def classify(rows: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
     return rows.withColumn("classification", cutoffs.classify())
 
 
-def count_by_week(classified: DataFrame) -> DataFrame:
+def count_by_week(classified: DataFrame, copies: Column | None = None) -> DataFrame:
     """Rows per class and ISO week number. The same week of all years falls together, which shows seasonality."""
     week = F.weekofyear(utc_date("transaction_date")).alias("week_number")
-    return dates_to_timestamps(classified).groupBy("classification", week).agg(F.count("*").alias("transaction_count"))
+    count = F.count("*") if copies is None else F.sum(copies)
+    return dates_to_timestamps(classified).groupBy("classification", week).agg(count.alias("transaction_count"))
 
 
 def largest_per_class(classified: DataFrame) -> DataFrame:
     """The row with the greatest amount in each class. Ties go to the least transaction id, then to the least row."""
     leading = ("classification", "amount", "transaction_id")
     rest = [column for column in classified.columns if column not in leading]
-    return least_per_key(classified, ["classification"], [-F.col("amount"), "transaction_id", *rest])
+    return first_per_key(classified, ["classification"], [F.desc("amount"), "transaction_id", *rest])
 
 
-def enrich(
-    merged: DataFrame | None, cutoffs: Cutoffs = DEFAULT_CUTOFFS, check_rows: bool = True
-) -> dict[str, DataFrame]:
-    """The three enrichments by table name. Pass `check_rows=False` if the table is already known to have rows."""
-    if merged is None or (check_rows and merged.isEmpty()):
+def enrich(merged: DataFrame | None, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> dict[str, DataFrame]:
+    """The three enrichments of any merged table, by name. The table must have rows."""
+    if merged is None or merged.isEmpty():
         raise ValueError(NO_MERGED_ROWS)
     require_columns(merged, REQUIRED_COLUMNS, "merged_data")
     classified = classify(merged, cutoffs)
@@ -46,6 +46,23 @@ def enrich(
     }
 
 
+def enrich_tables(
+    tables: BankTables, name: str, cutoffs: Cutoffs = DEFAULT_CUTOFFS, stored: DataFrame | None = None
+) -> DataFrame:
+    """One enrichment straight from the bank tables, or without any join from their `stored` classified table."""
+    if name == "classified_data":
+        return classify(merge_tables(tables, check_inputs=False), cutoffs)
+    weighted = classify(join_weighted(tables), cutoffs) if stored is None else stored.withColumn("copies", F.lit(1))
+    if name == "weekly_aggregates":
+        return count_by_week(weighted, F.col("copies"))
+    # Finding the three greatest amounts takes no sort. Only the rows that hold them are then ranked.
+    peaks = weighted.groupBy("classification").agg(F.max("amount")).collect()
+    at_peak = F.col("amount").isin([amount for _, amount in peaks])
+    if stored is None:
+        return largest_per_class(classify(merge_first_holders(tables.where(at_peak)), cutoffs))
+    return largest_per_class(stored.where(at_peak))
+
+
 def label_transactions(transactions: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
     """Add month, ISO week and class to transactions as they are, keeping incomplete rows."""
     dated = transactions.withColumns(

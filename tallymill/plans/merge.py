@@ -2,6 +2,9 @@
 
 Ids match exactly and nothing is deduplicated, so a transaction on an account with two holders yields two merged rows.
 Accounts and customers are joined to each other first, which lets the transactions get by with at most one shuffle.
+
+Reports that only count or add up merged rows need not multiply anything. They use `join_weighted` or `credit_holders`,
+where a row carries the number of merged rows that it stands for as `copies`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +13,10 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import year_month
 from tallymill.functions.money import or_zero
 from tallymill.operators.checks import require_rows
-from tallymill.operators.rows import dates_to_timestamps, drop_incomplete, least_per_key
+from tallymill.operators.rows import dates_to_timestamps, drop_incomplete, first_per_key
 from tallymill.operators.skew import join_dimension, salted_join
 from tallymill.sources.tables import BankTables, DataFolder
+from tallymill.workspace import checkpoint
 
 HOLDER_DETAILS = ("account_type", "balance", "customer_name", "join_date")
 
@@ -59,30 +63,40 @@ def merge_tables(tables: BankTables, check_inputs: bool = True) -> DataFrame:
 def has_merged_rows(tables: BankTables) -> bool:
     """Whether the merged table has any row. All transactions are read only if the first ones find no holder."""
     used = drop_incomplete(tables.transactions).select("account_id")
-    held = account_holders(tables.accounts, tables.customers).select("account_id")
+    held = drop_incomplete(tables.accounts).join(drop_incomplete(tables.customers), "customer_id", "left_semi")
     attempts = (F.broadcast(used.limit(_PROBE_ROWS)), used.distinct())
     return any(not held.join(attempt, "account_id", "left_semi").isEmpty() for attempt in attempts)
 
 
+def _join_accounts(tables: BankTables, customers: DataFrame) -> DataFrame:
+    """Complete account rows joined to aggregated customers. Spark splits no skewed join that follows an aggregate."""
+    return salted_join(drop_incomplete(tables.accounts), customers, ["customer_id"], sample_from=tables.accounts)
+
+
 def holder_copies(tables: BankTables, *details: str) -> DataFrame:
     """Per account and the named holder columns, `copies`: the merged rows that one transaction yields."""
-    holders = account_holders(tables.accounts, tables.customers)
-    return holders.groupBy("account_id", *details).agg(F.count("*").alias("copies"))
+    shown = [column for column in tables.customers.columns if column in ("customer_id", *details)]
+    customers = drop_incomplete(tables.customers).groupBy(*shown).count()
+    return _join_accounts(tables, customers).groupBy("account_id", *details).agg(F.sum("count").alias("copies"))
+
+
+def first_holders(tables: BankTables) -> DataFrame:
+    """Each account's least row of `account_holders`, comparing `customer_id` and then the `HOLDER_DETAILS`."""
+    customers = first_per_key(drop_incomplete(tables.customers), ["customer_id"], ["customer_name", "join_date"])
+    return first_per_key(_join_accounts(tables, customers), ["account_id"], ["customer_id", *HOLDER_DETAILS])
 
 
 def join_weighted(tables: BankTables, *details: str) -> DataFrame:
     """Like `join_tables`, but merged rows that agree in the named holder columns stay one row with `copies`."""
-    return join_holders(tables.transactions, holder_copies(tables, *details))
+    return join_holders(tables.transactions, checkpoint(holder_copies(tables, *details)))
 
 
 def credit_holders(summary: DataFrame, tables: BankTables, *details: str) -> DataFrame:
     """Hand transactions that are already aggregated by account on to the account's holders.
 
-    Aggregating first shrinks the join and flattens busy accounts. Each row gains `customer_id`, the named holder
-    columns and `copies`.
+    Aggregating first shrinks the join and flattens busy accounts. Each row gains the named holder columns and `copies`.
     """
-    links = holder_copies(tables, "customer_id", *details)
-    return salted_join(links, summary, ["account_id"], sample_from=tables.accounts)
+    return salted_join(holder_copies(tables, *details), summary, ["account_id"], sample_from=tables.accounts)
 
 
 def merged_sum(column: str) -> Column:
@@ -103,7 +117,7 @@ def sum_by_customer(tables: BankTables) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
     )
     return (
-        credit_holders(by_account, tables)
+        credit_holders(by_account, tables, "customer_id")
         .groupBy("customer_id")
         .agg(merged_sum("rows").alias("transaction_count"), merged_total("amount").alias("volume"))
     )
@@ -120,14 +134,15 @@ def merge_keeping_unmatched(tables: BankTables) -> DataFrame:
     return joined.select(*facts.columns, "customer_id", *HOLDER_DETAILS, status.alias("match_status"))
 
 
+def merge_first_holders(tables: BankTables) -> DataFrame:
+    """Of the merged rows that a transaction row yields, only the least. The others are never formed."""
+    return dates_to_timestamps(join_holders(tables.transactions, checkpoint(first_holders(tables))))
+
+
 def merge_once_per_transaction(tables: BankTables) -> DataFrame:
     """One merged row per transaction id: the latest, with ties settled by value so that row order never matters."""
-    # Only an account's least holder row can win, so the others are dropped before they multiply any transaction.
-    holders = account_holders(tables.accounts, tables.customers)
-    first_holders = least_per_key(holders, ["account_id"], ["customer_id", *HOLDER_DETAILS])
-    preference = [-F.unix_date("transaction_date"), "customer_id", "account_id", "amount", "transaction_type"]
-    joined = join_holders(tables.transactions, first_holders)
-    return dates_to_timestamps(least_per_key(joined, ["transaction_id"], preference))
+    preference = [F.desc("transaction_date"), "customer_id", "account_id", "amount", "transaction_type"]
+    return first_per_key(merge_first_holders(tables), ["transaction_id"], preference)
 
 
 def merged_data(spark: SparkSession, data_dir: str) -> DataFrame:

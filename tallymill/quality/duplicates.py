@@ -7,18 +7,19 @@ from tallymill.functions.money import flow_kind, or_zero
 from tallymill.functions.text import normalize_name
 from tallymill.operators.edit_distance import similar_texts
 from tallymill.operators.rows import drop_incomplete
-from tallymill.operators.skew import piece_count, salted_join
+from tallymill.operators.skew import drop_unique_keys, piece_count, salted_join
 from tallymill.sources.tables import DataFolder
 from tallymill.workspace import checkpoint
 
 
 def find_double_postings(transactions: DataFrame) -> DataFrame:
     """Deposits and withdrawals that agree in account, date, amount and kind but carry different ids."""
+    payment = ["account_id", "transaction_date", "amount", "transaction_type"]
     postings = drop_incomplete(transactions).withColumn("transaction_type", flow_kind())
     return (
-        postings.where(F.isnotnull("transaction_type"))
+        drop_unique_keys(postings.where(F.isnotnull("transaction_type")), payment)
         .distinct()
-        .groupBy("account_id", "transaction_date", "amount", "transaction_type")
+        .groupBy(*payment)
         .agg(
             F.count("*").alias("id_count"),
             F.min("transaction_id").alias("least_id"),

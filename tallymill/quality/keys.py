@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.text import names_where
 from tallymill.operators.gaps import missing_ranges
 from tallymill.operators.rows import stack_named
+from tallymill.operators.skew import drop_unique_keys
 from tallymill.schemas import BANK_SCHEMAS
 from tallymill.sources.tables import BankTables, DataFolder
 
@@ -38,7 +39,7 @@ def find_repeats(table: DataFrame, key: str) -> DataFrame:
         partly_null = F.count(column).between(1, F.count("*") - 1)
         return partly_null | (F.min(column) != F.max(column))
 
-    versions = table.where(F.isnotnull(key)).groupBy(*table.columns).count()
+    versions = drop_unique_keys(table.where(F.isnotnull(key)), [key]).groupBy(*table.columns).count()
     differing = names_where({column: differs(column) for column in table.columns if column != key})
     return (
         versions.groupBy(F.col(key).alias("key_value"))

@@ -23,9 +23,9 @@ TRIAL_CUTOFFS = tuple(Cutoffs(*pair) for pair in product((100, 250, 500), (1000,
 def rank_by_amount(tables: BankTables, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
     """Number all merged rows within their class, largest first and ties by id. Each class is spread over many tasks."""
     ids = ["transaction_id", "account_id", "customer_id"]
-    rows = classify(join_tables(tables), cutoffs).select("classification", *ids, F.negative("amount").alias("down"))
-    numbered = number_rows(rows, ["classification"], ["down", *ids], "amount_rank")
-    return numbered.select("classification", "amount_rank", *ids, F.negative("down").alias("amount"))
+    rows = classify(join_tables(tables), cutoffs).select("classification", *ids, "amount")
+    numbered = number_rows(rows, [F.desc("amount"), *ids], "amount_rank", sections=["classification"])
+    return numbered.select("classification", "amount_rank", *ids, "amount")
 
 
 def percentiles_by_account_type(tables: BankTables, percents: Sequence[int] = PERCENTS) -> DataFrame:
@@ -49,7 +49,7 @@ def try_cutoffs(tables: BankTables, trials: Sequence[Cutoffs] = TRIAL_CUTOFFS) -
         .groupBy("account_id", sum(step.cast("int") for step in steps).alias("band"))
         .agg(F.count("*").alias("rows"), F.sum(amount).alias("money"), F.max(amount).alias("amount"))
     )
-    return _count_trials(credit_holders(by_account, tables), trials)
+    return _count_trials(credit_holders(by_account, tables, "customer_id"), trials)
 
 
 def _count_trials(bands: DataFrame, trials: Sequence[Cutoffs]) -> DataFrame:

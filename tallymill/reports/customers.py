@@ -19,7 +19,8 @@ INACTIVE = "none"
 def _monthly_by_holder(tables: BankTables, *figures: Column) -> DataFrame:
     """Aggregates per account and `month_number`, with the account's holders."""
     month = month_number("transaction_date").alias("month")
-    return credit_holders(drop_incomplete(tables.transactions).groupBy("account_id", month).agg(*figures), tables)
+    by_account = drop_incomplete(tables.transactions).groupBy("account_id", month).agg(*figures)
+    return credit_holders(by_account, tables, "customer_id")
 
 
 def summarise_customers(tables: BankTables, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:

@@ -51,10 +51,10 @@ def build_running_ledger(transactions: DataFrame) -> DataFrame:
 
     Rows follow their date, then their id as a serial number (shorter ids first). Tied rows share one total.
     """
-    entries = drop_incomplete(transactions).withColumns(
-        {"signed_amount": signed_amount(), "id_length": F.length("transaction_id")}
-    )
-    ledgers = OrderedGroups.of(entries, ["account_id"], ["transaction_date", "id_length", "transaction_id"])
+    sortable = transactions.withColumn("id_length", F.length("transaction_id"))
+    entries = drop_incomplete(sortable).withColumn("signed_amount", signed_amount())
+    order = ["transaction_date", "id_length", "transaction_id"]
+    ledgers = OrderedGroups.of(entries, ["account_id"], order, sample_from=sortable)
     return ledgers.running_sums(net=F.col("signed_amount")).rows.select(
         "account_id",
         "transaction_id",

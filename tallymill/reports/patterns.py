@@ -90,7 +90,8 @@ def _with_spread_of_busy_accounts(rows: DataFrame) -> DataFrame:
 def find_unusual(transactions: DataFrame, deviations: int = 10, min_rows: int = 10) -> DataFrame:
     """Transactions more than `deviations` median deviations from their account's median amount. Both are exact."""
     columns = ["transaction_id", "account_id", "transaction_date", "amount"]
-    ordinary, busy = split_hot_keys(drop_incomplete(transactions).select(*columns), ["account_id"])
+    complete = drop_incomplete(transactions).select(*columns)
+    ordinary, busy = split_hot_keys(complete, ["account_id"], sample_from=transactions)
     measured = _with_spread(ordinary).withColumn("row_count", F.count("*").over(Window.partitionBy("account_id")))
     if busy is not None:
         measured = stack([measured, _with_spread_of_busy_accounts(busy)])

@@ -8,7 +8,7 @@ from tallymill.functions.dates import iso_year, month_start, week_start, year_mo
 from tallymill.functions.money import flow_totals, total
 from tallymill.operators.rows import drop_incomplete
 from tallymill.plans.enrichment import classify
-from tallymill.plans.merge import account_holders, credit_holders, join_weighted, merged_sum, merged_total
+from tallymill.plans.merge import credit_holders, holder_copies, join_weighted, merged_sum, merged_total
 from tallymill.sources.tables import BankTables, DataFolder
 
 
@@ -47,7 +47,7 @@ def cube_flows(tables: BankTables, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFr
         .agg(F.count("*").alias("rows"), *flow_totals())
     )
     return (
-        credit_holders(by_account, tables, "account_type")
+        credit_holders(by_account, tables, "customer_id", "account_type")
         .cube("account_type", "classification", "month")
         .agg(
             merged_sum("rows").alias("transaction_count"),
@@ -64,7 +64,7 @@ def sum_active_balances(tables: BankTables) -> DataFrame:
     """Per account type and month, the accounts with merged rows and their greatest balances, each taken once."""
     active = drop_incomplete(tables.transactions).select("account_id", month_start("transaction_date").alias("month"))
     balances = (
-        account_holders(tables.accounts, tables.customers)
+        holder_copies(tables, "account_type", "balance")
         .groupBy("account_id", "account_type")
         .agg(F.max("balance").alias("balance"))
     )

@@ -1,7 +1,8 @@
-"""Starting a session for the command line, and borrowing settings from one that the caller owns."""
+"""Session defaults for the command line, and the library's own settings."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Spark 4.1 can wrongly take the branches of a union to be partitioned alike and leave out a shuffle.
     "spark.sql.unionOutputPartitioning": "false",
@@ -18,6 +20,23 @@ DEFAULT_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Limit:
+    """A number that a session may override like any Spark setting. It changes plans, never results."""
+
+    key: str
+    default: int
+
+    def value(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# The most that a table may measure, uncompressed, to be sent to every executor.
+BROADCAST_LIMIT_BYTES = Limit("spark.tallymill.broadcastLimitBytes", 64 * 1024 * 1024)
+# A key with no more rows than this stays in one task, whatever its share of the table.
+MIN_HOT_KEY_ROWS = Limit("spark.tallymill.minHotKeyRows", 20_000)
+
+
 def build_session(app_name: str = "tallymill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Master, memory and shuffle width are left to `spark-submit` or to `settings`."""
     return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tallymill.operators.rows import greatest_per_key, stack
+from tallymill.operators.rows import last_per_key, stack
 from tallymill.operators.skew import join_dimension
 from tallymill.schemas import concat_schemas, schema_of
 from tallymill.sources.export import SUCCESS_MARKER, write_once
@@ -53,7 +53,7 @@ class UpsertTable:
         if changes is None:
             return snapshot
         untouched = join_dimension(snapshot, changes.select(*self.keys).distinct(), self.keys, "left_anti")
-        newest = greatest_per_key(changes, self.keys, ["version", "weight"]).where(F.col("weight") > 0)
+        newest = last_per_key(changes, self.keys, ["version", "weight"]).where(F.col("weight") > 0)
         return stack([untouched, newest]).select(*self.initial.columns)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:

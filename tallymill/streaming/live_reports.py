@@ -12,7 +12,7 @@ from tallymill.functions.dates import utc_date, week_start
 from tallymill.functions.money import exact_mean, or_zero
 from tallymill.incremental.totals import MonthlyTotals
 from tallymill.operators.checks import require_rows
-from tallymill.operators.rows import dates_to_timestamps, greatest_per_key, no_rows
+from tallymill.operators.rows import dates_to_timestamps, no_rows
 from tallymill.plans.enrichment import classify
 from tallymill.plans.merge import account_holders, holder_copies, join_holders, sum_by_customer
 from tallymill.sources.export import write_once
@@ -73,12 +73,13 @@ def start_weekly_counts(bank: LiveBank, target: StreamTarget, cutoffs: Cutoffs =
 
 def start_daily_largest(bank: LiveBank, target: StreamTarget, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> LiveTable:
     """Keep the largest amount per UTC day of arrival and class. Ties go to the least delivery id."""
-    details = ["classification", "amount", "delivery_id", "transaction_id", "account_id", "customer_id"]
-    rows = classify(bank.weighted("customer_id"), cutoffs).select(
-        utc_date("received_at").alias("received_date"), *details
+    shown = F.struct("amount", "delivery_id", "transaction_id", "account_id", "customer_id")
+    board = (
+        classify(bank.weighted("customer_id"), cutoffs)
+        .groupBy(utc_date("received_at").alias("received_date"), "classification")
+        .agg(F.max_by(shown, F.struct("amount", F.negative("delivery_id"), "customer_id")).alias("largest"))
     )
-    order = ["amount", F.negative("delivery_id"), "customer_id"]
-    return target.overwrite(greatest_per_key(rows, ["received_date", "classification"], order))
+    return target.overwrite(board.select("received_date", "classification", "largest.*"))
 
 
 def start_customer_averages(bank: LiveBank, target: StreamTarget) -> LiveTable:

@@ -50,13 +50,3 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         yield folder
     finally:
         filesystem.delete(path, True)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the actions in a block. Lineage is kept, so lost partitions are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
