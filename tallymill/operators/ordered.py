@@ -137,13 +137,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, secti
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     # Once checkpointed, the places are ordinary data and survive a rerun of any later task.
     placed = checkpoint(ranged.drop("_source").sortWithinPartitions(*order).withColumns(places))
-    earlier_rows = F.sum("rows").over(Window.partitionBy(*sections).orderBy("_range")) - F.col("rows")
+    placed = placed.withColumn("_section", F.struct(*sections))
+    earlier_rows = F.sum("rows").over(Window.partitionBy("_section").orderBy("_range")) - F.col("rows")
     shifts = (
-        placed.groupBy(*sections, "_range")
+        placed.groupBy("_section", "_range")
         .agg(F.count("*").alias("rows"), F.min("_place").alias("first_place"))
-        .select(*sections, "_range", (earlier_rows - F.col("first_place") + 1).alias("_shift"))
+        .select("_section", "_range", (earlier_rows - F.col("first_place") + 1).alias("_shift"))
     )
-    shifted = placed.join(F.broadcast(shifts), [*sections, "_range"])
+    shifted = placed.join(F.broadcast(shifts), ["_section", "_range"])
     return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 

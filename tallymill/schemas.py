@@ -1,6 +1,15 @@
 """Declared layouts of every input. Nothing in the library infers a schema."""
 
-from pyspark.sql.types import DataType, DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 MONEY = DecimalType(18, 2)
 MONEY_TOTAL = DecimalType(28, 2)
@@ -41,3 +50,11 @@ ACCOUNT_CHANGES = concat_schemas(
     schema_of(change_id=LongType(), changed_at=TimestampType(), change_kind=StringType()), ACCOUNTS
 )
 CSV_LINES = schema_of(file_name=StringType(), line_no=LongType(), line_text=StringType())
+
+# Every table that a data folder can hold.
+INPUT_SCHEMAS = {
+    **{f"bank_{name}": schema for name, schema in BANK_SCHEMAS.items()},
+    **{f"{name}_csv": CSV_LINES for name in BANK_SCHEMAS},
+    "transaction_feed": FEED,
+    "account_changes": ACCOUNT_CHANGES,
+}

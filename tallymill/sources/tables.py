@@ -89,6 +89,9 @@ class DataFolder:
     def path(self, name: str) -> str:
         return join_path(self.folder, f"{name}.parquet")
 
+    def paths(self) -> list[str]:
+        return [self.path(name) for name in schemas.INPUT_SCHEMAS]
+
     def bank_paths(self) -> dict[str, str]:
         return {name: self.path(f"bank_{name}") for name in schemas.BANK_SCHEMAS}
 
@@ -96,23 +99,26 @@ class DataFolder:
         return load_bank(self.spark, self.bank_paths())
 
     def transactions(self) -> DataFrame:
-        return read_table(self.spark, self.path("bank_transactions"), schemas.TRANSACTIONS)
+        return self._read("bank_transactions")
 
     def accounts(self) -> DataFrame:
-        return read_table(self.spark, self.path("bank_accounts"), schemas.ACCOUNTS)
+        return self._read("bank_accounts")
 
     def customers(self) -> DataFrame:
-        return read_table(self.spark, self.path("bank_customers"), schemas.CUSTOMERS)
+        return self._read("bank_customers")
 
     def feed(self) -> DataFrame:
-        return read_table(self.spark, self.path("transaction_feed"), schemas.FEED)
+        return self._read("transaction_feed")
 
     def account_changes(self) -> DataFrame:
-        return read_table(self.spark, self.path("account_changes"), schemas.ACCOUNT_CHANGES)
+        return self._read("account_changes")
 
     def csv_lines(self, table: str) -> DataFrame:
         """The archived lines of one bank table's CSV export."""
-        return read_table(self.spark, self.path(f"{table}_csv"), schemas.CSV_LINES)
+        return self._read(f"{table}_csv")
+
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.path(name), schemas.INPUT_SCHEMAS[name])
 
 
 def parquet_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ def start_csv_ingest(
 
     Set `restored` for a folder written by `restore_files`, where a subfolder and not the file carries that name.
     """
-    name = F.col("_metadata.file_name")
+    # Spark reports the name as part of a URI, in which a plus sign is not a space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     layout = schema
     if restored:
         name = F.coalesce("file_name", F.lit(""))

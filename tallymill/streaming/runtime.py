@@ -1,9 +1,9 @@
 """What all streaming jobs share: sources, sinks, and the replay of a stored table."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -48,11 +48,11 @@ class LiveTable:
 class StreamTarget:
     """Where and when a job writes. Output and checkpoint share `folder`; starting on it again resumes the job.
 
-    The default trigger works off what has arrived and stops. Use `{"processingTime": "1 minute"}` to keep running.
+    With an `interval` such as "1 minute" the job keeps running. Without, it works off what has arrived and stops.
     """
 
     folder: str
-    trigger: Mapping[str, str | bool] = field(default_factory=lambda: {"availableNow": True})
+    interval: str | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "StreamTarget":
@@ -80,7 +80,8 @@ class StreamTarget:
         return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(handle), large_state)
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter, large_state: bool) -> StreamingQuery:
-        writer = writer.option("checkpointLocation", join_path(self.folder, "checkpoint")).trigger(**self.trigger)
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = writer.option("checkpointLocation", join_path(self.folder, "checkpoint")).trigger(**trigger)
         # A query copies the session's settings when it starts.
         with temporary_settings(rows.sparkSession, LARGE_STATE_SETTINGS if large_state else {}):
             return writer.start()

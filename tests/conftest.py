@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tallymill.session import build_session, temporary_settings
+from tallymill.session import MIN_HOT_KEY_ROWS, build_session, temporary_settings
 from tallymill.workspace import SHARED_FOLDER_SETTING
 from tests.awkward_bank import write_awkward_bank
 
@@ -33,6 +33,13 @@ def no_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def small_hot_keys(spark):
+    """Treat the dominant keys of small tables as hot."""
+    with temporary_settings(spark, {MIN_HOT_KEY_ROWS.key: "100"}):
+        yield
+
+
 @pytest.fixture
 def many_tasks(spark):
     """Keep small data spread over several partitions."""

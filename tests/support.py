@@ -12,14 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallymill import schemas
 from tallymill.sources.tables import BankTables
-from tallymill.sql_definitions import with_shared_relations
-
-LAYOUTS = {
-    **{f"bank_{name}": schema for name, schema in schemas.BANK_SCHEMAS.items()},
-    **{f"{name}_csv": schemas.CSV_LINES for name in schemas.BANK_SCHEMAS},
-    "transaction_feed": schemas.FEED,
-    "account_changes": schemas.ACCOUNT_CHANGES,
-}
+from tallymill.sql_definitions import sql_of, with_shared_relations
 
 _FROM_TEXT = {
     "date": date.fromisoformat,
@@ -51,7 +44,7 @@ def bank(spark, transactions, accounts, customers):
 def write_data_folder(folder, **tables):
     """A folder with all input tables; those not given are empty."""
     Path(folder).mkdir(exist_ok=True)
-    for name, schema in LAYOUTS.items():
+    for name, schema in schemas.INPUT_SCHEMAS.items():
         pq.write_table(arrow_table(schema, tables.get(name, [])), Path(folder) / f"{name}.parquet")
     return str(folder)
 
@@ -68,7 +61,7 @@ def sql(data_dir, statement, **results):
 
 def raw_sql(data_dir, statement, **results):
     with duckdb.connect() as database:
-        for name in LAYOUTS:
+        for name in schemas.INPUT_SCHEMAS:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         for name, result in results.items():
             database.register(name, result.toArrow())
@@ -88,6 +81,18 @@ def assert_same_rows(result, expected):
     assert not surplus and not missing, f"surplus: {surplus.most_common(3)}, missing: {missing.most_common(3)}"
 
 
+def assert_result_of(query, data_dir, result):
+    """Hold a result to the SQL statement of a query, which must have rows."""
+    expected = raw_sql(data_dir, sql_of(query))
+    assert expected.num_rows > 0
+    assert_same_rows(result, expected)
+
+
+def file_stamps(folder, pattern="*"):
+    """When each file below a folder was last written."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob(pattern) if path.is_file()}
+
+
 def area_under_roc(scores, labels):
     """For pandas series; ties count half."""
     positives, negatives = labels.sum(), (~labels).sum()

@@ -55,6 +55,7 @@ def clip_by_hand(amounts):
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+@pytest.mark.usefixtures("small_hot_keys")
 def test_clipped_averages_equal_exact_arithmetic(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     customers = sql(data_dir, "SELECT customer_id, list(amount) AS amounts FROM merged GROUP BY ALL").to_pylist()
@@ -62,6 +63,7 @@ def test_clipped_averages_equal_exact_arithmetic(spark, request, folder):
     assert result == {customer["customer_id"]: clip_by_hand(customer["amounts"]) for customer in customers}
 
 
+@pytest.mark.usefixtures("small_hot_keys")
 def test_clipping_keeps_amounts_exactly_on_the_limit_and_survives_the_largest_ones(spark):
     cases = {
         "on_the_limit": ["0.10"] * 17 + ["0.07", "0.13"],

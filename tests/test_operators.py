@@ -12,8 +12,11 @@ from tallymill.operators.components import connected_components, star_edges
 from tallymill.operators.gaps import missing_ranges
 from tallymill.operators.ordered import OrderedGroups, number_rows
 from tallymill.operators.quantiles import exact_quantiles, histogram
+from tallymill.session import BROADCAST_LIMIT_BYTES, temporary_settings
 from tests.support import physical_plan, texts
 
+pytestmark = pytest.mark.usefixtures("small_hot_keys")
+
 ROWS = 24_000
 
 
@@ -35,9 +38,8 @@ def largest_task_share(result):
 
 @pytest.fixture
 def wide_shuffles(spark, many_tasks):
-    spark.conf.set("spark.sql.shuffle.partitions", "24")
-    yield
-    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        yield
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -61,11 +63,11 @@ def test_a_salted_join_refuses_to_keep_unmatched_right_rows(lopsided):
         skew.salted_join(lopsided, lopsided, ["key"], "full")
 
 
-def test_a_dimension_is_broadcast_only_within_the_measured_limit(spark, lopsided, monkeypatch):
+def test_a_dimension_is_broadcast_only_within_the_measured_limit(spark, lopsided):
     labels = spark.createDataFrame([("hot", "x" * 1000)], "key string, label string")
     assert "_salt" not in physical_plan(skew.join_dimension(lopsided, labels, ["key"]))
-    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", 1000)
-    assert "_salt" in physical_plan(skew.join_dimension(lopsided, labels, ["key"]))
+    with temporary_settings(spark, {BROADCAST_LIMIT_BYTES.key: "1000"}):
+        assert "_salt" in physical_plan(skew.join_dimension(lopsided, labels, ["key"]))
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -89,13 +91,13 @@ def test_neighbours_equal_lag_and_lead_even_when_a_filter_empties_blocks(lopside
 @pytest.mark.usefixtures("wide_shuffles")
 def test_no_task_gets_a_whole_group_or_a_whole_run_of_ties(lopsided):
     assert largest_task_share(OrderedGroups.of(lopsided, ["key"], ["place"]).running_sums(sum=F.col("value")).rows) < 0.2
-    assert largest_task_share(number_rows(lopsided.drop("id"), ["key"], ["place"], "number")) < 0.2
+    assert largest_task_share(number_rows(lopsided.drop("id"), ["key", "place"], "number", ["key"])) < 0.2
 
 
 def test_identical_rows_get_consecutive_numbers(lopsided):
     rows = lopsided.select("key", "place")
     plain = rows.withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy("place")))
-    assert texts(number_rows(rows, ["key"], ["place"], "number")) == texts(plain)
+    assert texts(number_rows(rows, ["key", "place"], "number", ["key"])) == texts(plain)
 
 
 def test_quantiles_are_the_values_at_their_positions(lopsided):
