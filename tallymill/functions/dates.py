@@ -37,9 +37,14 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
-def month_label(number: Column) -> Column:
+def day_in_month(number: Column | str, day: Column | int = 1) -> Column:
+    """The date of a day in the month with a given `month_number`."""
+    return F.add_months(F.make_date(F.lit(0), F.lit(1), F.lit(day)), number)
+
+
+def month_label(number: Column | str) -> Column:
     """A `month_number` as `yyyy-MM`."""
-    return F.format_string("%04d-%02d", floor_divide(number, 12), F.pmod(number, F.lit(12)) + 1)
+    return year_month(day_in_month(number))
 
 
 def week_start(day: Column | str) -> Column:

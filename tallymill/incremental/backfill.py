@@ -10,7 +10,7 @@ from tallymill.functions.classes import DEFAULT_CUTOFFS, HIGH, Cutoffs
 from tallymill.functions.money import total
 from tallymill.incremental.messages import latest_messages
 from tallymill.operators.rows import stack
-from tallymill.operators.skew import join_dimension
+from tallymill.operators.skew import keep_keys
 from tallymill.plans.enrichment import classify
 from tallymill.plans.merge import merge_tables
 from tallymill.sources.export import write_once
@@ -25,7 +25,7 @@ def _classified(tables: BankTables, cutoffs: Cutoffs, from_feed: bool) -> DataFr
 def _unseen(messages: DataFrame, *stores: DataFrame) -> DataFrame:
     """The messages whose id is in none of the stores. Those are narrowed to the messages' ids before any shuffle."""
     stored_ids = stack(store.select("transaction_id") for store in stores)
-    seen = join_dimension(stored_ids, messages.select("transaction_id"), ["transaction_id"], "left_semi")
+    seen = keep_keys(stored_ids, messages.select("transaction_id"))
     return messages.join(seen.distinct(), "transaction_id", "left_anti")
 
 

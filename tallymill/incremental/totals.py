@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tallymill import schemas
 from tallymill.functions.dates import year_month
 from tallymill.functions.money import flow_totals, or_zero, total
-from tallymill.incremental.messages import monthly_batches
-from tallymill.incremental.transactions import apply_messages, transaction_table
+from tallymill.incremental.transactions import apply_by_month, apply_messages, transaction_table
 from tallymill.operators.rows import is_complete, stack
 from tallymill.plans.merge import holder_copies
 from tallymill.sources.filesystem import join_path
@@ -38,13 +37,20 @@ class MonthlyTotals:
     def apply(self, messages: DataFrame) -> None:
         """Insert, update or delete the groups that a batch of feed messages affects."""
         apply_messages(self._transactions, messages)
-        for version in range(self._totals.version + 1, self._transactions.version + 1):
-            self._follow(version)
+        self._catch_up()
+
+    def apply_by_month(self, feed: DataFrame) -> None:
+        """Apply a stored feed in batches by month of arrival, leaving the totals current after each."""
+        apply_by_month(self._transactions, feed, after_batch=self._catch_up)
 
     def read(self) -> DataFrame:
         """The current totals, equal to computing them afresh."""
         return self._totals.read().select(*GROUP, *FLOWS)
 
+    def _catch_up(self) -> None:
+        for version in range(self._totals.version + 1, self._transactions.version + 1):
+            self._follow(version)
+
     def _follow(self, version: int) -> None:
         weight = F.col("weight")
         moves = checkpoint(self._merged_sums(self._transactions.change_set(version), weight, F.col("amount") * weight))
@@ -70,8 +76,7 @@ class MonthlyTotals:
 def update_monthly_totals(tables: BankTables, feed: DataFrame, folder: str) -> DataFrame:
     """Store the history's totals in `folder` if they are not there yet, apply the feed by month, and read them back."""
     totals = MonthlyTotals(folder, tables)
-    for batch in monthly_batches(feed):
-        totals.apply(batch)
+    totals.apply_by_month(feed)
     return totals.read()
 
 

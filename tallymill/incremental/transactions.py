@@ -1,5 +1,7 @@
 """The stored transactions, kept current from the feed without rewriting them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,12 +42,20 @@ def apply_messages(table: UpsertTable, messages: DataFrame) -> None:
     table.commit(table.version + 1, as_changes(winners, stored))
 
 
+def apply_by_month(table: UpsertTable, feed: DataFrame, after_batch: Callable[[], None] | None = None) -> None:
+    """Apply a stored feed in batches by month of arrival. All batches together scan the stored rows once."""
+    with table.prefetched(feed.select("transaction_id")):
+        for batch in monthly_batches(feed):
+            apply_messages(table, batch)
+            if after_batch:
+                after_batch()
+
+
 def upsert_feed(history: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
     """Store the history in `folder` if it is not there yet, apply the feed month by month, and read the table back."""
     table = transaction_table(folder, history)
     table.create()
-    for batch in monthly_batches(feed):
-        apply_messages(table, batch)
+    apply_by_month(table, feed)
     return table.read().select(*schemas.TRANSACTIONS.names, "row_state")
 
 

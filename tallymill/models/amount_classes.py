@@ -23,7 +23,8 @@ def _describe_classes(amounts: DataFrame, assignment: Column) -> DataFrame:
 
 def _centres(amounts: DataFrame, assignment: Column) -> list[Row]:
     """The at most three classes that have rows, in ascending order."""
-    return sorted(_describe_classes(amounts, assignment).select("centre", "classification", "transaction_count").collect())
+    classes = _describe_classes(amounts, assignment)
+    return sorted(classes.select("centre", "classification", "transaction_count").collect())
 
 
 def _nearest_class(classes: list[Row]) -> Column:

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.money import DEPOSIT, WITHDRAWAL, flow_kind, log_size
+from tallymill.functions.money import DEPOSIT, WITHDRAWAL, flow_kind, log_size, to_cents
 from tallymill.models.regression import DECIMALS, fit_probability
 from tallymill.operators.rows import is_complete
 from tallymill.operators.skew import join_dimension
@@ -19,6 +19,7 @@ from tallymill.workspace import checkpoint
 
 TYPE_FEATURES = ("account_odds", "repeat_odds", "relative_size", "is_whole", "is_in_notes")
 KINDS = (DEPOSIT, WITHDRAWAL, "other")
+BANKNOTE_CENTS = 2000
 
 # How many rows of evidence an account, or one kind within it, needs to count as much as the level above.
 ACCOUNT_PRIOR_ROWS = 1
@@ -44,12 +45,13 @@ def _type_features(own_deposit: Column, own_withdrawal: Column) -> dict[str, Col
         deposits = _zero_if_null(f"{scope}_deposits") - own_deposit
         return F.log((deposits + 1) / (_zero_if_null(f"{scope}_withdrawals") - own_withdrawal + 1))
 
+    cents = to_cents(F.col("amount"))
     return {
         "account_odds": log_odds("account"),
         "repeat_odds": log_odds("payment"),
         "relative_size": F.coalesce(F.tanh((log_size() - F.col("account_size")) / 4) * 4, F.lit(0.0)),
-        "is_whole": (F.col("amount") % 1 == 0).cast("double"),
-        "is_in_notes": (F.col("amount") % 20 == 0).cast("double"),
+        "is_whole": (cents % 100 == 0).cast("double"),
+        "is_in_notes": (cents % BANKNOTE_CENTS == 0).cast("double"),
     }
 
 

@@ -1,6 +1,8 @@
-"""Missing ranges in a set of whole numbers, found without a global sort."""
+"""Gaps and unbroken runs in sets of whole numbers. The numbers cross shuffles as bits, packed 64 to a row."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.rows import stack
@@ -17,7 +19,8 @@ def missing_ranges(numbers: DataFrame, column: str) -> DataFrame:
     last number, and spans are compared inside cells of 65,536 cells. Four such levels cover every long, and no window
     ever holds more than 65,536 rows.
     """
-    spans = _distinct_by_cell(numbers.select(F.col(column).alias("number")))
+    cells = _pack(numbers, [], column).withColumn("cell", F.shiftright("lowest", _CELL_BITS)).repartition("cell")
+    spans = _unpack(cells).select("cell", F.col("number").alias("first"), F.col("number").alias("last"))
     next_first = F.lead("first").over(Window.partitionBy("cell").orderBy("first"))
     neighbours = []
     for _ in range(_LEVELS):
@@ -34,19 +37,37 @@ def missing_ranges(numbers: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _distinct_by_cell(numbers: DataFrame) -> DataFrame:
-    """Each number once, as a span. Serial numbers cross the shuffles packed 64 to a row."""
-    number = F.col("number")
-    bit = (number % (1 << _WORD_BITS)).cast("int")
-    words = numbers.groupBy(F.shiftright(number, _WORD_BITS)).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"),
-        F.min(number).alias("lowest"),
-        F.max(number).alias("highest"),
-    )
+def unbroken_runs(rows: DataFrame, keys: Sequence[str], column: str, min_length: int) -> DataFrame:
+    """The `first` and `last` of every run of at least `min_length` consecutive numbers that a key has.
+
+    A key's distinct numbers must fit one task, as months do. Those too scattered for a run are shuffled only once.
+    """
+    may_run_on = (_bit("lowest") == 0) | (_bit("highest") == (1 << _WORD_BITS) - 1)
+    promising = _pack(rows, keys, column).where((F.bit_count("bits") >= min_length) | may_run_on)
+    # Within a run, number and position rise in step.
+    run = F.col("number") - F.row_number().over(Window.partitionBy(*keys).orderBy("number"))
     return (
-        words.withColumn("cell", F.shiftright("lowest", _CELL_BITS))
-        .repartition("cell")
-        .withColumn("number", F.explode(F.sequence("lowest", "highest")))
-        .where(F.getbit("bits", bit) == 1)
-        .select("cell", number.alias("first"), number.alias("last"))
+        _unpack(promising)
+        .withColumn("run", run)
+        .groupBy(*keys, "run")
+        .agg(F.min("number").alias("first"), F.max("number").alias("last"))
+        .where(F.col("last") - F.col("first") + 1 >= min_length)
+        .drop("run")
     )
+
+
+def _bit(number: str) -> Column:
+    return F.pmod(number, F.lit(1 << _WORD_BITS)).cast("int")
+
+
+def _pack(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    return rows.groupBy(*keys, F.shiftright(column, _WORD_BITS).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _bit(column))).alias("bits"),
+        F.min(column).alias("lowest"),
+        F.max(column).alias("highest"),
+    )
+
+
+def _unpack(words: DataFrame) -> DataFrame:
+    spelt_out = words.withColumn("number", F.explode(F.sequence("lowest", "highest")))
+    return spelt_out.where(F.getbit("bits", _bit("number")) == 1)

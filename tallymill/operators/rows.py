@@ -12,6 +12,11 @@ from tallymill.functions.dates import midnight_utc
 from tallymill.schemas import date_columns
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True where at least one of the conditions holds."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def is_complete(columns: Iterable[str]) -> Column:
     """True where none of the columns is null. Unlike `dropna`, this reaches the Parquet scan as a pushed filter."""
     return reduce(operator.and_, (F.isnotnull(column) for column in columns))

@@ -128,6 +128,21 @@ def join_dimension(
     return salted_join(facts, dimension, keys, how, sample_from)
 
 
+def keep_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose key occurs in `wanted`, a table of key columns that may hold repeats."""
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi").select(*rows.columns)
+    # Not a semi join: Spark 4.1 pushes that into a union and may then skip a shuffle that later steps depend on.
+    return salted_join(rows, wanted.distinct(), wanted.columns).select(*rows.columns)
+
+
+def drop_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that `keep_keys` leaves out."""
+    if fits_broadcast(unwanted):
+        return rows.join(F.broadcast(unwanted), unwanted.columns, "left_anti").select(*rows.columns)
+    return salted_join(rows, unwanted.distinct(), unwanted.columns, "left_anti").select(*rows.columns)
+
+
 def drop_unique_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Leave out nearly all rows whose key occurs once, and no others, to narrow a search for repeats.
 
@@ -135,4 +150,4 @@ def drop_unique_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     hashed = rows.withColumn("_key", key_hash(keys))
     repeated = checkpoint(hashed.groupBy("_key").count().where(F.col("count") > 1).select("_key"))
-    return join_dimension(hashed, repeated, ["_key"], "left_semi").select(*rows.columns)
+    return keep_keys(hashed, repeated).drop("_key")

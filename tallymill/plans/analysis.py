@@ -10,7 +10,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import year_month
+from tallymill.functions.dates import month_start, year_month
 from tallymill.functions.money import DEPOSIT, WITHDRAWAL, amount_of, exact_mean, total
 from tallymill.operators.checks import require_columns
 from tallymill.operators.rows import drop_incomplete
@@ -72,15 +72,19 @@ def roll_up(tables: BankTables, kept_apart: Collection[str]) -> DataFrame:
     Transactions are summed before they meet their holders, so neither a busy account nor one with many holders weighs
     on the join.
     """
-    month = [year_month("transaction_date").alias("year_month")] if "year_month" in kept_apart else []
+    month = month_start("transaction_date") if "year_month" in kept_apart else F.lit(None).cast("date")
     sums = {
         "rows": F.count("*"),
         "amount": F.sum("amount"),
         "deposits": F.sum(amount_of(DEPOSIT)),
         "withdrawals": F.sum(amount_of(WITHDRAWAL)),
     }
-    by_account = drop_incomplete(tables.transactions).groupBy("account_id", *month)
-    activity = by_account.agg(*(value.alias(name) for name, value in sums.items()))
+    activity = (
+        drop_incomplete(tables.transactions)
+        .groupBy("account_id", month.alias("month"))
+        .agg(*(value.alias(name) for name, value in sums.items()))
+        .select("account_id", year_month("month").alias("year_month"), *sums)
+    )
     credited = credit_holders(activity, tables, *sorted(set(kept_apart) - {"year_month"}))
     rollup = credited.withColumns({name: F.col(name) * F.col("copies") for name in sums}).drop("copies")
     return rollup.withColumn("balance", F.col("balance") * F.col("rows")) if "balance" in kept_apart else rollup

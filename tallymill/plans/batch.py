@@ -18,7 +18,7 @@ from tallymill.functions.classes import DEFAULT_CUTOFFS, Cutoffs
 from tallymill.operators.checks import require_rows
 from tallymill.operators.rows import stack_named
 from tallymill.plans.analysis import SUMMARIES, analyze_tables
-from tallymill.plans.enrichment import NO_MERGED_ROWS, enrich_tables
+from tallymill.plans.enrichment import NO_MERGED_ROWS, enrich_stored, enrich_tables
 from tallymill.plans.merge import has_merged_rows
 from tallymill.sources.export import overwrite_table, protect_inputs, require_export_paths
 from tallymill.sources.filesystem import join_path
@@ -71,9 +71,13 @@ def run_batch(
 
         summaries = analyze_tables(tables, [name for name in reports if name in SUMMARIES])
         written = {}
-        for name in reports:
-            stored = written.get("classified_data")
-            rows = summaries[name] if name in summaries else enrich_tables(tables, name, cutoffs, stored)
+        for name in dict.fromkeys(reports):
+            if name in summaries:
+                rows = summaries[name]
+            elif "classified_data" in written:
+                rows = enrich_stored(written["classified_data"], name)
+            else:
+                rows = enrich_tables(tables, name, cutoffs)
             overwrite_table(rows, output_paths[name], table_format)
             written[name] = read_table(spark, str(output_paths[name]), rows.schema, table_format)
             if on_written:

@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from tallymill.functions.classes import DEFAULT_CUTOFFS, Cutoffs
 from tallymill.functions.dates import utc_date, year_month
 from tallymill.operators.checks import require_columns
-from tallymill.operators.rows import dates_to_timestamps, first_per_key
+from tallymill.operators.rows import any_of, dates_to_timestamps, drop_incomplete, first_per_key
 from tallymill.plans.merge import join_weighted, merge_first_holders, merge_tables
 from tallymill.sources.tables import BankTables, DataFolder
+from tallymill.workspace import checkpoint
 
 REQUIRED_COLUMNS = ("transaction_id", "transaction_date", "amount")
 NO_MERGED_ROWS = "Merged data is missing or empty."
 
+# The leading transactions of a class reach down far enough to come from about this many accounts.
+_LEADING_ACCOUNTS = 16
+
 
 def classify(rows: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
     """Add the `classification` of each row's amount."""
@@ -46,21 +50,41 @@ def enrich(merged: DataFrame | None, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> dict
     }
 
 
-def enrich_tables(
-    tables: BankTables, name: str, cutoffs: Cutoffs = DEFAULT_CUTOFFS, stored: DataFrame | None = None
-) -> DataFrame:
-    """One enrichment straight from the bank tables, or without any join from their `stored` classified table."""
-    if name == "classified_data":
-        return classify(merge_tables(tables, check_inputs=False), cutoffs)
-    weighted = classify(join_weighted(tables), cutoffs) if stored is None else stored.withColumn("copies", F.lit(1))
+def enrich_tables(tables: BankTables, name: str, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
+    """One enrichment straight from the bank tables. Only the classified table itself needs all merged rows."""
     if name == "weekly_aggregates":
-        return count_by_week(weighted, F.col("copies"))
-    # Finding the three greatest amounts takes no sort. Only the rows that hold them are then ranked.
-    peaks = weighted.groupBy("classification").agg(F.max("amount")).collect()
-    at_peak = F.col("amount").isin([amount for _, amount in peaks])
-    if stored is None:
-        return largest_per_class(classify(merge_first_holders(tables.where(at_peak)), cutoffs))
-    return largest_per_class(stored.where(at_peak))
+        return count_by_week(classify(join_weighted(tables), cutoffs), F.col("copies"))
+    if name == "largest_transactions":
+        return _find_largest(tables, cutoffs)
+    return classify(merge_tables(tables, check_inputs=False), cutoffs)
+
+
+def enrich_stored(classified: DataFrame, name: str) -> DataFrame:
+    """The weekly counts or the largest transactions from a stored classified table, without any join."""
+    if name == "weekly_aggregates":
+        return count_by_week(classified)
+    # Finding the greatest amounts takes no sort. Only the rows that hold them are then ranked.
+    peaks = classified.groupBy("classification").agg(F.max("amount")).collect()
+    return largest_per_class(classified.where(F.col("amount").isin([amount for _, amount in peaks])))
+
+
+def _find_largest(tables: BankTables, cutoffs: Cutoffs) -> DataFrame:
+    """Merge only the leading transactions of each class, and all of them if the leaders of a class have no holder."""
+
+    def largest_of(candidates: BankTables) -> DataFrame:
+        return largest_per_class(classify(merge_first_holders(candidates), cutoffs))
+
+    leading_ranges = (
+        classify(drop_incomplete(tables.transactions), cutoffs)
+        .groupBy("classification", F.pmod(F.hash("account_id"), F.lit(_LEADING_ACCOUNTS)))
+        .agg(F.max("amount").alias("peak"))
+        .groupBy("classification")
+        .agg(F.min("peak"), F.max("peak"))
+        .collect()
+    )
+    is_leading = any_of(F.col("amount").between(least, most) for _, least, most in leading_ranges)
+    found = checkpoint(largest_of(tables.where(is_leading)))
+    return found if found.count() == len(leading_ranges) else largest_of(tables)
 
 
 def label_transactions(transactions: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:

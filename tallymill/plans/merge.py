@@ -20,7 +20,7 @@ from tallymill.workspace import checkpoint
 
 HOLDER_DETAILS = ("account_type", "balance", "customer_name", "join_date")
 
-_PROBE_ROWS = 1_000
+_PROBE_ROWS = 20
 
 
 def account_holders(accounts: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
@@ -61,11 +61,16 @@ def merge_tables(tables: BankTables, check_inputs: bool = True) -> DataFrame:
 
 
 def has_merged_rows(tables: BankTables) -> bool:
-    """Whether the merged table has any row. All transactions are read only if the first ones find no holder."""
-    used = drop_incomplete(tables.transactions).select("account_id")
-    held = drop_incomplete(tables.accounts).join(drop_incomplete(tables.customers), "customer_id", "left_semi")
-    attempts = (F.broadcast(used.limit(_PROBE_ROWS)), used.distinct())
-    return any(not held.join(attempt, "account_id", "left_semi").isEmpty() for attempt in attempts)
+    """Whether the merged table has any row. The tables are joined only if following a few ids leads nowhere."""
+    transactions, accounts, customers = (drop_incomplete(table) for _, table in tables.items())
+
+    def follow(source: DataFrame, key: str, target: DataFrame) -> DataFrame:
+        return target.where(F.col(key).isin({row[key] for row in source.select(key).take(_PROBE_ROWS)}))
+
+    if not follow(follow(transactions, "account_id", accounts), "customer_id", customers).isEmpty():
+        return True
+    used = transactions.select("account_id").distinct()
+    return not holder_copies(tables).join(used, "account_id", "left_semi").isEmpty()
 
 
 def _join_accounts(tables: BankTables, customers: DataFrame) -> DataFrame:

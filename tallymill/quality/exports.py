@@ -8,14 +8,17 @@ from tallymill import schemas
 from tallymill.functions.text import ascii_lower
 from tallymill.incremental.messages import latest_messages
 from tallymill.operators.rows import drop_incomplete, stack_named
-from tallymill.sources.csv_files import data_lines, field_count, parse_archive, parse_line
+from tallymill.sources.csv_files import data_lines, field_count, is_malformed, parse_archive, parse_line
 from tallymill.sources.tables import DataFolder
 
 UNREADABLE_VALUE_PROBLEMS = {DateType: "bad_date", DecimalType: "bad_money"}
 
 
 def find_damaged_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """One row per archived line and problem that conversion would pass over in silence."""
+    """One row per archived line and problem that conversion would pass over in silence.
+
+    Sound lines are parsed once. Only those that the parser objects to are taken apart to find out why.
+    """
     as_text = schemas.schema_of(**{name: StringType() for name in schema.names})
     readings = F.struct(
         field_count().alias("fields"), parse_line(as_text).alias("written"), parse_line(schema).alias("typed")
@@ -28,7 +31,7 @@ def find_damaged_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         if problem := UNREADABLE_VALUE_PROBLEMS.get(type(field.dataType)):
             problems.append(F.when(F.isnotnull(f"written.{field.name}") & F.isnull(f"typed.{field.name}"), problem))
     found = F.explode(F.array_distinct(F.array_compact(F.array(*problems))))
-    parsed = data_lines(lines).select("*", F.inline(F.array(readings)))
+    parsed = data_lines(lines).where(is_malformed(schema)).select("*", F.inline(F.array(readings)))
     return parsed.select("file_name", "line_no", found.alias("problem"), "line_text")
 
 

@@ -68,7 +68,7 @@ def find_top_depositors(tables: BankTables, top: int = 10) -> DataFrame:
     rank = F.rank().over(Window.partitionBy("month").orderBy(F.desc("total_deposit")))
     leaders = totals.withColumn("deposit_rank", rank).where(F.col("deposit_rank") <= top)
     return leaders.select(
-        month_label(F.col("month")).alias("year_month"), "customer_id", "deposit_rank", "total_deposit", "deposit_count"
+        month_label("month").alias("year_month"), "customer_id", "deposit_rank", "total_deposit", "deposit_count"
     )
 
 
@@ -102,7 +102,7 @@ def follow_cohorts(tables: BankTables) -> DataFrame:
         .agg(F.count("*").alias("active_customers"))
     )
     return active.join(sizes, "cohort").select(
-        month_label(F.col("cohort")).alias("cohort_month"),
+        month_label("cohort").alias("cohort_month"),
         "months_since_join",
         "active_customers",
         "cohort_size",
@@ -125,7 +125,7 @@ def count_class_moves(tables: BankTables, cutoffs: Cutoffs = DEFAULT_CUTOFFS) ->
     return (
         moves.groupBy("month", *classes)
         .agg(F.count("*").alias("customer_count"))
-        .select(month_label(F.col("month")).alias("year_month"), "from_class", "to_class", "customer_count")
+        .select(month_label("month").alias("year_month"), "from_class", "to_class", "customer_count")
     )
 
 

@@ -37,7 +37,7 @@ def build_statements(transactions: DataFrame) -> DataFrame:
 
     return months.select(
         "account_id",
-        month_label(F.col("month")).alias("year_month"),
+        month_label("month").alias("year_month"),
         if_active(F.col("transaction_count")).alias("transaction_count"),
         (F.col("closing") - if_active(net)).cast(MONEY_TOTAL).alias("opening_net"),
         if_active(F.col("total_deposit")).alias("total_deposit"),

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import month_number
+from tallymill.functions.dates import day_in_month, month_number
 from tallymill.functions.money import flow_kind
+from tallymill.operators.gaps import unbroken_runs
 from tallymill.operators.quantiles import exact_quantiles, histogram, with_median
 from tallymill.operators.rows import drop_incomplete, stack
-from tallymill.operators.skew import join_dimension, salted_join, split_hot_keys
+from tallymill.operators.skew import keep_keys, salted_join, split_hot_keys
 from tallymill.sources.tables import DataFolder
 from tallymill.workspace import checkpoint
 
@@ -21,20 +22,14 @@ def _flows(transactions: DataFrame) -> DataFrame:
 def find_recurring(transactions: DataFrame, min_months: int = 3) -> DataFrame:
     """Runs of consecutive months in which an account moves the same amount the same way on the same day."""
     payment = ["account_id", "transaction_type", "amount"]
-    dates = _flows(transactions).where(F.col("amount") > 0).select(*payment, "transaction_date").distinct()
-    # A series has at most one row per month. Within a run, month and position rise in step.
-    series = Window.partitionBy(*payment, "day").orderBy("transaction_date")
-    return (
-        dates.withColumn("day", F.dayofmonth("transaction_date"))
-        .withColumn("run", month_number("transaction_date") - F.row_number().over(series))
-        .groupBy(*payment, "day", "run")
-        .agg(
-            F.min("transaction_date").alias("first_date"),
-            F.max("transaction_date").alias("last_date"),
-            F.count("*").cast("int").alias("month_count"),
-        )
-        .where(F.col("month_count") >= min_months)
-        .drop("day", "run")
+    dated = _flows(transactions).withColumns(
+        {"day": F.dayofmonth("transaction_date"), "month": month_number("transaction_date")}
+    )
+    return unbroken_runs(dated.where(F.col("amount") > 0), [*payment, "day"], "month", min_months).select(
+        *payment,
+        day_in_month("first", F.col("day")).alias("first_date"),
+        day_in_month("last", F.col("day")).alias("last_date"),
+        (F.col("last") - F.col("first") + 1).alias("month_count"),
     )
 
 
@@ -47,7 +42,7 @@ def match_reversals(transactions: DataFrame, max_days: int = 60) -> DataFrame:
     payment = ["account_id", "transaction_type", "size"]
     flows = _flows(transactions).withColumn("size", F.abs("amount"))
     reversals = checkpoint(flows.where(F.col("amount") < 0))
-    reversed_payments = join_dimension(flows, reversals.select(*payment).distinct(), payment, "left_semi")
+    reversed_payments = keep_keys(flows, reversals.select(*payment))
     days = reversed_payments.groupBy(*payment, "transaction_date").agg(
         F.min(F.when(F.col("amount") > 0, F.col("transaction_id"))).alias("id"),
         F.bool_or(F.col("amount") < 0).alias("has_reversal"),

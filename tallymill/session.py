@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of an update generates more classes than the default 100, and the next would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Spark 4.1 can wrongly take the branches of a union to be partitioned alike and leave out a shuffle.
     "spark.sql.unionOutputPartitioning": "false",
     # Recording the Python call site of every column expression slows the building of plans several times over.

@@ -5,16 +5,19 @@ An empty, missing, unreadable or overflowing value becomes null without affectin
 are ignored. Money may hold thousands separators and is rounded to cents.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from tallymill.schemas import concat_schemas, schema_of
 from tallymill.sources.tables import read_table
 
 CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"', "dateFormat": "yyyy-M-d", "enableDateTimeParsingFallback": "false"}
 
-LINES_PER_PIECE = 500_000
+LINES_PER_PIECE = 100_000
 
+# `monotonically_increasing_id` starts every partition at a multiple of this.
+_IDS_PER_PARTITION = 1 << 33
 _NOT_BLANK = r"[^\x00-\x20]"
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 
@@ -34,6 +37,13 @@ def parse_line(schema: StructType) -> Column:
     return F.from_csv("line_text", schema.simpleString(), CSV_OPTIONS)
 
 
+def is_malformed(schema: StructType) -> Column:
+    """Whether the parser meets an unreadable value or a wrong number of fields in an archived line."""
+    flagged = concat_schemas(schema, schema_of(_malformed=StringType()))
+    options = {**CSV_OPTIONS, "columnNameOfCorruptRecord": "_malformed"}
+    return F.from_csv("line_text", flagged.simpleString(), options)["_malformed"].isNotNull()
+
+
 def field_count() -> Column:
     """The number of fields in an archived line. Commas inside quotes do not separate."""
     return F.regexp_count(F.regexp_replace("line_text", _QUOTED_FIELD, ""), F.lit(",")) + 1
@@ -45,19 +55,28 @@ def parse_archive(lines: DataFrame, schema: StructType) -> DataFrame:
     return data_lines(lines).select(F.inline(F.array(parse_line(schema))))
 
 
+def restore_lines(lines: DataFrame, schema: StructType, folder: str) -> None:
+    """Write archived lines out as CSV again, in a new folder with one file per task. Nothing is shuffled."""
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    data_lines(lines).select(_with_header(schema, opens_file)).write.option("maxRecordsPerFile", 0).text(folder)
+
+
 def restore_files(lines: DataFrame, schema: StructType, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Write archived lines out as CSV files again, in a new folder with a `file_name=NAME` subfolder per file.
+    """Like `restore_lines`, but keeping the files apart, each in a subfolder `file_name=NAME`.
 
-    A long file is restored in pieces so that no task has to write all of it. Every piece starts with a header.
+    A long file is restored in pieces so that no task has to write all of it.
     """
-    body = lines.where(F.col("line_no") != 1).withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
-    headers = body.select("file_name", "piece").distinct().withColumn("line_text", F.lit(",".join(schema.names)))
+    piece = Window.partitionBy("file_name", "piece").orderBy("line_no")
     (
-        body.unionByName(headers, allowMissingColumns=True)
-        .repartition("file_name", "piece")
-        .sortWithinPartitions("file_name", "piece", F.asc_nulls_first("line_no"))
-        .drop("line_no")
+        data_lines(lines)
+        .withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
+        .select("file_name", "piece", _with_header(schema, F.row_number().over(piece) == 1))
         .write.partitionBy("file_name", "piece")
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
+
+
+def _with_header(schema: StructType, opens_file: Column) -> Column:
+    """A line's text, below a header line if it is the first of a written file."""
+    return F.concat_ws("\n", F.when(opens_file, ",".join(schema.names)), "line_text").alias("line_text")

@@ -99,25 +99,26 @@ class DataFolder:
         return load_bank(self.spark, self.bank_paths())
 
     def transactions(self) -> DataFrame:
-        return self._read("bank_transactions")
+        return self.table("bank_transactions")
 
     def accounts(self) -> DataFrame:
-        return self._read("bank_accounts")
+        return self.table("bank_accounts")
 
     def customers(self) -> DataFrame:
-        return self._read("bank_customers")
+        return self.table("bank_customers")
 
     def feed(self) -> DataFrame:
-        return self._read("transaction_feed")
+        return self.table("transaction_feed")
 
     def account_changes(self) -> DataFrame:
-        return self._read("account_changes")
+        return self.table("account_changes")
 
     def csv_lines(self, table: str) -> DataFrame:
         """The archived lines of one bank table's CSV export."""
-        return self._read(f"{table}_csv")
+        return self.table(f"{table}_csv")
 
-    def _read(self, name: str) -> DataFrame:
+    def table(self, name: str) -> DataFrame:
+        """Any of the `schemas.INPUT_SCHEMAS`, by name."""
         return read_table(self.spark, self.path(name), schemas.INPUT_SCHEMAS[name])
 
 

@@ -6,19 +6,20 @@ marked its write successful and is never written again. A stopped job therefore
 a repeated commit does nothing. One job at a time may write to a table.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tallymill.operators.rows import last_per_key, stack
-from tallymill.operators.skew import join_dimension
+from tallymill.operators.skew import drop_keys, keep_keys
 from tallymill.schemas import concat_schemas, schema_of
 from tallymill.sources.export import SUCCESS_MARKER, write_once
 from tallymill.sources.filesystem import glob, join_path
 from tallymill.sources.tables import read_table
+from tallymill.workspace import checkpoint
 
 _SNAPSHOTS = "snapshots"
 _CHANGES = "changes"
@@ -33,14 +34,15 @@ def as_changes(added: DataFrame, replaced: DataFrame | None = None) -> DataFrame
     return stack([added.withColumn("weight", F.lit(1).cast("long")), *gone])
 
 
-@dataclass(frozen=True)
 class UpsertTable:
     """A keyed table in `folder`. `initial` gives its columns, and its rows for as long as it has no snapshot."""
 
-    folder: str
-    keys: Sequence[str]
-    initial: DataFrame
-    compact_after: int = 50
+    def __init__(self, folder: str, keys: Sequence[str], initial: DataFrame, compact_after: int = 50) -> None:
+        self.folder = folder
+        self.keys = keys
+        self.initial = initial
+        self.compact_after = compact_after
+        self._prefetched: tuple[DataFrame, int] | None = None
 
     @property
     def version(self) -> int:
@@ -49,24 +51,30 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot, changes = self._snapshot_and_later_changes()
+        snapshot, version = self._snapshot()
+        changes = self._changes_after(version)
         if changes is None:
             return snapshot
-        untouched = join_dimension(snapshot, changes.select(*self.keys).distinct(), self.keys, "left_anti")
+        untouched = drop_keys(snapshot, changes.select(*self.keys))
         newest = last_per_key(changes, self.keys, ["version", "weight"]).where(F.col("weight") > 0)
         return stack([untouched, newest]).select(*self.initial.columns)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match `wanted`, a table of key columns. Copies come as one row with their `weight`."""
-        snapshot, changes = self._snapshot_and_later_changes()
-        history = as_changes(snapshot) if changes is None else stack([as_changes(snapshot), changes])
-        # Not a semi join: Spark 4.1 pushes that into the union and may then skip the shuffle that the sum depends on.
-        return (
-            join_dimension(history, wanted.distinct(), wanted.columns)
-            .groupBy(*self.initial.columns)
-            .agg(F.sum("weight").alias("weight"))
-            .where(F.col("weight") > 0)
-        )
+        return self._net(keep_keys(self._ledger(), wanted))
+
+    def lookup_where(self, condition: Column) -> DataFrame:
+        """Like `lookup`, by a condition on the columns. Parquet skips the files that cannot meet it."""
+        return self._net(self._ledger().where(condition))
+
+    @contextmanager
+    def prefetched(self, wanted: DataFrame) -> Iterator[None]:
+        """Scan the table once for all lookups inside a block. They must stay within the keys `wanted`."""
+        self._prefetched = checkpoint(self.lookup(wanted)), self.version
+        try:
+            yield
+        finally:
+            self._prefetched = None
 
     def change_set(self, version: int) -> DataFrame:
         """What one version changed, for the tables that are derived from this one."""
@@ -105,10 +113,26 @@ class UpsertTable:
         paths = [self._path(_CHANGES, version) for version in versions]
         return read_table(self.initial.sparkSession, paths, schema, basePath=join_path(self.folder, _CHANGES))
 
-    def _snapshot_and_later_changes(self) -> tuple[DataFrame, DataFrame | None]:
-        snapshot, since = self.initial, 0
-        if snapshots := self._versions(_SNAPSHOTS):
-            since = snapshots[-1]
-            snapshot = read_table(self.initial.sparkSession, self._path(_SNAPSHOTS, since), self.initial.schema)
-        later = [version for version in self._versions(_CHANGES) if version > since]
-        return snapshot, self._read_changes(later) if later else None
+    def _snapshot(self) -> tuple[DataFrame, int]:
+        versions = self._versions(_SNAPSHOTS)
+        if not versions:
+            return self.initial, 0
+        path = self._path(_SNAPSHOTS, versions[-1])
+        return read_table(self.initial.sparkSession, path, self.initial.schema), versions[-1]
+
+    def _changes_after(self, version: int) -> DataFrame | None:
+        later = [other for other in self._versions(_CHANGES) if other > version]
+        return self._read_changes(later) if later else None
+
+    def _ledger(self) -> DataFrame:
+        """Every row that came or went, weighted so that those that are gone add up to zero."""
+        if self._prefetched:
+            opening, version = self._prefetched
+        else:
+            snapshot, version = self._snapshot()
+            opening = as_changes(snapshot)
+        changes = self._changes_after(version)
+        return opening if changes is None else stack([opening, changes])
+
+    def _net(self, ledger: DataFrame) -> DataFrame:
+        return ledger.groupBy(*self.initial.columns).agg(F.sum("weight").alias("weight")).where(F.col("weight") > 0)

@@ -33,6 +33,14 @@ def _span(first: str, last: str, messages: Column, amount: str) -> list[Column]:
     ]
 
 
+def _sessions_near(sessions: UpsertTable, messages: DataFrame, gap: int) -> DataFrame:
+    """The stored sessions within `gap` microseconds of a batch's period. A punctual batch reads no older files."""
+    arrival = F.unix_micros("received_at")
+    [period] = messages.agg(F.min(arrival) - gap, F.max(arrival) + gap).collect()
+    start, end = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in period)
+    return sessions.lookup_where((F.col("last_at") >= start) & (F.col("first_at") <= end))
+
+
 def session_changes(sessions: UpsertTable, messages: DataFrame, max_gap: timedelta) -> DataFrame:
     """The change set by which a batch of complete messages alters the stored sessions.
 
@@ -46,7 +54,7 @@ def session_changes(sessions: UpsertTable, messages: DataFrame, max_gap: timedel
     timeline = Window.partitionBy("account_id").orderBy("first_at", "slot")
     busy_until = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     pieces = checkpoint(
-        stack([sessions.lookup(messages.select("account_id")), slots])
+        stack([_sessions_near(sessions, messages, gap), slots])
         .withColumn("after_pause", F.unix_micros("first_at") - F.unix_micros(busy_until) > gap)
         .withColumn("session", F.count_if("after_pause").over(timeline))
         .withColumn("new_slots", F.count("slot").over(Window.partitionBy("account_id", "session")))
@@ -77,5 +85,5 @@ def start_burst_detection(
 
 def stream_account_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of three or more messages on an account with no pause above 30 minutes, after the whole feed."""
-    with replayed(DataFolder(spark, data_dir).feed()) as feed:
+    with replayed(DataFolder(spark, data_dir), "transaction_feed") as feed:
         return start_burst_detection(feed, StreamTarget.fresh(spark, "bursts")).finish()

@@ -7,9 +7,9 @@ from pyspark.sql.types import LongType, StringType, StructType
 from tallymill import schemas
 from tallymill.operators.rows import drop_incomplete
 from tallymill.sources.csv_files import CSV_OPTIONS, restore_files
-from tallymill.sources.filesystem import join_path
+from tallymill.sources.filesystem import count_files, join_path
 from tallymill.sources.tables import DataFolder
-from tallymill.streaming.runtime import LiveTable, StreamTarget, batch_size_in_files, read_stream, replayed
+from tallymill.streaming.runtime import LiveTable, StreamTarget, files_per_replay_batch, read_stream, replayed
 from tallymill.workspace import scratch_folder
 
 
@@ -36,9 +36,15 @@ def start_csv_ingest(
 
 
 def start_deduplication(feed: DataFrame, target: StreamTarget) -> LiveTable:
-    """Append each distinct complete transaction message once, however far apart its deliveries are."""
-    messages = drop_incomplete(feed).select(*schemas.TRANSACTIONS.names)
-    return target.append(messages.dropDuplicates(), large_state=True)
+    """Append each distinct complete transaction message once, however far apart its deliveries are.
+
+    `dropDuplicates` would send all copies of a message to one task. An aggregate combines them before the shuffle, and
+    a message is new if all its deliveries so far belong to the same batch.
+    """
+    deliveries = drop_incomplete(feed).withColumn("batch_time", F.current_timestamp())
+    is_new = F.min("batch_time") == F.max("batch_time")
+    messages = deliveries.groupBy(*schemas.TRANSACTIONS.names).agg(is_new.alias("is_new"))
+    return target.append_updates(messages.where("is_new").drop("is_new"))
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +52,12 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_folder(spark, "exports") as folder:
         landing = join_path(folder, "landing")
         restore_files(DataFolder(spark, data_dir).csv_lines("transactions"), schemas.TRANSACTIONS, landing)
-        size = batch_size_in_files(spark, join_path(landing, "*", "*", "part-*"))
+        size = files_per_replay_batch(count_files(spark, join_path(landing, "*", "*", "part-*")))
         target = StreamTarget.fresh(spark, "csv-ingest")
         return start_csv_ingest(spark, landing, target, files_per_batch=size, restored=True).finish()
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed streamed into a table that holds each complete message exactly once."""
-    with replayed(DataFolder(spark, data_dir).feed()) as feed:
+    with replayed(DataFolder(spark, data_dir), "transaction_feed") as feed:
         return start_deduplication(feed, StreamTarget.fresh(spark, "distinct-messages")).finish()

@@ -118,7 +118,7 @@ def _replay(
     """Run a job over the archived feed. Where no history is needed, the archive itself shows the busy accounts."""
     inputs = DataFolder(spark, data_dir)
     stored = inputs.bank() if with_history else BankTables(inputs.feed(), inputs.accounts(), inputs.customers())
-    with replayed(inputs.feed()) as feed:
+    with replayed(inputs, "transaction_feed") as feed:
         return start(LiveBank(feed, stored), StreamTarget.fresh(spark, "live-report")).finish()
 
 

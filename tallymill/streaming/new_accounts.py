@@ -47,5 +47,5 @@ def start_opening_matches(
 def stream_new_account_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed messages within a week of their account's opening, matched with the opening entry as both streams run."""
     inputs = DataFolder(spark, data_dir)
-    with replayed(inputs.feed()) as feed, replayed(inputs.account_changes()) as changes:
+    with replayed(inputs, "transaction_feed") as feed, replayed(inputs, "account_changes") as changes:
         return start_opening_matches(feed, changes, StreamTarget.fresh(spark, "opening-matches")).finish()

@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from tallymill.session import temporary_settings
 from tallymill.sources.export import overwrite_table
-from tallymill.sources.filesystem import count_files, join_path
-from tallymill.sources.tables import read_table
+from tallymill.sources.filesystem import join_path
+from tallymill.sources.tables import DataFolder, read_table
 from tallymill.workspace import new_folder, scratch_folder
 
 # State without a watermark keeps growing, so it lives on disk and only its changes are checkpointed.
@@ -25,7 +25,6 @@ LARGE_STATE_SETTINGS = {
 }
 
 REPLAY_BATCHES = 3
-MAX_ROWS_PER_REPLAY_FILE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -68,6 +67,15 @@ class StreamTarget:
         query = self._start(rows, rows.writeStream.format("parquet").option("path", self.output), large_state)
         return LiveTable(query, lambda: read_table(rows.sparkSession, self.output, rows.schema))
 
+    def append_updates(self, aggregate: DataFrame) -> LiveTable:
+        """Append the groups that each batch updates, one folder per batch. A repeated batch replaces its folder."""
+
+        def store(rows: DataFrame, batch: int) -> None:
+            overwrite_table(rows, join_path(self.output, f"batch={batch}"))
+
+        query = self.for_each_batch(aggregate, store, "update", large_state=True)
+        return LiveTable(query, lambda: read_table(aggregate.sparkSession, self.output, aggregate.schema).drop("batch"))
+
     def overwrite(self, aggregate: DataFrame) -> LiveTable:
         """Rewrite a Parquet table after every batch. Only for aggregates whose number of groups is bounded."""
         query = self.for_each_batch(aggregate, lambda rows, _: overwrite_table(rows, self.output), "complete")
@@ -103,18 +111,27 @@ def read_stream(
     return reader.load(folder)
 
 
-def batch_size_in_files(spark: SparkSession, pattern: str, batches: int = REPLAY_BATCHES) -> int:
-    """How many of the matching files to take at a time to get through them in about so many batches."""
-    return max(1, math.ceil(count_files(spark, pattern) / batches))
+def files_per_replay_batch(file_count: int) -> int:
+    """How many files to take at a time to get through them in about `REPLAY_BATCHES` batches."""
+    return max(1, math.ceil(file_count / REPLAY_BATCHES))
 
 
 @contextmanager
-def replayed(stored: DataFrame, batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:
-    """A stored table as a stream of several batches, to build a job's output from the archive of its input."""
-    spark = stored.sparkSession
-    rows_per_file = min(math.ceil(stored.count() / batches), MAX_ROWS_PER_REPLAY_FILE)
-    with scratch_folder(spark, "replay") as folder:
-        landing = join_path(folder, "landing")
-        stored.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
-        size = batch_size_in_files(spark, join_path(landing, "part-*"), batches)
-        yield read_stream(spark, landing, stored.schema, size)
+def replayed(data: DataFolder, name: str) -> Iterator[DataFrame]:
+    """A stored table as a stream of several batches, to build a job's output from the archive of its input.
+
+    The files are streamed where they lie. Only a table with fewer files than batches is first cut into more.
+    """
+    stored = data.table(name)
+
+    def stream(folder: str) -> DataFrame:
+        files = read_table(data.spark, folder, stored.schema).inputFiles()
+        return read_stream(data.spark, folder, stored.schema, files_per_replay_batch(len(files)))
+
+    if len(stored.inputFiles()) >= REPLAY_BATCHES:
+        yield stream(data.path(name))
+        return
+    with scratch_folder(data.spark, "replay") as folder:
+        pieces = join_path(folder, "pieces")
+        stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / REPLAY_BATCHES)).parquet(pieces)
+        yield stream(pieces)

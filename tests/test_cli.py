@@ -50,7 +50,8 @@ def test_a_stream_works_off_the_feed_folder(spark, run, tmp_path):
     (tmp_path / "transaction_feed.parquet").mkdir()
     pq.write_table(arrow_table(schemas.FEED, MESSAGES), tmp_path / "transaction_feed.parquet" / "1.parquet")
     run("stream", "distinct-messages", tmp_path, tmp_path / "job")
-    assert texts(spark.read.parquet(str(tmp_path / "job" / "output"))) == ["9 solo 2021-10-01 1.00 deposit"]
+    first_batch = spark.read.parquet(str(tmp_path / "job" / "output" / "batch=0"))
+    assert texts(first_batch) == ["9 solo 2021-10-01 1.00 deposit"]
 
 
 def test_every_query_is_listed_with_its_purpose(run, capsys):

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from tallymill import schemas
 from tallymill.plans.conversion import convert_exports
-from tallymill.sources.csv_files import parse_archive, read_csv, restore_files
+from tallymill.sources.csv_files import parse_archive, read_csv, restore_files, restore_lines
 from tallymill.sources.export import export_results
 from tallymill.sources.tables import TableLoadError, load_transaction_layouts, read_table
 from tests.support import file_stamps, frame, texts
@@ -77,7 +77,9 @@ def test_conversion_logs_and_raises_other_failures(spark, exports, targets, tmp_
 def test_archived_lines_read_like_their_files_in_however_many_pieces(spark, tmp_path):
     lines = frame(spark, schemas.CSV_LINES, [("x.csv", no, text) for no, text in enumerate(CSV_LINES, start=1)])
     restore_files(lines, schemas.TRANSACTIONS, str(tmp_path / "files"), lines_per_piece=3)
-    assert texts(read_csv(spark, str(tmp_path / "files"), schemas.TRANSACTIONS)) == sorted(CSV_CASES.values())
+    restore_lines(lines.repartition(3), schemas.TRANSACTIONS, str(tmp_path / "lines"))
+    for folder in ("files", "lines"):
+        assert texts(read_csv(spark, str(tmp_path / folder), schemas.TRANSACTIONS)) == sorted(CSV_CASES.values())
     assert texts(parse_archive(lines, schemas.TRANSACTIONS)) == sorted(CSV_CASES.values())
 
 

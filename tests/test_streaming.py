@@ -134,8 +134,10 @@ def test_classification_needs_accounts(spark, feed, target):
         live_reports.start_classification(LiveBank(feed.stream, bank(spark, TRANSACTIONS, [], CUSTOMERS)), target)
 
 
-def test_a_replay_comes_in_several_batches(spark, awkward_dir, target):
-    stored, sizes = DataFolder(spark, awkward_dir).feed(), []
-    with replayed(stored) as stream:
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_comes_in_several_batches(spark, awkward_dir, tmp_path, target, files):
+    stored, archive, sizes = DataFolder(spark, awkward_dir).feed(), DataFolder(spark, str(tmp_path)), []
+    stored.repartition(files).write.parquet(archive.path("transaction_feed"))
+    with replayed(archive, "transaction_feed") as stream:
         target.for_each_batch(stream, lambda rows, _: sizes.append(rows.count())).awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == stored.count()
