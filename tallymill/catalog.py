@@ -4,10 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.incremental import accounts, backfill, history, totals, transactions
+from tallymill.incremental import accounts, backfill, history, restatements, totals, transactions
 from tallymill.models import amount_classes, anomalies, clipping, dormancy, forecast, identity, imputation, segments
-from tallymill.plans import batch, conversion, enrichment, merge
-from tallymill.quality import audit_sample, duplicates, exports, feed, inputs, keys, merge_audit
+from tallymill.plans import batch, consistency, conversion, enrichment, merge
+from tallymill.quality import audit_sample, duplicates, exports, feed, inputs, keys, merge_audit, repairs, volumes
 from tallymill.reports import amounts, customers, households, ledger, patterns, sketches, trends
 from tallymill.sources import tables
 from tallymill.streaming import bursts, ingest, live_reports, new_accounts
@@ -24,6 +24,7 @@ _QUERIES = (
     batch.classified_data,
     batch.weekly_aggregates,
     batch.largest_transactions,
+    consistency.report_consistency,
     merge.merged_data,
     merge.merged_data_keep_unmatched,
     merge.merged_data_deduplicated,
@@ -36,6 +37,7 @@ _QUERIES = (
     exports.account_snapshot_diff,
     exports.feed_export_reconciliation,
     feed.feed_lateness,
+    feed.feed_corrections,
     inputs.table_row_counts,
     inputs.column_profile,
     inputs.incomplete_row_quarantine,
@@ -46,6 +48,8 @@ _QUERIES = (
     merge_audit.join_fanout_by_account,
     merge_audit.unrecognized_transaction_types,
     merge_audit.transactions_before_joining,
+    repairs.repaired_transactions,
+    volumes.daily_volume_check,
     amounts.rank_in_class,
     amounts.amount_percentiles,
     amounts.class_cutoff_sensitivity,
@@ -55,12 +59,16 @@ _QUERIES = (
     customers.join_cohort_activity,
     customers.customer_class_migration,
     households.customer_households,
+    households.household_monthly_flows,
+    households.apportioned_customer_flows,
     ledger.monthly_account_statement,
     ledger.running_net_flow,
     ledger.average_daily_balance,
+    ledger.overdraft_spells,
     ledger.rolling_30_day_flows,
     ledger.dormant_accounts,
     patterns.recurring_payments,
+    patterns.missed_recurring_payments,
     patterns.reversal_matching,
     patterns.unusual_amounts,
     sketches.approx_active_customers,
@@ -74,6 +82,7 @@ _QUERIES = (
     history.account_history,
     history.feed_with_account_as_of,
     history.month_end_balance_by_type,
+    restatements.restated_months,
     totals.incremental_monthly_totals,
     transactions.feed_upsert_transactions,
     bursts.stream_account_bursts,

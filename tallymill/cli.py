@@ -16,7 +16,8 @@ from tallymill.incremental.accounts import upsert_changes
 from tallymill.incremental.backfill import backfill_months
 from tallymill.incremental.totals import update_monthly_totals
 from tallymill.incremental.transactions import upsert_feed
-from tallymill.plans.batch import REPORTS, control_totals, report_paths, run_batch
+from tallymill.plans.batch import REPORTS, control_totals, load_reports, report_paths, run_batch
+from tallymill.plans.consistency import check_reports
 from tallymill.plans.conversion import convert_exports
 from tallymill.session import build_session
 from tallymill.sources.export import overwrite_table, protect_inputs
@@ -57,6 +58,13 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     control_totals(written).show(truncate=False)
 
 
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fail unless the six stored reports agree with each other."""
+    checks = check_reports(load_reports(spark, report_paths(args.reports), args.format))
+    if failed := [check.output_name for check in checks.collect() if not check.passed]:
+        raise SystemExit(f"Out of step with classified_data: {', '.join(failed)}")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, and save its result or show its first rows."""
     if args.save:
@@ -160,6 +168,10 @@ def build_parser() -> argparse.ArgumentParser:
     report.add_argument("--medium-from", type=_amount, default=DEFAULT_CUTOFFS.medium_from, metavar="AMOUNT")
     report.add_argument("--high-above", type=_amount, default=DEFAULT_CUTOFFS.high_above, metavar="AMOUNT")
 
+    verify = add_command("verify", _verify)
+    verify.add_argument("reports", help="folder with one table per report")
+    verify.add_argument("--format", default="parquet")
+
     query = add_command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("data", help=data_help)

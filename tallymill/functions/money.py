@@ -10,6 +10,8 @@ from tallymill.schemas import MONEY, MONEY_MEAN, MONEY_TOTAL
 DEPOSIT = "deposit"
 WITHDRAWAL = "withdrawal"
 
+FLOW_TOTALS = ("total_deposit", "total_withdrawal")
+
 
 def total(amount: Column | str) -> Column:
     """Aggregate: the exact sum of money, 0.00 over nothing."""
@@ -60,8 +62,8 @@ def amount_of(kind: str, amount: Column | None = None) -> Column:
 
 
 def flow_totals(amount: Column | None = None) -> list[Column]:
-    """Aggregates: `total_deposit` and `total_withdrawal` of a group of transactions."""
-    return [total(amount_of(kind, amount)).alias(f"total_{kind}") for kind in (DEPOSIT, WITHDRAWAL)]
+    """Aggregates: the `FLOW_TOTALS` of a group of transactions."""
+    return [total(amount_of(kind, amount)).alias(name) for kind, name in zip((DEPOSIT, WITHDRAWAL), FLOW_TOTALS)]
 
 
 def log_size() -> Column:

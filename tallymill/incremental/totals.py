@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill import schemas
 from tallymill.functions.dates import year_month
-from tallymill.functions.money import flow_totals, or_zero, total
+from tallymill.functions.money import FLOW_TOTALS, flow_totals, or_zero, total
 from tallymill.incremental.transactions import apply_by_month, apply_messages, transaction_table
 from tallymill.operators.rows import is_complete, stack
 from tallymill.plans.merge import holder_copies
@@ -15,7 +15,6 @@ from tallymill.sources.upsert_table import UpsertTable, as_changes
 from tallymill.workspace import checkpoint, new_folder
 
 GROUP = ("account_id", "year_month")
-FLOWS = ("total_deposit", "total_withdrawal")
 
 
 class MonthlyTotals:
@@ -45,7 +44,7 @@ class MonthlyTotals:
 
     def read(self) -> DataFrame:
         """The current totals, equal to computing them afresh."""
-        return self._totals.read().select(*GROUP, *FLOWS)
+        return self._totals.read().select(*GROUP, *FLOW_TOTALS)
 
     def _catch_up(self) -> None:
         for version in range(self._totals.version + 1, self._transactions.version + 1):
@@ -58,7 +57,7 @@ class MonthlyTotals:
         moved = (
             stack([stored, moves])
             .groupBy(*GROUP)
-            .agg(F.sum("transactions").alias("transactions"), *(total(name).alias(name) for name in FLOWS))
+            .agg(F.sum("transactions").alias("transactions"), *(total(name).alias(name) for name in FLOW_TOTALS))
         )
         self._totals.commit(version, as_changes(moved.where(F.col("transactions") > 0), stored))
 
@@ -69,7 +68,8 @@ class MonthlyTotals:
             .groupBy("account_id", year_month("transaction_date").alias("year_month"))
             .agg(F.sum(count).alias("transactions"), *flow_totals(amount))
             .join(self._copies, "account_id")
-            .select(*GROUP, "transactions", *(or_zero(F.col(name) * F.col("copies")).alias(name) for name in FLOWS))
+            .withColumns({name: or_zero(F.col(name) * F.col("copies")) for name in FLOW_TOTALS})
+            .drop("copies")
         )
 
 

@@ -16,7 +16,7 @@ from tallymill.functions.money import exact_mean, to_cents
 from tallymill.operators.quantiles import histogram, with_median
 from tallymill.operators.skew import split_hot_keys
 from tallymill.plans.merge import join_tables
-from tallymill.sources.tables import BankTables, DataFolder
+from tallymill.sources.tables import DataFolder
 from tallymill.workspace import checkpoint
 
 # Rounding must not push out an amount that lies exactly on the limit.
@@ -43,7 +43,8 @@ def _mark_kept_by_windows(rows: DataFrame, sigmas: int, passes: int) -> DataFram
 def _mark_kept_by_ranges(amounts: DataFrame, sigmas: int, passes: int) -> DataFrame:
     """For a histogram of hot customers only. One row per customer is collected and broadcast in each pass."""
     high, low = floor_divide(F.col("cents"), _BASE), F.pmod("cents", F.lit(_BASE))
-    terms = {"n": F.lit(1), "sum": F.col("cents"), "high_high": high * high, "high_low": high * low, "low_low": low * low}
+    squares = {"high_high": high * high, "high_low": high * low, "low_low": low * low}
+    terms = {"n": F.lit(1), "sum": F.col("cents"), **squares}
     moments = [_weighted_sum(term).alias(name) for name, term in terms.items()]
 
     marked, ranges = amounts.withColumn("kept", F.lit(True)), {}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.classes import CLASSES, DEFAULT_CUTOFFS, Cutoffs
 from tallymill.functions.dates import week_start
 from tallymill.models.regression import DECIMALS
-from tallymill.operators.rows import stack
+from tallymill.operators.rows import every_day, stack
 from tallymill.periods import HOLDOUT_START
 from tallymill.plans.enrichment import classify
 from tallymill.plans.merge import join_weighted
@@ -47,13 +47,8 @@ def _calendar_features(first_day: date) -> Column:
 def _daily_counts(tables: BankTables, cutoffs: Cutoffs, first_day: date, last_day: date) -> DataFrame:
     """Merged rows for every class and every day of a period, zeros included."""
     in_period = tables.where(F.col("transaction_date").between(first_day, last_day))
-    days = F.explode(F.sequence(F.lit(0), F.lit((last_day - first_day).days)))
-    calendar = (
-        tables.transactions.sparkSession.range(1)
-        .select(days.alias("offset"), F.lit(0).alias("copies"))
-        .withColumn("transaction_date", F.date_add(F.lit(first_day), "offset"))
-        .withColumn("classification", F.explode(F.lit([*CLASSES])))
-    )
+    days = every_day(tables.transactions.sparkSession, first_day, last_day, "transaction_date")
+    calendar = days.select("*", F.explode(F.lit([*CLASSES])).alias("classification"), F.lit(0).alias("copies"))
     rows = stack([classify(join_weighted(in_period), cutoffs), calendar])
     return rows.groupBy("classification", "transaction_date").agg(F.sum("copies").alias("count"))
 

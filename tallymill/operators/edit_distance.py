@@ -42,7 +42,8 @@ def _candidates(texts: DataFrame, max_edits: int) -> DataFrame:
     probes = _segment_keys(texts, max_edits)
     # The deletion keys of a text grow with the square of its length, so longer texts put up with fuller buckets.
     crowd = F.greatest(F.lit(MIN_CROWD), F.pow("length", 2) / MIN_CROWD)
-    crowded = checkpoint(probes.where("own").groupBy("key", "length").count().where(F.col("count") > crowd).select("key"))
+    buckets = probes.where("own").groupBy("key", "length").count()
+    crowded = checkpoint(buckets.where(F.col("count") > crowd).select("key"))
     if crowded.isEmpty():
         return _pairs_sharing_a_key(probes, probes.where("own")).distinct()
 

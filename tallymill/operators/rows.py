@@ -2,6 +2,7 @@
 
 import operator
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -37,6 +38,12 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def every_day(spark: SparkSession, first_day: date, last_day: date, name: str) -> DataFrame:
+    """One row per day of a period, so that days without data still show in a result."""
+    offsets = spark.range((last_day - first_day).days + 1, numPartitions=1)
+    return offsets.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias(name))
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables, matched by column name, with null where a table lacks a column."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -20,6 +20,7 @@ from tallymill.operators.rows import stack_named
 from tallymill.plans.analysis import SUMMARIES, analyze_tables
 from tallymill.plans.enrichment import NO_MERGED_ROWS, enrich_stored, enrich_tables
 from tallymill.plans.merge import has_merged_rows
+from tallymill.schemas import REPORT_SCHEMAS
 from tallymill.sources.export import overwrite_table, protect_inputs, require_export_paths
 from tallymill.sources.filesystem import join_path
 from tallymill.sources.tables import BankTables, DataFolder, load_bank, read_table
@@ -27,7 +28,9 @@ from tallymill.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
-# The reports in writing order, each with the value whose sum is its control total.
+REPORTS = tuple(REPORT_SCHEMAS)
+
+# The value whose sum is a report's control total.
 CONTROL_VALUES = {
     "total_deposits_withdrawals": "total_deposit + total_withdrawal",
     "total_balance_by_account_type": "total_balance",
@@ -36,7 +39,6 @@ CONTROL_VALUES = {
     "weekly_aggregates": "transaction_count",
     "largest_transactions": "amount",
 }
-REPORTS = tuple(CONTROL_VALUES)
 
 
 def report_paths(folder: str) -> dict[str, str]:
@@ -44,6 +46,11 @@ def report_paths(folder: str) -> dict[str, str]:
     return {name: join_path(folder, name) for name in REPORTS}
 
 
+def load_reports(spark: SparkSession, paths: Mapping[str, str], table_format: str = "parquet") -> dict[str, DataFrame]:
+    """The stored reports that `paths` names, as they are now."""
+    return {name: read_table(spark, str(path), REPORT_SCHEMAS[name], table_format) for name, path in paths.items()}
+
+
 def run_batch(
     spark: SparkSession,
     input_paths: Mapping[str, str],
@@ -79,7 +86,7 @@ def run_batch(
             else:
                 rows = enrich_tables(tables, name, cutoffs)
             overwrite_table(rows, output_paths[name], table_format)
-            written[name] = read_table(spark, str(output_paths[name]), rows.schema, table_format)
+            written[name] = read_table(spark, str(output_paths[name]), REPORT_SCHEMAS[name], table_format)
             if on_written:
                 on_written(name)
         return written

@@ -1,0 +1,11 @@
+SELECT output_name, row_count, 0::BIGINT AS surplus_rows, 0::BIGINT AS missing_rows, true AS passed
+FROM (
+    UNPIVOT (
+        SELECT count(DISTINCT (account_id, year_month)) AS total_deposits_withdrawals,
+            count(DISTINCT (account_type, year_month)) AS total_balance_by_account_type,
+            count(DISTINCT customer_id) AS avg_transaction_per_customer,
+            count(DISTINCT (classification, weekofyear(transaction_date))) AS weekly_aggregates,
+            count(DISTINCT classification) AS largest_transactions
+        FROM merged
+    ) ON COLUMNS(*) INTO NAME output_name VALUE row_count
+)

@@ -4,8 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import utc_date
+from tallymill.functions.text import names_where
+from tallymill.incremental.messages import MESSAGE_ORDER
+from tallymill.operators.ordered import OrderedGroups
 from tallymill.operators.quantiles import value_at_percent
+from tallymill.operators.rows import drop_incomplete, last_per_key, stack
+from tallymill.operators.skew import keep_keys
 from tallymill.sources.tables import DataFolder
+from tallymill.workspace import checkpoint
+
+CORRECTABLE = ("account_id", "transaction_date", "amount", "transaction_type")
 
 
 def measure_lateness(feed: DataFrame) -> DataFrame:
@@ -32,6 +40,35 @@ def measure_lateness(feed: DataFrame) -> DataFrame:
     )
 
 
+def trace_corrections(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each complete message that alters its transaction, with what it alters. The feed itself does not mark them.
+
+    A message is compared with the one before it. The first of an id is compared with that id's latest stored row, and
+    then has no `corrected_delivery_id`.
+    """
+    messages, key = drop_incomplete(feed), ["transaction_id"]
+    mentioned = keep_keys(drop_incomplete(history), messages.select(*key))
+    stored = last_per_key(mentioned, key, ["transaction_date", "account_id", "amount", "transaction_type"])
+    versions = OrderedGroups.of(stack([messages, checkpoint(stored)]), key, MESSAGE_ORDER, sample_from=feed)
+    changed = names_where({column: F.col(column) != F.col(f"earlier.{column}") for column in CORRECTABLE})
+    steps = versions.previous("earlier", F.struct("delivery_id", *CORRECTABLE)).rows.select(
+        "delivery_id",
+        "received_at",
+        "transaction_id",
+        changed.alias("changed_columns"),
+        F.col("earlier.delivery_id").alias("corrected_delivery_id"),
+        F.col("earlier.amount").alias("old_amount"),
+        F.col("amount").alias("new_amount"),
+    )
+    return steps.where(F.col("changed_columns") != "")
+
+
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late transactions arrive, to decide how long a month's reports must stay open."""
     return measure_lateness(DataFolder(spark, data_dir).feed())
+
+
+def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An audit trail of the feed messages that correct a transaction, with the columns and amounts they change."""
+    folder = DataFolder(spark, data_dir)
+    return trace_corrections(folder.transactions(), folder.feed())

@@ -43,7 +43,9 @@ def find_repeats(table: DataFrame, key: str) -> DataFrame:
     differing = names_where({column: differs(column) for column in table.columns if column != key})
     return (
         versions.groupBy(F.col(key).alias("key_value"))
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"), differing.alias("differing_columns"))
+        .agg(
+            F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"), differing.alias("differing_columns")
+        )
         .where(F.col("row_count") > 1)
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.classes import DEFAULT_CUTOFFS, HIGH, Cutoffs
 from tallymill.functions.dates import floor_divide, month_label, month_number
-from tallymill.functions.money import DEPOSIT, flow_kind, flow_totals, or_zero, total
+from tallymill.functions.money import DEPOSIT, FLOW_TOTALS, flow_kind, flow_totals, or_zero, total
 from tallymill.operators.ordered import OrderedGroups
 from tallymill.operators.rows import drop_incomplete, stack
 from tallymill.operators.skew import salted_join
@@ -47,7 +47,7 @@ def summarise_customers(tables: BankTables, cutoffs: Cutoffs = DEFAULT_CUTOFFS)
             F.count("account_id").alias("account_count"),
             total("balance").alias("total_balance"),
             *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("transaction_count", "high_count")),
-            *(total(name).alias(name) for name in ("total_deposit", "total_withdrawal")),
+            *(total(name).alias(name) for name in FLOW_TOTALS),
             F.max("last_date").alias("last_date"),
         )
         .where(F.isnotnull("join_date"))

@@ -1,12 +1,18 @@
-"""Households: customers linked through shared accounts, directly or by a chain of any length."""
+"""Shared accounts without double counting: by household, or split among their holders.
 
-from pyspark.sql import DataFrame, SparkSession
+A household is a set of customers linked through shared accounts, directly or by a chain of any length.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.dates import month_start, year_month
+from tallymill.functions.money import FLOW_TOTALS, flow_totals, total
 from tallymill.operators.components import connected_components, star_edges
-from tallymill.operators.rows import is_complete, stack
+from tallymill.operators.rows import drop_incomplete, is_complete, stack
 from tallymill.operators.skew import salted_join
-from tallymill.sources.tables import DataFolder
+from tallymill.plans.merge import holder_copies
+from tallymill.sources.tables import BankTables, DataFolder
 from tallymill.workspace import checkpoint
 
 
@@ -19,15 +25,20 @@ def _first_holders(accounts: DataFrame) -> DataFrame:
     return _holdings(accounts).groupBy("account_id").agg(F.min("customer_id").alias("customer_id"))
 
 
+def _linked_customers(accounts: DataFrame) -> DataFrame:
+    """Each customer who is not the least of their household, with that least one as `component`."""
+    components = connected_components(star_edges(_holdings(accounts), ["account_id"], "customer_id"))
+    return components.withColumnRenamed("node", "customer_id")
+
+
 def group_households(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Every customer id of either table with its household, named after the least member, and the household's size."""
-    linked = connected_components(star_edges(_holdings(accounts), ["account_id"], "customer_id"))
     mentions = stack(
         [
             customers.select("customer_id"),
             accounts.select("customer_id"),
             _first_holders(accounts),
-            linked.withColumnRenamed("node", "customer_id"),
+            _linked_customers(accounts),
         ]
     )
     members = checkpoint(
@@ -45,7 +56,60 @@ def group_households(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def sum_household_flows(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Activity per household and month, in which each complete transaction of a held account counts once."""
+    owners = salted_join(_first_holders(accounts), _linked_customers(accounts), ["customer_id"], "left", accounts)
+    return (
+        drop_incomplete(transactions)
+        .groupBy("account_id", month_start("transaction_date").alias("month"))
+        .agg(F.count("*").alias("rows"), *flow_totals())
+        .join(owners, "account_id")
+        .groupBy(F.coalesce("component", "customer_id").alias("household_id"), year_month("month").alias("year_month"))
+        .agg(
+            F.count("*").alias("active_accounts"),
+            F.sum("rows").alias("transaction_count"),
+            *(total(name).alias(name) for name in FLOW_TOTALS),
+        )
+    )
+
+
+def apportion_flows(tables: BankTables) -> DataFrame:
+    """Each customer's equal share of the flows of their accounts. The shares add up to the accounts' totals.
+
+    Cents that do not divide evenly go to the holder with the least id.
+    """
+    holdings = checkpoint(holder_copies(tables, "customer_id").drop("copies"))
+    holders = holdings.groupBy("account_id").agg(F.count("*").alias("holders"), F.min("customer_id").alias("first"))
+    flows = drop_incomplete(tables.transactions).groupBy("account_id").agg(*flow_totals())
+
+    def share(name: str) -> Column:
+        odd_cents = F.col(name) * 100 % F.col("holders") / 100
+        even_part = (F.col(name) - odd_cents) / F.col("holders")
+        return even_part + F.when(F.col("customer_id") == F.col("first"), odd_cents).otherwise(0)
+
+    return (
+        salted_join(holdings, flows.join(holders, "account_id"), ["account_id"])
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("active_accounts"),
+            F.count_if(F.col("holders") > 1).alias("shared_accounts"),
+            *(total(share(name)).alias(name) for name in FLOW_TOTALS),
+        )
+    )
+
+
 def customer_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers grouped by chains of shared accounts, so that shared money can be reported once."""
     folder = DataFolder(spark, data_dir)
     return group_households(folder.accounts(), folder.customers())
+
+
+def household_monthly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly deposits and withdrawals of each household, with shared money counted once."""
+    folder = DataFolder(spark, data_dir)
+    return sum_household_flows(folder.transactions(), folder.accounts())
+
+
+def apportioned_customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's deposits and withdrawals, with shared accounts split to the cent instead of counted twice."""
+    return apportion_flows(DataFolder(spark, data_dir).bank())

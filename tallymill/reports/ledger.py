@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import month_label, month_number, month_start, year_month
+from tallymill.functions.dates import day_in_month, month_label, month_number, year_month
 from tallymill.functions.money import flow_totals, or_zero, signed_amount
 from tallymill.operators.ordered import OrderedGroups
 from tallymill.operators.rows import drop_incomplete, stack
@@ -94,11 +94,10 @@ def summarise_daily_balances(
     balance are weighted by their length, so single days are never spelt out.
     """
     months = F.explode(F.sequence(month_number("day"), month_number("until")))
-    month_first = F.add_months(month_start("day"), F.col("month") - month_number("day"))
     pieces = (
         _balance_spells(transactions, accounts, first_day, last_day)
         .withColumn("month", months)
-        .withColumn("month", month_first)
+        .withColumn("month", day_in_month("month"))
         .withColumn("days", F.datediff(F.least("until", F.last_day("month")), F.greatest("day", "month")) + 1)
     )
     balance, days = F.col("balance"), F.col("days")
@@ -113,6 +112,27 @@ def summarise_daily_balances(
     )
 
 
+def find_overdrafts(
+    transactions: DataFrame, accounts: DataFrame, first_day: date = PERIOD_START, last_day: date = PERIOD_END
+) -> DataFrame:
+    """Each unbroken stretch of days that an account ends below zero, with balances as in the monthly summary."""
+    timeline = Window.partitionBy("account_id").orderBy(F.desc("day"))
+    return (
+        _balance_spells(transactions, accounts, first_day, last_day)
+        .withColumn("overdraft", F.count_if(F.col("balance") >= 0).over(timeline))
+        .where(F.col("balance") < 0)
+        .groupBy("account_id", "overdraft")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("until").alias("last_day"),
+            (F.datediff(F.max("until"), F.min("day")) + 1).alias("day_count"),
+            F.min("balance").cast(MONEY_TOTAL).alias("lowest_balance"),
+            (F.max("until") == last_day).alias("ongoing"),
+        )
+        .drop("overdraft")
+    )
+
+
 def sum_trailing_flows(transactions: DataFrame, days: int = 30) -> DataFrame:
     """On every day an account was used, its activity over that day and the `days` - 1 before."""
     daily = (
@@ -164,6 +184,12 @@ def average_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_daily_balances(folder.transactions(), folder.accounts())
 
 
+def overdraft_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which an account was overdrawn, with its length and depth, for credit review."""
+    folder = DataFolder(spark, data_dir)
+    return find_overdrafts(folder.transactions(), folder.accounts())
+
+
 def rolling_30_day_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's activity over the trailing 30 days, on every day it was used."""
     return sum_trailing_flows(DataFolder(spark, data_dir).transactions())

@@ -1,14 +1,18 @@
 """Patterns among the transactions of one account: standing orders, reversals and outliers."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import day_in_month, month_number
 from tallymill.functions.money import flow_kind
+from tallymill.incremental.messages import latest_messages
 from tallymill.operators.gaps import unbroken_runs
 from tallymill.operators.quantiles import exact_quantiles, histogram, with_median
 from tallymill.operators.rows import drop_incomplete, stack
 from tallymill.operators.skew import keep_keys, salted_join, split_hot_keys
+from tallymill.periods import PERIOD_END
 from tallymill.sources.tables import DataFolder
 from tallymill.workspace import checkpoint
 
@@ -33,6 +37,18 @@ def find_recurring(transactions: DataFrame, min_months: int = 3) -> DataFrame:
     )
 
 
+def find_missed_payments(history: DataFrame, feed: DataFrame, history_end: date = PERIOD_END) -> DataFrame:
+    """The recurring payments that ran into the history's last month and that the feed lacks in the month after.
+
+    A payment that comes on another day of that month is not missed. One that is corrected to another amount is.
+    """
+    payment, last_month = ["account_id", "transaction_type", "amount"], month_number(F.lit(history_end))
+    running = find_recurring(history).where(month_number("last_date") == last_month)
+    arrived = _flows(latest_messages(feed)).where(month_number("transaction_date") == last_month + 1)
+    missed = running.join(arrived.select(*payment).distinct(), payment, "left_anti")
+    return missed.withColumn("due_date", F.add_months("last_date", 1))
+
+
 def match_reversals(transactions: DataFrame, max_days: int = 60) -> DataFrame:
     """Each negative posting with the latest opposite one of its account and kind, up to `max_days` earlier.
 
@@ -102,6 +118,12 @@ def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_recurring(DataFolder(spark, data_dir).transactions())
 
 
+def missed_recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standing orders and salaries that were due in the feed's first month and did not come."""
+    folder = DataFolder(spark, data_dir)
+    return find_missed_payments(folder.transactions(), folder.feed())
+
+
 def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reversal with the posting it most likely undoes, if there is one."""
     return match_reversals(DataFolder(spark, data_dir).transactions())

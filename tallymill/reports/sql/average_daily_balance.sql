@@ -1,18 +1,6 @@
-WITH calendar AS (
-    SELECT account_id, max(balance) AS stated,
-        unnest(generate_series(DATE '2019-10-01', DATE '2021-09-30', INTERVAL 1 DAY))::DATE AS transaction_date
-    FROM complete_accounts GROUP BY account_id
-), daily AS (
-    SELECT account_id, strftime(transaction_date, '%Y-%m') AS year_month, stated - coalesce(sum(net) OVER (
-        PARTITION BY account_id ORDER BY transaction_date DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    ), 0) AS balance
-    FROM calendar
-    LEFT JOIN (SELECT account_id, transaction_date, sum(deposit - withdrawal) AS net FROM postings GROUP BY ALL)
-        USING (account_id, transaction_date)
-)
-SELECT account_id, year_month,
+SELECT account_id, strftime(day, '%Y-%m') AS year_month,
     ((sign(sum(balance)) * ((abs(sum(balance) * 200)::HUGEINT + count(*)) // (2 * count(*))))::DECIMAL(28, 0) * 0.01)
         ::DECIMAL(28, 2) AS avg_balance,
     min(balance)::DECIMAL(28, 2) AS min_balance, (count(*) FILTER (balance < 0))::INT AS overdrawn_days
-FROM daily
+FROM daily_balances
 GROUP BY ALL

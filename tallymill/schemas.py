@@ -1,9 +1,10 @@
-"""Declared layouts of every input. Nothing in the library infers a schema."""
+"""Declared layouts of the inputs and the reports. Nothing in the library infers a schema."""
 
 from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -58,3 +59,34 @@ INPUT_SCHEMAS = {
     "transaction_feed": FEED,
     "account_changes": ACCOUNT_CHANGES,
 }
+
+CLASSIFIED = schema_of(
+    customer_id=StringType(),
+    account_id=StringType(),
+    transaction_id=StringType(),
+    transaction_date=TimestampType(),
+    amount=MONEY,
+    transaction_type=StringType(),
+    year_month=StringType(),
+    account_type=StringType(),
+    balance=MONEY,
+    customer_name=StringType(),
+    join_date=TimestampType(),
+    classification=StringType(),
+)
+
+# The six reports of the batch job, in writing order.
+REPORT_SCHEMAS = {
+    "total_deposits_withdrawals": schema_of(
+        account_id=StringType(), year_month=StringType(), total_deposit=MONEY_TOTAL, total_withdrawal=MONEY_TOTAL
+    ),
+    "total_balance_by_account_type": schema_of(
+        account_type=StringType(), year_month=StringType(), total_balance=MONEY_TOTAL
+    ),
+    "avg_transaction_per_customer": schema_of(customer_id=StringType(), avg_transaction_amount=MONEY_MEAN),
+    "classified_data": CLASSIFIED,
+    "weekly_aggregates": schema_of(
+        classification=StringType(), week_number=IntegerType(), transaction_count=LongType()
+    ),
+    "largest_transactions": CLASSIFIED,
+}

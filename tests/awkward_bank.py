@@ -80,7 +80,13 @@ class _Generator:
 
 def write_awkward_bank(folder, seed=7):
     make = _Generator(seed)
-    transactions = [make.transaction(1, 1500) for _ in range(1500)] + [("77", "a0", "2020-03-15", "20.00", "deposit")] * 900
+    transactions = [make.transaction(1, 1500) for _ in range(1500)]
+    transactions += [("77", "a0", "2020-03-15", "20.00", "deposit")] * 900
+    transactions += [
+        (f"rent-{account}-{month}", account, f"2021-{month:02}-30", "640.00", "Withdrawal")
+        for account in ("a1", "a2")
+        for month in range(3, 10)
+    ]
     make.random.shuffle(transactions)
     accounts = [make.account(make.pick(ACCOUNT_IDS[:-3] + ["", "idle"])) for _ in range(22)]
     accounts += [("a0", "c0", "checking", "-5.00")] * 2 + [("unused", "nobody", "savings", "1.00")]
@@ -88,6 +94,7 @@ def write_awkward_bank(folder, seed=7):
     customers = [make.with_nulls(make.pick(CUSTOMER_IDS), make.pick(NAMES), make.pick(joined)) for _ in range(30)]
     customers += [("c0", "Ada Quill", "2020-03-15")]
     messages = [make.transaction(1350, 1650) for _ in range(350)] + [("77", "a1", "2020-04-15", "20.00", "deposit")]
+    messages += [("rent-a1-10", "a1", "2021-10-29", "640.00", "withdrawal")]
     messages += make.random.choices(messages, k=60)
     changes = [make.change(change_id) for change_id in range(250)]
     return write_data_folder(

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.classes import Cutoffs
 from tallymill.plans.analysis import SUMMARIES, analyze
-from tallymill.plans.batch import REPORTS, control_totals, report_paths, run_batch
-from tallymill.plans.enrichment import enrich
+from tallymill.plans.batch import REPORTS, control_totals, load_reports, report_paths, run_batch
+from tallymill.plans.consistency import check_reports
+from tallymill.plans.enrichment import enrich, enrich_tables
 from tallymill.plans.merge import has_merged_rows, merge_tables
 from tallymill.sources.tables import BankTables, DataFolder
 from tests.small_bank import ACCOUNTS, CUSTOMERS, TABLES, TRANSACTIONS
@@ -153,12 +154,18 @@ def test_a_single_merged_row_is_found_behind_many_unmatched_ones(spark):
     assert not has_merged_rows(bank(spark, strays, ACCOUNTS, CUSTOMERS))
 
 
+def test_the_largest_merged_row_is_found_below_many_larger_unmatched_ones(spark):
+    strays = [("9", f"stray{number}", "2020-01-01", f"{5000 + number}", "fee") for number in range(500)]
+    largest = enrich_tables(bank(spark, strays + TRANSACTIONS, ACCOUNTS, CUSTOMERS), "largest_transactions")
+    assert_reports({"largest_transactions": largest}, ["largest_transactions"])
+
+
 @pytest.mark.parametrize("table_format", ["parquet", "orc"])
 def test_the_job_writes_all_reports_in_order(spark, stored, outputs, table_format):
     finished = []
     assert_reports(run_batch(spark, stored(), outputs, table_format, on_written=finished.append))
     assert tuple(finished) == REPORTS
-    assert all(any(Path(path).glob(f"*.{table_format}")) for path in outputs.values())
+    assert_reports({name: spark.read.format(table_format).load(path) for name, path in outputs.items()})
 
 
 def test_chosen_reports_are_written_without_the_others(spark, stored, outputs, tmp_path):
@@ -175,8 +182,15 @@ def test_a_stopped_run_leaves_every_table_readable_and_a_restart_completes_it(sp
     run_batch(spark, stored(bank_transactions=TRANSACTIONS[:1]), outputs)
     with pytest.raises(InterruptedError):
         run_batch(spark, stored(), outputs, on_written=stop)
-    totals = control_totals({name: spark.read.parquet(path) for name, path in outputs.items()})
-    assert dict(totals.drop("control_total").collect()) == dict(zip(REPORTS, [4, 4, 2, 1, 1, 1]))
+    mixed = load_reports(spark, outputs)
+    assert dict(control_totals(mixed).drop("control_total").collect()) == dict(zip(REPORTS, [4, 4, 2, 1, 1, 1]))
+    assert texts(check_reports(mixed)) == [
+        "avg_transaction_per_customer 2 2 1 False",
+        "largest_transactions 1 0 0 True",
+        "total_balance_by_account_type 4 4 1 False",
+        "total_deposits_withdrawals 4 4 1 False",
+        "weekly_aggregates 1 0 0 True",
+    ]
     assert_reports(run_batch(spark, stored(), outputs))
 
 

@@ -32,6 +32,14 @@ def test_from_csv_exports_to_a_report(spark, run, tmp_path, capsys):
     assert "weekly_aggregates" in capsys.readouterr().out
 
 
+def test_verification_names_a_report_of_another_run(run, tmp_path):
+    data, reports = write_data_folder(tmp_path / "data", **TABLES), tmp_path / "reports"
+    run("report", data, reports)
+    run("report", data, reports, "--only", "weekly_aggregates", "--medium-from", "1")
+    with pytest.raises(SystemExit, match="classified_data: weekly_aggregates$"):
+        run("verify", reports)
+
+
 def test_a_query_is_saved_but_never_over_its_input(spark, run, tmp_path):
     data = write_data_folder(tmp_path / "data", **TABLES)
     run("query", "orphan_keys", data, "--save", tmp_path / "orphans")

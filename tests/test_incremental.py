@@ -44,6 +44,15 @@ def test_a_table_takes_inserts_updates_and_deletes_and_compacts_itself(spark, le
     assert texts(snapshot) == texts(letters.read()) == ["None 3", "a 10", "b 20"]
 
 
+def test_prefetched_lookups_see_the_commits_in_between(letters):
+    put(letters, 1, [("a", 10)])
+    with letters.prefetched(letters.initial.select("key")):
+        for version in (2, 3, 4):
+            put(letters, version, [("b", version)])
+    assert texts(letters.change_set(2)) == ["b 2 -2", "b 2 1"]
+    assert texts(letters.change_set(4)) == ["b 3 -1", "b 4 1"]
+
+
 def test_a_version_counts_only_when_complete_and_is_then_never_rewritten(letters, tmp_path):
     unfinished = tmp_path / "changes" / "version=1"
     unfinished.mkdir(parents=True)

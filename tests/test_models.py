@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill import schemas
+from tallymill.functions.money import DEPOSIT
 from tallymill.models import amount_classes, anomalies, clipping, dormancy, forecast, imputation, segments
 from tallymill.periods import HOLDOUT_START
 from tallymill.sources.tables import DataFolder
@@ -19,7 +20,8 @@ ONE_HOLDER = ([("a", "c", "checking", "1.00")], [("c", "Ada Quill", "2018-01-01"
 
 
 def single_account(spark, amounts):
-    return bank(spark, [(str(i), "a", "2020-01-01", amount, "deposit") for i, amount in enumerate(amounts)], *ONE_HOLDER)
+    postings = [(str(number), "a", "2020-01-01", amount, "deposit") for number, amount in enumerate(amounts)]
+    return bank(spark, postings, *ONE_HOLDER)
 
 
 def from_holdout_on(column, value):
@@ -41,7 +43,8 @@ def test_fitted_classes_equal_k_means_on_single_rows(spark, request, folder):
 
 
 def test_a_class_that_empties_stays_gone(spark):
-    fitted = amount_classes.fit_amount_classes(single_account(spark, ["499.00", "500.00", "1000.00", "1001.00", "-3.00"]))
+    amounts = ["499.00", "500.00", "1000.00", "1001.00", "-3.00"]
+    fitted = amount_classes.fit_amount_classes(single_account(spark, amounts))
     assert texts(fitted.drop("typical_amount")) == ["high 2 1000.00 1001.00", "low 2 499.00 500.00"]
 
 
@@ -106,8 +109,8 @@ def test_type_prediction_separates_held_out_rows_without_seeing_their_types(spar
     assert rows.deposit_probability.between(0, 1).all()
     assert area_under_roc(held_out.deposit_probability, held_out.transaction_type.str.lower() == "deposit") >= 0.75
 
-    relabelled = F.regexp_replace("transaction_type", "(?i)^withdrawal$", "deposit")
-    again = imputation.predict_types(transactions.withColumn("transaction_type", from_holdout_on("transaction_type", relabelled)))
+    relabelled = from_holdout_on("transaction_type", F.regexp_replace("transaction_type", "(?i)^withdrawal$", DEPOSIT))
+    again = imputation.predict_types(transactions.withColumn("transaction_type", relabelled))
     assert texts(again.drop("transaction_type")) == texts(predicted.drop("transaction_type"))
 
 
@@ -159,8 +162,9 @@ def test_dormancy_is_predicted_from_the_past_alone(spark, sample_dir):
     assert predicted.iloc[:, :3].to_numpy().tolist() == facts.to_numpy().tolist()
     assert area_under_roc(predicted.quiet_probability, predicted.went_quiet) >= 0.8
 
-    blind = dormancy.predict_dormancy(transactions.where(F.col("transaction_date") < HOLDOUT_START))
-    np.testing.assert_allclose(blind.orderBy("account_id").toPandas().quiet_probability, predicted.quiet_probability)
+    past = transactions.where(F.col("transaction_date") < HOLDOUT_START)
+    blind = dormancy.predict_dormancy(past).orderBy("account_id").toPandas()
+    np.testing.assert_allclose(blind.quiet_probability, predicted.quiet_probability)
 
 
 def test_the_forecast_holds_up_against_the_recent_mean_and_ignores_the_future(spark, sample_dir):
@@ -212,7 +216,8 @@ def test_anomaly_scores_find_inflated_amounts_in_the_sample_bank(spark, sample_d
     # Made-up typing errors: three zeros too many on about one row in a hundred.
     mistyped = F.col("transaction_id").endswith("00")
     amount = F.when(mistyped, F.col("amount") * 1000).otherwise(F.col("amount")).try_cast(schemas.MONEY)
-    scored = anomalies.score_transactions(replace(tables, transactions=tables.transactions.withColumn("amount", amount)))
+    with_errors = replace(tables, transactions=tables.transactions.withColumn("amount", amount))
+    scored = anomalies.score_transactions(with_errors)
     rows = scored.select("anomaly_score", mistyped.alias("mistyped")).toPandas()
     assert np.isfinite(rows.anomaly_score).all()
     assert area_under_roc(rows.anomaly_score, rows.mistyped) >= 0.95

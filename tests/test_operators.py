@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators import edit_distance, skew
 from tallymill.operators.components import connected_components, star_edges
-from tallymill.operators.gaps import missing_ranges
+from tallymill.operators.gaps import missing_ranges, unbroken_runs
 from tallymill.operators.ordered import OrderedGroups, number_rows
 from tallymill.operators.quantiles import exact_quantiles, histogram
 from tallymill.session import BROADCAST_LIMIT_BYTES, temporary_settings
@@ -27,7 +27,7 @@ def lopsided(spark):
     key = F.when(number % 6 < 3, "hot").when(number % 6 > 3, F.concat(F.lit("k"), number % 499))
     place = F.when(number % 6 < 2, 500).when(number % 50 > 0, F.pmod(F.hash(number), F.lit(1000)))
     value = F.when(number % 6 < 2, 1).otherwise(number % 11 - 5)
-    return spark.range(ROWS, numPartitions=24).select("id", key.alias("key"), place.alias("place"), value.alias("value"))
+    return spark.range(ROWS, numPartitions=24).withColumns({"key": key, "place": place, "value": value})
 
 
 def largest_task_share(result):
@@ -45,7 +45,7 @@ def wide_shuffles(spark, many_tasks):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.usefixtures("no_broadcasts")
 def test_a_salted_join_equals_a_plain_one(spark, lopsided, how):
-    labels = spark.createDataFrame([("hot", 1), ("hot", 2), ("k7", 3), (None, 4), ("unused", 5)], "key string, label int")
+    labels = spark.createDataFrame([("hot", 1), ("hot", 2), ("k7", 3), (None, 4), ("unused", 5)], ["key", "label"])
     salted = skew.salted_join(lopsided, labels, ["key"], how)
     assert "_salt" in physical_plan(salted)
     assert texts(salted) == texts(lopsided.join(labels, "key", how))
@@ -70,27 +70,39 @@ def test_a_dimension_is_broadcast_only_within_the_measured_limit(spark, lopsided
         assert "_salt" in physical_plan(skew.join_dimension(lopsided, labels, ["key"]))
 
 
+@pytest.mark.parametrize("limit", ["0", "1000"])
+def test_kept_and_dropped_keys_divide_a_table_whether_or_not_they_are_broadcast(spark, lopsided, limit):
+    keys = spark.createDataFrame([("hot",), ("hot",), ("k7",), (None,)], "key string")
+    listed = F.col("key").isin("hot", "k7").eqNullSafe(True)
+    with temporary_settings(spark, {BROADCAST_LIMIT_BYTES.key: limit}):
+        assert texts(skew.keep_keys(lopsided, keys)) == texts(lopsided.where(listed))
+        assert texts(skew.drop_keys(lopsided, keys)) == texts(lopsided.where(~listed))
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_aggregates_equal_plain_windows(lopsided, keys):
     value, window = F.col("value"), Window.partitionBy(*keys).orderBy("place")
     sparse = F.when(F.col("id") % 997 == 3, F.col("id"))
     through = F.sum(value).over(window)
     before = through - F.sum(value).over(Window.partitionBy(*keys, "place"))
-    plain = lopsided.select("*", through, before, F.sum(value).over(Window.partitionBy(*keys)), F.max(sparse).over(window))
+    total = F.sum(value).over(Window.partitionBy(*keys))
+    plain = lopsided.select("*", through, before, total, F.max(sparse).over(window))
     blocked = OrderedGroups.of(lopsided, keys, ["place"]).running_sums(sum=value).running_max("peak", sparse)
     assert texts(blocked.rows) == texts(plain)
 
 
 def test_neighbours_equal_lag_and_lead_even_when_a_filter_empties_blocks(lopsided):
     window, kept = Window.partitionBy("key").orderBy("id"), ~F.col("id").between(5_000, 17_000)
-    plain = lopsided.withColumn("before", F.lag("id").over(window)).where(kept).withColumn("after", F.lead("id").over(window))
-    groups = OrderedGroups.of(lopsided, ["key"], ["id"])
-    assert texts(groups.previous("before", F.col("id")).where(kept).following("after", F.col("id")).rows) == texts(plain)
+    lagged = lopsided.withColumn("before", F.lag("id").over(window))
+    plain = lagged.where(kept).withColumn("after", F.lead("id").over(window))
+    groups = OrderedGroups.of(lopsided, ["key"], ["id"]).previous("before", F.col("id"))
+    assert texts(groups.where(kept).following("after", F.col("id")).rows) == texts(plain)
 
 
 @pytest.mark.usefixtures("wide_shuffles")
 def test_no_task_gets_a_whole_group_or_a_whole_run_of_ties(lopsided):
-    assert largest_task_share(OrderedGroups.of(lopsided, ["key"], ["place"]).running_sums(sum=F.col("value")).rows) < 0.2
+    groups = OrderedGroups.of(lopsided, ["key"], ["place"])
+    assert largest_task_share(groups.running_sums(sum=F.col("value")).rows) < 0.2
     assert largest_task_share(number_rows(lopsided.drop("id"), ["key", "place"], "number", ["key"])) < 0.2
 
 
@@ -116,6 +128,12 @@ def test_gaps_are_found_within_and_across_cells_of_every_level(spark):
     assert missing_ranges(spark.createDataFrame([(5,), (5,)], "n long"), "n").isEmpty()
 
 
+def test_runs_are_found_across_the_edges_of_words(spark):
+    numbers = {"edge": [63, 64, 65, 127, 128], "long": range(60, 200), "around_zero": [-1, 0, 1], "loose": [1, 3, 4, 6]}
+    rows = spark.createDataFrame([(key, n) for key, some in numbers.items() for n in some] * 2, "key string, n int")
+    assert texts(unbroken_runs(rows, ["key"], "n", 3)) == ["around_zero -1 1", "edge 63 65", "long 60 199"]
+
+
 def edits(a, b):
     row = range(len(b) + 1)
     for i, letter in enumerate(a, start=1):
@@ -132,7 +150,8 @@ def test_the_edit_distance_join_misses_no_pair(spark, monkeypatch, max_edits, mi
     words = {"".join(chance.choices("ab\U0001f33f", k=chance.randint(0, 8))) for _ in range(200)}
     words |= {f"firm no {chance.randrange(3000)}" for _ in range(80)}
     rows = [(block, word) for word in sorted(words) for block in chance.sample([1, 1, 1, 2], 2)]
-    found = edit_distance.similar_texts(spark.createDataFrame(rows, "block int, word string"), ["block"], "word", max_edits)
+    table = spark.createDataFrame(rows, "block int, word string")
+    found = edit_distance.similar_texts(table, ["block"], "word", max_edits)
     pairs = ((one, a, b) for (one, a), (other, b) in itertools.combinations(sorted(set(rows)), 2) if one == other)
     expected = [(block, a, b, distance) for block, a, b in pairs if (distance := edits(a, b)) <= max_edits]
     assert sorted((block, min(a, b), max(a, b), distance) for block, a, b, distance in found.collect()) == expected
