@@ -8,7 +8,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.classes import CLASSES, DEFAULT_CUTOFFS, Cutoffs
@@ -24,6 +24,8 @@ from tallymill.workspace import checkpoint
 RECENT = timedelta(weeks=13)
 # A year and a quarter: the coming months as they were last year, and the latest quarter twice to measure growth.
 TRAINING = timedelta(weeks=52) + RECENT
+# A day with this many times the rows of a class's busy days is a bulk load or a loop, and says nothing of the future.
+FREAK_FACTOR = 5
 
 
 def _one_hot(position: Column, size: int) -> Column:
@@ -53,24 +55,33 @@ def _daily_counts(tables: BankTables, cutoffs: Cutoffs, first_day: date, last_da
     return rows.groupBy("classification", "transaction_date").agg(F.sum("copies").alias("count"))
 
 
+def _ordinary_days(past: DataFrame) -> DataFrame:
+    """The days since business began, without the freak ones. A class has one row per day, which bounds the window."""
+    day, count, of_class = F.col("transaction_date"), F.col("count"), Window.partitionBy("classification")
+    begun = day >= F.min(F.when(count > 0, day)).over(of_class)
+    busy_day = F.percentile(F.when(count > 0, count), 0.9).over(of_class)
+    return past.withColumn("ordinary", begun & (count <= FREAK_FACTOR * busy_day)).where("ordinary").drop("ordinary")
+
+
 def forecast_weeks(
     tables: BankTables, start: date = HOLDOUT_START, weeks: int = 13, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """Forecast and actual merged rows per class, for the week containing `start` and those after it.
 
-    Only days before that week's Monday are learnt from. Without any rows among them, the forecast is zero.
+    Only days before that week's Monday are learnt from. A class without rows on any of them is forecast as zero.
     """
     monday = start - timedelta(days=start.weekday())
     counts = checkpoint(_daily_counts(tables, cutoffs, monday - TRAINING, monday + timedelta(weeks=weeks, days=-1)))
     days, day = counts.withColumn("features", _calendar_features(monday)), F.col("transaction_date")
-    past, coming = days.where(day < monday), days.where(day >= monday)
+    past, coming = checkpoint(_ordinary_days(days.where(day < monday))), days.where(day >= monday)
 
-    [(first_busy_day,)] = past.where(F.col("count") > 0).agg(F.min(day)).collect()
-    if first_busy_day is None:
-        predicted = coming.withColumn("prediction", F.lit(0.0))
-    else:
+    seen = [name for (name,) in past.select("classification").distinct().collect()]
+    if seen:
         poisson = GeneralizedLinearRegression(family="poisson", labelCol="count", regParam=1e-3, maxIter=10, tol=1e-3)
-        predicted = poisson.fit(past.where(day >= first_busy_day)).transform(coming)
+        for_seen_classes = F.when(F.col("classification").isin(seen), F.col("prediction")).otherwise(0.0)
+        predicted = poisson.fit(past).transform(coming).withColumn("prediction", for_seen_classes)
+    else:
+        predicted = coming.withColumn("prediction", F.lit(0.0))
     return predicted.groupBy("classification", week_start(day).alias("week_start")).agg(
         F.sum("count").alias("actual_count"), F.round(F.sum("prediction"), DECIMALS).alias("forecast_count")
     )

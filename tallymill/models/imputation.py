@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.dates import month_start
 from tallymill.functions.money import DEPOSIT, WITHDRAWAL, flow_kind, log_size, to_cents
 from tallymill.models.regression import DECIMALS, fit_probability
 from tallymill.operators.rows import is_complete
@@ -26,6 +27,8 @@ ACCOUNT_PRIOR_ROWS = 1
 KIND_PRIOR_ROWS = 5
 # Mistyped amounts are pulled in to this distance, in natural logarithms, from the typical amount of their kind.
 MAX_LOG_RESIDUAL = 6.0
+# One payment, or one month of an account, weighs no more than this many rows, lest a bulk load drown the rest.
+MAX_WEIGHT = 50
 # Training examples are grouped on a grid with this many steps per unit of each feature.
 _GRID = 4
 
@@ -34,6 +37,10 @@ def _complete_except(transactions: DataFrame, column: str) -> DataFrame:
     return transactions.where(is_complete(name for name in transactions.columns if name != column))
 
 
+def _weight(rows: Column) -> Column:
+    return F.least(rows, F.lit(MAX_WEIGHT))
+
+
 def _zero_if_null(column: str) -> Column:
     return F.coalesce(column, F.lit(0))
 
@@ -66,7 +73,7 @@ def predict_types(transactions: DataFrame, holdout_start: date = HOLDOUT_START)
     payments = checkpoint(
         rows.where(early & kind.isNotNull())
         .groupBy("account_id", "amount")
-        .agg(*(F.count_if(kind == name).alias(f"payment_{name}s") for name in (DEPOSIT, WITHDRAWAL)))
+        .agg(*(_weight(F.count_if(kind == name)).alias(f"payment_{name}s") for name in (DEPOSIT, WITHDRAWAL)))
     )
     seen = F.col("payment_deposits") + F.col("payment_withdrawals")
     accounts = checkpoint(
@@ -106,17 +113,23 @@ def estimate_amounts(transactions: DataFrame, holdout_start: date = HOLDOUT_STAR
     """
     rows = _complete_except(transactions, "amount").withColumn("kind", F.coalesce(flow_kind(), F.lit("other")))
     positive, early = F.col("amount") > 0, F.col("transaction_date") < holdout_start
-    training = rows.where(positive & early)
+    months = checkpoint(
+        rows.where(positive & early)
+        .groupBy("account_id", "kind", month_start("transaction_date"))
+        .agg(F.avg(F.log("amount")).alias("size"), _weight(F.count("*")).alias("weight"))
+    )
 
-    levels = dict(training.groupBy("kind").agg(F.round(F.avg(F.log("amount")), DECIMALS)).collect())
+    size, weight = F.col("size"), F.col("weight")
+    levels = dict(months.groupBy("kind").agg(F.round(F.sum(size * weight) / F.sum(weight), DECIMALS)).collect())
     default_level = sum(levels.values()) / max(len(levels), 1)
     level = _for_own_kind({name: F.lit(levels.get(name, default_level)) for name in KINDS})
-    residual = F.greatest(F.least(F.log("amount") - level, F.lit(MAX_LOG_RESIDUAL)), F.lit(-MAX_LOG_RESIDUAL))
-    sums = training.groupBy("account_id").agg(
-        F.count("*").alias("rows"),
-        F.sum(residual).alias("sum"),
-        *(F.count_if(F.col("kind") == name).alias(f"{name}_rows") for name in KINDS),
-        *(F.sum(F.when(F.col("kind") == name, residual).otherwise(0)).alias(f"{name}_sum") for name in KINDS),
+    residual = F.greatest(F.least(size - level, F.lit(MAX_LOG_RESIDUAL)), F.lit(-MAX_LOG_RESIDUAL))
+    weights = {name: F.when(F.col("kind") == name, weight).otherwise(0) for name in KINDS}
+    sums = months.groupBy("account_id").agg(
+        F.sum(weight).alias("rows"),
+        F.sum(residual * weight).alias("sum"),
+        *(F.sum(weights[name]).alias(f"{name}_rows") for name in KINDS),
+        *(F.sum(residual * weights[name]).alias(f"{name}_sum") for name in KINDS),
     )
     effects = checkpoint(sums.select("account_id", *(_shrunk_effect(name).alias(f"{name}_effect") for name in KINDS)))
 

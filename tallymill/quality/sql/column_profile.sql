@@ -11,6 +11,10 @@ WITH cells AS (
     SELECT *, CASE WHEN column_name IN ('amount', 'balance') THEN cell::DECIMAL(18, 2) END AS money, count(*) AS n
     FROM cells
     GROUP BY ALL
+), declared AS (
+    SELECT 'transactions' AS table_name, column_name FROM (DESCRIBE bank_transactions)
+    UNION ALL SELECT 'accounts', column_name FROM (DESCRIBE bank_accounts)
+    UNION ALL SELECT 'customers', column_name FROM (DESCRIBE bank_customers)
 )
 SELECT table_name, column_name,
     coalesce(sum(n) FILTER (cell IS NULL), 0)::BIGINT AS null_count,
@@ -19,5 +23,5 @@ SELECT table_name, column_name,
     last(cell ORDER BY money, cell) FILTER (cell IS NOT NULL) AS max_value,
     first(cell ORDER BY n DESC, money, cell) FILTER (cell IS NOT NULL) AS top_value,
     coalesce(max(n) FILTER (cell IS NOT NULL), 0) AS top_count
-FROM counted
+FROM declared LEFT JOIN counted USING (table_name, column_name)
 GROUP BY ALL

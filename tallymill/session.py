@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One batch of an update generates more classes than the default 100, and the next would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A job has a single session. Giving that a class loader of its own only slows the compiling of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Spark 4.1 can wrongly take the branches of a union to be partitioned alike and leave out a shuffle.
     "spark.sql.unionOutputPartitioning": "false",
     # Recording the Python call site of every column expression slows the building of plans several times over.
@@ -40,7 +42,7 @@ MIN_HOT_KEY_ROWS = Limit("spark.tallymill.minHotKeyRows", 20_000)
 
 
 def build_session(app_name: str = "tallymill", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session. Master, memory and shuffle width are left to `spark-submit` or to `settings`."""
+    """Get or start a session. `settings` override the defaults, and both override those of `spark-submit`."""
     return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 

@@ -13,6 +13,7 @@ from tallymill.schemas import concat_schemas, schema_of
 from tallymill.sources.tables import read_table
 
 CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"', "dateFormat": "yyyy-M-d", "enableDateTimeParsingFallback": "false"}
+CSV_FILE_OPTIONS = {**CSV_OPTIONS, "header": "true"}
 
 LINES_PER_PIECE = 100_000
 
@@ -24,7 +25,7 @@ _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The typed rows of a CSV file, or of all files below a folder. Header lines and blank lines are skipped."""
-    return read_table(spark, path, schema, "csv", header="true", recursiveFileLookup="true", **CSV_OPTIONS)
+    return read_table(spark, path, schema, "csv", recursiveFileLookup="true", **CSV_FILE_OPTIONS)
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -62,14 +63,14 @@ def restore_lines(lines: DataFrame, schema: StructType, folder: str) -> None:
 
 
 def restore_files(lines: DataFrame, schema: StructType, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Like `restore_lines`, but keeping the files apart, each in a subfolder `file_name=NAME`.
+    """Like `restore_lines`, but keeping the files apart, each in a subfolder `file_name=URL_ENCODED_NAME`.
 
     A long file is restored in pieces so that no task has to write all of it.
     """
     piece = Window.partitionBy("file_name", "piece").orderBy("line_no")
     (
         data_lines(lines)
-        .withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
+        .withColumns({"file_name": F.url_encode("file_name"), "piece": F.floor(F.col("line_no") / lines_per_piece)})
         .select("file_name", "piece", _with_header(schema, F.row_number().over(piece) == 1))
         .write.partitionBy("file_name", "piece")
         .option("maxRecordsPerFile", 0)

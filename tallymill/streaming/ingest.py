@@ -6,7 +6,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from tallymill import schemas
 from tallymill.operators.rows import drop_incomplete
-from tallymill.sources.csv_files import CSV_OPTIONS, restore_files
+from tallymill.sources.csv_files import CSV_FILE_OPTIONS, restore_files
 from tallymill.sources.filesystem import count_files, join_path
 from tallymill.sources.tables import DataFolder
 from tallymill.streaming.runtime import LiveTable, StreamTarget, files_per_replay_batch, read_stream, replayed
@@ -19,19 +19,22 @@ def start_csv_ingest(
     target: StreamTarget,
     schema: StructType = schemas.TRANSACTIONS,
     files_per_batch: int | None = None,
-    restored: bool = False,
 ) -> LiveTable:
-    """Convert each CSV file that lands in a folder exactly once, and append its rows with the file's name.
-
-    Set `restored` for a folder written by `restore_files`, where a subfolder and not the file carries that name.
-    """
+    """Convert each CSV file that lands in a folder exactly once, and append its rows with the file's name."""
     # Spark reports the name as part of a URI, in which a plus sign is not a space.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    layout = schema
-    if restored:
-        name = F.coalesce("file_name", F.lit(""))
-        layout = schemas.concat_schemas(schema, schemas.schema_of(file_name=StringType(), piece=LongType()))
-    rows = read_stream(spark, landing, layout, files_per_batch, "csv", header="true", **CSV_OPTIONS)
+    rows = read_stream(spark, landing, schema, files_per_batch, "csv", **CSV_FILE_OPTIONS)
+    return target.append(rows.select(name.alias("file_name"), *schema.names))
+
+
+def start_restored_csv_ingest(
+    spark: SparkSession, landing: str, target: StreamTarget, schema: StructType = schemas.TRANSACTIONS
+) -> LiveTable:
+    """The same in a few batches for a folder from `restore_files`, where a subfolder carries each file's name."""
+    layout = schemas.concat_schemas(schema, schemas.schema_of(file_name=StringType(), piece=LongType()))
+    files_per_batch = files_per_replay_batch(count_files(spark, join_path(landing, "*", "*", "part-*")))
+    rows = read_stream(spark, landing, layout, files_per_batch, "csv", **CSV_FILE_OPTIONS)
+    name = F.coalesce(F.url_decode("file_name"), F.lit(""))
     return target.append(rows.select(name.alias("file_name"), *schema.names))
 
 
@@ -52,9 +55,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_folder(spark, "exports") as folder:
         landing = join_path(folder, "landing")
         restore_files(DataFolder(spark, data_dir).csv_lines("transactions"), schemas.TRANSACTIONS, landing)
-        size = files_per_replay_batch(count_files(spark, join_path(landing, "*", "*", "part-*")))
-        target = StreamTarget.fresh(spark, "csv-ingest")
-        return start_csv_ingest(spark, landing, target, files_per_batch=size, restored=True).finish()
+        return start_restored_csv_ingest(spark, landing, StreamTarget.fresh(spark, "csv-ingest")).finish()
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ class _Generator:
             fields = [field(value) for value in row]
             return ",".join(self.random.choices([fields, fields[:-2], [*fields, "extra"]], [18, 1, 1])[0])
 
-        names = [f"{table} 1+1=%2.csv", f"_{table}.csv", f"{table}.csv"]
+        names = [f"{table} 1+1=%2.csv", f"_{table}.csv", f"{table}-février.csv"]
         headers = ["id,other,names", "", "x"]
         return [
             (name, number, text)

@@ -155,7 +155,8 @@ def test_dormancy_is_predicted_from_the_past_alone(spark, sample_dir):
     predicted = dormancy.predict_dormancy(transactions).orderBy("account_id").toPandas()
     facts = sql(
         sample_dir,
-        """SELECT account_id, DATE '2021-07-01' - max(transaction_date) FILTER (transaction_date < '2021-07-01') AS idle,
+        """SELECT account_id,
+            DATE '2021-07-01' - max(transaction_date) FILTER (transaction_date < '2021-07-01') AS idle,
             NOT bool_or(transaction_date BETWEEN '2021-07-01' AND '2021-09-30') AS quiet
         FROM complete_transactions GROUP BY account_id HAVING idle IS NOT NULL ORDER BY account_id""",
     ).to_pandas()
@@ -188,6 +189,23 @@ def test_the_forecast_holds_up_against_the_recent_mean_and_ignores_the_future(sp
     assert texts(blind.drop("actual_count")) == texts(predicted.drop("actual_count"))
 
 
+@pytest.mark.parametrize(
+    ("fit", "estimate"),
+    [
+        (forecast.forecast_weeks, "forecast_count"),
+        (lambda tables: imputation.estimate_amounts(tables.transactions), "estimated_amount"),
+        (lambda tables: imputation.predict_types(tables.transactions), "deposit_probability"),
+    ],
+)
+def test_a_mass_of_copies_of_one_row_barely_moves_the_estimates(spark, sample_dir, fit, estimate):
+    tables = DataFolder(spark, sample_dir).bank()
+    [busiest] = sql(sample_dir, "SELECT mode(account_id) FROM merged")[0].to_pylist()
+    copies = frame(spark, schemas.TRANSACTIONS, [("1", busiest, "2021-05-05", "0.37", "deposit")] * 30_000)
+    flooded = replace(tables, transactions=tables.transactions.union(copies))
+    [(before,), (after,)] = (fit(given).agg(F.avg(estimate)).first() for given in (tables, flooded))
+    assert after == pytest.approx(before, rel=0.03)
+
+
 def test_the_forecast_copes_with_a_history_of_one_day_or_none(spark):
     one_day = bank(spark, [("1", "a", "2021-06-27", "5.00", "deposit")], *ONE_HOLDER)
     assert all(0 <= row.forecast_count < 50 for row in forecast.forecast_weeks(one_day).collect())
