@@ -43,7 +43,8 @@ def backfill_months(tables: BankTables, feed: DataFrame, path: str, cutoffs: Cut
     new = checkpoint(_unseen(messages, tables.transactions, stored.where("from_feed")))
     if not new.isEmpty():
         added = _classified(replace(tables, transactions=new), cutoffs, from_feed=True)
-        added.hint("rebalance", "year_month").write.partitionBy("year_month").mode("append").parquet(path)
+        # Ranges give a busy month many writers, and a month with a few late rows a single new file.
+        added.repartitionByRange("year_month", "transaction_id").write.parquet(path, "append", "year_month")
     return read_table(history.sparkSession, path, history.schema)
 
 

@@ -86,7 +86,7 @@ def score_transactions(tables: BankTables) -> DataFrame:
     habits = checkpoint(learn_habits(tables.transactions))
     [bank] = habits.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in habits.columns[1:])).collect()
     # Habits ride along with the holders, so the transactions go through a single join.
-    holders = account_holders(tables.accounts, tables.customers).select("customer_id", "account_id")
+    holders = account_holders(tables).select("customer_id", "account_id")
     known_holders = salted_join(holders, habits, ["account_id"], sample_from=tables.accounts)
     rows = _with_expected_size(_with_traits(join_holders(tables.transactions, known_holders)), bank)
 

@@ -82,6 +82,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_LIMIT_BYTES.value(spark)
 
 
+def _repeatable_salt(rows: DataFrame) -> Column:
+    """A number that scatters rows and, unlike a random one, comes out the same when a lost task is run again.
+
+    The partition that a row comes from separates even identical rows. Doubles stay out, because a recomputed sum may
+    differ in its last bit.
+    """
+    exact = [field.name for field in rows.schema if "double" not in field.dataType.simpleString()]
+    return F.hash(F.spark_partition_id(), *exact)
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", sample_from: DataFrame | None = None
 ) -> DataFrame:
@@ -89,9 +99,6 @@ def salted_join(
 
     `sample_from` stands in for `left` in the search for hot keys, where `left` is a stream or costly to compute. An
     unfiltered Parquet table serves best: its rows are counted from file footers and only its key columns are read.
-
-    The salt is the number of the partition that a row comes from. That separates even identical rows and, unlike a
-    random salt, comes out the same when a lost task is run again.
     """
     if how not in _JOINS_THAT_KEEP_THE_LEFT_SIDE:
         raise ValueError(f'A salted join is one of {_JOINS_THAT_KEEP_THE_LEFT_SIDE}, not "{how}".')
@@ -107,7 +114,7 @@ def salted_join(
         marked = side.withColumn("_hash", key_hash(keys)).join(hot_table, "_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    spread = with_salt(left, F.spark_partition_id() % pieces)
+    spread = with_salt(left, F.when(pieces > 1, F.pmod(_repeatable_salt(left), pieces)).otherwise(0))
     copied = with_salt(right, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 

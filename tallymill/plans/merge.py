@@ -23,12 +23,14 @@ HOLDER_DETAILS = ("account_type", "balance", "customer_name", "join_date")
 _PROBE_ROWS = 20
 
 
-def account_holders(accounts: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
-    """Complete account rows joined to complete customer rows.
+def _join_accounts(tables: BankTables, customers: DataFrame, how: str = "inner") -> DataFrame:
+    """Complete account rows joined to rows about their customers, of whom one may hold very many accounts."""
+    return salted_join(drop_incomplete(tables.accounts), customers, ["customer_id"], how, sample_from=tables.accounts)
 
-    Both sides are plain scans, so Spark broadcasts a small one by itself and splits a skewed partition otherwise.
-    """
-    return drop_incomplete(accounts).join(drop_incomplete(customers), "customer_id", how)
+
+def account_holders(tables: BankTables, how: str = "inner") -> DataFrame:
+    """Complete account rows joined to complete customer rows."""
+    return _join_accounts(tables, drop_incomplete(tables.customers), how)
 
 
 def join_holders(transactions: DataFrame, holders: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
@@ -46,8 +48,7 @@ def join_holders(transactions: DataFrame, holders: DataFrame, sample_from: DataF
 
 def join_tables(tables: BankTables, *details: str) -> DataFrame:
     """Merged rows for a report: unchecked, with dates as dates, and with only the named `HOLDER_DETAILS`."""
-    holders = account_holders(tables.accounts, tables.customers)
-    return join_holders(tables.transactions, holders.select("customer_id", "account_id", *details))
+    return join_holders(tables.transactions, account_holders(tables).select("customer_id", "account_id", *details))
 
 
 def merge_tables(tables: BankTables, check_inputs: bool = True) -> DataFrame:
@@ -57,7 +58,7 @@ def merge_tables(tables: BankTables, check_inputs: bool = True) -> DataFrame:
     """
     if check_inputs:
         require_rows(tables.items())
-    return dates_to_timestamps(join_holders(tables.transactions, account_holders(tables.accounts, tables.customers)))
+    return dates_to_timestamps(join_holders(tables.transactions, account_holders(tables)))
 
 
 def has_merged_rows(tables: BankTables) -> bool:
@@ -73,11 +74,6 @@ def has_merged_rows(tables: BankTables) -> bool:
     return not holder_copies(tables).join(used, "account_id", "left_semi").isEmpty()
 
 
-def _join_accounts(tables: BankTables, customers: DataFrame) -> DataFrame:
-    """Complete account rows joined to aggregated customers. Spark splits no skewed join that follows an aggregate."""
-    return salted_join(drop_incomplete(tables.accounts), customers, ["customer_id"], sample_from=tables.accounts)
-
-
 def holder_copies(tables: BankTables, *details: str) -> DataFrame:
     """Per account and the named holder columns, `copies`: the merged rows that one transaction yields."""
     shown = [column for column in tables.customers.columns if column in ("customer_id", *details)]
@@ -131,7 +127,7 @@ def sum_by_customer(tables: BankTables) -> DataFrame:
 def merge_keeping_unmatched(tables: BankTables) -> DataFrame:
     """Merge by left joins, with a `match_status` of matched, no_account or no_customer. Dates stay dates."""
     facts = drop_incomplete(tables.transactions)
-    holders = account_holders(tables.accounts, tables.customers, "left")
+    holders = account_holders(tables, "left")
     status = (
         F.when(F.isnull("customer_id"), "no_account").when(F.isnull("join_date"), "no_customer").otherwise("matched")
     )

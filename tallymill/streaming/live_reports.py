@@ -36,7 +36,7 @@ class LiveBank:
 
     def merged(self) -> DataFrame:
         """Complete messages with every column of their holders."""
-        return self._join(account_holders(self.stored.accounts, self.stored.customers))
+        return self._join(account_holders(self.stored))
 
     def weighted(self, *details: str) -> DataFrame:
         """Complete messages with the named holder columns and their `copies`."""

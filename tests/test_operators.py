@@ -56,6 +56,8 @@ def test_a_salted_join_spreads_the_hot_key(lopsided):
     totals = lopsided.groupBy("key").count()
     assert largest_task_share(lopsided.join(totals, "key", "left")) >= 0.5
     assert largest_task_share(skew.salted_join(lopsided, totals, ["key"], "left")) < 0.2
+    assert largest_task_share(skew.salted_join(lopsided.select("key"), totals, ["key"], "left")) < 0.2
+    assert largest_task_share(skew.salted_join(lopsided.coalesce(2), totals, ["key"], "left")) < 0.2
 
 
 def test_a_salted_join_refuses_to_keep_unmatched_right_rows(lopsided):
