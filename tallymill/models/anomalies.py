@@ -3,8 +3,9 @@
 Habits are counts and sums, learnt in one aggregation. A transaction is taken out of them before it is judged, so an
 outlier cannot vouch for itself. Accounts with little history lean on the habits of the whole bank.
 
-Each part of the score is a surprise in nats: minus the log-probability of the weekday, the same for the direction, and
-for the amount the drop of a Student-t density from its peak. Being log-probabilities, they add up.
+Each part of the score is a surprise in nats: minus the log-probability of the weekday and of the direction, and for the
+amount and the date the drop of a Student-t density from its peak. Being log-probabilities, they add up. Weekday and
+date together make the timing, so a transaction far outside its account's active period stands out as well.
 """
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -20,11 +21,13 @@ from tallymill.workspace import checkpoint
 
 DIRECTIONS = (DEPOSIT, WITHDRAWAL, "reversal", "other")
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
+# The traits that are numbers: the logarithm of the amount, and the date as a count of days.
+MEASURES = ("size", "day")
 ASPECTS = ("amount", "timing", "direction")
 
 # The habits of the level above count as this many rows of an account's own.
 PRIOR_ROWS = 5
-# Degrees of freedom of the amount distribution, and a floor for its variance in accounts that only repeat one amount.
+# Degrees of freedom of a measure's distribution, and a floor for its variance where accounts only repeat one value.
 TAIL_DEGREES = 10
 MIN_VARIANCE = 0.01
 
@@ -32,19 +35,20 @@ MIN_VARIANCE = 0.01
 def _with_traits(transactions: DataFrame) -> DataFrame:
     direction = F.when(F.col("amount") < 0, "reversal").otherwise(F.coalesce(flow_kind(), F.lit("other")))
     weekday = F.lit([*WEEKDAYS])[F.weekday("transaction_date")]
-    return transactions.withColumns({"size": log_size(), "direction": direction, "weekday": weekday})
+    day = F.unix_date("transaction_date")
+    return transactions.withColumns({"size": log_size(), "day": day, "direction": direction, "weekday": weekday})
 
 
 def learn_habits(transactions: DataFrame) -> DataFrame:
-    """Per account: rows in all, by weekday and by direction; log sizes summed likewise; and their squared scatter."""
+    """Per account: rows in all, by weekday and by direction; each measure's sum and scatter; sizes by direction."""
     size, direction = F.col("size"), F.col("direction")
     return (
         _with_traits(drop_incomplete(transactions))
         .groupBy("account_id")
         .agg(
             F.count("*").alias("rows"),
-            F.sum(size).alias("sizes"),
-            (F.var_pop(size) * F.count("*")).alias("scatter"),
+            *(F.sum(name).alias(f"sum_{name}") for name in MEASURES),
+            *((F.var_pop(name) * F.count("*")).alias(f"scatter_{name}") for name in MEASURES),
             *(F.count_if(F.col("weekday") == name).alias(f"rows_{name}") for name in WEEKDAYS),
             *(F.count_if(direction == name).alias(f"rows_{name}") for name in DIRECTIONS),
             *(F.sum(F.when(direction == name, size).otherwise(0)).alias(f"sizes_{name}") for name in DIRECTIONS),
@@ -63,22 +67,25 @@ def _rarity(trait: str, names: tuple[str, ...], bank: Row) -> Column:
     return -F.log((others + PRIOR_ROWS * bank_share) / (F.col("rows") - 1 + PRIOR_ROWS))
 
 
-def _with_expected_size(rows: DataFrame, bank: Row) -> DataFrame:
-    """Add the mean and variance of log size that the account's other transactions suggest."""
-    size, count, sizes = F.col("size"), F.col("rows"), F.col("sizes")
-    bank_mean = bank.sizes / max(bank.rows, 1)
-    bank_variance = max(bank.scatter / max(bank.rows, 1), MIN_VARIANCE)
-    account_mean = (sizes - size + bank_mean) / count
+def _mean_of_others(measure: str, bank: Row) -> Column:
+    bank_mean = bank[f"sum_{measure}"] / max(bank.rows, 1)
+    return (F.col(f"sum_{measure}") - F.col(measure) + bank_mean) / F.col("rows")
+
+
+def _expected_size(bank: Row) -> Column:
+    """The mean size of the account's other transactions in the same direction, leaning on that of all its others."""
     like_rows = _own("direction", {name: F.col(f"rows_{name}") for name in DIRECTIONS}) - 1
-    like_sizes = _own("direction", {name: F.col(f"sizes_{name}") for name in DIRECTIONS}) - size
-    own_scatter = F.pow(size - sizes / count, 2) * count / F.greatest(count - 1, F.lit(1))
-    other_scatter = F.greatest(F.col("scatter") - own_scatter, F.lit(0.0))
-    return rows.withColumns(
-        {
-            "expected": (like_sizes + PRIOR_ROWS * account_mean) / (like_rows + PRIOR_ROWS),
-            "variance": (other_scatter + PRIOR_ROWS * bank_variance) / (count - 1 + PRIOR_ROWS) * (1 + 1 / count),
-        }
-    )
+    like_sizes = _own("direction", {name: F.col(f"sizes_{name}") for name in DIRECTIONS}) - F.col("size")
+    return (like_sizes + PRIOR_ROWS * _mean_of_others("size", bank)) / (like_rows + PRIOR_ROWS)
+
+
+def _remoteness(measure: str, expected: Column, bank: Row) -> Column:
+    value, count = F.col(measure), F.col("rows")
+    own_scatter = F.pow(value - F.col(f"sum_{measure}") / count, 2) * count / F.greatest(count - 1, F.lit(1))
+    other_scatter = F.greatest(F.col(f"scatter_{measure}") - own_scatter, F.lit(0.0))
+    bank_variance = max(bank[f"scatter_{measure}"] / max(bank.rows, 1), MIN_VARIANCE)
+    variance = (other_scatter + PRIOR_ROWS * bank_variance) / (count - 1 + PRIOR_ROWS) * (1 + 1 / count)
+    return F.log1p(F.pow(value - expected, 2) / variance / TAIL_DEGREES) * (TAIL_DEGREES + 1) / 2
 
 
 def score_transactions(tables: BankTables) -> DataFrame:
@@ -88,15 +95,15 @@ def score_transactions(tables: BankTables) -> DataFrame:
     # Habits ride along with the holders, so the transactions go through a single join.
     holders = account_holders(tables).select("customer_id", "account_id")
     known_holders = salted_join(holders, habits, ["account_id"], sample_from=tables.accounts)
-    rows = _with_expected_size(_with_traits(join_holders(tables.transactions, known_holders)), bank)
+    rows = _with_traits(join_holders(tables.transactions, known_holders)).withColumn("expected", _expected_size(bank))
 
-    squared_distance = F.pow(F.col("size") - F.col("expected"), 2) / F.col("variance")
+    timing = _rarity("weekday", WEEKDAYS, bank) + _remoteness("day", _mean_of_others("day", bank), bank)
     judged = rows.select(
         "customer_id",
         *TRANSACTIONS.names,
         F.expm1("expected").alias("typical_amount"),
-        (F.log1p(squared_distance / TAIL_DEGREES) * (TAIL_DEGREES + 1) / 2).alias("amount_surprise"),
-        _rarity("weekday", WEEKDAYS, bank).alias("timing_surprise"),
+        _remoteness("size", F.col("expected"), bank).alias("amount_surprise"),
+        timing.alias("timing_surprise"),
         _rarity("direction", DIRECTIONS, bank).alias("direction_surprise"),
     )
     surprises = {aspect: F.col(f"{aspect}_surprise") for aspect in ASPECTS}
@@ -106,5 +113,5 @@ def score_transactions(tables: BankTables) -> DataFrame:
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every merged transaction scored by how unusual its amount, weekday and direction are for its account."""
+    """Every merged transaction scored by how unusual its amount, timing and direction are for its account."""
     return score_transactions(DataFolder(spark, data_dir).bank())

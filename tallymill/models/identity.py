@@ -1,12 +1,9 @@
 """Which customer ids belong to one person.
 
-1. Every name is spelt out as a few aliases that undo case, accents, word order and an added second surname.
-2. Aliases are compared within circles of customers: those who joined on one day, those who share an account, and
-   everyone. Customers with the same alias in a circle form a group, and groups are compared, never single customers.
-3. A match is either a second record of one person or a namesake. Second records are as likely for rare names as for
-   common ones, while namesakes grow with the size of the circle and the commonness of the name. Expectation
-   maximisation uses that difference to learn both rates without any labels.
-4. Matches that are more likely one person than two become edges, and connected components become people.
+A match of names is either a second record of one person or a namesake. Second records are as likely for rare names as
+for common ones, while namesakes grow with a match's exposure (see `name_matching`). Expectation maximisation uses that
+difference to learn both rates without any labels. Matches that are more likely one person than two become edges, and
+connected components become people.
 """
 
 from collections import defaultdict
@@ -15,101 +12,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import fold_name, words
+from tallymill.models.name_matching import GROUP, MAX_EDITS, circle_members, describe_groups, find_matches
 from tallymill.operators.components import connected_components
-from tallymill.operators.edit_distance import similar_texts
 from tallymill.operators.rows import stack
 from tallymill.operators.skew import salted_join
 from tallymill.sources.tables import DataFolder
 from tallymill.workspace import checkpoint
 
-# The kinds of circle, with the edits tolerated in each. The wider the circle, the more near misses are chance.
-SAME_DAY, SAME_ACCOUNT, EVERYONE = "join_date", "account", "everyone"
-MAX_EDITS = {SAME_DAY: 2, SAME_ACCOUNT: 2, EVERYONE: 1}
-
-# What clerks enter when they have no name, after folding.
-PLACEHOLDER_NAMES = ("", "unknown", "n a", "none", "null")
-# One person rarely has more ids than this; further bearers of a name are evidence that it is common.
-PLAUSIBLE_IDS = 3
-# The count assumed for a word that occurs in no other name.
-UNSEEN_WORD_COUNT = 0.1
 EM_PASSES = 200
 
-_CIRCLE = ["scope", "circle"]
-_GROUP = [*_CIRCLE, "alias"]
-
-
-def spell_aliases(customers: DataFrame) -> DataFrame:
-    """Distinct `customer_id`, `join_date` and `alias`, for records that have an id and a real name."""
-    folded = F.col("folded")
-    before_marriage = F.regexp_replace(folded, r"-\p{L}{3,}+\s*$", "")
-    given_name_first = F.regexp_replace("form", r"(?s)^(.*),([^,]*+)$", "$2 $1")
-    orders = (words("form"), words(given_name_first), F.sort_array(words("form")))
-    return (
-        customers.where(F.isnotnull("customer_id"))
-        .withColumn("folded", fold_name("customer_name"))
-        .withColumn("form", F.explode(F.array_distinct(F.array(folded, before_marriage))))
-        .select("customer_id", "join_date", F.explode(F.array(*(F.array_join(o, " ") for o in orders))).alias("alias"))
-        .where(~F.col("alias").isin(*PLACEHOLDER_NAMES))
-        .distinct()
-    )
-
-
-def _circle_members(aliases: DataFrame, accounts: DataFrame) -> DataFrame:
-    holdings = accounts.select("account_id", "customer_id").dropna().distinct()
-    shared = holdings.groupBy("account_id").count().where(F.col("count") > 1).select("account_id")
-    co_holders = salted_join(holdings, shared, ["account_id"], sample_from=accounts).join(aliases, "customer_id")
-    circles = {
-        SAME_DAY: (aliases.where(F.isnotnull("join_date")), F.col("join_date").cast("string")),
-        SAME_ACCOUNT: (co_holders, F.col("account_id")),
-        EVERYONE: (aliases, F.lit("")),
-    }
-    return stack(
-        rows.select(F.lit(scope).alias("scope"), circle.alias("circle"), "alias", "customer_id")
-        for scope, (rows, circle) in circles.items()
-    ).distinct()
-
-
-def _name_chances(groups: DataFrame) -> DataFrame:
-    """For each alias, the `chance` that some other customer bears it, judged by its words and by its bearers."""
-    names = groups.where(F.col("scope") == EVERYONE)
-    [(name_count, bearer_count)] = names.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(1))).collect()
-    mentions = names.select("alias", "size", F.explode(F.array_distinct(F.split("alias", " "))).alias("word"))
-    # A name's reordered aliases must not make its own words look common.
-    in_order = F.col("alias") == F.array_join(F.sort_array(F.split("alias", " ")), " ")
-    uses = names.where(in_order).select(F.explode(F.array_distinct(F.split("alias", " "))).alias("word"))
-    # Nor must the two records being compared, each of which may spell the name its own way.
-    share = (F.greatest(F.col("count") - 2, F.lit(0)) + UNSEEN_WORD_COUNT) / max(name_count, 1)
-    surplus = F.greatest(F.max("size") - PLAUSIBLE_IDS, F.lit(0)) / bearer_count
-    return (
-        salted_join(mentions, uses.groupBy("word").count(), ["word"])
-        .groupBy("alias")
-        .agg((F.exp(F.sum(F.log(share))) + surplus).alias("chance"))
-    )
-
-
-def _describe_groups(members: DataFrame) -> DataFrame:
-    """Each group's `size`, its least id as `hub`, and its `exposure`: the namesakes to be expected in its circle."""
-    groups = checkpoint(members.groupBy(*_GROUP).agg(F.count("*").alias("size"), F.min("customer_id").alias("hub")))
-    circles = groups.groupBy(*_CIRCLE).agg(F.sum("size").alias("circle_size"))
-    exposure = F.col("chance") * F.col("circle_size") + F.greatest(F.col("size") - PLAUSIBLE_IDS, F.lit(0))
-    named = salted_join(groups, _name_chances(groups), ["alias"])
-    return salted_join(named, circles, _CIRCLE, sample_from=groups).select(*groups.columns, exposure.alias("exposure"))
-
-
-def _find_matches(groups: DataFrame) -> DataFrame:
-    """Groups that match themselves (several ids, distance 0) or a group with a similar alias in their circle."""
-    near = stack(
-        similar_texts(groups.where(F.col("scope").isin([s for s in MAX_EDITS if MAX_EDITS[s] == edits])), _CIRCLE, "alias", edits)
-        for edits in sorted(set(MAX_EDITS.values()))
-    )
-    for side in "ab":
-        renamed = {"alias": f"text_{side}", "hub": f"hub_{side}", "exposure": f"exposure_{side}"}
-        near = near.join(groups.drop("size").withColumnsRenamed(renamed), [*_CIRCLE, f"text_{side}"])
-    between = near.select("scope", "distance", "hub_a", "hub_b", F.greatest("exposure_a", "exposure_b").alias("exposure"))
-    within = groups.where(F.col("size") > 1).select(*_GROUP, F.col("hub").alias("hub_a"), "exposure")
-    return stack([between, within.withColumn("distance", F.lit(0))])
-
 
 def fit_namesake_odds(exposures: np.ndarray, matches: np.ndarray, groups: int, total_exposure: float) -> float:
     """The odds of namesake against second record per unit of exposure, from a histogram of matches by exposure.
@@ -138,18 +49,19 @@ def _learn_match_probability(groups: DataFrame, matches: DataFrame) -> Column:
         fitted = fit_namesake_odds(*np.reshape(bins[scope, distance], (-1, 2)).T, *per_scope[scope])
         return F.when((F.col("scope") == scope) & (F.col("distance") == distance), fitted)
 
-    own_odds = F.coalesce(*(odds(scope, distance) for scope, edits in MAX_EDITS.items() for distance in range(edits + 1)))
+    kinds = [(scope, distance) for scope, edits in MAX_EDITS.items() for distance in range(edits + 1)]
+    own_odds = F.coalesce(*(odds(*kind) for kind in kinds))
     return 1 / (1 + own_odds * F.col("exposure"))
 
 
 def link_customers(customers: DataFrame, accounts: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """Edges `hub_a`, `hub_b` between ids that are one person with at least the given `probability`."""
-    members = checkpoint(_circle_members(checkpoint(spell_aliases(customers)), accounts))
-    groups = checkpoint(_describe_groups(members))
-    matches = checkpoint(_find_matches(groups))
+    members = checkpoint(circle_members(customers, accounts))
+    groups = checkpoint(describe_groups(members))
+    matches = checkpoint(find_matches(groups))
     judged = matches.withColumn("probability", _learn_match_probability(groups, matches))
     accepted = judged.where(F.col("probability") >= min_probability)
-    within = members.join(accepted.where(F.col("distance") == 0), _GROUP).withColumn("hub_b", F.col("customer_id"))
+    within = members.join(accepted.where(F.col("distance") == 0), GROUP).withColumn("hub_b", F.col("customer_id"))
     edges = stack([within, accepted.where(F.col("distance") > 0)])
     return edges.where(F.col("hub_a") != F.col("hub_b")).select("hub_a", "hub_b", "probability")
 

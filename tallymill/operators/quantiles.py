@@ -5,9 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.ordered import OrderedGroups
+from tallymill.operators.rows import any_of
 from tallymill.workspace import checkpoint
 
+# Bands are 0.4% wide, so about 19,000 of them cover every amount of money.
+_BANDS_PER_LOG_UNIT = 256
+
 
 def value_at_percent(value: str, percent: int, through: Column, total: Column) -> Column:
     """Aggregate: the value at position ceil(total * percent / 100), given each value's running count."""
@@ -22,13 +25,30 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, weight: Column |
 def exact_quantiles(counts: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
     """From a `histogram`, one row per group with its `row_count` and a column per named percentage.
 
-    No task sees a whole group, however many distinct values it has.
+    Values are first counted in narrow logarithmic bands. Only the bands that hold a wanted position are then sorted.
     """
-    running = OrderedGroups.of(counts, keys, [value]).running_sums(rows=F.col("weight")).rows
-    through, total = F.col("rows_through"), F.col("rows_total")
-    return running.groupBy(*keys).agg(
-        F.max(total).alias("row_count"),
-        *(value_at_percent(value, percent, through, total).alias(name) for name, percent in percents.items()),
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
+    banded = counts.select(F.struct(*keys).alias("group"), band.alias("band"), value, "weight")
+    group, before, total = Window.partitionBy("group"), F.col("before"), F.col("total")
+    holds_a_position = any_of(
+        (total * percent).between(before * 100, (before + F.col("rows")) * 100) for percent in percents.values()
+    )
+    wanted_bands = (
+        banded.groupBy("group", "band")
+        .agg(F.sum("weight").alias("rows"))
+        .withColumn("before", F.sum("rows").over(group.orderBy("band")) - F.col("rows"))
+        .withColumn("total", F.sum("rows").over(group))
+        .where(holds_a_position)
+    )
+    through = before + F.sum("weight").over(Window.partitionBy("group", "band").orderBy(value))
+    return (
+        banded.join(wanted_bands, ["group", "band"])
+        .select("group.*", value, total, through.alias("through"))
+        .groupBy(*keys)
+        .agg(
+            F.max(total).alias("row_count"),
+            *(value_at_percent(value, p, F.col("through"), total).alias(name) for name, p in percents.items()),
+        )
     )
 
 

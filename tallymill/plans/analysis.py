@@ -5,7 +5,8 @@ them, and `amount`, `balance`, `deposits` and `withdrawals` add them up. A merge
 merged row. The batch job uses a far smaller one and never builds the merged table for the summaries.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,11 +39,17 @@ def average_amounts(rollup: DataFrame) -> DataFrame:
     return rollup.groupBy("customer_id").agg(exact_mean(F.sum("amount"), F.sum("rows")).alias("avg_transaction_amount"))
 
 
-# Each summary, and the columns besides the account that its roll-up must keep apart.
+class Summary(NamedTuple):
+    """How a summary is computed from a roll-up, and the columns besides the account that it needs kept apart there."""
+
+    compute: Callable[[DataFrame], DataFrame]
+    kept_apart: set[str]
+
+
 SUMMARIES = {
-    "total_deposits_withdrawals": (sum_monthly_flows, {"year_month"}),
-    "total_balance_by_account_type": (sum_balances, {"year_month", "account_type", "balance"}),
-    "avg_transaction_per_customer": (average_amounts, {"customer_id"}),
+    "total_deposits_withdrawals": Summary(sum_monthly_flows, {"year_month"}),
+    "total_balance_by_account_type": Summary(sum_balances, {"year_month", "account_type", "balance"}),
+    "avg_transaction_per_customer": Summary(average_amounts, {"customer_id"}),
 }
 
 
@@ -52,18 +59,17 @@ def analyze(merged: DataFrame) -> dict[str, DataFrame]:
     rollup = merged.withColumns(
         {"rows": F.when(F.isnotnull("amount"), 1), "deposits": amount_of(DEPOSIT), "withdrawals": amount_of(WITHDRAWAL)}
     )
-    return {name: summarise(rollup) for name, (summarise, _) in SUMMARIES.items()}
+    return {name: summary.compute(rollup) for name, summary in SUMMARIES.items()}
 
 
 def analyze_tables(tables: BankTables, names: Sequence[str] = tuple(SUMMARIES)) -> dict[str, DataFrame]:
     """The named summaries straight from the bank tables. Together they read the transactions once."""
-    chosen = {name: SUMMARIES[name] for name in names}
-    if not chosen:
+    if not names:
         return {}
-    rollup = roll_up(tables, {column for _, columns in chosen.values() for column in columns})
-    if len(chosen) > 1:
+    rollup = roll_up(tables, {column for name in names for column in SUMMARIES[name].kept_apart})
+    if len(names) > 1:
         rollup = checkpoint(rollup)
-    return {name: summarise(rollup) for name, (summarise, _) in chosen.items()}
+    return {name: SUMMARIES[name].compute(rollup) for name in names}
 
 
 def roll_up(tables: BankTables, kept_apart: Collection[str]) -> DataFrame:

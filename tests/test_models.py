@@ -218,6 +218,7 @@ def test_anomaly_scores_single_out_each_kind_of_departure(spark):
     planted = [
         ("amount", "a", "2020-01-06", "90000.00", "withdrawal"),
         ("timing", "a", "2020-01-05", "50.00", "withdrawal"),
+        ("timing", "a", "1970-01-05", "50.00", "withdrawal"),
         ("direction", "a", "2020-01-06", "50.00", "deposit"),
         ("only_row", "b", "2020-01-06", "50.00", "withdrawal"),
         ("incomplete", "a", None, "50.00", "deposit"),
@@ -225,8 +226,9 @@ def test_anomaly_scores_single_out_each_kind_of_departure(spark):
     accounts = [*ONE_HOLDER[0], ("b", "c", "savings", "0.00")]
     scored = anomalies.score_transactions(bank(spark, usual + planted, accounts, ONE_HOLDER[1]))
     ranked = scored.orderBy(F.desc("anomaly_score")).collect()
-    assert len(ranked) == 64
-    assert {(row.transaction_id, row.main_reason) for row in ranked[:3]} == {(a, a) for a in anomalies.ASPECTS}
+    assert len(ranked) == 65
+    assert sorted(row.transaction_id for row in ranked[:4]) == ["amount", "direction", "timing", "timing"]
+    assert all(row.main_reason == row.transaction_id for row in ranked[:4])
 
 
 def test_anomaly_scores_find_inflated_amounts_in_the_sample_bank(spark, sample_dir):
