@@ -67,16 +67,18 @@ def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, and save its result or show its first rows."""
+    result = QUERIES[args.name](spark, _protected_data(spark, args.data, args.save).folder)
     if args.save:
-        protect_inputs(spark, DataFolder(spark, args.data).paths(), args.save)
-        overwrite_table(QUERIES[args.name](spark, args.data), args.save, args.format)
+        overwrite_table(result, args.save, args.format)
     else:
-        QUERIES[args.name](spark, args.data).show(truncate=40)
+        result.show(truncate=40)
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a stored table up to date from the feed or the change log, creating it on the first run."""
-    UPDATES[args.table](DataFolder(spark, args.data), args.target)
+    current = UPDATES[args.table](_protected_data(spark, args.data, args.target, args.save), args.target)
+    if args.save:
+        overwrite_table(current, args.save, args.format)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,8 +88,21 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current as Parquet files land in the data folder's feed and change log."""
-    live = _start_stream(args.job, DataFolder(spark, args.data), StreamTarget(args.target, args.every))
+    data = _protected_data(spark, args.data, args.target, args.save)
+    live = _start_stream(args.job, data, StreamTarget(args.target, args.every))
     live.query.awaitTermination()
+    if args.save:
+        overwrite_table(live.read(), args.save, args.format)
+
+
+def _protected_data(spark: SparkSession, folder: str, *targets: str | None) -> DataFolder:
+    """The data folder, once it is certain that no target would overwrite its tables or an earlier target."""
+    data = DataFolder(spark, folder)
+    kept = data.paths()
+    for target in filter(None, targets):
+        protect_inputs(spark, kept, target)
+        kept.append(target)
+    return data
 
 
 def _start_stream(job: str, data: DataFolder, target: StreamTarget) -> LiveTable:
@@ -135,6 +150,15 @@ def _add_path_overrides(command: argparse.ArgumentParser, outputs: Sequence[str]
         command.add_argument(flag, action="append", default=[], type=_path_of(names), metavar="NAME=PATH", help=purpose)
 
 
+def _add_format(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--format", default="parquet", help="parquet, orc, or delta if its connector is installed")
+
+
+def _add_save(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--save", metavar="PATH", help="overwrite this plain table with all resulting rows")
+    _add_format(command)
+
+
 def _add_stream_target(command: argparse.ArgumentParser) -> None:
     command.add_argument("target", help="folder for output and progress; naming it again resumes the job")
     command.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "1 minute"; default: catch up, stop')
@@ -164,24 +188,24 @@ def build_parser() -> argparse.ArgumentParser:
     report.add_argument("reports", help="folder that gets one table per report")
     _add_path_overrides(report, REPORTS)
     report.add_argument("--only", nargs="+", default=REPORTS, choices=REPORTS, metavar="REPORT")
-    report.add_argument("--format", default="parquet", help="parquet, orc, or delta if its connector is installed")
+    _add_format(report)
     report.add_argument("--medium-from", type=_amount, default=DEFAULT_CUTOFFS.medium_from, metavar="AMOUNT")
     report.add_argument("--high-above", type=_amount, default=DEFAULT_CUTOFFS.high_above, metavar="AMOUNT")
 
     verify = add_command("verify", _verify)
     verify.add_argument("reports", help="folder with one table per report")
-    verify.add_argument("--format", default="parquet")
+    _add_format(verify)
 
     query = add_command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("data", help=data_help)
-    query.add_argument("--save", metavar="PATH", help="overwrite this table with the whole result")
-    query.add_argument("--format", default="parquet")
+    _add_save(query)
 
     update = add_command("update", _update)
     update.add_argument("table", choices=UPDATES)
     update.add_argument("data", help=data_help)
     update.add_argument("target", help="folder of the stored table")
+    _add_save(update)
 
     csv_stream = add_command("ingest", _ingest)
     csv_stream.add_argument("landing", help="folder in which the CSV files arrive")
@@ -191,6 +215,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=[*LIVE_REPORTS, *FEED_STREAMS, OPENING_MATCHES])
     stream.add_argument("data", help=data_help)
     _add_stream_target(stream)
+    _add_save(stream)
     return parser
 
 

@@ -13,7 +13,7 @@ from tallymill.operators.rows import stack
 from tallymill.operators.skew import keep_keys
 from tallymill.plans.enrichment import classify
 from tallymill.plans.merge import merge_tables
-from tallymill.sources.export import write_once
+from tallymill.sources.export import append_table, write_once
 from tallymill.sources.tables import BankTables, DataFolder, read_table
 from tallymill.workspace import checkpoint, new_folder
 
@@ -43,8 +43,8 @@ def backfill_months(tables: BankTables, feed: DataFrame, path: str, cutoffs: Cut
     new = checkpoint(_unseen(messages, tables.transactions, stored.where("from_feed")))
     if not new.isEmpty():
         added = _classified(replace(tables, transactions=new), cutoffs, from_feed=True)
-        # Ranges give a busy month many writers, and a month with a few late rows a single new file.
-        added.repartitionByRange("year_month", "transaction_id").write.parquet(path, "append", "year_month")
+        # Ranges give a busy month many writers, yet keep a transaction's rows in one file: all are added, or none.
+        append_table(added.repartitionByRange("year_month", "transaction_id"), path, partition_by=["year_month"])
     return read_table(history.sparkSession, path, history.schema)
 
 

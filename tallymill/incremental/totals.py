@@ -23,7 +23,7 @@ class MonthlyTotals:
     A batch first updates the transactions, whose change set names the rows that came and went. The totals then move by
     that difference and take the same version number. If a job stops in between, the next batch makes up for it.
 
-    The history is read in place and never copied. It, the accounts and the customers must stay as they are.
+    The history is read in place. It, the accounts and the customers must stay as they are.
     """
 
     def __init__(self, folder: str, tables: BankTables) -> None:

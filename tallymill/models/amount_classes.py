@@ -1,5 +1,7 @@
 """Amount classes fitted to the data: k-means on the logarithm, starting from the fixed classes."""
 
+import math
+from decimal import ROUND_FLOOR, Decimal
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.classes import DEFAULT_CUTOFFS, Cutoffs
 from tallymill.operators.quantiles import histogram
 from tallymill.plans.merge import join_weighted
+from tallymill.schemas import MONEY_TOTAL
 from tallymill.sources.tables import BankTables, DataFolder
 
 
@@ -27,10 +30,17 @@ def _centres(amounts: DataFrame, assignment: Column) -> list[Row]:
     return sorted(classes.select("centre", "classification", "transaction_count").collect())
 
 
+def _last_amount_nearer_to(lower: Row, upper: Row) -> Column:
+    """The greatest amount that goes to the lower of two classes. One exactly between them does, despite rounding."""
+    midpoint = math.exp((lower.centre + upper.centre) / 2) * (1 + 1e-12)
+    # A decimal is not spelt into generated code as a double would be, so every pass reuses the same compiled code.
+    return F.lit(Decimal(midpoint).quantize(Decimal("0.01"), ROUND_FLOOR)).cast(MONEY_TOTAL)
+
+
 def _nearest_class(classes: list[Row]) -> Column:
-    """On a line, the nearest centre changes at the midpoints. A tie goes to the lower class."""
+    """On a line, the nearest centre changes at the midpoints."""
     up_to_midpoints = (
-        F.when(F.log("amount") <= (lower.centre + upper.centre) / 2, lower.classification)
+        F.when(F.col("amount") <= _last_amount_nearer_to(lower, upper), lower.classification)
         for lower, upper in pairwise(classes)
     )
     return F.coalesce(*up_to_midpoints, F.lit(classes[-1].classification))

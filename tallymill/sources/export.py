@@ -1,7 +1,8 @@
 """Writing named results over their previous versions."""
 
 import logging
-from collections.abc import Iterable, Mapping
+import secrets
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,11 +37,27 @@ def overwrite_table(rows: DataFrame, path: str, table_format: str = "parquet") -
     log.info("Wrote %s.", path)
 
 
-def write_once(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a Parquet folder unless an earlier attempt completed it. One that stopped halfway is written anew."""
-    if not filesystem.glob(rows.sparkSession, filesystem.join_path(path, SUCCESS_MARKER)):
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a Parquet folder unless an earlier attempt completed it.
+
+    One that stopped halfway is written anew. A folder with anything else in it is refused.
+    """
+    spark = rows.sparkSession
+    if filesystem.glob(spark, filesystem.join_path(path, SUCCESS_MARKER)):
+        return
+    own_prefixes = ("_", ".", "part-", *(f"{column}=" for column in partition_by))
+    for entry in filesystem.glob(spark, filesystem.join_path(path, "*")):
+        if not entry.rpartition("/")[2].startswith(own_prefixes):
+            raise FileExistsError(f"Refusing to write a table over {entry}.")
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(path, mode="overwrite", partitionBy=[*partition_by])
+
+
+def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add files to a Parquet folder, leaving the existing ones as they are."""
+    # Under the default attempt number, the commit would also publish the finished tasks of a job that crashed here.
+    writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.parquet(path, mode="append", partitionBy=[*partition_by])
 
 
 def export_results(

@@ -48,10 +48,12 @@ def test_a_query_is_saved_but_never_over_its_input(spark, run, tmp_path):
         run("query", "orphan_keys", data, "--save", data)
 
 
-def test_an_update_creates_its_table(spark, run, tmp_path):
+def test_an_update_creates_its_table_and_can_save_a_plain_copy_elsewhere(spark, run, tmp_path):
     data = write_data_folder(tmp_path / "data", **TABLES, transaction_feed=MESSAGES)
-    run("update", "classified", data, tmp_path / "table")
-    assert spark.read.parquet(str(tmp_path / "table")).where("from_feed").count() == 1
+    run("update", "transactions", data, tmp_path / "table", "--save", tmp_path / "copy")
+    assert spark.read.parquet(str(tmp_path / "copy")).where("row_state = 'inserted'").count() == 1
+    with pytest.raises(ValueError, match="would overwrite the input"):
+        run("update", "transactions", data, tmp_path / "table", "--save", tmp_path / "table")
 
 
 def test_a_stream_works_off_the_feed_folder(spark, run, tmp_path):

@@ -107,3 +107,21 @@ def test_a_backfill_only_adds_files_and_a_second_one_adds_none(data, tmp_path):
     table, files_after_second_run = run(data.feed())
     assert files_after_second_run == all_files
     assert_result_of(backfill.classified_month_backfill, data.folder, backfill.summarise_months(table))
+
+
+def test_a_backfill_ignores_what_a_crashed_one_left_behind(data, tmp_path):
+    backfill.backfill_months(data.bank(), data.feed().limit(0), str(tmp_path))
+    stored = next(tmp_path.glob("*/*.parquet"))
+    # Made up: the output of a task that finished just before its job died.
+    leftover = tmp_path / "_temporary" / "0" / "task_202110010000_0001_m_000000" / stored.parent.name
+    leftover.mkdir(parents=True)
+    (leftover / "part-leftover.parquet").write_bytes(stored.read_bytes())
+    table = backfill.backfill_months(data.bank(), data.feed(), str(tmp_path))
+    assert_result_of(backfill.classified_month_backfill, data.folder, backfill.summarise_months(table))
+
+
+def test_a_backfill_does_not_take_over_a_folder_with_other_content(data, tmp_path):
+    (tmp_path / "notes.txt").write_text("not a table")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        backfill.backfill_months(data.bank(), data.feed(), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
