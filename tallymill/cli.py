@@ -1,4 +1,4 @@
-"""The command line. Arguments may also stand in a file, named as `@FILE`."""
+"""The command line."""
 
 import argparse
 import inspect
@@ -9,6 +9,7 @@ from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import SparkSession
 
+import tallymill
 from tallymill import schemas
 from tallymill.catalog import QUERIES
 from tallymill.functions.classes import DEFAULT_CUTOFFS, Cutoffs
@@ -42,6 +43,8 @@ LIVE_REPORTS = {
 }
 OPENING_MATCHES = "opening-matches"
 
+_ARGUMENT_FILES = "Arguments may also stand in a file, named as @FILE."
+
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert the CSV exports into typed Parquet tables."""
@@ -166,7 +169,7 @@ def _add_stream_target(command: argparse.ArgumentParser) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each leaves its handler in `run`."""
-    parser = _Parser(prog="tallymill", description=__doc__, fromfile_prefix_chars="@")
+    parser = _Parser(prog="tallymill", description=tallymill.__doc__, epilog=_ARGUMENT_FILES, fromfile_prefix_chars="@")
     parser.add_argument("--conf", action="append", default=[], type=_assignment, metavar="SETTING=VALUE")
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
     commands = parser.add_subparsers(dest="command", required=True)
@@ -223,8 +226,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failure is raised, so the process ends with a status other than zero."""
     args = build_parser().parse_args(argv)
     if args.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
+        print("".join(f"{name:34}{inspect.getdoc(query)}\n" for name, query in QUERIES.items()), end="")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallymill").setLevel(args.log_level)

@@ -18,6 +18,8 @@ MAX_PIECES = 100_000
 PIECES_PER_TASK = 2
 SAMPLES_PER_PIECE = 64
 SAMPLE_SEED = 1
+# Rows that multiply the other side of a join are cut this much finer, since each of them causes far more work.
+FAN_OUT_FINENESS = 64
 
 _BYTES_PER_FIELD = 8
 _JOINS_THAT_KEEP_THE_LEFT_SIDE = ("inner", "left", "left_semi", "left_anti")
@@ -44,15 +46,15 @@ def sample_pieces(rows: DataFrame) -> DataFrame | None:
     return rows.sample(SAMPLES_PER_PIECE / rows_per_piece, SAMPLE_SEED)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], fineness: int = 1) -> dict[int, int]:
     """Map the `key_hash` of each key with more than one task's share of the rows to the number of pieces it fills.
 
-    There are fewer such keys than tasks, which bounds the result.
+    There are fewer such keys than tasks, which bounds the result. A `fineness` of n acts like n times as many tasks.
     """
     sample = sample_pieces(rows.select(*keys))
     if sample is None:
         return {}
-    pieces = sample.groupBy(key_hash(keys)).agg(F.ceil(F.count("*") / SAMPLES_PER_PIECE).alias("pieces"))
+    pieces = sample.groupBy(key_hash(keys)).agg(F.ceil(F.count("*") * fineness / SAMPLES_PER_PIECE).alias("pieces"))
     return dict(pieces.where(F.col("pieces") > PIECES_PER_TASK).collect())
 
 
@@ -82,41 +84,70 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_LIMIT_BYTES.value(spark)
 
 
-def _repeatable_salt(rows: DataFrame) -> Column:
-    """A number that scatters rows and, unlike a random one, comes out the same when a lost task is run again.
-
-    The partition that a row comes from separates even identical rows. Doubles stay out, because a recomputed sum may
-    differ in its last bit.
-    """
-    exact = [field.name for field in rows.schema if "double" not in field.dataType.simpleString()]
-    return F.hash(F.spark_partition_id(), *exact)
-
-
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", sample_from: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    sample_from: DataFrame | None = None,
+    fans_out: bool = False,
 ) -> DataFrame:
     """An equi-join that spreads each hot key of `left` over several tasks and copies its `right` rows to all of them.
 
+    Set `fans_out` if `right` may have very many rows of one key as well. Such keys are then split the other way about.
+
     `sample_from` stands in for `left` in the search for hot keys, where `left` is a stream or costly to compute. An
     unfiltered Parquet table serves best: its rows are counted from file footers and only its key columns are read.
     """
     if how not in _JOINS_THAT_KEEP_THE_LEFT_SIDE:
         raise ValueError(f'A salted join is one of {_JOINS_THAT_KEEP_THE_LEFT_SIDE}, not "{how}".')
     sample_from = left if sample_from is None else sample_from
-    hot = {} if sample_from.isStreaming else find_hot_keys(sample_from, keys)
-    if not hot:
-        return left.join(right, list(keys), how)
+    salts = []
+    if fans_out and how in ("inner", "left") and (crowded := find_hot_keys(right, keys, FAN_OUT_FINENESS)):
+        left, right = _split_right_side(left, right, keys, crowded, "_share")
+        salts.append("_share")
+    if not sample_from.isStreaming and (hot := find_hot_keys(sample_from, keys)):
+        left, right = _split_left_side(left, right, keys, hot, "_salt")
+        salts.append("_salt")
+    return left.join(right, [*keys, *salts], how).drop(*salts)
+
 
-    hot_table = F.broadcast(left.sparkSession.createDataFrame(pa.table({"_hash": [*hot], "_pieces": [*hot.values()]})))
-    pieces = F.coalesce("_pieces", F.lit(1))
+def _with_pieces(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
+    """Add the `_pieces` of each row's key, which is 1 unless the key is hot."""
+    table = rows.sparkSession.createDataFrame(pa.table({"_hash": [*hot], "_pieces": [*hot.values()]}))
+    return rows.withColumn("_hash", key_hash(keys)).join(F.broadcast(table), "_hash", "left").fillna(1, "_pieces")
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_hash", key_hash(keys)).join(hot_table, "_hash", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
 
-    spread = with_salt(left, F.when(pieces > 1, F.pmod(_repeatable_salt(left), pieces)).otherwise(0))
-    copied = with_salt(right, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+def _split_left_side(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: dict[int, int], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Scatter the left rows of hot keys, and copy their right rows to every piece.
+
+    Unlike a random salt, a hash comes out the same when a lost task is run again. The source partition in it separates
+    even identical rows. Doubles stay out of it, because a recomputed sum may differ in its last bit.
+    """
+    pieces = F.col("_pieces")
+    exact = [field.name for field in left.schema if "double" not in field.dataType.simpleString()]
+    one_piece = F.when(pieces > 1, F.pmod(F.hash(F.spark_partition_id(), *exact), pieces)).otherwise(0)
+    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+    return (
+        _with_pieces(left, keys, hot).select(*left.columns, one_piece.alias(salt)),
+        _with_pieces(right, keys, hot).select(*right.columns, every_piece.alias(salt)),
+    )
+
+
+def _split_right_side(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: dict[int, int], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal out the right rows of hot keys, and copy their left rows to every piece that got any.
+
+    A checkpoint fixes the deal. There are fewer pieces than sampled rows, so their list can be broadcast.
+    """
+    in_turn = F.monotonically_increasing_id() % F.col("_pieces")
+    dealt = checkpoint(_with_pieces(right, keys, hot).withColumn(salt, in_turn))
+    filled = dealt.where(F.col("_pieces") > 1).select(*keys, salt).distinct()
+    return left.join(F.broadcast(filled), [*keys], "left").fillna(0, salt), dealt.select(*right.columns, salt)
 
 
 def join_dimension(
@@ -124,15 +155,17 @@ def join_dimension(
     dimension: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
+    *,
     sample_from: DataFrame | None = None,
+    fans_out: bool = False,
 ) -> DataFrame:
     """Join without shuffling the facts if the dimension measures small enough, and by `salted_join` if not.
 
-    The dimension is computed twice, so checkpoint one that is costly.
+    The dimension is read more than once, so checkpoint one that is costly.
     """
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), list(keys), how)
-    return salted_join(facts, dimension, keys, how, sample_from)
+        return facts.join(F.broadcast(dimension), [*keys], how)
+    return salted_join(facts, dimension, keys, how, sample_from=sample_from, fans_out=fans_out)
 
 
 def keep_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ where a row carries the number of merged rows that it stands for as `copies`.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import year_month
+from tallymill.functions.dates import month_number, year_month
 from tallymill.functions.money import or_zero
 from tallymill.operators.checks import require_rows
 from tallymill.operators.rows import dates_to_timestamps, drop_incomplete, first_per_key
@@ -23,24 +23,29 @@ HOLDER_DETAILS = ("account_type", "balance", "customer_name", "join_date")
 _PROBE_ROWS = 20
 
 
-def _join_accounts(tables: BankTables, customers: DataFrame, how: str = "inner") -> DataFrame:
+def _join_accounts(tables: BankTables, customers: DataFrame, how: str = "inner", fans_out: bool = False) -> DataFrame:
     """Complete account rows joined to rows about their customers, of whom one may hold very many accounts."""
-    return salted_join(drop_incomplete(tables.accounts), customers, ["customer_id"], how, sample_from=tables.accounts)
+    accounts = drop_incomplete(tables.accounts)
+    return salted_join(accounts, customers, ["customer_id"], how, sample_from=tables.accounts, fans_out=fans_out)
 
 
 def account_holders(tables: BankTables, how: str = "inner") -> DataFrame:
     """Complete account rows joined to complete customer rows."""
-    return _join_accounts(tables, drop_incomplete(tables.customers), how)
+    return _join_accounts(tables, drop_incomplete(tables.customers), how, fans_out=True)
+
+
+def _join_transactions(transactions: DataFrame, holders: DataFrame, how: str, sample_from: DataFrame) -> DataFrame:
+    facts = drop_incomplete(transactions)
+    return join_dimension(facts, checkpoint(holders), ["account_id"], how, sample_from=sample_from, fans_out=True)
 
 
 def join_holders(transactions: DataFrame, holders: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
     """Merged rows whose dates are still dates. `transactions` may be a stream and may carry further columns."""
-    facts = drop_incomplete(transactions)
     keys = [key for key in ("customer_id", "account_id") if key in holders.columns]
-    sample_from = transactions if sample_from is None else sample_from
-    return join_dimension(facts, holders, ["account_id"], sample_from=sample_from).select(
+    joined = _join_transactions(transactions, holders, "inner", transactions if sample_from is None else sample_from)
+    return joined.select(
         *keys,
-        *(column for column in facts.columns if column not in keys),
+        *(column for column in transactions.columns if column not in keys),
         year_month("transaction_date").alias("year_month"),
         *(column for column in holders.columns if column not in keys),
     )
@@ -89,7 +94,7 @@ def first_holders(tables: BankTables) -> DataFrame:
 
 def join_weighted(tables: BankTables, *details: str) -> DataFrame:
     """Like `join_tables`, but merged rows that agree in the named holder columns stay one row with `copies`."""
-    return join_holders(tables.transactions, checkpoint(holder_copies(tables, *details)))
+    return join_holders(tables.transactions, holder_copies(tables, *details))
 
 
 def credit_holders(summary: DataFrame, tables: BankTables, *details: str) -> DataFrame:
@@ -100,6 +105,13 @@ def credit_holders(summary: DataFrame, tables: BankTables, *details: str) -> Dat
     return salted_join(holder_copies(tables, *details), summary, ["account_id"], sample_from=tables.accounts)
 
 
+def monthly_by_holder(tables: BankTables, *figures: Column) -> DataFrame:
+    """Aggregates of the transactions per account and `month_number`, credited to each `customer_id`."""
+    month = month_number("transaction_date").alias("month")
+    by_account = drop_incomplete(tables.transactions).groupBy("account_id", month).agg(*figures)
+    return credit_holders(by_account, tables, "customer_id")
+
+
 def merged_sum(column: str) -> Column:
     """Aggregate over rows with `copies`: what a column adds up to in the merged table."""
     return F.sum(F.col(column) * F.col("copies"))
@@ -126,18 +138,16 @@ def sum_by_customer(tables: BankTables) -> DataFrame:
 
 def merge_keeping_unmatched(tables: BankTables) -> DataFrame:
     """Merge by left joins, with a `match_status` of matched, no_account or no_customer. Dates stay dates."""
-    facts = drop_incomplete(tables.transactions)
-    holders = account_holders(tables, "left")
+    joined = _join_transactions(tables.transactions, account_holders(tables, "left"), "left", tables.transactions)
     status = (
         F.when(F.isnull("customer_id"), "no_account").when(F.isnull("join_date"), "no_customer").otherwise("matched")
     )
-    joined = join_dimension(facts, holders, ["account_id"], "left", sample_from=tables.transactions)
-    return joined.select(*facts.columns, "customer_id", *HOLDER_DETAILS, status.alias("match_status"))
+    return joined.select(*tables.transactions.columns, "customer_id", *HOLDER_DETAILS, status.alias("match_status"))
 
 
 def merge_first_holders(tables: BankTables) -> DataFrame:
     """Of the merged rows that a transaction row yields, only the least. The others are never formed."""
-    return dates_to_timestamps(join_holders(tables.transactions, checkpoint(first_holders(tables))))
+    return dates_to_timestamps(join_holders(tables.transactions, first_holders(tables)))
 
 
 def merge_once_per_transaction(tables: BankTables) -> DataFrame:

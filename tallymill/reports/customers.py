@@ -1,6 +1,6 @@
 """Reports per customer. Each aggregates transactions by account before they meet the account's holders."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.classes import DEFAULT_CUTOFFS, HIGH, Cutoffs
@@ -9,20 +9,13 @@ from tallymill.functions.money import DEPOSIT, FLOW_TOTALS, flow_kind, flow_tota
 from tallymill.operators.ordered import OrderedGroups
 from tallymill.operators.rows import drop_incomplete, stack
 from tallymill.operators.skew import salted_join
-from tallymill.plans.merge import credit_holders, merged_sum, merged_total, sum_by_customer
+from tallymill.plans.merge import merged_sum, merged_total, monthly_by_holder, sum_by_customer
 from tallymill.sources.tables import BankTables, DataFolder
 from tallymill.workspace import checkpoint
 
 INACTIVE = "none"
 
 
-def _monthly_by_holder(tables: BankTables, *figures: Column) -> DataFrame:
-    """Aggregates per account and `month_number`, with the account's holders."""
-    month = month_number("transaction_date").alias("month")
-    by_account = drop_incomplete(tables.transactions).groupBy("account_id", month).agg(*figures)
-    return credit_holders(by_account, tables, "customer_id")
-
-
 def summarise_customers(tables: BankTables, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
     """A line for every customer. A shared account counts fully for each holder, and repeated master rows once."""
     activity = (
@@ -59,7 +52,7 @@ def find_top_depositors(tables: BankTables, top: int = 10) -> DataFrame:
 
     Spark applies the rank limit before the shuffle too, so a month's task sees only the leaders of every other task.
     """
-    deposits = _monthly_by_holder(
+    deposits = monthly_by_holder(
         tables.where(flow_kind() == DEPOSIT), F.sum("amount").alias("amount"), F.count("*").alias("rows")
     )
     totals = deposits.groupBy("month", "customer_id").agg(
@@ -93,7 +86,7 @@ def follow_cohorts(tables: BankTables) -> DataFrame:
     )
     sizes = members.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
     active = (
-        _monthly_by_holder(tables, F.count("*").alias("rows"))
+        monthly_by_holder(tables, F.count("*").alias("rows"))
         .select("customer_id", "month")
         .distinct()
         .join(members, "customer_id")
@@ -112,7 +105,7 @@ def follow_cohorts(tables: BankTables) -> DataFrame:
 
 def count_class_moves(tables: BankTables, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
     """Customers by their class in a month and in the month before, where the greatest amount sets the class."""
-    peaks = _monthly_by_holder(tables, F.max("amount").alias("amount"))
+    peaks = monthly_by_holder(tables, F.max("amount").alias("amount"))
     # A month's peak is both where that month arrives and where the next one starts from.
     both_roles = peaks.withColumn("months_later", F.explode(F.lit([0, 1])))
     moves = both_roles.groupBy("customer_id", (F.col("month") + F.col("months_later")).alias("month")).agg(

@@ -58,7 +58,8 @@ def group_households(accounts: DataFrame, customers: DataFrame) -> DataFrame:
 
 def sum_household_flows(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Activity per household and month, in which each complete transaction of a held account counts once."""
-    owners = salted_join(_first_holders(accounts), _linked_customers(accounts), ["customer_id"], "left", accounts)
+    linked = _linked_customers(accounts)
+    owners = salted_join(_first_holders(accounts), linked, ["customer_id"], "left", sample_from=accounts)
     return (
         drop_incomplete(transactions)
         .groupBy("account_id", month_start("transaction_date").alias("month"))

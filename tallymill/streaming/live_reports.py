@@ -14,7 +14,7 @@ from tallymill.incremental.totals import MonthlyTotals
 from tallymill.operators.checks import require_rows
 from tallymill.operators.rows import dates_to_timestamps, no_rows
 from tallymill.plans.enrichment import classify
-from tallymill.plans.merge import account_holders, holder_copies, join_holders, sum_by_customer
+from tallymill.plans.merge import account_holders, first_holders, holder_copies, join_holders, sum_by_customer
 from tallymill.sources.export import write_once
 from tallymill.sources.filesystem import join_path
 from tallymill.sources.tables import BankTables, DataFolder
@@ -42,8 +42,12 @@ class LiveBank:
         """Complete messages with the named holder columns and their `copies`."""
         return self._join(holder_copies(self.stored, *details))
 
+    def with_first_holder(self) -> DataFrame:
+        """Complete messages with the least `customer_id` among their holders."""
+        return self._join(first_holders(self.stored).select("account_id", "customer_id"))
+
     def _join(self, holders: DataFrame) -> DataFrame:
-        return join_holders(self.feed, checkpoint(holders), sample_from=self.stored.transactions)
+        return join_holders(self.feed, holders, sample_from=self.stored.transactions)
 
 
 def start_classification(bank: LiveBank, target: StreamTarget, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> LiveTable:
@@ -75,9 +79,9 @@ def start_daily_largest(bank: LiveBank, target: StreamTarget, cutoffs: Cutoffs =
     """Keep the largest amount per UTC day of arrival and class. Ties go to the least delivery id."""
     shown = F.struct("amount", "delivery_id", "transaction_id", "account_id", "customer_id")
     board = (
-        classify(bank.weighted("customer_id"), cutoffs)
+        classify(bank.with_first_holder(), cutoffs)
         .groupBy(utc_date("received_at").alias("received_date"), "classification")
-        .agg(F.max_by(shown, F.struct("amount", F.negative("delivery_id"), "customer_id")).alias("largest"))
+        .agg(F.max_by(shown, F.struct("amount", F.negative("delivery_id"))).alias("largest"))
     )
     return target.overwrite(board.select("received_date", "classification", "largest.*"))
 

@@ -90,9 +90,10 @@ def write_awkward_bank(folder, seed=7):
     make.random.shuffle(transactions)
     accounts = [make.account(make.pick(ACCOUNT_IDS[:-3] + ["", "idle"])) for _ in range(22)]
     accounts += [("a0", "c0", "checking", "-5.00")] * 2 + [("unused", "nobody", "savings", "1.00")]
+    accounts += [("a13", "copied", "savings", "9.00")]
     joined = ["2020-03-15", "2020-03-15", "2018-01-01", "1970-01-01"]
     customers = [make.with_nulls(make.pick(CUSTOMER_IDS), make.pick(NAMES), make.pick(joined)) for _ in range(30)]
-    customers += [("c0", "Ada Quill", "2020-03-15")]
+    customers += [("c0", "Ada Quill", "2020-03-15")] + [("copied", "Cy Fenn", "2019-01-01")] * 110
     messages = [make.transaction(1350, 1650) for _ in range(350)] + [("77", "a1", "2020-04-15", "20.00", "deposit")]
     messages += [("rent-a1-10", "a1", "2021-10-29", "640.00", "withdrawal")]
     messages += make.random.choices(messages, k=60)

@@ -3,9 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from tallymill.session import MIN_HOT_KEY_ROWS, build_session, temporary_settings
+from tallymill.session import build_session, temporary_settings
 from tallymill.workspace import SHARED_FOLDER_SETTING
 from tests.awkward_bank import write_awkward_bank
+from tests.support import FAR_FROM_UTC, NO_BROADCASTS, SMALL_HOT_KEYS
 
 
 @pytest.fixture(scope="session")
@@ -22,21 +23,21 @@ def spark(tmp_path_factory):
     session = build_session("tallymill-tests", settings)
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
-        session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path_factory.mktemp("shared")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 
 @pytest.fixture
 def no_broadcasts(spark):
     """Plan joins as for tables too large to broadcast."""
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, NO_BROADCASTS):
         yield
 
 
 @pytest.fixture
 def small_hot_keys(spark):
     """Treat the dominant keys of small tables as hot."""
-    with temporary_settings(spark, {MIN_HOT_KEY_ROWS.key: "100"}):
+    with temporary_settings(spark, SMALL_HOT_KEYS):
         yield
 
 
@@ -49,7 +50,7 @@ def many_tasks(spark):
 
 @pytest.fixture
 def far_from_utc(spark):
-    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+    with temporary_settings(spark, FAR_FROM_UTC):
         yield
 
 

@@ -11,9 +11,14 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallymill import schemas
+from tallymill.session import MIN_HOT_KEY_ROWS
 from tallymill.sources.tables import BankTables
 from tallymill.sql_definitions import sql_of, with_shared_relations
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_HOT_KEYS = {MIN_HOT_KEY_ROWS.key: "100"}
+FAR_FROM_UTC = {"spark.sql.session.timeZone": "America/Los_Angeles"}
+
 _FROM_TEXT = {
     "date": date.fromisoformat,
     "decimal": Decimal,

@@ -13,7 +13,7 @@ from tallymill.operators.gaps import missing_ranges, unbroken_runs
 from tallymill.operators.ordered import OrderedGroups, number_rows
 from tallymill.operators.quantiles import exact_quantiles, histogram
 from tallymill.session import BROADCAST_LIMIT_BYTES, temporary_settings
-from tests.support import physical_plan, texts
+from tests.support import assert_same_rows, physical_plan, texts
 
 pytestmark = pytest.mark.usefixtures("small_hot_keys")
 
@@ -60,6 +60,24 @@ def test_a_salted_join_spreads_the_hot_key(lopsided):
     assert largest_task_share(skew.salted_join(lopsided.coalesce(2), totals, ["key"], "left")) < 0.2
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.usefixtures("no_broadcasts", "wide_shuffles")
+def test_a_join_that_fans_out_spreads_the_hot_key_of_its_right_side(spark, lopsided, how):
+    labels = spark.createDataFrame([("hot", 1), ("hot", 2), ("k7", 3), (None, 4), ("unused", 5)], ["key", "label"])
+    salted = skew.salted_join(labels, lopsided, ["key"], how, fans_out=True)
+    assert largest_task_share(salted) < 0.2
+    assert texts(salted) == texts(labels.join(lopsided, "key", how))
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_key_may_be_hot_on_both_sides_of_a_join(lopsided):
+    left = lopsided.where("id < 900").select("key", "id")
+    right = left.withColumnRenamed("id", "other")
+    salted = skew.salted_join(left, right, ["key"], "left", fans_out=True)
+    assert "_salt" in physical_plan(salted) and "_share" in physical_plan(salted)
+    assert_same_rows(salted, left.join(right, "key", "left").toArrow())
+
+
 def test_a_salted_join_refuses_to_keep_unmatched_right_rows(lopsided):
     with pytest.raises(ValueError, match="full"):
         skew.salted_join(lopsided, lopsided, ["key"], "full")

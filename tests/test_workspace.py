@@ -15,13 +15,19 @@ def local(location):
 
 
 def test_checkpoints_are_files_in_the_shared_folder(spark):
-    shared = local(spark.conf.get(SHARED_FOLDER_SETTING))
+    shared = local(shared_folder(spark))
     before = file_stamps(shared, "part-00000")
     rows = checkpoint(spark.range(5))
     assert file_stamps(shared, "part-00000").keys() - before.keys()
     assert rows.count() == 5
 
 
+def test_the_folder_that_the_session_names_comes_first():
+    session = Mock(**{"conf.get.side_effect": {SHARED_FOLDER_SETTING: "hdfs:///shared"}.get})
+    assert shared_folder(session) == "hdfs:///shared"
+    session.sparkContext.setCheckpointDir.assert_not_called()
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
