@@ -142,12 +142,12 @@ def _split_right_side(
 ) -> tuple[DataFrame, DataFrame]:
     """Deal out the right rows of hot keys, and copy their left rows to every piece that got any.
 
-    A checkpoint fixes the deal. There are fewer pieces than sampled rows, so their list can be broadcast.
+    A checkpoint fixes the deal, so that both sides see the same one even if tasks are run again.
     """
     in_turn = F.monotonically_increasing_id() % F.col("_pieces")
     dealt = checkpoint(_with_pieces(right, keys, hot).withColumn(salt, in_turn))
     filled = dealt.where(F.col("_pieces") > 1).select(*keys, salt).distinct()
-    return left.join(F.broadcast(filled), [*keys], "left").fillna(0, salt), dealt.select(*right.columns, salt)
+    return join_dimension(left, filled, keys, "left").fillna(0, salt), dealt.select(*right.columns, salt)
 
 
 def join_dimension(

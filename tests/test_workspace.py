@@ -14,6 +14,11 @@ def local(location):
     return Path(urlparse(location).path)
 
 
+def session_without_folder(master):
+    context = Mock(master=master, **{"getCheckpointDir.return_value": None})
+    return Mock(sparkContext=context, **{"conf.get.return_value": None})
+
+
 def test_checkpoints_are_files_in_the_shared_folder(spark):
     shared = local(shared_folder(spark))
     before = file_stamps(shared, "part-00000")
@@ -30,10 +35,16 @@ def test_the_folder_that_the_session_names_comes_first():
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
-    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    session.sparkContext.master = master
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
-        shared_folder(session)
+        shared_folder(session_without_folder(master))
+
+
+def test_a_single_machine_falls_back_on_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = session_without_folder("local[2]")
+    shared_folder(session)
+    [made] = tmp_path.iterdir()
+    session.sparkContext.setCheckpointDir.assert_called_once_with(str(made))
 
 
 def test_a_scratch_folder_goes_even_after_a_failure_and_takes_nothing_with_it(spark):
