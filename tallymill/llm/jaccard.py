@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.shingles import common_shingles, shingle_set, signature
-from tallymill.llm.tables import emit_copies, row_key, stored
+from tallymill.llm.tables import emit_copies, row_key, stored, with_fields
 from tallymill.llm.token_groups import GROUP_TOKENS, part_of, search_groups, set_weight
 from tallymill.operators.components import connected_components
 from tallymill.operators.skew import join_dimension, keep_keys, salted_join
