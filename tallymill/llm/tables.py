@@ -46,10 +46,8 @@ def unwrap(rows: DataFrame, **added: Column) -> DataFrame:
 
 def row_key(docs: DataFrame) -> Column:
     """A digest of all columns. It identifies a row even where ids are null or repeated; only equal rows share one."""
-    values = [
-        F.xxhash64(docs[place]) if kind in ("string", "binary") else docs[place]
-        for place, (_, kind) in enumerate(docs.dtypes)
-    ]
+    columns = ((F.col(f"`{name.replace('`', '``')}`"), kind) for name, kind in docs.dtypes)
+    values = [F.xxhash64(column) if kind in ("string", "binary") else column for column, kind in columns]
     return F.md5(F.to_json(F.struct(*values), _EXACT_JSON))
 
 
