@@ -22,8 +22,8 @@ CALL_BYTES = 64 * 1024
 REMEMBERED_SEGMENTS = 500_000
 LONGEST_REMEMBERED = 48
 
-# Every white-space character lies below U+3001.
-_WHITE_SPACE = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
+# Every white-space character lies below U+3001. Sentencepiece also reads U+2581 as a space.
+_WHITE_SPACE = [chr(code).encode() for code in range(0x3001) if chr(code).isspace() or code == 0x2581]
 # A made-up text with the places at which tokenizers differ in how they treat white space.
 _PROBE = " One,  two's three.\n\nFour 12 345 \n\tfive  é ́e ! ? <|endoftext|> 六 七\r\n of the end.  "
 
