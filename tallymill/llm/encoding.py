@@ -5,7 +5,7 @@ never holds a long text, and a segment that has been seen before is not encoded
 """
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -13,12 +13,14 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tokenizers
+from pyspark.sql import SparkSession
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tallymill.llm.batches import balanced, flat_bytes
+from tallymill.llm.batches import balanced, bounds_of, flat_bytes
 from tallymill.llm.words import Words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-CALL_BYTES = 64 * 1024
+CALL_BYTES = 16 * 1024
 REMEMBERED_SEGMENTS = 500_000
 LONGEST_REMEMBERED = 48
 
@@ -55,6 +57,19 @@ class TokenizerFile:
         tokenizer.no_padding()
         return lambda texts: [encoded.ids for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def token_bytes(self) -> np.ndarray | None:
+        """How many bytes of text each id stands for, if the tokenizer keeps every byte as it is."""
+        if self.suffix == ".model":
+            return None
+        tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
+        splitter = tokenizer.pre_tokenizer
+        if tokenizer.normalizer is not None or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space:
+            return None
+        ids = tokenizer.get_vocab()
+        if not all(map(str.isascii, ids.keys() - tokenizer.get_vocab(False))) or ByteLevel.alphabet() - ids.keys():
+            return None
+        return np.bincount(list(ids.values()), list(map(len, ids))).astype(np.int64)
+
 
 @dataclass(frozen=True)
 class Boundaries:
@@ -98,14 +113,29 @@ def safe_boundaries(encode: Callable[[list[str]], list[list[int]]]) -> Boundarie
 
 
 class SegmentEncoder:
-    """One task's tokenizer. Of each segment's ids it keeps only a `summary`, such as their number."""
+    """One worker's tokenizer. Of each segment's ids it keeps only a `summary`, such as their number."""
 
     def __init__(self, file: TokenizerFile, summary: Callable[[list[int]], int | bytes]) -> None:
         self._encode = file.load()
         self._boundaries = safe_boundaries(self._encode)
+        self._token_bytes = file.token_bytes()
         self._summary = summary
         self._remembered: dict[str, int | bytes] = {}
 
+    @classmethod
+    def per_worker(
+        cls, spark: SparkSession, file: TokenizerFile, summary: Callable[[list[int]], int | bytes]
+    ) -> Callable[[], "SegmentEncoder"]:
+        """A function for tasks to get their encoder. A worker keeps a broadcast value, and so this, between tasks."""
+        slot = spark.sparkContext.broadcast([])
+
+        def get() -> "SegmentEncoder":
+            if not slot.value:
+                slot.value.append(cls(file, summary))
+            return slot.value[0]
+
+        return get
+
     def __call__(self, texts: pa.Array) -> tuple[Words, list]:
         """The segments of the texts, and the summary of each distinct one."""
         segments = self._boundaries.split(texts)
@@ -114,10 +144,21 @@ class SegmentEncoder:
 
     def _summaries(self, segments: list[str]) -> list:
         summaries = list(map(self._remembered.get, segments))
-        new = [place for place, summary in enumerate(summaries) if summary is None]
-        has_room = len(self._remembered) < REMEMBERED_SEGMENTS
-        for place, ids in zip(new, self._encode([segments[place] for place in new])):
-            summaries[place] = self._summary(ids)
-            if has_room and len(segments[place]) <= LONGEST_REMEMBERED:
-                self._remembered[segments[place]] = summaries[place]
-        return summaries
+        new = [segment for segment, summary in zip(segments, summaries) if summary is None]
+        learned = {segment: self._summary(ids) for segment, ids in self._encode_segments(new)}
+        if len(self._remembered) < REMEMBERED_SEGMENTS:
+            self._remembered.update(item for item in learned.items() if len(item[0]) <= LONGEST_REMEMBERED)
+        return list(map(learned.get, segments, summaries))
+
+    def _encode_segments(self, segments: list[str]) -> Iterator[tuple[str, list[int]]]:
+        """Segments from the inside of a text go as one text, at half the cost, if ids can be told apart by bytes."""
+        separators = () if self._token_bytes is None else tuple(self._boundaries.separators.decode())
+        inner, outer = [], []
+        for segment in segments:
+            (inner if segment.startswith(separators) and not segment[-1].isspace() else outer).append(segment)
+        ids, *outer_ids = self._encode(["".join(inner), *outer])
+        yield from zip(outer, outer_ids)
+        if inner:
+            ends = bounds_of([len(segment.encode()) for segment in inner])
+            cuts = np.searchsorted(bounds_of(self._token_bytes[ids]), ends).tolist()
+            yield from zip(inner, map(ids.__getitem__, map(slice, cuts, cuts[1:])))

@@ -54,10 +54,10 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     columns are left out. A null or empty text gives one piece, the end id. Rows with null or repeated ids, and repeated
     rows, each give their own pieces. An empty table gives none.
     """
-    file = TokenizerFile.read(tokenizer_path)
+    get_encoder = SegmentEncoder.per_worker(docs.sparkSession, TokenizerFile.read(tokenizer_path), _as_bytes)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SegmentEncoder(file, summary=lambda ids: struct.pack(f"<{len(ids)}I", *ids))
+        encoder = get_encoder()
         for batch in balanced_rows(batches):
             segments, encoded = encoder(batch["text"])
             data, segment_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(segments.ids))
@@ -111,7 +111,7 @@ def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_
     """One row per sequence: its `ids` padded to `capacity`, and the `doc_ids` and `lengths` of its pieces in order."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
-    padded = F.rpad(joined, capacity * ID_TYPE.itemsize, F.lit(struct.pack("<I", pad_id)))
+    padded = F.rpad(joined, capacity * ID_TYPE.itemsize, F.lit(_as_bytes([pad_id])))
     return (
         placed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
@@ -141,6 +141,10 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pat
     return sorted(patterns, reverse=True)
 
 
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _slots(patterns: list[Pattern]) -> pa.Table:
     """For each run of each pattern, which ranks of its length fill it. A pattern has under sqrt(2 * capacity) runs."""
     slots, ranked, sequence = [], Counter(), 0

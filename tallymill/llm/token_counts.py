@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallymill.llm.batches import BatchFunction, text_function
+from tallymill.llm.batches import text_function
 from tallymill.llm.encoding import SegmentEncoder, TokenizerFile
 from tallymill.llm.tables import with_fields
 
@@ -16,15 +16,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     boundaries; only a stretch without white space is encoded in one piece. A null or empty text has no tokens, repeated
     rows are each counted, an existing `n_tokens` is replaced, and an empty table stays empty.
     """
-    file = TokenizerFile.read(tokenizer_path)
+    get_encoder = SegmentEncoder.per_worker(docs.sparkSession, TokenizerFile.read(tokenizer_path), summary=len)
 
-    def prepare() -> BatchFunction:
-        encoder = SegmentEncoder(file, summary=len)
+    def count(texts: pa.Array) -> dict[str, np.ndarray]:
+        segments, lengths = get_encoder()(texts)
+        return {"n_tokens": segments.total(np.array(lengths, np.int64))}
 
-        def count(texts: pa.Array) -> dict[str, np.ndarray]:
-            segments, lengths = encoder(texts)
-            return {"n_tokens": segments.total(np.array(lengths, np.int64))}
-
-        return count
-
-    return with_fields(docs, text_function(prepare, "n_tokens long"))
+    return with_fields(docs, text_function(lambda: count, "n_tokens long"))
