@@ -1,12 +1,13 @@
 """Which accounts will fall silent for a quarter.
 
-The model is trained by standing at earlier quarter starts, where the following quarter is already known, and is then
-applied at the start of the quarter in question. Nothing from that quarter reaches the prediction.
+The model is trained by standing at the start of every earlier quarter in which the bank did business, where the outcome
+is already known, and is then applied at the start of the quarter in question. Nothing from that quarter reaches the
+prediction.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.models.regression import fit_probability
@@ -15,49 +16,80 @@ from tallymill.periods import HOLDOUT_START
 from tallymill.sources.tables import DataFolder
 from tallymill.workspace import checkpoint
 
-RECENT_DAYS = (30, 90, 365)
-TRAINING_QUARTERS = 2
+RECENT_MONTHS = (1, 3, 12)
 
+_MONTH_DAYS = 30
 _QUARTER_DAYS = 91
 
 
-def _view_from(quarter_start: date, quarters_back: int) -> Column:
-    """Aggregate: an account's past as seen from the start of a quarter, and whether that quarter then stayed quiet."""
-    start, end = (F.add_months(F.lit(quarter_start), 3 * (step - quarters_back)) for step in (0, 1))
+def _quarterly_use(transactions: DataFrame, quarter_start: date) -> DataFrame:
+    """One row per account and `quarter` with transactions, counting up to 0 for the quarter in question."""
     day = F.col("transaction_date")
-    age = F.when(day < start, F.datediff(start, day))
-    return F.struct(
-        F.lit(quarters_back).alias("quarters_back"),
-        F.min(age).alias("idle_days"),
-        F.max(age).alias("known_days"),
-        F.count(age).alias("rows"),
-        *(F.count_if(age <= days).alias(f"rows_{days}") for days in RECENT_DAYS),
-        (~F.bool_or((day >= start) & (day < end))).alias("went_quiet"),
+    month = F.floor(F.months_between(day, F.lit(quarter_start)))
+    return (
+        drop_incomplete(transactions)
+        .where(day < F.add_months(F.lit(quarter_start), 3))
+        .groupBy("account_id", F.floor(month / 3).cast("int").alias("quarter"))
+        .agg(
+            F.count("*").alias("own_rows"),
+            F.count_if(F.pmod(month, 3) == 2).alias("closing_rows"),
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
+        )
+    )
+
+
+def _views(use: DataFrame, quarter_start: date) -> DataFrame:
+    """Each account's past as seen from the start of each `asked` quarter, and whether that quarter then stayed quiet.
+
+    The calendar bounds both the list of quarters and an account's rows in the window.
+    """
+    quarters = sorted({0, *(quarter for (quarter,) in use.select("quarter").distinct().collect())})
+    timeline, quarter, asked = Window.partitionBy("account_id").orderBy("quarter"), F.col("quarter"), F.col("asked")
+    so_far = use.withColumns(
+        {
+            "first_day": F.min("first_day").over(timeline),
+            "rows": F.sum("own_rows").over(timeline),
+            "year": F.collect_list(F.struct("quarter", "own_rows")).over(timeline.rangeBetween(-3, 0)),
+            "next_used": F.lead("quarter").over(timeline),
+        }
+    )
+    until_next_use = F.filter(F.lit(quarters), lambda later: (later > quarter) & (later <= F.zeroifnull("next_used")))
+    start, is_latest = F.add_months(F.lit(quarter_start), 3 * asked), (asked == quarter + 1).cast("long")
+    last_year = F.filter("year", lambda used: used["quarter"] >= asked - 4)["own_rows"]
+    return so_far.withColumn("asked", F.explode(until_next_use)).select(
+        "account_id",
+        "asked",
+        "rows",
+        F.datediff(start, "last_day").alias("idle_days"),
+        F.datediff(start, "first_day").alias("known_days"),
+        (is_latest * F.col("closing_rows")).alias("rows_1"),
+        (is_latest * F.col("own_rows")).alias("rows_3"),
+        F.aggregate(last_year, F.lit(0).cast("long"), lambda total, rows: total + rows).alias("rows_12"),
+        (~asked.eqNullSafe(F.col("next_used"))).alias("went_quiet"),
     )
 
 
 def _features() -> dict[str, Column]:
     idle = F.col("idle_days")
-    daily_rate = F.col("rows") / (F.col("known_days") - idle + RECENT_DAYS[0])
+    daily_rate = F.col("rows") / (F.col("known_days") - idle + _MONTH_DAYS)
     return {
-        "log_idle": F.log(idle),
+        "log_idle": F.log1p(idle),
         "log_missed": F.log1p(daily_rate * idle),
         "quiet_by_chance": F.exp(-daily_rate * _QUARTER_DAYS),
-        **{f"log_rows_{days}": F.log1p(f"rows_{days}") for days in RECENT_DAYS},
+        **{f"log_rows_{months}": F.log1p(f"rows_{months}") for months in RECENT_MONTHS},
     }
 
 
 def predict_dormancy(transactions: DataFrame, quarter_start: date = HOLDOUT_START) -> DataFrame:
     """For each account used before a quarter, the probability that it stays unused in it, and whether it did."""
-    views = F.array(*(_view_from(quarter_start, back) for back in range(TRAINING_QUARTERS + 1)))
-    accounts = drop_incomplete(transactions).groupBy("account_id").agg(views.alias("views"))
     features = _features()
-    seen = checkpoint(accounts.select("account_id", F.inline("views")).where(F.col("rows") > 0)).withColumns(features)
+    seen = _views(checkpoint(_quarterly_use(transactions, quarter_start)), quarter_start).withColumns(features)
 
-    examples = seen.where(F.col("quarters_back") > 0).withColumns({"label": F.col("went_quiet"), "weight": F.lit(1)})
+    examples = seen.where(F.col("asked") < 0).withColumns({"label": F.col("went_quiet"), "weight": F.lit(1)})
     by_idleness_alone = F.col("idle_days") / (F.col("idle_days") + _QUARTER_DAYS)
     probability = fit_probability(examples, [*features], fallback=by_idleness_alone)
-    return seen.where(F.col("quarters_back") == 0).select(
+    return seen.where(F.col("asked") == 0).select(
         "account_id", "idle_days", "went_quiet", probability.alias("quiet_probability")
     )
 

@@ -1,7 +1,8 @@
 """A forecast of weekly transaction counts per amount class.
 
 Weeks differ mostly by which days of the month they contain, so the model works on days: a Poisson regression on class,
-weekday, day of the month and month of the year, with a level of its own for each class over the latest quarter.
+weekday, day of the month and month of the year, with a trend for each class. It is fitted to the whole history, in
+which a day counts for less the older it is.
 """
 
 from datetime import date, timedelta
@@ -21,24 +22,29 @@ from tallymill.plans.merge import join_weighted
 from tallymill.sources.tables import BankTables, DataFolder
 from tallymill.workspace import checkpoint
 
-RECENT = timedelta(weeks=13)
-# A year and a quarter: the coming months as they were last year, and the latest quarter twice to measure growth.
-TRAINING = timedelta(weeks=52) + RECENT
-# A day with this many times the rows of a class's busy days is a bulk load or a loop, and says nothing of the future.
-FREAK_FACTOR = 5
+YEAR_DAYS = 365
+# A day loses half its weight with each year of age, and also at this many times the rows of its class's busy days.
+# Far beyond that it is a bulk load, which says little about the future.
+HALF_WEIGHT_FACTOR = 5
 
 
-def _one_hot(position: Column, size: int) -> Column:
+def _one_hot(position: Column, size: int, value: Column | float = 1.0) -> Column:
     """Indicators for positions 1 to `size`; all zero for any other."""
-    return F.transform(F.sequence(F.lit(1), F.lit(size)), lambda slot: F.when(slot == position, 1.0).otherwise(0.0))
+    return F.transform(F.sequence(F.lit(1), F.lit(size)), lambda slot: F.when(slot == position, value).otherwise(0.0))
+
+
+def _years_since(first_day: date) -> Column:
+    return F.datediff("transaction_date", F.lit(first_day)) / YEAR_DAYS
 
 
 def _calendar_features(first_day: date) -> Column:
     day = F.col("transaction_date")
     class_position = F.array_position(F.lit([*CLASSES]), F.col("classification"))
+    # The trend levels off, so that a placeholder date decades ago gets no leverage.
+    trend = F.tanh(_years_since(first_day) / 4) * 4
     indicators = F.concat(
         _one_hot(class_position, len(CLASSES)),
-        _one_hot(F.when(day >= first_day - RECENT, class_position), len(CLASSES)),
+        _one_hot(class_position, len(CLASSES), trend),
         _one_hot(F.dayofweek(day), 7),
         _one_hot(F.dayofmonth(day), 31),
         _one_hot(F.month(day), 12),
@@ -46,21 +52,38 @@ def _calendar_features(first_day: date) -> Column:
     return array_to_vector(indicators)
 
 
-def _daily_counts(tables: BankTables, cutoffs: Cutoffs, first_day: date, last_day: date) -> DataFrame:
-    """Merged rows for every class and every day of a period, zeros included."""
-    in_period = tables.where(F.col("transaction_date").between(first_day, last_day))
-    days = every_day(tables.transactions.sparkSession, first_day, last_day, "transaction_date")
-    calendar = days.select("*", F.explode(F.lit([*CLASSES])).alias("classification"), F.lit(0).alias("copies"))
-    rows = stack([classify(join_weighted(in_period), cutoffs), calendar])
+def _daily_counts(tables: BankTables, cutoffs: Cutoffs, last_day: date) -> DataFrame:
+    """Merged rows per class and day, up to a last day."""
+    rows = classify(join_weighted(tables.where(F.col("transaction_date") <= last_day)), cutoffs)
     return rows.groupBy("classification", "transaction_date").agg(F.sum("copies").alias("count"))
 
 
-def _ordinary_days(past: DataFrame) -> DataFrame:
-    """The days since business began, without the freak ones. A class has one row per day, which bounds the window."""
+def _training_days(counts: DataFrame, end: date) -> DataFrame:
+    """All days with rows before `end`, and the days without any after them, each with its `weight`.
+
+    A year's silence that ends in further rows is time before business began, as after a placeholder date, and is not
+    filled with zeros. A class has one row per day, which bounds the windows.
+    """
     day, count, of_class = F.col("transaction_date"), F.col("count"), Window.partitionBy("classification")
-    begun = day >= F.min(F.when(count > 0, day)).over(of_class)
-    busy_day = F.percentile(F.when(count > 0, count), 0.9).over(of_class)
-    return past.withColumn("ordinary", begun & (count <= FREAK_FACTOR * busy_day)).where("ordinary").drop("ordinary")
+    next_day = F.lead(day).over(of_class.orderBy(day))
+    until = F.when(F.datediff(next_day, day) > YEAR_DAYS, day).otherwise(F.coalesce(next_day, F.lit(end)) - 1)
+    filled = (
+        counts.where(day < end)
+        .withColumns({"until": until, "busy_day": F.percentile(count, 0.9).over(of_class)})
+        .withColumn("filled_day", F.explode(F.sequence(day, "until")))
+        .withColumns({"count": F.when(day == F.col("filled_day"), count).otherwise(0)})
+        .withColumn("transaction_date", F.col("filled_day"))
+    )
+    excess = count / (HALF_WEIGHT_FACTOR * F.col("busy_day"))
+    return filled.withColumn("weight", F.pow(2, _years_since(end)) / (1 + excess**4))
+
+
+def _coming_days(counts: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Every class and day of a period, zeros included."""
+    days = every_day(counts.sparkSession, first_day, last_day, "transaction_date")
+    calendar = days.select("*", F.explode(F.lit([*CLASSES])).alias("classification"), F.lit(0).alias("count"))
+    rows = stack([counts.where(F.col("transaction_date") >= first_day), calendar])
+    return rows.groupBy("classification", "transaction_date").agg(F.sum("count").alias("count"))
 
 
 def forecast_weeks(
@@ -71,18 +94,21 @@ def forecast_weeks(
     Only days before that week's Monday are learnt from. A class without rows on any of them is forecast as zero.
     """
     monday = start - timedelta(days=start.weekday())
-    counts = checkpoint(_daily_counts(tables, cutoffs, monday - TRAINING, monday + timedelta(weeks=weeks, days=-1)))
-    days, day = counts.withColumn("features", _calendar_features(monday)), F.col("transaction_date")
-    past, coming = checkpoint(_ordinary_days(days.where(day < monday))), days.where(day >= monday)
+    last_day, features = monday + timedelta(weeks=weeks, days=-1), _calendar_features(monday)
+    counts = checkpoint(_daily_counts(tables, cutoffs, last_day))
+    past = checkpoint(_training_days(counts, monday).withColumn("features", features))
+    coming = _coming_days(counts, monday, last_day).withColumn("features", features)
 
     seen = [name for (name,) in past.select("classification").distinct().collect()]
     if seen:
-        poisson = GeneralizedLinearRegression(family="poisson", labelCol="count", regParam=1e-3, maxIter=10, tol=1e-3)
+        poisson = GeneralizedLinearRegression(
+            family="poisson", labelCol="count", weightCol="weight", regParam=1e-3, maxIter=10, tol=1e-3
+        )
         for_seen_classes = F.when(F.col("classification").isin(seen), F.col("prediction")).otherwise(0.0)
         predicted = poisson.fit(past).transform(coming).withColumn("prediction", for_seen_classes)
     else:
         predicted = coming.withColumn("prediction", F.lit(0.0))
-    return predicted.groupBy("classification", week_start(day).alias("week_start")).agg(
+    return predicted.groupBy("classification", week_start("transaction_date").alias("week_start")).agg(
         F.sum("count").alias("actual_count"), F.round(F.sum("prediction"), DECIMALS).alias("forecast_count")
     )
 

@@ -5,13 +5,14 @@ from that day on, so that every run shows how good its estimates are.
 """
 
 from datetime import date
+from math import fsum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import month_start
 from tallymill.functions.money import DEPOSIT, WITHDRAWAL, flow_kind, log_size, to_cents
 from tallymill.models.regression import DECIMALS, fit_probability
+from tallymill.operators.quantiles import exact_quantiles, histogram
 from tallymill.operators.rows import is_complete
 from tallymill.operators.skew import join_dimension
 from tallymill.periods import HOLDOUT_START
@@ -25,22 +26,14 @@ BANKNOTE_CENTS = 2000
 # How many rows of evidence an account, or one kind within it, needs to count as much as the level above.
 ACCOUNT_PRIOR_ROWS = 1
 KIND_PRIOR_ROWS = 5
-# Mistyped amounts are pulled in to this distance, in natural logarithms, from the typical amount of their kind.
-MAX_LOG_RESIDUAL = 6.0
-# One payment, or one month of an account, weighs no more than this many rows, lest a bulk load drown the rest.
-MAX_WEIGHT = 50
-# Training examples are grouped on a grid with this many steps per unit of each feature.
-_GRID = 4
+
+_MEDIAN = {"median": 50}
 
 
 def _complete_except(transactions: DataFrame, column: str) -> DataFrame:
     return transactions.where(is_complete(name for name in transactions.columns if name != column))
 
 
-def _weight(rows: Column) -> Column:
-    return F.least(rows, F.lit(MAX_WEIGHT))
-
-
 def _zero_if_null(column: str) -> Column:
     return F.coalesce(column, F.lit(0))
 
@@ -66,14 +59,14 @@ def predict_types(transactions: DataFrame, holdout_start: date = HOLDOUT_START)
     """Add a `deposit_probability` to the rows without a type and to the held-out deposits and withdrawals.
 
     A logistic regression weighs the account's habit, earlier payments of the very same amount, the amount's size for
-    the account, and whether it looks like cash. It is fitted to weighted groups of examples, not to single rows.
+    the account, and whether it looks like cash. Equal payments are one example, weighted by their number.
     """
     rows = _complete_except(transactions, "transaction_type")
     kind, early = flow_kind(), F.col("transaction_date") < holdout_start
     payments = checkpoint(
         rows.where(early & kind.isNotNull())
         .groupBy("account_id", "amount")
-        .agg(*(_weight(F.count_if(kind == name)).alias(f"payment_{name}s") for name in (DEPOSIT, WITHDRAWAL)))
+        .agg(*(F.count_if(kind == name).alias(f"payment_{name}s") for name in (DEPOSIT, WITHDRAWAL)))
     )
     seen = F.col("payment_deposits") + F.col("payment_withdrawals")
     accounts = checkpoint(
@@ -91,8 +84,7 @@ def predict_types(transactions: DataFrame, holdout_start: date = HOLDOUT_START)
         join_dimension(payments, accounts, ["account_id"])
         .select("*", F.explode(by_label).alias("label", "weight"))
         .where(F.col("weight") > 0)
-        .groupBy(label, *((F.rint(value * _GRID) / _GRID).alias(name) for name, value in features.items()))
-        .agg(F.sum("weight").alias("weight"))
+        .withColumns(features)
     )
     probability = fit_probability(examples, TYPE_FEATURES, fallback=F.lit(0.5))
 
@@ -110,22 +102,20 @@ def estimate_amounts(transactions: DataFrame, holdout_start: date = HOLDOUT_STAR
 
     The logarithm of an amount is modelled as the level of its kind, plus an effect of the account, plus an effect of
     that kind within the account. Effects shrink towards zero where there are few rows, and are zero for new accounts.
+    Everything rests on exact medians, which mistyped amounts cannot drag along.
     """
     rows = _complete_except(transactions, "amount").withColumn("kind", F.coalesce(flow_kind(), F.lit("other")))
     positive, early = F.col("amount") > 0, F.col("transaction_date") < holdout_start
-    months = checkpoint(
-        rows.where(positive & early)
-        .groupBy("account_id", "kind", month_start("transaction_date"))
-        .agg(F.avg(F.log("amount")).alias("size"), _weight(F.count("*")).alias("weight"))
-    )
+    amounts = histogram(rows.where(positive & early), ["account_id", "kind"], "amount")
+    of_kinds = exact_quantiles(histogram(amounts, ["kind"], "amount", F.col("weight")), ["kind"], "amount", _MEDIAN)
+    medians = exact_quantiles(amounts, ["account_id", "kind"], "amount", _MEDIAN)
 
-    size, weight = F.col("size"), F.col("weight")
-    levels = dict(months.groupBy("kind").agg(F.round(F.sum(size * weight) / F.sum(weight), DECIMALS)).collect())
-    default_level = sum(levels.values()) / max(len(levels), 1)
+    levels = dict(of_kinds.select("kind", F.log("median")).collect())
+    default_level = fsum(levels.values()) / max(len(levels), 1)
     level = _for_own_kind({name: F.lit(levels.get(name, default_level)) for name in KINDS})
-    residual = F.greatest(F.least(size - level, F.lit(MAX_LOG_RESIDUAL)), F.lit(-MAX_LOG_RESIDUAL))
+    residual, weight = F.log("median") - level, F.col("row_count")
     weights = {name: F.when(F.col("kind") == name, weight).otherwise(0) for name in KINDS}
-    sums = months.groupBy("account_id").agg(
+    sums = medians.groupBy("account_id").agg(
         F.sum(weight).alias("rows"),
         F.sum(residual * weight).alias("sum"),
         *(F.sum(weights[name]).alias(f"{name}_rows") for name in KINDS),

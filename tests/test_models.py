@@ -189,27 +189,44 @@ def test_the_forecast_holds_up_against_the_recent_mean_and_ignores_the_future(sp
     assert texts(blind.drop("actual_count")) == texts(predicted.drop("actual_count"))
 
 
-@pytest.mark.parametrize(
-    ("fit", "estimate"),
-    [
-        (forecast.forecast_weeks, "forecast_count"),
-        (lambda tables: imputation.estimate_amounts(tables.transactions), "estimated_amount"),
-        (lambda tables: imputation.predict_types(tables.transactions), "deposit_probability"),
-    ],
-)
-def test_a_mass_of_copies_of_one_row_barely_moves_the_estimates(spark, sample_dir, fit, estimate):
+def test_repeats_count_towards_types_and_amounts(spark):
+    def habit(account, usual, seldom):
+        return [("1", account, "2020-01-01", *usual)] * 5000 + [("2", account, "2020-02-01", *seldom)] * 50
+
+    rows = habit("saver", ("20.00", "deposit"), ("20.00", "withdrawal"))
+    rows += habit("spender", ("20.00", "withdrawal"), ("20.00", "deposit"))
+    rows += habit("small", ("2.00", "fee"), ("99999999999999.99", "fee")) + habit("big", ("90", "fee"), ("2.00", "fee"))
+    rows += [("3", account, "2020-03-01", "20.00", None) for account in ("saver", "spender")]
+    rows += [("4", account, "2020-03-01", None, "fee") for account in ("small", "big")]
+    transactions = frame(spark, schemas.TRANSACTIONS, rows)
+    types = dict(imputation.predict_types(transactions).select("account_id", "deposit_probability").collect())
+    assert types["saver"] > 0.9 and types["spender"] < 0.1
+    amounts = dict(imputation.estimate_amounts(transactions).select("account_id", "estimated_amount").collect())
+    assert amounts == pytest.approx({"small": 2, "big": 90}, rel=0.01)
+
+
+def test_the_forecast_learns_from_the_oldest_rows_but_hardly_from_a_bulk_load_or_placeholders(spark, sample_dir):
     tables = DataFolder(spark, sample_dir).bank()
     [busiest] = sql(sample_dir, "SELECT mode(account_id) FROM merged")[0].to_pylist()
-    copies = frame(spark, schemas.TRANSACTIONS, [("1", busiest, "2021-05-05", "0.37", "deposit")] * 30_000)
-    flooded = replace(tables, transactions=tables.transactions.union(copies))
-    [(before,), (after,)] = (fit(given).agg(F.avg(estimate)).first() for given in (tables, flooded))
-    assert after == pytest.approx(before, rel=0.03)
+
+    def total_with(extra):
+        forecasts = forecast.forecast_weeks(replace(tables, transactions=tables.transactions.union(extra)))
+        return forecasts.agg(F.sum("forecast_count")).first()[0]
+
+    copies = [("1", busiest, day, "0.37", "deposit") for day in ("2021-05-05", "1970-01-01")] * 30_000
+    usual = total_with(tables.transactions.limit(0))
+    assert total_with(frame(spark, schemas.TRANSACTIONS, copies)) == pytest.approx(usual, rel=0.01)
+    assert total_with(tables.transactions.where("year(transaction_date) = 2019")) < 0.97 * usual
 
 
 def test_the_forecast_copes_with_a_history_of_one_day_or_none(spark):
-    one_day = bank(spark, [("1", "a", "2021-06-27", "5.00", "deposit")], *ONE_HOLDER)
-    assert all(0 <= row.forecast_count < 50 for row in forecast.forecast_weeks(one_day).collect())
-    assert {row.forecast_count for row in forecast.forecast_weeks(single_account(spark, ["1.00"])).collect()} == {0}
+    def forecasts(day):
+        tables = bank(spark, [("1", "a", day, "5.00", "deposit")], *ONE_HOLDER)
+        return [row.forecast_count for row in forecast.forecast_weeks(tables).collect()]
+
+    assert all(0 <= count < 50 for count in forecasts("2021-06-27"))
+    assert all(0 <= count < 0.01 for count in forecasts("2020-01-01"))
+    assert set(forecasts("2021-06-28")) == {0}
 
 
 def test_anomaly_scores_single_out_each_kind_of_departure(spark):
