@@ -2,17 +2,19 @@
 
 A match of names is either a second record of one person or a namesake. Second records are as likely for rare names as
 for common ones, while namesakes grow with a match's exposure (see `name_matching`). Expectation maximisation uses that
-difference to learn both rates without any labels. Matches that are more likely one person than two become edges, and
-connected components become people.
+difference to learn both rates without any labels. It also learns how many ids a person tends to have, which tells a
+person with several from a crowd entered under one stock name. Matches that are more likely one person than two become
+edges, and connected components become people.
 """
 
+import json
 from collections import defaultdict
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.models.name_matching import GROUP, MAX_EDITS, circle_members, describe_groups, find_matches
+from tallymill.models.name_matching import GROUP, MAX_EDITS, SAME_ACCOUNT, circle_members, describe_groups, find_matches
 from tallymill.operators.components import connected_components
 from tallymill.operators.rows import stack
 from tallymill.operators.skew import salted_join
@@ -35,14 +37,53 @@ def fit_namesake_odds(exposures: np.ndarray, matches: np.ndarray, groups: int, t
     return float(namesake_rate / repeat_rate)
 
 
+def fit_person_shares(sizes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """From a histogram of group sizes above 1, how likely a group of each size is to be one person, relative to a pair.
+
+    A person's number of ids is geometric, while the sizes of crowds have a heavy tail.
+    """
+    further_id, crowd_share = 0.1, 0.01
+
+    def person_share(size: np.ndarray) -> np.ndarray:
+        as_person = (1 - crowd_share) * (1 - further_id) * further_id ** (size - 2)
+        return as_person / (as_person + crowd_share / size / (size - 1))
+
+    for _ in range(EM_PASSES):
+        people = groups * person_share(sizes)
+        further_id = (people @ (sizes - 2) + 1) / (people @ (sizes - 1) + 10)
+        crowd_share = (groups.sum() - people.sum() + 1) / (groups.sum() + 100)
+    return person_share(sizes) / person_share(np.append(sizes, 2)).max()
+
+
+def _learn_size_penalty(groups: DataFrame) -> Column:
+    """The share of a match's probability that is left at its size. Crowds do not hold an account together.
+
+    Distinct sizes add up to no more than the number of ids, so the histogram has about its square root of rows at most.
+    """
+    may_be_crowd = (F.col("scope") != SAME_ACCOUNT) & (F.col("size") > 1)
+    histograms = defaultdict(list)
+    for scope, *cell in sorted(groups.where(may_be_crowd).groupBy("scope", "size").count().collect()):
+        histograms[scope].append(cell)
+    shares = {
+        f"{scope} {size}": share
+        for scope, cells in histograms.items()
+        for (size, _), share in zip(cells, fit_person_shares(*np.transpose(cells)).tolist())
+    }
+    own_share = F.from_json(F.lit(json.dumps(shares)), "map<string, double>")[F.concat_ws(" ", "scope", "size")]
+    return F.coalesce(own_share, F.lit(1.0))
+
+
 def _learn_match_probability(groups: DataFrame, matches: DataFrame) -> Column:
-    """Fit each scope and distance to a histogram of under a hundred bins. Crowded groups teach nothing and stay out."""
-    informative = F.col("exposure") < 1
-    binned = F.pow(2, F.rint(F.log2(F.greatest("exposure", F.lit(1e-18)))))
-    totals = groups.where(informative).groupBy("scope").agg(F.count("*"), F.sum("exposure")).collect()
+    """Fit each scope and distance to all groups, in a histogram of under a hundred bins.
+
+    A group matches once however many namesakes it holds, so the fit uses the chance of there being any.
+    """
+    any_namesake = -F.expm1(-F.col("exposure"))
+    binned = F.pow(2, F.rint(F.log2(F.greatest(any_namesake, F.lit(1e-18)))))
+    totals = groups.groupBy("scope").agg(F.count("*"), F.sum(any_namesake)).collect()
     per_scope = defaultdict(lambda: (0, 0.0), {scope: (count, exposure) for scope, count, exposure in totals})
     bins = defaultdict(list)
-    for scope, distance, *cell in matches.where(informative).groupBy("scope", "distance", binned).count().collect():
+    for scope, distance, *cell in matches.groupBy("scope", "distance", binned).count().collect():
         bins[scope, distance].append(cell)
 
     def odds(scope: str, distance: int) -> Column:
@@ -59,7 +100,7 @@ def link_customers(customers: DataFrame, accounts: DataFrame, min_probability: f
     members = checkpoint(circle_members(customers, accounts))
     groups = checkpoint(describe_groups(members))
     matches = checkpoint(find_matches(groups))
-    judged = matches.withColumn("probability", _learn_match_probability(groups, matches))
+    judged = matches.withColumn("probability", _learn_match_probability(groups, matches) * _learn_size_penalty(groups))
     accepted = judged.where(F.col("probability") >= min_probability)
     within = members.join(accepted.where(F.col("distance") == 0), GROUP).withColumn("hub_b", F.col("customer_id"))
     edges = stack([within, accepted.where(F.col("distance") > 0)])

@@ -1,7 +1,8 @@
 """Customer records whose names match, and how likely each match is to be chance.
 
 Every name is spelt out as a few aliases that undo case, accents, word order and an added second surname. Aliases are
-compared within circles of customers: those who joined on one day, those who share an account, and everyone.
+compared within circles of customers: those who joined on one day, those who share an account, and everyone. Among
+those who share both an account and the day, the given name alone is compared too, which finds a changed surname.
 
 Customers with the same alias in a circle form a group. Groups are compared and never single customers, so a name that
 millions share costs no more than any other. A group's exposure is the number of namesakes to be expected in its circle.
@@ -17,47 +18,60 @@ from tallymill.operators.skew import salted_join
 from tallymill.workspace import checkpoint
 
 # The scopes of circles, with the edits tolerated in each. The wider the circle, the more near misses are chance.
-SAME_DAY, SAME_ACCOUNT, EVERYONE = "join_date", "account", "everyone"
-MAX_EDITS = {SAME_DAY: 2, SAME_ACCOUNT: 2, EVERYONE: 1}
+SAME_DAY, SAME_ACCOUNT, SAME_BOTH, EVERYONE = "join_date", "account", "account_and_join_date", "everyone"
+MAX_EDITS = {SAME_DAY: 2, SAME_ACCOUNT: 2, SAME_BOTH: 0, EVERYONE: 1}
 
 CIRCLE = ["scope", "circle"]
 GROUP = [*CIRCLE, "alias"]
 
 # What clerks enter when they have no name, after folding.
 PLACEHOLDER_NAMES = ("", "unknown", "n a", "none", "null")
-# One person rarely has more ids than this; further bearers of a name are evidence that it is common.
-PLAUSIBLE_IDS = 3
 # The count assumed for a word that occurs in no other name.
 UNSEEN_WORD_COUNT = 0.1
 
 
 def spell_aliases(customers: DataFrame) -> DataFrame:
-    """Distinct `customer_id`, `join_date` and `alias`, for records that have an id and a real name."""
+    """Distinct `customer_id`, `join_date` and `alias`, for records that have an id and a real name.
+
+    `in_usual_order` marks the aliases that would begin with a given name.
+    """
     folded = F.col("folded")
     before_marriage = F.regexp_replace(folded, r"-\p{L}{3,}+\s*$", "")
     given_name_first = F.regexp_replace("form", r"(?s)^(.*),([^,]*+)$", "$2 $1")
-    word_orders = (words("form"), words(given_name_first), F.sort_array(words("form")))
+    word_orders = (words(given_name_first), words("form"), F.sort_array(words("form")))
     aliases = F.array(*(F.array_join(order, " ") for order in word_orders))
     return (
         customers.where(F.isnotnull("customer_id"))
         .withColumn("folded", fold_name("customer_name"))
         .withColumn("form", F.explode(F.array_distinct(F.array(folded, before_marriage))))
-        .select("customer_id", "join_date", F.explode(aliases).alias("alias"))
+        .select("customer_id", "join_date", F.posexplode(aliases).alias("order", "alias"))
         .where(~F.col("alias").isin(*PLACEHOLDER_NAMES))
-        .distinct()
+        .groupBy("customer_id", "join_date", "alias")
+        .agg((F.min("order") == 0).alias("in_usual_order"))
     )
 
 
+def _given_names(aliases: DataFrame) -> DataFrame:
+    """The words that begin more names than they end, as `alias`. A surname that is written first is not among them."""
+    parts = F.split("alias", " ")
+    ends = F.posexplode(F.array(F.element_at(parts, -1), F.element_at(parts, 1))).alias("begins", "alias")
+    votes = aliases.where("in_usual_order").select(ends).groupBy("alias").agg(F.avg("begins").alias("share"))
+    return votes.where(F.col("share") > 0.5).select("alias")
+
+
 def circle_members(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per group and `customer_id` in it."""
     aliases = checkpoint(spell_aliases(customers))
     holdings = accounts.select("account_id", "customer_id").dropna().distinct()
     shared = holdings.groupBy("account_id").count().where(F.col("count") > 1).select("account_id")
     shared_holdings = salted_join(holdings, shared, ["account_id"], sample_from=accounts)
-    co_holders = salted_join(shared_holdings, aliases, ["customer_id"], sample_from=accounts)
+    co_holders = checkpoint(salted_join(shared_holdings, aliases, ["customer_id"], sample_from=accounts))
+    dated_holders = co_holders.where(F.col("in_usual_order") & F.isnotnull("join_date"))
+    first_words = dated_holders.withColumn("alias", F.substring_index("alias", " ", 1))
     circles = {
         SAME_DAY: (aliases.where(F.isnotnull("join_date")), F.col("join_date").cast("string")),
         SAME_ACCOUNT: (co_holders, F.col("account_id")),
+        SAME_BOTH: (salted_join(first_words, _given_names(aliases), ["alias"]), F.concat("join_date", "account_id")),
         EVERYONE: (aliases, F.lit("")),
     }
     return stack(
@@ -67,38 +81,43 @@ def circle_members(customers: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def describe_groups(members: DataFrame) -> DataFrame:
-    """Each group's `size`, its least id as `hub`, and its `exposure`."""
+    """Each group's `size`, its least id as `hub`, and its `exposure`.
+
+    The chance of a namesake is judged by the words of the alias and by its bearers outside the group. The group's own
+    size is left to `identity`, since many ids may as well be one person's.
+    """
     groups = checkpoint(members.groupBy(*GROUP).agg(F.count("*").alias("size"), F.min("customer_id").alias("hub")))
     circles = groups.groupBy(*CIRCLE).agg(F.sum("size").alias("circle_size"))
-    exposure = F.col("chance") * F.col("circle_size") + F.greatest(F.col("size") - PLAUSIBLE_IDS, F.lit(0))
-    named = salted_join(groups, _name_chances(groups), ["alias"])
-    return salted_join(named, circles, CIRCLE, sample_from=groups).select(*groups.columns, exposure.alias("exposure"))
-
-
-def _name_chances(groups: DataFrame) -> DataFrame:
-    """For each alias, the `chance` that some other customer bears it, judged by its words and by its bearers."""
-    names = groups.where(F.col("scope") == EVERYONE)
-    [(name_count, bearer_count)] = names.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(1))).collect()
-    mentions = names.select("alias", "size", F.explode(F.array_distinct(F.split("alias", " "))).alias("word"))
+    bearers = F.sum(F.when(F.col("scope") == EVERYONE, F.col("size")))
+    names = checkpoint(groups.groupBy("alias").agg(bearers.alias("bearers")))
+    [(name_count, bearer_count)] = names.agg(F.count("bearers"), F.coalesce(F.sum("bearers"), F.lit(1))).collect()
+    chance = F.col("word_chance") + F.zeroifnull(F.col("bearers") - F.col("size")) / bearer_count
+    exposure = (chance * F.col("circle_size")).alias("exposure")
+    named = salted_join(groups, _word_chances(names, name_count), ["alias"])
+    return salted_join(named, circles, CIRCLE, sample_from=groups).select(*groups.columns, exposure)
+
+
+def _word_chances(names: DataFrame, name_count: int) -> DataFrame:
+    """Add the `word_chance` that some other name is made of the same words as an alias."""
+    mentions = names.withColumn("word", F.explode(F.array_distinct(F.split("alias", " "))))
     # A name's reordered aliases must not make its own words look common.
     in_order = F.col("alias") == F.array_join(F.sort_array(F.split("alias", " ")), " ")
-    uses = mentions.where(in_order).groupBy("word").count()
+    uses = mentions.where(F.isnotnull("bearers") & in_order).groupBy("word").count()
     # Nor must the two records being compared, each of which may spell the name its own way.
     share = (F.greatest(F.col("count") - 2, F.lit(0)) + UNSEEN_WORD_COUNT) / max(name_count, 1)
-    surplus = F.greatest(F.max("size") - PLAUSIBLE_IDS, F.lit(0)) / bearer_count
-    chance = F.exp(F.sum(F.log(share))) + surplus
-    return salted_join(mentions, uses, ["word"]).groupBy("alias").agg(chance.alias("chance"))
+    chance = F.exp(F.sum(F.log(share)))
+    return salted_join(mentions, uses, ["word"]).groupBy(*names.columns).agg(chance.alias("word_chance"))
 
 
 def find_matches(groups: DataFrame) -> DataFrame:
     """Groups that match themselves (several ids, `distance` 0), and pairs of groups with similar aliases."""
-    within = groups.where(F.col("size") > 1).select(*GROUP, F.col("hub").alias("hub_a"), "exposure")
-    pairs = stack(_similar_aliases(groups, edits) for edits in sorted(set(MAX_EDITS.values())))
+    within = groups.where(F.col("size") > 1).select(*GROUP, F.col("hub").alias("hub_a"), "exposure", "size")
+    pairs = stack(_similar_aliases(groups, edits) for edits in sorted(set(MAX_EDITS.values()) - {0}))
     for side in "ab":
-        renamed = {"alias": f"text_{side}", "hub": f"hub_{side}", "exposure": f"exposure_{side}"}
-        pairs = pairs.join(groups.drop("size").withColumnsRenamed(renamed), [*CIRCLE, f"text_{side}"])
-    exposure = F.greatest("exposure_a", "exposure_b").alias("exposure")
-    between = pairs.select("scope", "distance", "hub_a", "hub_b", exposure)
+        renamed = {"alias": f"text_{side}"} | {name: f"{name}_{side}" for name in ("hub", "exposure", "size")}
+        pairs = pairs.join(groups.withColumnsRenamed(renamed), [*CIRCLE, f"text_{side}"])
+    greater = (F.greatest(f"{name}_a", f"{name}_b").alias(name) for name in ("exposure", "size"))
+    between = pairs.select("scope", "distance", "hub_a", "hub_b", *greater)
     return stack([between, within.withColumn("distance", F.lit(0))])
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tallymill import schemas
-from tallymill.models.identity import fit_namesake_odds, resolve_identities
+from tallymill.models.identity import fit_namesake_odds, fit_person_shares, resolve_identities
 from tests.support import frame
 
 SECOND_RECORDS = {
@@ -41,6 +41,16 @@ def person_of(spark):
     rows += [(f"nameless{i}", name, date(2020, 1, 1)) for i, name in enumerate(["UNKNOWN", "", None, "?"] * 2)]
     rows += [("joint1", "Orla Penhallow", day()), ("joint2", "Orla Pnehallow", day()), (None, "Orla Penhallow", None)]
     accounts = [("shared", holder, "checking", "1.00") for holder in ("joint1", "joint2", "first600", None)]
+    together = {
+        "many": ["Ysolde Quarrender"] * 6,
+        "renamed": ["Ottoline Harrowgate", "Vexley, Ottoline"],
+        "family": ["Brannoch Tulliver", "Sefa Tulliver"],
+        "siblings": ["Tulliver Ansa", "Tulliver Corwen"],
+    }
+    for kind, names in together.items():
+        joined = day()
+        rows += [(f"{kind}{i}", name, joined) for i, name in enumerate(names)]
+        accounts += [(kind, f"{kind}{i}", "checking", "1.00") for i in range(len(names))]
 
     resolved = resolve_identities(frame(spark, schemas.CUSTOMERS, rows * 2), frame(spark, schemas.ACCOUNTS, accounts))
     found = resolved.collect()
@@ -54,7 +64,7 @@ def test_second_records_join_their_first(person_of, kind):
     assert [person_of[key] for key in seconds] == [key.split(":")[2] for key in seconds]
 
 
-@pytest.mark.parametrize("prefix", ["first", "namesake", "crowd", "nameless"])
+@pytest.mark.parametrize("prefix", ["first", "namesake", "crowd", "nameless", "family", "siblings"])
 def test_different_people_stay_apart(person_of, prefix):
     assert all(person == key for key, person in person_of.items() if key.startswith(prefix))
 
@@ -63,6 +73,22 @@ def test_a_shared_account_vouches_for_a_looser_match(person_of):
     assert person_of["joint2"] == "joint1"
 
 
+def test_any_number_of_ids_of_one_rare_person_merge(person_of):
+    assert {person_of[f"many{i}"] for i in range(6)} == {"many0"}
+
+
+def test_given_name_day_and_account_together_outweigh_a_new_surname(person_of):
+    assert person_of["renamed1"] == "renamed0"
+
+
+def test_the_number_of_ids_per_person_is_learned():
+    sizes = np.array([2, 3, 4, 5, 6, 300])
+    often_several = fit_person_shares(sizes, np.array([500, 250, 125, 60, 30, 5]))
+    seldom_several = fit_person_shares(sizes, np.array([1000, 5, 2, 1, 1, 5]))
+    assert often_several[4] > 0.9 and seldom_several[4] < 0.1
+    assert often_several[5] < 1e-6 and seldom_several[0] == 1
+
+
 def test_both_rates_are_recovered_without_labels():
     exposures, groups = np.array([1e-6, 1e-3, 0.1, 0.5]), np.array([800_000, 100_000, 80_000, 20_000])
     matches = groups * (0.02 + 0.6 * exposures)
