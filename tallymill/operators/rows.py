@@ -1,5 +1,6 @@
 """Cleaning, stacking and picking rows."""
 
+import json
 import operator
 from collections.abc import Iterable, Sequence
 from datetime import date
@@ -7,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tallymill.functions.dates import midnight_utc
 from tallymill.schemas import date_columns
@@ -38,6 +39,13 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def listed_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A short list of texts and numbers as a table that is part of the plan, and so needs no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = F.lit(json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows]))
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(records, ArrayType(schema))))
+
+
 def every_day(spark: SparkSession, first_day: date, last_day: date, name: str) -> DataFrame:
     """One row per day of a period, so that days without data still show in a result."""
     offsets = spark.range((last_day - first_day).days + 1, numPartitions=1)

@@ -4,13 +4,13 @@ Hot keys are found in a sample whose size follows the width of the cluster and n
 decides how work is spread; results never depend on it.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tallymill.operators.rows import listed_rows
 from tallymill.session import BROADCAST_LIMIT_BYTES, MIN_HOT_KEY_ROWS
 from tallymill.workspace import checkpoint
 
@@ -115,9 +115,7 @@ def salted_join(
 
 def _with_pieces(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
     """Add the `_pieces` of each row's key, which is 1 unless the key is hot."""
-    listed = F.lit(json.dumps([{"_hash": key, "_pieces": pieces} for key, pieces in hot.items()]))
-    entries = F.inline(F.from_json(listed, "array<struct<_hash long, _pieces long>>"))
-    table = rows.sparkSession.range(1, numPartitions=1).select(entries)
+    table = listed_rows(rows.sparkSession, hot.items(), "_hash long, _pieces long")
     return rows.withColumn("_hash", key_hash(keys)).join(F.broadcast(table), "_hash", "left").fillna(1, "_pieces")
 
 

@@ -1,9 +1,14 @@
 """Writing named results over their previous versions."""
 
+import json
 import logging
 import secrets
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import closing
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.sources import filesystem
@@ -13,6 +18,21 @@ log = logging.getLogger(__name__)
 SUCCESS_MARKER = "_SUCCESS"
 
 
+def has_connector(spark: SparkSession, table_format: str) -> bool:
+    """Whether Spark knows a format. Asked to load nothing, a known one complains only about the missing path."""
+    try:
+        spark.read.format(table_format).load()
+    except (PySparkException, Py4JJavaError) as error:
+        return "DATA_SOURCE_NOT_FOUND" not in str(error)
+    return True
+
+
+def default_format(spark: SparkSession) -> str:
+    """Delta, whose overwrites are atomic, where the session has its extension and connector; otherwise Parquet."""
+    has_extension = "DeltaSparkSessionExtension" in (spark.conf.get("spark.sql.extensions", None) or "")
+    return "delta" if has_extension and has_connector(spark, "delta") else "parquet"
+
+
 def require_export_paths(names: Iterable[str], paths: Mapping[str, str]) -> None:
     """Fail before anything is written if a result has nowhere to go."""
     for name in names:
@@ -37,13 +57,18 @@ def overwrite_table(rows: DataFrame, path: str, table_format: str = "parquet") -
     log.info("Wrote %s.", path)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to a folder has been completed."""
+    return bool(filesystem.glob(spark, filesystem.join_path(path, SUCCESS_MARKER)))
+
+
 def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a Parquet folder unless an earlier attempt completed it.
 
     One that stopped halfway is written anew. A folder with anything else in it is refused.
     """
     spark = rows.sparkSession
-    if filesystem.glob(spark, filesystem.join_path(path, SUCCESS_MARKER)):
+    if is_written(spark, path):
         return
     own_prefixes = ("_", ".", "part-", *(f"{column}=" for column in partition_by))
     for entry in filesystem.glob(spark, filesystem.join_path(path, "*")):
@@ -53,6 +78,18 @@ def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path, mode="overwrite", partitionBy=[*partition_by])
 
 
+def decided_once(spark: SparkSession, path: str, decide: Callable[[], Any]) -> Any:
+    """A small JSON value that must stay as it is for the life of a table or a stream. The first call stores it."""
+    store, final = filesystem.hadoop_path(spark, path)
+    if not store.exists(final):
+        draft = final.suffix(f".{secrets.token_hex(8)}")
+        with closing(store.create(draft)) as file:
+            file.write(json.dumps(decide()).encode())
+        store.rename(draft, final)
+    with closing(store.open(final)) as file:
+        return json.loads(file.readAllBytes())
+
+
 def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add files to a Parquet folder, leaving the existing ones as they are."""
     # Under the default attempt number, the commit would also publish the finished tasks of a job that crashed here.
@@ -61,7 +98,7 @@ def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 
 def export_results(
-    results: Mapping[str, DataFrame | None], paths: Mapping[str, str], table_format: str = "parquet"
+    results: Mapping[str, DataFrame | None], paths: Mapping[str, str], table_format: str | None = None
 ) -> list[str]:
     """Overwrite each result's table in the order given, and return the names that were written.
 
@@ -73,6 +110,6 @@ def export_results(
         if rows is None or rows.isEmpty():
             log.warning('Result "%s" is empty; %s is left untouched.', name, paths[name])
         else:
-            overwrite_table(rows, paths[name], table_format)
+            overwrite_table(rows, paths[name], table_format or default_format(rows.sparkSession))
             written.append(name)
     return written

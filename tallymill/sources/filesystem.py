@@ -1,5 +1,8 @@
 """Path lookups through Hadoop, so that they work on every file system Spark can read."""
 
+import uuid
+from fnmatch import fnmatchcase
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -15,12 +18,44 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def make_folder(spark: SparkSession, location: str) -> str:
+    """Create a folder unless it exists, and return it."""
+    filesystem, path = hadoop_path(spark, location)
+    filesystem.mkdirs(path)
+    return location
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a pattern, sorted."""
     filesystem, path = hadoop_path(spark, pattern)
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The size in bytes of each path that matches a pattern."""
+    filesystem, path = hadoop_path(spark, pattern)
+    return {status.getPath().toString(): status.getLen() for status in filesystem.globStatus(path) or []}
+
+
+def find_files(spark: SparkSession, location: str, name_pattern: str) -> list[str]:
+    """The paths at or at any depth below a location whose names match a pattern."""
+    found = [path for path in glob(spark, location) if fnmatchcase(path.rpartition("/")[2], name_pattern)]
+    while count_files(spark, join_path(location, "*")):
+        found += glob(spark, join_path(location, name_pattern))
+        location = join_path(location, "*")
+    return found
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file unless the target exists. The target appears only once it is complete."""
+    (origin, original), (destination, copy) = hadoop_path(spark, source), hadoop_path(spark, target)
+    if not destination.exists(copy):
+        _, draft = hadoop_path(spark, join_path(target.rpartition("/")[0], f".{uuid.uuid4().hex}"))
+        spark._jvm.org.apache.hadoop.fs.FileUtil.copy(origin, original, destination, draft, False, origin.getConf())
+        if not destination.rename(draft, copy):
+            raise OSError(f"Could not create {target}.")
+
+
 def count_files(spark: SparkSession, pattern: str) -> int:
     """How many paths match a pattern."""
     filesystem, path = hadoop_path(spark, pattern)

@@ -10,10 +10,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources.filesystem import hadoop_path, join_path
+from tallymill.sources.filesystem import glob, hadoop_path, join_path, make_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FINISHED = "_FINISHED"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may do without the setting."""
@@ -50,3 +52,23 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         yield folder
     finally:
         filesystem.delete(path, True)
+
+
+def unfinished_folders(spark: SparkSession, work: str) -> list[str]:
+    """The folders below `work` whose `resumable_folder` block has begun and not ended."""
+    return [folder for folder in glob(spark, join_path(work, "run-*")) if not glob(spark, join_path(folder, _FINISHED))]
+
+
+@contextmanager
+def resumable_folder(spark: SparkSession, work: str) -> Iterator[str]:
+    """A folder below `work` that a failed block leaves for the next one to go on with.
+
+    After a successful block, a folder that it made itself is removed. One that it took over is only marked finished.
+    """
+    inherited = unfinished_folders(spark, work)
+    folder = inherited[0] if inherited else make_folder(spark, join_path(work, f"run-{uuid.uuid4().hex}"))
+    yield folder
+    make_folder(spark, join_path(folder, _FINISHED))
+    if not inherited:
+        filesystem, path = hadoop_path(spark, folder)
+        filesystem.delete(path, True)

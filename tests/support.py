@@ -1,6 +1,7 @@
 """Building small tables from text, and comparing results with DuckDB."""
 
 from collections import Counter
+from configparser import ConfigParser
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -54,6 +55,15 @@ def write_data_folder(folder, **tables):
     return str(folder)
 
 
+def write_csv_files(data_dir, table, folder):
+    """A table's archived export lines, written out unchanged under their own file names."""
+    folder.mkdir()
+    lines = pq.read_table(f"{data_dir}/{table}_csv.parquet").to_pandas().sort_values("line_no")
+    for name, file in lines.groupby("file_name"):
+        (folder / name).write_text("\n".join(file.line_text) + "\n")
+    return str(folder)
+
+
 def texts(result):
     """A result's rows in sorted order, each as one line of text."""
     return sorted(" ".join(str(value) for value in row) for row in result.collect())
@@ -86,6 +96,12 @@ def assert_same_rows(result, expected):
     assert not surplus and not missing, f"surplus: {surplus.most_common(3)}, missing: {missing.most_common(3)}"
 
 
+def assert_declared_columns(name, result):
+    declared = ConfigParser()
+    declared.read(Path(__file__).with_name("result_columns.ini"))
+    assert [":".join(column) for column in result.dtypes] == declared["columns"][name].split()
+
+
 def assert_result_of(query, data_dir, result):
     """Hold a result to the SQL statement of a query, which must have rows."""
     expected = raw_sql(data_dir, sql_of(query))
