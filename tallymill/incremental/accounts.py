@@ -20,9 +20,7 @@ def account_table(folder: str, accounts: DataFrame) -> UpsertTable:
     The rows of a closed account stay, hidden, because the log names only the main holder and could not bring the
     others back when the account is opened again.
     """
-    no_change = (F.lit(None).cast(schemas.ACCOUNT_CHANGES[name].dataType).alias(name) for name in CHANGE_DETAILS)
-    initial = accounts.select(*schemas.ACCOUNTS.names, *no_change, F.lit(False).alias("from_log"))
-    return UpsertTable(folder, ["account_id"], initial)
+    return UpsertTable(folder, ["account_id"], _unchanged(accounts))
 
 
 def apply_changes(table: UpsertTable, changes: DataFrame) -> None:
@@ -30,10 +28,23 @@ def apply_changes(table: UpsertTable, changes: DataFrame) -> None:
 
     A log touches most accounts, so the table is written as a new snapshot and not as a change set.
     """
+    table.replace(_changed(table.read(), changes))
+
+
+def with_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The open accounts after a log of changes, without storing anything."""
+    return _open(_changed(_unchanged(accounts), changes)).select(*schemas.ACCOUNTS.names)
+
+
+def _unchanged(accounts: DataFrame) -> DataFrame:
+    no_change = (F.lit(None).cast(schemas.ACCOUNT_CHANGES[name].dataType).alias(name) for name in CHANGE_DETAILS)
+    return accounts.select(*schemas.ACCOUNTS.names, *no_change, F.lit(False).alias("from_log"))
+
+
+def _changed(stored: DataFrame, changes: DataFrame) -> DataFrame:
     logged = changes.select(*schemas.ACCOUNT_CHANGES.names).where(F.isnotnull("account_id"))
     last = checkpoint(last_per_key(logged, ["account_id"], CHANGE_ORDER))
     details = [name for name in last.columns if name != "account_id"]
-    stored = table.read()
 
     is_newer = F.struct(*(F.col(f"new_{name}").alias(name) for name in CHANGE_ORDER)) > F.struct(*CHANGE_ORDER)
     applies = {name: is_newer & F.col("from_log") if name == "customer_id" else is_newer for name in details}
@@ -42,13 +53,16 @@ def apply_changes(table: UpsertTable, changes: DataFrame) -> None:
         {name: F.when(applies[name], F.col(f"new_{name}")).otherwise(F.col(name)) for name in details}
     )
     opened = last.join(stored.select("account_id").distinct(), "account_id", "left_anti")
-    table.replace(stack([updated, opened.withColumn("from_log", F.lit(True))]))
+    return stack([updated.select(*stored.columns), opened.withColumn("from_log", F.lit(True))])
+
+
+def _open(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull("change_kind") | ~is_close())
 
 
 def open_accounts(table: UpsertTable) -> DataFrame:
     """The rows of all accounts that are not closed, with the id of the change last applied."""
-    rows = table.read().where(F.isnull("change_kind") | ~is_close())
-    return rows.select(*schemas.ACCOUNTS.names, F.col("change_id").alias("last_change_id"))
+    return _open(table.read()).select(*schemas.ACCOUNTS.names, F.col("change_id").alias("last_change_id"))
 
 
 def upsert_changes(accounts: DataFrame, changes: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import midnight_utc, month_start, utc_date
 from tallymill.operators.rows import drop_incomplete, last_per_key
+from tallymill.operators.skew import drop_keys
+from tallymill.workspace import checkpoint
 
 # Later entries win; the id settles entries of the same instant.
 MESSAGE_ORDER = ("received_at", "delivery_id")
@@ -23,6 +25,12 @@ def latest_messages(feed: DataFrame) -> DataFrame:
     return last_per_key(drop_incomplete(feed), ["transaction_id"], MESSAGE_ORDER)
 
 
+def with_messages(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """The transactions as now known: each id's latest message replaces all its stored rows, or is added."""
+    latest = checkpoint(latest_messages(feed).select(*history.columns))
+    return drop_keys(history, latest.select("transaction_id")).unionByName(latest)
+
+
 def monthly_batches(feed: DataFrame) -> Iterator[DataFrame]:
     """A stored feed cut by UTC month of arrival, oldest first. The cuts are ranges that Parquet can skip by."""
     months = feed.select(month_start(utc_date("received_at"))).dropna().distinct().collect()

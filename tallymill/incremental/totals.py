@@ -9,8 +9,9 @@ from tallymill.functions.money import FLOW_TOTALS, flow_totals, or_zero, total
 from tallymill.incremental.transactions import apply_by_month, apply_messages, transaction_table
 from tallymill.operators.rows import is_complete, stack
 from tallymill.plans.merge import holder_copies
+from tallymill.sources.export import write_once
 from tallymill.sources.filesystem import join_path
-from tallymill.sources.tables import BankTables, DataFolder
+from tallymill.sources.tables import BankTables, DataFolder, read_table
 from tallymill.sources.upsert_table import UpsertTable, as_changes
 from tallymill.workspace import checkpoint, new_folder
 
@@ -23,14 +24,17 @@ class MonthlyTotals:
     A batch first updates the transactions, whose change set names the rows that came and went. The totals then move by
     that difference and take the same version number. If a job stops in between, the next batch makes up for it.
 
-    The history is read in place. It, the accounts and the customers must stay as they are.
+    Transactions are stored in parts by id and totals by month, and a batch opens only the parts that it touches. The
+    history, the accounts and the customers are taken as they are on the first run.
     """
 
     def __init__(self, folder: str, tables: BankTables) -> None:
-        self._copies = checkpoint(holder_copies(tables))
+        spark, copies, copies_path = tables.accounts.sparkSession, holder_copies(tables), join_path(folder, "holders")
+        write_once(copies.sortWithinPartitions("account_id"), copies_path)
+        self._copies = read_table(spark, copies_path, copies.schema)
         self._transactions = transaction_table(join_path(folder, "transactions"), tables.transactions)
-        history = self._merged_sums(tables.transactions, F.lit(1), F.col("amount"))
-        self._totals = UpsertTable(join_path(folder, "totals"), GROUP, history)
+        history = _times_copies(_monthly_sums(tables.transactions, F.lit(1), F.col("amount")), self._copies)
+        self._totals = UpsertTable(join_path(folder, "totals"), GROUP, history, F.translate("year_month", "-", ""))
         self._totals.create()
 
     def apply(self, messages: DataFrame) -> None:
@@ -52,7 +56,10 @@ class MonthlyTotals:
 
     def _follow(self, version: int) -> None:
         weight = F.col("weight")
-        moves = checkpoint(self._merged_sums(self._transactions.change_set(version), weight, F.col("amount") * weight))
+        changed = self._transactions.change_set(version)
+        [(least, greatest)] = changed.agg(F.min("account_id"), F.max("account_id")).collect()
+        copies = self._copies.where(F.col("account_id").between(least, greatest))
+        moves = checkpoint(_times_copies(_monthly_sums(changed, weight, F.col("amount") * weight), copies))
         stored = self._totals.lookup(moves.select(*GROUP))
         moved = (
             stack([stored, moves])
@@ -61,16 +68,19 @@ class MonthlyTotals:
         )
         self._totals.commit(version, as_changes(moved.where(F.col("transactions") > 0), stored))
 
-    def _merged_sums(self, transactions: DataFrame, count: Column, amount: Column) -> DataFrame:
-        """Sum first and multiply by the account's holder rows afterwards, instead of merging row by row."""
-        return (
-            transactions.where(is_complete(schemas.TRANSACTIONS.names))
-            .groupBy("account_id", year_month("transaction_date").alias("year_month"))
-            .agg(F.sum(count).alias("transactions"), *flow_totals(amount))
-            .join(self._copies, "account_id")
-            .withColumns({name: or_zero(F.col(name) * F.col("copies")) for name in FLOW_TOTALS})
-            .drop("copies")
-        )
+
+def _monthly_sums(transactions: DataFrame, count: Column, amount: Column) -> DataFrame:
+    return (
+        transactions.where(is_complete(schemas.TRANSACTIONS.names))
+        .groupBy("account_id", year_month("transaction_date").alias("year_month"))
+        .agg(F.sum(count).alias("transactions"), *flow_totals(amount))
+    )
+
+
+def _times_copies(sums: DataFrame, copies: DataFrame) -> DataFrame:
+    """Sum first and multiply by the account's holder rows afterwards, instead of merging row by row."""
+    multiplied = {name: or_zero(F.col(name) * F.col("copies")) for name in FLOW_TOTALS}
+    return sums.join(copies, "account_id").withColumns(multiplied).drop("copies")
 
 
 def update_monthly_totals(tables: BankTables, feed: DataFrame, folder: str) -> DataFrame:

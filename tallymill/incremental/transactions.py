@@ -8,16 +8,30 @@ from pyspark.sql import functions as F
 from tallymill import schemas
 from tallymill.incremental.messages import MESSAGE_ORDER, monthly_batches
 from tallymill.operators.rows import drop_incomplete, stack
+from tallymill.operators.skew import piece_count
+from tallymill.sources.export import decided_once
+from tallymill.sources.filesystem import join_path
 from tallymill.sources.tables import DataFolder
 from tallymill.sources.upsert_table import UpsertTable, as_changes
-from tallymill.workspace import new_folder
+from tallymill.workspace import checkpoint, new_folder
+
+ADJACENT_DIGITS = 4
 
 
 def transaction_table(folder: str, history: DataFrame) -> UpsertTable:
-    """The table in `folder` that starts as `history`. Each row remembers the message it came from, if any."""
+    """The table in `folder`, written from `history` if it is new. Each row remembers the message it came from, if any.
+
+    Ids that differ only in their last digits share a part, so a batch of new serial numbers touches few parts. The
+    number of parts follows the width of the cluster that creates the table.
+    """
+    spark = history.sparkSession
     no_message = (F.lit(None).cast(field.dataType).alias(field.name) for field in schemas.DELIVERY)
     initial = history.select(*schemas.TRANSACTIONS.names, F.lit("kept").alias("row_state"), *no_message)
-    return UpsertTable(folder, ["transaction_id"], initial)
+    parts = decided_once(spark, join_path(folder, "parts.json"), lambda: piece_count(spark))
+    run_of_ids = F.left("transaction_id", F.length("transaction_id") - ADJACENT_DIGITS)
+    table = UpsertTable(folder, ["transaction_id"], initial, F.pmod(F.xxhash64(run_of_ids), parts))
+    table.create()
+    return table
 
 
 def apply_messages(table: UpsertTable, messages: DataFrame) -> None:
@@ -26,7 +40,7 @@ def apply_messages(table: UpsertTable, messages: DataFrame) -> None:
     A stored row competes with the new messages by its own message's time. Batches may therefore come in any order, and
     a repeated one changes no row.
     """
-    complete = drop_incomplete(messages.select(*schemas.FEED.names))
+    complete = checkpoint(drop_incomplete(messages.select(*schemas.FEED.names)))
     stored = table.lookup(complete.select("transaction_id"))
     details = [name for name in schemas.FEED.names if name != "transaction_id"]
     was_in_history = F.bool_or(F.col("row_state") != "inserted")
@@ -54,7 +68,6 @@ def apply_by_month(table: UpsertTable, feed: DataFrame, after_batch: Callable[[]
 def upsert_feed(history: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
     """Store the history in `folder` if it is not there yet, apply the feed month by month, and read the table back."""
     table = transaction_table(folder, history)
-    table.create()
     apply_by_month(table, feed)
     return table.read().select(*schemas.TRANSACTIONS.names, "row_state")
 

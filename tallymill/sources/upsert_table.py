@@ -1,20 +1,25 @@
 """Upserts on plain Parquet, which cannot change rows in place.
 
-A table is a folder with `snapshots/version=N` and `changes/version=N`. An update writes only the keys that it touches,
-as the next change set, and reading lays the change sets over the latest snapshot. A version counts once Spark has
-marked its write successful and is never written again. A stopped job therefore leaves the previous state readable, and
-a repeated commit does nothing. One job at a time may write to a table.
+A table is divided into parts by a function of its key, and lies in `snapshots/version=N/part=P` and
+`changes/version=N/part=P`. An update writes only the keys that it touches, as the next change set, and reading lays a
+part's change sets over its latest snapshot. Lookups open only the parts that they ask for, and each part is compacted
+on its own, so the cost of an update follows the batch and not the table.
+
+A version counts once Spark has marked its write successful and is never written again. A stopped job therefore leaves
+the previous state readable, and a repeated commit does nothing. One job at a time may write to a table.
 """
 
-from collections.abc import Iterator, Sequence
+import re
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tallymill.operators.rows import last_per_key, stack
-from tallymill.operators.skew import drop_keys, keep_keys
+from tallymill.operators.rows import last_per_key, listed_rows, no_rows, stack
+from tallymill.operators.skew import drop_keys, join_dimension, keep_keys
 from tallymill.schemas import concat_schemas, schema_of
 from tallymill.sources.export import SUCCESS_MARKER, write_once
 from tallymill.sources.filesystem import glob, join_path
@@ -24,6 +29,9 @@ from tallymill.workspace import checkpoint
 _SNAPSHOTS = "snapshots"
 _CHANGES = "changes"
 
+# A folder, as (part, version).
+_Place = tuple[int, int]
+
 
 def as_changes(added: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
     """A change set: at most one new row per key, with `weight` 1, and the rows from `lookup` that go, negated.
@@ -35,13 +43,21 @@ def as_changes(added: DataFrame, replaced: DataFrame | None = None) -> DataFrame
 
 
 class UpsertTable:
-    """A keyed table in `folder`. `initial` gives its columns, and its rows for as long as it has no snapshot."""
+    """A keyed table in `folder`. `initial` gives its columns, and its rows for as long as it has no snapshot.
+
+    `part` maps the key columns to a non-null integer and must stay the same for the life of the table. Without it,
+    the table is a single part.
+    """
 
-    def __init__(self, folder: str, keys: Sequence[str], initial: DataFrame, compact_after: int = 50) -> None:
+    def __init__(
+        self, folder: str, keys: Sequence[str], initial: DataFrame, part: Column | None = None, compact_after: int = 50
+    ) -> None:
         self.folder = folder
         self.keys = keys
         self.initial = initial
         self.compact_after = compact_after
+        self._spark = initial.sparkSession
+        self._part = (F.lit(0) if part is None else part).cast("long").alias("part")
         self._prefetched: tuple[DataFrame, int] | None = None
 
     @property
@@ -49,23 +65,37 @@ class UpsertTable:
         """The latest complete version; 0 before the first update."""
         return max([0, *self._versions(_SNAPSHOTS), *self._versions(_CHANGES)])
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        snapshot, version = self._snapshot()
-        changes = self._changes_after(version)
-        if changes is None:
-            return snapshot
-        untouched = drop_keys(snapshot, changes.select(*self.keys))
-        newest = last_per_key(changes, self.keys, ["version", "weight"]).where(F.col("weight") > 0)
-        return stack([untouched, newest]).select(*self.initial.columns)
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all parts unless some are named. Only parts with changes go through a join."""
+        snapshots, pending = self._layout(parts)
+        rows = self._snapshot_rows(snapshots, parts)
+        if pending:
+            changes, has_changes = self._read(_CHANGES, pending), F.col("part").isin(*dict(pending))
+            kept = drop_keys(rows.where(has_changes), changes.select(*self.keys))
+            newest = last_per_key(changes, self.keys, ["version", "weight"]).where(F.col("weight") > 0)
+            rows = stack([rows.where(~has_changes), kept, newest])
+        return rows.select(*self.initial.columns)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match `wanted`, a table of key columns. Copies come as one row with their `weight`."""
-        return self._net(keep_keys(self._ledger(), wanted))
+        """The current rows that match `wanted`, a table of key columns. Copies come as one row with their `weight`.
+
+        Snapshots are sorted by key, so within the parts opened, Parquet skips what lies outside the wanted keys' range.
+        """
+        if self._prefetched:
+            rows, version = self._prefetched
+            later = [self.change_set(other) for other in self._versions(_CHANGES) if other > version]
+            return self._net(keep_keys(stack([rows, *later]), wanted))
+        key = F.col(self.keys[0])
+        [(parts, least, greatest)] = wanted.agg(F.collect_set(self._part), F.min(key), F.max(key)).collect()
+        return self._net(keep_keys(self._ledger(parts).where(key.between(least, greatest)), wanted))
 
-    def lookup_where(self, condition: Column) -> DataFrame:
-        """Like `lookup`, by a condition on the columns. Parquet skips the files that cannot meet it."""
-        return self._net(self._ledger().where(condition))
+    def lookup_near(self, probes: DataFrame, matches: Column, within: Column) -> DataFrame:
+        """Like `lookup`, for the rows that meet `matches` when joined to `probes`, which is unique in the first key.
+
+        `within` is a wider condition on the table's own columns, by which Parquet skips files.
+        """
+        near = join_dimension(self._ledger().where(within), probes, self.keys[:1]).where(matches)
+        return self._net(near)
 
     @contextmanager
     def prefetched(self, wanted: DataFrame) -> Iterator[None]:
@@ -78,61 +108,77 @@ class UpsertTable:
 
     def change_set(self, version: int) -> DataFrame:
         """What one version changed, for the tables that are derived from this one."""
-        return self._read_changes([version]).drop("version")
+        schema = concat_schemas(self.initial.schema, schema_of(weight=LongType()))
+        return read_table(self._spark, self._path(_CHANGES, version), schema, recursiveFileLookup="true")
 
     def commit(self, version: int, changes: DataFrame) -> None:
         """Store the result of `as_changes` as a version, unless that version is there already."""
-        write_once(changes.select(*self.initial.columns, "weight"), self._path(_CHANGES, version))
-        if version - max([0, *self._versions(_SNAPSHOTS)]) >= self.compact_after:
-            self.compact()
+        write_once(changes.select(*self.initial.columns, "weight", self._part), self._path(_CHANGES, version), ["part"])
+        if version >= self.compact_after:
+            _, pending = self._layout([part for part, _ in self._places(_CHANGES, version=version)])
+            backlog = Counter(part for part, _ in pending)
+            if crowded := [part for part, change_sets in backlog.items() if change_sets >= self.compact_after]:
+                self.compact(crowded)
 
     def create(self) -> None:
         """Write the initial rows as the first snapshot, unless the table has one."""
         if not self._versions(_SNAPSHOTS):
-            write_once(self.initial, self._path(_SNAPSHOTS, 0))
+            self._write_snapshot(0, self.initial, [])
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the next version. They may be computed from the current one."""
-        write_once(rows.select(*self.initial.columns), self._path(_SNAPSHOTS, self.version + 1))
+        snapshots, pending = self._layout()
+        self._write_snapshot(self.version + 1, rows, dict(snapshots + pending))
+
+    def compact(self, parts: Collection[int]) -> None:
+        """Write the current rows of some parts as their snapshot, after which their older folders may be expired."""
+        self.create()
+        self._write_snapshot(self.version, self.read(parts), parts)
 
-    def compact(self) -> str:
-        """Write the current rows as a snapshot, after which older folders may be expired. Returns its path."""
-        path = self._path(_SNAPSHOTS, self.version)
-        write_once(self.read(), path)
-        return path
+    def _write_snapshot(self, version: int, rows: DataFrame, parts: Collection[int]) -> None:
+        """Each of `parts` gets a row without weight, so that it has a folder even if all its rows are gone."""
+        markers = listed_rows(self._spark, [(part, 0) for part in parts], "part long, weight long")
+        placed = stack([as_changes(rows.select(*self.initial.columns, self._part)), markers]).hint("rebalance", "part")
+        write_once(placed.sortWithinPartitions("part", *self.keys), self._path(_SNAPSHOTS, version), ["part"])
 
     def _path(self, kind: str, version: int | str) -> str:
         return join_path(self.folder, kind, f"version={version}")
 
     def _versions(self, kind: str) -> list[int]:
-        markers = glob(self.initial.sparkSession, join_path(self._path(kind, "*"), SUCCESS_MARKER))
+        markers = glob(self._spark, join_path(self._path(kind, "*"), SUCCESS_MARKER))
         return sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
 
-    def _read_changes(self, versions: Sequence[int]) -> DataFrame:
-        schema = concat_schemas(self.initial.schema, schema_of(weight=LongType(), version=LongType()))
-        paths = [self._path(_CHANGES, version) for version in versions]
-        return read_table(self.initial.sparkSession, paths, schema, basePath=join_path(self.folder, _CHANGES))
-
-    def _snapshot(self) -> tuple[DataFrame, int]:
-        versions = self._versions(_SNAPSHOTS)
-        if not versions:
-            return self.initial, 0
-        path = self._path(_SNAPSHOTS, versions[-1])
-        return read_table(self.initial.sparkSession, path, self.initial.schema), versions[-1]
-
-    def _changes_after(self, version: int) -> DataFrame | None:
-        later = [other for other in self._versions(_CHANGES) if other > version]
-        return self._read_changes(later) if later else None
-
-    def _ledger(self) -> DataFrame:
+    def _places(self, kind: str, parts: Collection[int] | None = None, version: int | str = "*") -> list[_Place]:
+        """The folders of complete versions, oldest first within each part."""
+        names = "*" if parts is None else f"{{{','.join(map(str, parts))}}}"
+        folders = glob(self._spark, join_path(self._path(kind, version), f"part={names}"))
+        complete = set(self._versions(kind))
+        found = (re.search(r"version=(\d+)/part=(-?\d+)$", folder) for folder in folders)
+        return sorted((int(match[2]), int(match[1])) for match in found if int(match[1]) in complete)
+
+    def _layout(self, parts: Collection[int] | None = None) -> tuple[list[_Place], list[_Place]]:
+        """The latest snapshot of each part, and the change sets since."""
+        latest = dict(self._places(_SNAPSHOTS, parts))
+        pending = [(part, version) for part, version in self._places(_CHANGES, parts) if version > latest.get(part, 0)]
+        return list(latest.items()), pending
+
+    def _read(self, kind: str, places: list[_Place]) -> DataFrame:
+        schema = concat_schemas(self.initial.schema, schema_of(weight=LongType(), version=LongType(), part=LongType()))
+        if not places:
+            return no_rows(self._spark, schema)
+        paths = [join_path(self._path(kind, version), f"part={part}") for part, version in places]
+        return read_table(self._spark, paths, schema, basePath=join_path(self.folder, kind))
+
+    def _snapshot_rows(self, snapshots: list[_Place], parts: Collection[int] | None) -> DataFrame:
+        if self._versions(_SNAPSHOTS):
+            return self._read(_SNAPSHOTS, snapshots).where(F.col("weight") > 0)
+        rows = as_changes(self.initial.select("*", self._part))
+        return rows if parts is None else rows.where(F.col("part").isin(*parts))
+
+    def _ledger(self, parts: Collection[int] | None = None) -> DataFrame:
         """Every row that came or went, weighted so that those that are gone add up to zero."""
-        if self._prefetched:
-            opening, version = self._prefetched
-        else:
-            snapshot, version = self._snapshot()
-            opening = as_changes(snapshot)
-        changes = self._changes_after(version)
-        return opening if changes is None else stack([opening, changes])
+        snapshots, pending = self._layout(parts)
+        return stack([self._snapshot_rows(snapshots, parts), self._read(_CHANGES, pending)])
 
     def _net(self, ledger: DataFrame) -> DataFrame:
         return ledger.groupBy(*self.initial.columns).agg(F.sum("weight").alias("weight")).where(F.col("weight") > 0)

@@ -33,12 +33,19 @@ def _span(first: str, last: str, messages: Column, amount: str) -> list[Column]:
     ]
 
 
-def _sessions_near(sessions: UpsertTable, messages: DataFrame, gap: int) -> DataFrame:
-    """The stored sessions within `gap` microseconds of a batch's period. A punctual batch reads no older files."""
-    arrival = F.unix_micros("received_at")
-    [period] = messages.agg(F.min(arrival) - gap, F.max(arrival) + gap).collect()
-    start, end = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in period)
-    return sessions.lookup_where((F.col("last_at") >= start) & (F.col("first_at") <= end))
+def sessions_near(sessions: UpsertTable, slots: DataFrame, gap: int) -> DataFrame:
+    """The stored sessions within `gap` microseconds of the period in which their own account has new `slots`.
+
+    A punctual batch reads no older files, and a late message brings in the sessions of no other account.
+    """
+    start, end = F.min(F.unix_micros("first_at")) - gap, F.max(F.unix_micros("last_at")) + gap
+
+    def overlaps(since: Column, until: Column) -> Column:
+        return (F.col("last_at") >= F.timestamp_micros(since)) & (F.col("first_at") <= F.timestamp_micros(until))
+
+    periods = checkpoint(slots.groupBy("account_id").agg(start.alias("since"), end.alias("until")))
+    whole_period = (F.lit(micros).cast("long") for micros in periods.agg(F.min("since"), F.max("until")).first())
+    return sessions.lookup_near(periods, overlaps(F.col("since"), F.col("until")), within=overlaps(*whole_period))
 
 
 def session_changes(sessions: UpsertTable, messages: DataFrame, max_gap: timedelta) -> DataFrame:
@@ -54,7 +61,7 @@ def session_changes(sessions: UpsertTable, messages: DataFrame, max_gap: timedel
     timeline = Window.partitionBy("account_id").orderBy("first_at", "slot")
     busy_until = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     pieces = checkpoint(
-        stack([_sessions_near(sessions, messages, gap), slots])
+        stack([sessions_near(sessions, slots, gap), slots])
         .withColumn("after_pause", F.unix_micros("first_at") - F.unix_micros(busy_until) > gap)
         .withColumn("session", F.count_if("after_pause").over(timeline))
         .withColumn("new_slots", F.count("slot").over(Window.partitionBy("account_id", "session")))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallymill import schemas
 from tallymill.incremental import accounts, backfill, totals, transactions
-from tallymill.sources.tables import DataFolder
+from tallymill.sources import upsert_table
+from tallymill.sources.tables import DataFolder, read_table
 from tallymill.sources.upsert_table import UpsertTable, as_changes
 from tests.small_bank import ACCOUNTS, CUSTOMERS
 from tests.support import assert_result_of, bank, file_stamps, frame, texts
@@ -40,8 +41,17 @@ def test_a_table_takes_inserts_updates_and_deletes_and_compacts_itself(spark, le
     put(letters, 2, [("c", 31)], deleted=["a"])
     assert texts(letters.read()) == ["None 3", "b 20", "c 31"]
     put(letters, 3, [("a", 10)], deleted=["c"])
-    snapshot = spark.read.parquet(str(tmp_path / "snapshots" / "version=3"))
-    assert texts(snapshot) == texts(letters.read()) == ["None 3", "a 10", "b 20"]
+    snapshot = spark.read.parquet(str(tmp_path / "snapshots" / "version=3")).where("weight > 0")
+    assert texts(snapshot.select("key", "value")) == texts(letters.read()) == ["None 3", "a 10", "b 20"]
+
+
+def test_each_part_is_compacted_on_its_own_and_stays_empty_once_emptied(letters, tmp_path):
+    table = UpsertTable(str(tmp_path), ["key"], letters.initial, F.zeroifnull(F.ascii("key")), compact_after=2)
+    table.create()
+    put(table, 1, [("a", 10), ("b", 20)])
+    put(table, 2, [("c", 30)], deleted=["a"])
+    assert [path.name for path in tmp_path.glob("snapshots/version=2/part=*")] == [f"part={ord('a')}"]
+    assert texts(table.read()) == ["None 3", "b 20", "c 30"]
 
 
 def test_prefetched_lookups_see_the_commits_in_between(letters):
@@ -94,6 +104,23 @@ def test_a_moved_transaction_leaves_its_old_account_and_month(spark, tmp_path):
     assert texts(stored.read()) == ["joint 2021-10 0.00 14.00"]
 
 
+def test_one_message_opens_only_the_parts_that_it_touches(spark, tmp_path, monkeypatch):
+    postings = [(str(n * 10_000), "solo", f"2021-{n % 9 + 1:02}-01", "1.00", "deposit") for n in range(1, 91)]
+    stored = totals.MonthlyTotals(str(tmp_path), bank(spark, postings, ACCOUNTS, CUSTOMERS))
+    assert len([*tmp_path.glob("transactions/snapshots/*/part=*")]) >= 8
+    opened = []
+
+    def recording_read(session, paths, *arguments, **options):
+        opened.extend(Path(path).relative_to(tmp_path).parts for path in paths if isinstance(paths, list))
+        return read_table(session, paths, *arguments, **options)
+
+    monkeypatch.setattr(upsert_table, "read_table", recording_read)
+    stored.apply(frame(spark, schemas.FEED, [(1, "2021-10-02", "20000", "solo", "2021-07-01", "5.00", "deposit")]))
+    assert [table for table, *_ in opened] == ["transactions", "totals", "totals"]
+    assert [part for *_, part in opened[1:]] == ["part=202103", "part=202107"]
+    assert texts(stored.read().where("total_deposit <> 10")) == ["solo 2021-03 9.00 0.00", "solo 2021-07 15.00 0.00"]
+
+
 def test_a_backfill_only_adds_files_and_a_second_one_adds_none(data, tmp_path):
     def run(feed):
         return backfill.backfill_months(data.bank(), feed, str(tmp_path / "table")), file_stamps(tmp_path, "*.parquet")
