@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tallymill.operators.rows import stack_named
 from tallymill.plans.batch import control_totals, report_paths, run_batch
 from tallymill.schemas import BANK_SCHEMAS
-from tallymill.sources.csv_files import read_csv, restore_lines
+from tallymill.sources.csv_files import read_csv, restore_files
 from tallymill.sources.export import overwrite_table, protect_inputs
 from tallymill.sources.filesystem import join_path
 from tallymill.sources.tables import DataFolder, load_bank
@@ -52,8 +52,8 @@ def convert_archived_exports(spark: SparkSession, data_dir: str, table_paths: Ma
     archive = DataFolder(spark, data_dir)
     with scratch_folder(spark, "exports") as folder:
         csv_paths = {name: join_path(folder, name) for name in BANK_SCHEMAS}
-        for name, schema in BANK_SCHEMAS.items():
-            restore_lines(archive.csv_lines(name), schema, csv_paths[name])
+        for name, path in csv_paths.items():
+            restore_files(archive.csv_lines(name), path)
         return convert_exports(spark, csv_paths, table_paths)
 
 

@@ -10,7 +10,7 @@ from tallymill.functions.text import names_where
 from tallymill.operators.rows import drop_incomplete, is_complete, stack_named
 from tallymill.schemas import BANK_SCHEMAS
 from tallymill.sources.export import overwrite_table, protect_inputs, require_export_paths
-from tallymill.sources.tables import BankTables, DataFolder, load_bank, read_table
+from tallymill.sources.tables import BankTables, DataFolder, load_bank, read_table, require_stored_columns
 from tallymill.workspace import new_folder
 
 
@@ -88,9 +88,10 @@ def quarantine_incomplete(
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A check before a run: whether each input has rows, and how many of them cleaning will keep."""
-    tables = DataFolder(spark, data_dir).bank()
-    return stack_named(((name, count_rows(table)) for name, table in tables.items()), "table_name")
+    """A check before a run: whether each input has its columns and rows, and how many rows cleaning will keep."""
+    folder = DataFolder(spark, data_dir)
+    require_stored_columns(spark, folder.bank_paths())
+    return stack_named(((name, count_rows(table)) for name, table in folder.bank().items()), "table_name")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,27 +5,88 @@ An empty, missing, unreadable or overflowing value becomes null without affectin
 are ignored. Money may hold thousands separators and is rounded to cents.
 """
 
+import hashlib
+import logging
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tallymill.schemas import concat_schemas, schema_of
+from tallymill.sources.filesystem import copy_file, count_files, find_files, join_path
 from tallymill.sources.tables import read_table
+from tallymill.workspace import new_folder
+
+log = logging.getLogger(__name__)
 
 CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"', "dateFormat": "yyyy-M-d", "enableDateTimeParsingFallback": "false"}
-CSV_FILE_OPTIONS = {**CSV_OPTIONS, "header": "true"}
+TEXT_LINES = schema_of(value=StringType())
 
 LINES_PER_PIECE = 100_000
 
-# `monotonically_increasing_id` starts every partition at a multiple of this.
-_IDS_PER_PARTITION = 1 << 33
+# A file below a folder of this name, followed by a name in hexadecimal, stands for a file of that name.
+_STAND_IN = "stands_for=0x"
 _NOT_BLANK = r"[^\x00-\x20]"
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The typed rows of a CSV file, or of all files below a folder. Header lines and blank lines are skipped."""
-    return read_table(spark, path, schema, "csv", recursiveFileLookup="true", **CSV_FILE_OPTIONS)
+    """The typed rows of a CSV file, or of all files below a folder. Each file's line 1 and blank lines are skipped."""
+    paths = [path]
+    if hidden := hidden_files(spark, path):
+        paths.append(expose_files(spark, hidden, new_folder(spark, "exposed")))
+    lines = read_table(spark, paths, TEXT_LINES, "text", recursiveFileLookup="true")
+    return parse_files(lines, schema).drop("file_name")
+
+
+def parse_files(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The typed rows of a text scan or stream, with the `file_name` of each in front. Nothing is shuffled.
+
+    Spark's own `header` option skips the first line that is not blank, and so eats a row where line 1 is empty.
+    """
+
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for values in map(np.asarray, batches):
+            yield pa.array(np.append(values[:1] != previous, values[1:] != values[:-1]))
+            previous = values[-1]
+
+    block = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+    opens_block = F.arrow_udf(differs_from_previous, "boolean").asNondeterministic()(block)
+    is_line_1 = opens_block & (F.col("_metadata.file_block_start") == 0)
+    marked = lines.select(_file_name().alias("file_name"), F.col("value").alias("line_text"), is_line_1.alias("first"))
+    kept = marked.where(~F.col("first") & F.col("line_text").rlike(_NOT_BLANK))
+    return kept.select("file_name", F.inline(F.array(parse_line(schema))))
+
+
+def _file_name() -> Column:
+    stands_for = F.get(F.regexp_extract_all("_metadata.file_path", F.lit(f"/{_STAND_IN}([0-9A-F]*)/")), 0)
+    # Spark reports the name as part of a URI, in which a plus sign is not a space.
+    own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.unhex(stands_for).cast("string"), own_name)
+
+
+def hidden_files(spark: SparkSession, path: str) -> list[str]:
+    """The `_*.csv` files at or below a path, which Spark passes over in silence.
+
+    A `.*.csv` file is usually an upload in progress. It stays unread, with a warning.
+    """
+    found = find_files(spark, path, "[_.]*.[cC][sS][vV]")
+    hidden = [file for file in found if file.rpartition("/")[2].startswith("_")]
+    for file in sorted(set(found) - set(hidden)):
+        log.warning("Not reading %s: its name begins with a dot.", file)
+    return hidden
+
+
+def expose_files(spark: SparkSession, files: list[str], folder: str) -> str:
+    """Copy hidden files into a folder as stand-ins that Spark will read, unless they are there. Returns the folder."""
+    for file in files:
+        name, origin = file.rpartition("/")[2].encode().hex().upper(), hashlib.sha256(file.encode()).hexdigest()
+        copy_file(spark, file, join_path(folder, _STAND_IN + name, f"{origin}.csv"))
+    return folder
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -56,28 +117,21 @@ def parse_archive(lines: DataFrame, schema: StructType) -> DataFrame:
     return data_lines(lines).select(F.inline(F.array(parse_line(schema))))
 
 
-def restore_lines(lines: DataFrame, schema: StructType, folder: str) -> None:
-    """Write archived lines out as CSV again, in a new folder with one file per task. Nothing is shuffled."""
-    opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
-    data_lines(lines).select(_with_header(schema, opens_file)).write.option("maxRecordsPerFile", 0).text(folder)
-
-
-def restore_files(lines: DataFrame, schema: StructType, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Like `restore_lines`, but keeping the files apart, each in a subfolder `file_name=URL_ENCODED_NAME`.
+def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> int:
+    """Write archived lines out unchanged, headers and blanks included, as stand-ins in a new folder. Counts the files.
 
-    A long file is restored in pieces so that no task has to write all of it.
+    A long file is restored in pieces so that no task has to write all of it. A piece that does not hold the file's
+    line 1 gets an empty one.
     """
-    piece = Window.partitionBy("file_name", "piece").orderBy("line_no")
+    opens_piece = F.row_number().over(Window.partitionBy("file_name", "piece").orderBy("line_no")) == 1
     (
-        data_lines(lines)
-        .withColumns({"file_name": F.url_encode("file_name"), "piece": F.floor(F.col("line_no") / lines_per_piece)})
-        .select("file_name", "piece", _with_header(schema, F.row_number().over(piece) == 1))
-        .write.partitionBy("file_name", "piece")
+        lines.withColumn("piece", F.floor((F.col("line_no") - 1) / lines_per_piece))
+        .withColumn("line_text", F.concat_ws("\n", F.when(opens_piece & (F.col("line_no") != 1), ""), "line_text"))
+        .withColumn("stands_for", F.concat(F.lit("0x"), F.hex("file_name")))
+        .sortWithinPartitions("stands_for", "piece", "line_no")
+        .select("stands_for", "piece", "line_text")
+        .write.partitionBy("stands_for", "piece")
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
-
-
-def _with_header(schema: StructType, opens_file: Column) -> Column:
-    """A line's text, below a header line if it is the first of a written file."""
-    return F.concat_ws("\n", F.when(opens_file, ",".join(schema.names)), "line_text").alias("line_text")
+    return count_files(lines.sparkSession, join_path(folder, "*", "*", "part-*"))

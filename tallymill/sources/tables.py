@@ -73,6 +73,17 @@ def load_bank(spark: SparkSession, paths: Mapping[str, str]) -> BankTables:
     )
 
 
+def require_stored_columns(spark: SparkSession, paths: Mapping[str, str]) -> None:
+    """Fail with a list of all declared columns that the bank tables' own files lack. A scan would read them as null."""
+    absent = {}
+    for name, table in load_bank(spark, paths).items():
+        if table.inputFiles():
+            stored = spark.read.parquet(input_path(paths, name), mergeSchema=True).columns
+            absent[name] = [column for column in table.columns if column not in map(str.lower, stored)]
+    if faults := [f'{columns} (in "{name}")' for name, columns in absent.items() if columns]:
+        raise ValueError(f"DataFrame is missing required columns: {', '.join(faults)}")
+
+
 def load_transaction_layouts(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Read named transaction tables in one scan, whether or not their files record `received_at` yet."""
     schema = schemas.concat_schemas(schemas.TRANSACTIONS, schemas.schema_of(received_at=TimestampType()))

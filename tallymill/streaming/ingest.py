@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from tallymill import schemas
-from tallymill.operators.rows import drop_incomplete
-from tallymill.sources.csv_files import CSV_FILE_OPTIONS, restore_files
-from tallymill.sources.filesystem import count_files, join_path
+from tallymill.operators.rows import drop_incomplete, stack
+from tallymill.operators.skew import piece_count
+from tallymill.sources.csv_files import TEXT_LINES, expose_files, hidden_files, parse_files, restore_files
+from tallymill.sources.filesystem import join_path, make_folder
 from tallymill.sources.tables import DataFolder
 from tallymill.streaming.runtime import LiveTable, StreamTarget, files_per_replay_batch, read_stream, replayed
 from tallymill.workspace import scratch_folder
@@ -20,42 +21,36 @@ def start_csv_ingest(
     schema: StructType = schemas.TRANSACTIONS,
     files_per_batch: int | None = None,
 ) -> LiveTable:
-    """Convert each CSV file that lands in a folder exactly once, and append its rows with the file's name."""
-    # Spark reports the name as part of a URI, in which a plus sign is not a space.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    rows = read_stream(spark, landing, schema, files_per_batch, "csv", **CSV_FILE_OPTIONS)
-    return target.append(rows.select(name.alias("file_name"), *schema.names))
+    """Convert each CSV file that lands in or below a folder exactly once, and append its rows with the file's name.
 
-
-def start_restored_csv_ingest(
-    spark: SparkSession, landing: str, target: StreamTarget, schema: StructType = schemas.TRANSACTIONS
-) -> LiveTable:
-    """The same in a few batches for a folder from `restore_files`, where a subfolder carries each file's name."""
-    layout = schemas.concat_schemas(schema, schemas.schema_of(file_name=StringType(), piece=LongType()))
-    files_per_batch = files_per_replay_batch(count_files(spark, join_path(landing, "*", "*", "part-*")))
-    rows = read_stream(spark, landing, layout, files_per_batch, "csv", **CSV_FILE_OPTIONS)
-    name = F.coalesce(F.url_decode("file_name"), F.lit(""))
-    return target.append(rows.select(name.alias("file_name"), *schema.names))
+    A file whose name begins with an underscore is invisible to a running stream and is taken at the job's next start.
+    """
+    exposed = make_folder(spark, join_path(target.folder, "exposed"))
+    expose_files(spark, hidden_files(spark, landing), exposed)
+    sources = (
+        read_stream(spark, folder, TEXT_LINES, files_per_batch, "text", recursiveFileLookup="true")
+        for folder in (landing, exposed)
+    )
+    return target.append(stack(parse_files(lines, schema) for lines in sources))
 
 
 def start_deduplication(feed: DataFrame, target: StreamTarget) -> LiveTable:
     """Append each distinct complete transaction message once, however far apart its deliveries are.
 
-    `dropDuplicates` would send all copies of a message to one task. An aggregate combines them before the shuffle, and
-    a message is new if all its deliveries so far belong to the same batch.
+    The copies of a message are first thinned out in lanes, so that a flood of them never reaches a single task. The
+    second step alone decides what is new, which lets the number of lanes change between runs.
     """
-    deliveries = drop_incomplete(feed).withColumn("batch_time", F.current_timestamp())
-    is_new = F.min("batch_time") == F.max("batch_time")
-    messages = deliveries.groupBy(*schemas.TRANSACTIONS.names).agg(is_new.alias("is_new"))
-    return target.append_updates(messages.where("is_new").drop("is_new"))
+    lane = F.pmod(F.hash("delivery_id"), piece_count(feed.sparkSession)).alias("lane")
+    thinned = drop_incomplete(feed).select(*schemas.TRANSACTIONS.names, lane).dropDuplicates()
+    return target.append(thinned.drop("lane").dropDuplicates(), large_state=True)
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table built by streaming in the transaction CSV files."""
     with scratch_folder(spark, "exports") as folder:
-        landing = join_path(folder, "landing")
-        restore_files(DataFolder(spark, data_dir).csv_lines("transactions"), schemas.TRANSACTIONS, landing)
-        return start_restored_csv_ingest(spark, landing, StreamTarget.fresh(spark, "csv-ingest")).finish()
+        landing, target = join_path(folder, "landing"), StreamTarget.fresh(spark, "csv-ingest")
+        files = restore_files(DataFolder(spark, data_dir).csv_lines("transactions"), landing)
+        return start_csv_ingest(spark, landing, target, files_per_batch=files_per_replay_batch(files)).finish()
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:

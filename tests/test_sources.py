@@ -1,6 +1,7 @@
 """Reading typed tables, converting CSV exports and exporting results."""
 
 import logging
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,11 +10,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tallymill import schemas
-from tallymill.plans.conversion import convert_exports
-from tallymill.sources.csv_files import parse_archive, read_csv, restore_files, restore_lines
-from tallymill.sources.export import export_results
-from tallymill.sources.tables import TableLoadError, load_transaction_layouts, read_table
-from tests.support import file_stamps, frame, texts
+from tallymill.operators.rows import stack_named
+from tallymill.plans.conversion import convert_csv_tables, convert_exports
+from tallymill.quality.inputs import table_row_counts
+from tallymill.session import temporary_settings
+from tallymill.sources.csv_files import parse_archive, read_csv, restore_files
+from tallymill.sources.export import default_format, export_results
+from tallymill.sources.tables import TableLoadError, load_bank, load_transaction_layouts, read_table
+from tests.support import assert_result_of, file_stamps, frame, texts, write_csv_files, write_data_folder
 
 # Made-up export lines, most of them deliberately damaged, each with the row that it must become.
 CSV_CASES = {
@@ -76,13 +80,48 @@ def test_conversion_logs_and_raises_other_failures(spark, exports, targets, tmp_
 
 def test_archived_lines_read_like_their_files_in_however_many_pieces(spark, tmp_path):
     lines = frame(spark, schemas.CSV_LINES, [("x.csv", no, text) for no, text in enumerate(CSV_LINES, start=1)])
-    restore_files(lines, schemas.TRANSACTIONS, str(tmp_path / "files"), lines_per_piece=3)
-    restore_lines(lines.repartition(3), schemas.TRANSACTIONS, str(tmp_path / "lines"))
-    for folder in ("files", "lines"):
+    assert restore_files(lines, str(tmp_path / "pieces"), lines_per_piece=3) == 4
+    assert restore_files(lines.repartition(3), str(tmp_path / "whole")) == 1
+    assert next(tmp_path.glob("whole/*/*/part-*")).read_text().split("\n") == [*CSV_LINES, ""]
+    for folder in ("pieces", "whole"):
         assert texts(read_csv(spark, str(tmp_path / folder), schemas.TRANSACTIONS)) == sorted(CSV_CASES.values())
     assert texts(parse_archive(lines, schemas.TRANSACTIONS)) == sorted(CSV_CASES.values())
 
 
+def test_real_files_with_blank_headers_and_hidden_names_lose_no_row(spark, awkward_dir, tmp_path, targets):
+    exports = {name: write_csv_files(awkward_dir, name, tmp_path / name) for name in schemas.BANK_SCHEMAS}
+    tables = load_bank(spark, convert_exports(spark, exports, targets))
+    assert_result_of(convert_csv_tables, awkward_dir, stack_named(tables.items(), "table_name"))
+
+
+def test_only_line_one_is_skipped_in_a_file_that_many_tasks_read(spark, tmp_path, caplog):
+    (tmp_path / "_long.csv").write_text("".join(f"c{number},Ada,2020-01-01\n" for number in range(300)))
+    (tmp_path / ".uploading.csv").write_text("header\nc1,Bo,2020-01-01\n")
+    settings = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with temporary_settings(spark, settings):
+        for path in (tmp_path, tmp_path / "_long.csv"):
+            ids = read_csv(spark, str(path), schemas.CUSTOMERS).select("customer_id")
+            assert texts(ids) == sorted(f"c{number}" for number in range(1, 300))
+    assert any(".uploading.csv" in message for message in caplog.messages)
+
+
+def test_the_input_check_lists_all_columns_that_the_files_lack(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path)
+    pq.write_table(pa.table({"account_id": ["a"], "customer_id": ["c"]}), tmp_path / "bank_accounts.parquet")
+    pq.write_table(pa.table({"customer_id": ["c"], "customer_name": ["Ada"]}), tmp_path / "bank_customers.parquet")
+    with pytest.raises(ValueError, match=r"\['account_type', 'balance'\].*accounts.*\['join_date'\].*customers"):
+        table_row_counts(spark, data_dir)
+
+
+@pytest.mark.parametrize("extensions", ["", "io.delta.sql.DeltaSparkSessionExtension"])
+@pytest.mark.parametrize("has_connector", [False, True])
+def test_delta_is_the_default_only_with_its_extension_and_connector(spark, extensions, has_connector):
+    # A stand-in for a session, in which a built-in format plays the part of the connector.
+    reader = SimpleNamespace(format=lambda _: spark.read.format("orc" if has_connector else "absent"))
+    session = SimpleNamespace(conf={"spark.sql.extensions": extensions}, read=reader)
+    assert default_format(session) == ("delta" if extensions and has_connector else "parquet")
+
+
 def test_parquet_columns_match_by_name(spark, tmp_path):
     pq.write_table(pa.table({"note": ["x"], "account_id": ["a"], "transaction_id": ["1"]}), tmp_path / "old.parquet")
     assert texts(load_transaction_layouts(spark, {"old": tmp_path / "old.parquet"})) == ["1 a None None None None"]
