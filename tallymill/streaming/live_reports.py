@@ -72,7 +72,7 @@ def start_weekly_counts(bank: LiveBank, target: StreamTarget, cutoffs: Cutoffs =
         .agg(F.sum("copies").alias("transaction_count"))
     )
     week_number = F.weekofyear("week_start").alias("week_number")
-    return target.overwrite(counts.select("classification", "week_start", week_number, "transaction_count"))
+    return target.replace(counts.select("classification", "week_start", week_number, "transaction_count"))
 
 
 def start_daily_largest(bank: LiveBank, target: StreamTarget, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> LiveTable:
@@ -83,7 +83,7 @@ def start_daily_largest(bank: LiveBank, target: StreamTarget, cutoffs: Cutoffs =
         .groupBy(utc_date("received_at").alias("received_date"), "classification")
         .agg(F.max_by(shown, F.struct("amount", F.negative("delivery_id"))).alias("largest"))
     )
-    return target.overwrite(board.select("received_date", "classification", "largest.*"))
+    return target.replace(board.select("received_date", "classification", "largest.*"))
 
 
 def start_customer_averages(bank: LiveBank, target: StreamTarget) -> LiveTable:

@@ -1,16 +1,32 @@
 """A join of two streams: the first transactions of an account with the log entry that opened it."""
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.rows import drop_incomplete
+from tallymill.operators.rows import drop_incomplete, listed_rows
+from tallymill.operators.skew import find_hot_keys, key_hash, piece_count
+from tallymill.sources.export import decided_once
+from tallymill.sources.filesystem import join_path
 from tallymill.sources.tables import DataFolder
 from tallymill.streaming.runtime import LiveTable, StreamTarget, replayed
 
-# Over how many state keys the messages of one account are spread. Fixed for the life of a checkpoint.
-LANES = 64
+
+def plan_lanes(spark: SparkSession, target: StreamTarget, traffic: DataFrame | None) -> tuple[int, dict[int, int]]:
+    """Over how many state keys an account is spread: a usual number, and more for the `key_hash` of each busy account.
+
+    An account that is busy in `traffic` gets a lane for each half task that it would fill. The usual number grows with
+    the cluster too, for accounts that turn busy later. State cannot move, so the first plan is kept with the target.
+    """
+
+    def decide() -> tuple[int, list[tuple[int, int]]]:
+        busy = {} if traffic is None else find_hot_keys(traffic, ["account_id"])
+        return math.isqrt(piece_count(spark)) + 1, list(busy.items())
+
+    usual, busy = decided_once(spark, join_path(target.folder, "lanes.json"), decide)
+    return usual, dict(busy)
 
 
 def start_opening_matches(
@@ -19,11 +35,13 @@ def start_opening_matches(
     target: StreamTarget,
     within: timedelta = timedelta(hours=168),
     max_lateness: timedelta | None = None,
+    traffic: DataFrame | None = None,
 ) -> LiveTable:
     """Append every pair of a message and an opening of its account at most `within` apart, whichever comes first.
 
     Rows wait for a partner forever unless `max_lateness` is given, which bounds the state and drops later rows.
-    Openings are rare, so each is copied to all lanes while a busy account's messages are divided among them.
+    Openings are rare, so each is copied to all lanes of its account while the messages are divided among them. A stream
+    cannot be sampled, so `traffic`, any stored table of transactions, shows which accounts need many lanes.
     """
     messages = drop_incomplete(feed)
     openings = drop_incomplete(changes).where(F.col("change_kind") == "open")
@@ -31,10 +49,16 @@ def start_opening_matches(
         delay = f"{max_lateness.total_seconds():.0f} seconds"
         messages, openings = messages.withWatermark("received_at", delay), openings.withWatermark("changed_at", delay)
 
-    divided = messages.withColumn("lane", F.pmod(F.hash("delivery_id"), F.lit(LANES)))
-    copied = openings.dropDuplicates(["change_id", "changed_at"]).withColumn(
-        "lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1)))
-    )
+    usual, busy = plan_lanes(feed.sparkSession, target, traffic)
+    busy_accounts = F.broadcast(listed_rows(feed.sparkSession, busy.items(), "account_hash long, lanes long"))
+
+    def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
+        planned = rows.withColumn("account_hash", key_hash(["account_id"])).join(busy_accounts, "account_hash", "left")
+        return planned.select(*rows.columns, lane.alias("lane"))
+
+    lanes = F.greatest("lanes", F.lit(usual))
+    divided = in_lanes(messages, F.pmod(F.hash("delivery_id"), lanes))
+    copied = in_lanes(openings.dropDuplicates(["change_id", "changed_at"]), F.explode(F.sequence(F.lit(0), lanes - 1)))
     # An interval of whole days would follow the session's daylight saving time; one of seconds does not.
     reach = F.make_interval(secs=F.lit(within.total_seconds()))
     matches = divided.join(copied, ["account_id", "lane"]).where(
@@ -48,4 +72,5 @@ def stream_new_account_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed messages within a week of their account's opening, matched with the opening entry as both streams run."""
     inputs = DataFolder(spark, data_dir)
     with replayed(inputs, "transaction_feed") as feed, replayed(inputs, "account_changes") as changes:
-        return start_opening_matches(feed, changes, StreamTarget.fresh(spark, "opening-matches")).finish()
+        target = StreamTarget.fresh(spark, "opening-matches")
+        return start_opening_matches(feed, changes, target, traffic=inputs.feed()).finish()

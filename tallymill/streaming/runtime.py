@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallymill.operators.rows import no_rows
 from tallymill.session import temporary_settings
-from tallymill.sources.export import overwrite_table
 from tallymill.sources.filesystem import join_path
 from tallymill.sources.tables import DataFolder, read_table
+from tallymill.sources.upsert_table import UpsertTable
 from tallymill.workspace import new_folder, scratch_folder
 
 # State without a watermark keeps growing, so it lives on disk and only its changes are checkpointed.
@@ -67,19 +68,13 @@ class StreamTarget:
         query = self._start(rows, rows.writeStream.format("parquet").option("path", self.output), large_state)
         return LiveTable(query, lambda: read_table(rows.sparkSession, self.output, rows.schema))
 
-    def append_updates(self, aggregate: DataFrame) -> LiveTable:
-        """Append the groups that each batch updates, one folder per batch. A repeated batch replaces its folder."""
+    def replace(self, aggregate: DataFrame) -> LiveTable:
+        """Write a new version of a table after every batch. Only for aggregates whose number of groups is bounded.
 
-        def store(rows: DataFrame, batch: int) -> None:
-            overwrite_table(rows, join_path(self.output, f"batch={batch}"))
-
-        query = self.for_each_batch(aggregate, store, "update", large_state=True)
-        return LiveTable(query, lambda: read_table(aggregate.sparkSession, self.output, aggregate.schema).drop("batch"))
-
-    def overwrite(self, aggregate: DataFrame) -> LiveTable:
-        """Rewrite a Parquet table after every batch. Only for aggregates whose number of groups is bounded."""
-        query = self.for_each_batch(aggregate, lambda rows, _: overwrite_table(rows, self.output), "complete")
-        return LiveTable(query, lambda: read_table(aggregate.sparkSession, self.output, aggregate.schema))
+        Readers switch to a version once it is complete, so they never find the table empty or half written.
+        """
+        table = UpsertTable(self.output, [], no_rows(aggregate.sparkSession, aggregate.schema))
+        return LiveTable(self.for_each_batch(aggregate, lambda rows, _: table.replace(rows), "complete"), table.read)
 
     def for_each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append", large_state: bool = False

@@ -5,14 +5,18 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from tallymill import schemas
+from tallymill.session import temporary_settings
 from tallymill.sources.tables import DataFolder
+from tallymill.sources.upsert_table import UpsertTable
 from tallymill.streaming import bursts, ingest, live_reports, new_accounts
 from tallymill.streaming.live_reports import LiveBank
 from tallymill.streaming.runtime import StreamTarget, read_stream, replayed
 from tests.small_bank import CUSTOMERS, TRANSACTIONS
-from tests.support import arrow_table, assert_result_of, bank, texts
+from tests.support import arrow_table, assert_result_of, bank, frame, texts, write_csv_files
 
 
 def on_bank(start):
@@ -129,6 +133,51 @@ def test_each_csv_file_is_converted_once(spark, tmp_path, target):
     assert texts(table.select("transaction_id", "file_name")) == ["0 first.csv", "1 the 2nd+last.csv"]
 
 
+def test_real_files_with_blank_headers_and_hidden_names_are_ingested_once(spark, awkward_dir, tmp_path, target):
+    landing = write_csv_files(awkward_dir, "transactions", tmp_path / "landing")
+    for _ in range(2):
+        table = ingest.start_csv_ingest(spark, landing, target).finish()
+    assert_result_of(ingest.stream_csv_ingest, awkward_dir, table)
+
+
+def test_a_late_message_brings_in_only_its_own_accounts_sessions(spark, tmp_path):
+    def sessions(*spans):
+        rows = [(account, f"2021-{day} 10:00", f"2021-{day} 10:20", 1, "1.00") for account, day in spans]
+        return frame(spark, StructType.fromDDL(bursts.SESSION_SCHEMA), rows)
+
+    stored = sessions(*((account, day) for account in "abc" for day in ("06-01", "08-01", "10-01")))
+    table = UpsertTable(str(tmp_path), bursts.SESSION_KEY, stored)
+    near = bursts.sessions_near(table, sessions(("a", "06-01"), ("b", "10-01")), gap=0)
+    assert texts(near.selectExpr("account_id", "month(first_at)")) == ["a 6", "b 10"]
+
+
+def test_a_stop_inside_a_write_leaves_the_previous_table_readable(feed, target):
+    counts = feed.stream.groupBy("account_id").count()
+    failing = counts.selectExpr("account_id", "if(count > 1, raise_error('stopped on purpose'), count) AS count")
+    feed.deliver_rows(message(1, "2021-10-01"))
+    assert texts(target.replace(failing).finish()) == ["solo 1"]
+    feed.deliver_rows(message(2, "2021-10-01"))
+    stopped = target.replace(failing)
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        stopped.finish()
+    assert texts(stopped.read()) == ["solo 1"]
+    assert texts(target.replace(counts).finish()) == ["solo 2"]
+
+
+@pytest.mark.usefixtures("small_hot_keys")
+def test_lanes_follow_the_cluster_and_then_stay_with_the_checkpoint(spark, tmp_path):
+    traffic = spark.range(60_000).selectExpr("if(id % 3 = 0, 'busy', string(id)) AS account_id")
+
+    def lanes(folder, partitions):
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            usual, busy = new_accounts.plan_lanes(spark, StreamTarget(str(tmp_path / folder)), traffic)
+        return usual, *busy.values()
+
+    narrow, wide = lanes("narrow", 20), lanes("wide", 300)
+    assert narrow == (7, pytest.approx(13, abs=3)) and wide == (25, pytest.approx(200, abs=10))
+    assert lanes("narrow", 300) == narrow
+
+
 def test_classification_needs_accounts(spark, feed, target):
     with pytest.raises(ValueError, match='DataFrame "accounts" is empty.'):
         live_reports.start_classification(LiveBank(feed.stream, bank(spark, TRANSACTIONS, [], CUSTOMERS)), target)
