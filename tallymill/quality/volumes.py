@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import floor_divide
@@ -10,32 +10,58 @@ from tallymill.operators.rows import every_day, stack
 from tallymill.periods import PERIOD_END, PERIOD_START
 from tallymill.sources.tables import DataFolder
 
+# A count of n varies by about sqrt(n) through chance alone. A difference below this many times that raises no alert.
+CHANCE_DEVIATIONS = 4
+
 
 def compare_daily_volumes(
     transactions: DataFrame,
     first_day: date = PERIOD_START,
     last_day: date = PERIOD_END,
-    weeks: int = 8,
-    factor: float = 2,
+    reach: int = 4,
+    factor: float = 1.6,
 ) -> DataFrame:
-    """Every day of the period with its raw rows, and their median on the same weekday of the `weeks` before.
+    """Every day of the period with its raw rows, its distinct ids, the `usual_count` for such a day, and any `alert`.
 
-    `alert` is `low` or `high` where the two are more than `factor` apart, and otherwise null.
+    The usual count is the median of that weekday over `reach` weeks on either side, plus what that day of the month
+    usually adds over `reach` months on either side, such as a payday's salaries. The alert is `repeated` where the day
+    has `factor` times as many rows with an id as distinct ids, and otherwise `low` or `high` where rows and usual count
+    are more than `factor` apart.
     """
-    dates = transactions.where(F.col("transaction_date").between(first_day, last_day)).select("transaction_date")
+    in_period = transactions.where(F.col("transaction_date").between(first_day, last_day))
     calendar = every_day(transactions.sparkSession, first_day, last_day, "transaction_date")
     days = (
-        stack([dates.withColumn("posted", F.lit(True)), calendar])
+        stack([in_period.select("transaction_date", "transaction_id", F.lit(True).alias("posted")), calendar])
         .groupBy("transaction_date")
-        .agg(F.count("posted").alias("row_count"))
+        .agg(
+            F.count("posted").alias("row_count"),
+            F.count("transaction_id").alias("with_id"),
+            F.count_distinct("transaction_id").alias("distinct_ids"),
+        )
+    )
+
+    def median_among(value: Column, like_days: Column) -> Column:
+        around = Window.partitionBy(like_days).orderBy("transaction_date").rowsBetween(-reach, reach)
+        values = F.sort_array(F.collect_list(value).over(around))
+        return F.get(values, floor_divide(F.size(values) - 1, 2).cast("int"))
+
+    def far_above(more: Column, less: Column) -> Column:
+        return (more > less * factor) & (more - less > CHANCE_DEVIATIONS * F.sqrt(more))
+
+    rows, by_weekday, usual = F.col("row_count"), F.col("by_weekday"), F.col("usual_count")
+    monthly_extra = median_among(rows - by_weekday, F.dayofmonth("transaction_date"))
+    alert = (
+        F.when(far_above(F.col("with_id"), F.col("distinct_ids")), "repeated")
+        .when(far_above(usual, rows), "low")
+        .when(far_above(rows, usual), "high")
+    )
+    return (
+        days.withColumn("by_weekday", median_among(rows, F.weekday("transaction_date")))
+        .withColumn("usual_count", F.greatest(by_weekday + monthly_extra, F.lit(0)))
+        .select("transaction_date", "row_count", "distinct_ids", "usual_count", alert.alias("alert"))
     )
-    same_weekday = Window.partitionBy(F.weekday("transaction_date")).orderBy("transaction_date")
-    earlier = F.sort_array(F.collect_list("row_count").over(same_weekday.rowsBetween(-weeks, -1)))
-    rows, usual = F.col("row_count"), F.get("earlier", floor_divide(F.size("earlier") - 1, 2).cast("int"))
-    alert = F.when(rows * factor < usual, "low").when(rows > usual * factor, "high")
-    return days.withColumn("earlier", earlier).select(*days.columns, usual.alias("usual_count"), alert.alias("alert"))
 
 
 def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's number of transactions against what is usual for its weekday, to spot lost or doubled deliveries."""
+    """Each day's number of transactions against what is usual for such a day, to spot lost or doubled deliveries."""
     return compare_daily_volumes(DataFolder(spark, data_dir).transactions())

@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import day_in_month, month_number
 from tallymill.functions.money import flow_kind
-from tallymill.incremental.messages import latest_messages
+from tallymill.incremental.messages import with_messages
 from tallymill.operators.gaps import unbroken_runs
 from tallymill.operators.quantiles import exact_quantiles, histogram, with_median
 from tallymill.operators.rows import drop_incomplete, stack
@@ -38,15 +38,37 @@ def find_recurring(transactions: DataFrame, min_months: int = 3) -> DataFrame:
 
 
 def find_missed_payments(history: DataFrame, feed: DataFrame, history_end: date = PERIOD_END) -> DataFrame:
-    """The recurring payments that ran into the history's last month and that the feed lacks in the month after.
+    """The recurring payments that ran into the history's last month and did not come in the month after.
 
-    A payment that comes on another day of that month is not missed. One that is corrected to another amount is.
+    Both months are judged with the feed's late and corrected transactions applied. A payment that comes on another day
+    of the month is not missed, and one that is corrected to another amount is. Each arrival settles one due date: its
+    nearest, or if that is taken, the open one that lies closest to an arrival. A month bounds the days of a payment.
     """
     payment, last_month = ["account_id", "transaction_type", "amount"], month_number(F.lit(history_end))
-    running = find_recurring(history).where(month_number("last_date") == last_month)
-    arrived = _flows(latest_messages(feed)).where(month_number("transaction_date") == last_month + 1)
-    missed = running.join(arrived.select(*payment).distinct(), payment, "left_anti")
-    return missed.withColumn("due_date", F.add_months("last_date", 1))
+    known, day = with_messages(history, feed), F.col("transaction_date")
+    month_end, next_end = (F.last_day(F.add_months(F.lit(history_end), months)) for months in (0, 1))
+    running = find_recurring(known.where(day <= month_end)).where(month_number("last_date") == last_month)
+    arrived = (
+        _flows(known.where((day > month_end) & (day <= next_end)))
+        .groupBy(*payment)
+        .agg(F.collect_set(day).alias("days"), F.count_distinct("transaction_id").alias("arrivals"))
+    )
+
+    def nearest(days: str, to: Column) -> Column:
+        gaps = F.transform(days, lambda other: F.struct(F.abs(F.datediff(other, to)).alias("gap"), other.alias("day")))
+        return F.array_min(gaps)
+
+    due, of_payment = F.col("due_date"), Window.partitionBy(*payment)
+    is_claimed = F.exists("days", lambda arrival: nearest("due_dates", arrival)["day"] == due)
+    return (
+        running.withColumn("due_date", F.add_months("last_date", 1))
+        .join(arrived, payment, "left")
+        .withColumn("due_dates", F.collect_list(due).over(of_payment))
+        .withColumns({"is_claimed": is_claimed, "gap": nearest("days", due)["gap"]})
+        .withColumn("turn", F.row_number().over(of_payment.orderBy(F.desc("is_claimed"), "gap", "last_date")))
+        .where(F.col("turn") > F.zeroifnull("arrivals"))
+        .select(*running.columns, due)
+    )
 
 
 def match_reversals(transactions: DataFrame, max_days: int = 60) -> DataFrame:
