@@ -15,7 +15,7 @@ from tallymill.functions.dates import month_start, year_month
 from tallymill.functions.money import DEPOSIT, WITHDRAWAL, amount_of, exact_mean, total
 from tallymill.operators.checks import require_columns
 from tallymill.operators.rows import drop_incomplete
-from tallymill.plans.merge import credit_holders
+from tallymill.plans.merge import Holders, credit_holders
 from tallymill.sources.tables import BankTables
 from tallymill.workspace import checkpoint
 
@@ -62,17 +62,22 @@ def analyze(merged: DataFrame) -> dict[str, DataFrame]:
     return {name: summary.compute(rollup) for name, summary in SUMMARIES.items()}
 
 
-def analyze_tables(tables: BankTables, names: Sequence[str] = tuple(SUMMARIES)) -> dict[str, DataFrame]:
-    """The named summaries straight from the bank tables. Together they read the transactions once."""
+def analyze_tables(
+    tables: BankTables, names: Sequence[str] = tuple(SUMMARIES), holders: Holders | None = None
+) -> dict[str, DataFrame]:
+    """The named summaries straight from the bank tables. Together they read the transactions once.
+
+    Pass the `holders` if they are at hand, so that accounts and customers need not be joined again.
+    """
     if not names:
         return {}
-    rollup = roll_up(tables, {column for name in names for column in SUMMARIES[name].kept_apart})
+    rollup = roll_up(tables, {column for name in names for column in SUMMARIES[name].kept_apart}, holders)
     if len(names) > 1:
         rollup = checkpoint(rollup)
     return {name: SUMMARIES[name].compute(rollup) for name in names}
 
 
-def roll_up(tables: BankTables, kept_apart: Collection[str]) -> DataFrame:
+def roll_up(tables: BankTables, kept_apart: Collection[str], holders: Holders | None = None) -> DataFrame:
     """The merged table summed up by account and the `kept_apart` columns.
 
     Transactions are summed before they meet their holders, so neither a busy account nor one with many holders weighs
@@ -91,6 +96,7 @@ def roll_up(tables: BankTables, kept_apart: Collection[str]) -> DataFrame:
         .agg(*(value.alias(name) for name, value in sums.items()))
         .select("account_id", year_month("month").alias("year_month"), *sums)
     )
-    credited = credit_holders(activity, tables, *sorted(set(kept_apart) - {"year_month"}))
+    details = sorted(set(kept_apart) - {"year_month"})
+    credited = holders.credit(activity, *details) if holders else credit_holders(activity, tables, *details)
     rollup = credited.withColumns({name: F.col(name) * F.col("copies") for name in sums}).drop("copies")
     return rollup.withColumn("balance", F.col("balance") * F.col("rows")) if "balance" in kept_apart else rollup

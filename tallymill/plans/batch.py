@@ -4,11 +4,12 @@ Every report replaces its whole table and the job keeps no other state. After a
 needed; until then, the tables it had not reached still hold the previous run.
 
 A full run reads the transactions twice and caches nothing: once to sum them up for the three summaries, and once to
-write the classified table, from which the last two reports are then read.
+write the classified table, from which the last two reports are then read. Accounts and customers are joined once.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,13 @@ from pyspark.sql.types import DecimalType
 
 from tallymill.functions.classes import DEFAULT_CUTOFFS, Cutoffs
 from tallymill.operators.checks import require_rows
-from tallymill.operators.rows import stack_named
+from tallymill.operators.rows import dates_to_timestamps, stack, stack_named
 from tallymill.plans.analysis import SUMMARIES, analyze_tables
-from tallymill.plans.enrichment import NO_MERGED_ROWS, enrich_stored, enrich_tables
-from tallymill.plans.merge import has_merged_rows
+from tallymill.plans.enrichment import NO_MERGED_ROWS, classify, enrich_stored, enrich_tables
+from tallymill.plans.journal import Progress
+from tallymill.plans.merge import Holders, account_holders, count_merged_rows, has_merged_rows
 from tallymill.schemas import REPORT_SCHEMAS
-from tallymill.sources.export import overwrite_table, protect_inputs, require_export_paths
+from tallymill.sources.export import default_format, overwrite_table, protect_inputs, require_export_paths
 from tallymill.sources.filesystem import join_path
 from tallymill.sources.tables import BankTables, DataFolder, load_bank, read_table
 from tallymill.workspace import new_folder
@@ -46,8 +48,11 @@ def report_paths(folder: str) -> dict[str, str]:
     return {name: join_path(folder, name) for name in REPORTS}
 
 
-def load_reports(spark: SparkSession, paths: Mapping[str, str], table_format: str = "parquet") -> dict[str, DataFrame]:
+def load_reports(
+    spark: SparkSession, paths: Mapping[str, str], table_format: str | None = None
+) -> dict[str, DataFrame]:
     """The stored reports that `paths` names, as they are now."""
+    table_format = table_format or default_format(spark)
     return {name: read_table(spark, str(path), REPORT_SCHEMAS[name], table_format) for name, path in paths.items()}
 
 
@@ -55,63 +60,93 @@ def run_batch(
     spark: SparkSession,
     input_paths: Mapping[str, str],
     output_paths: Mapping[str, str],
-    table_format: str = "parquet",
+    table_format: str | None = None,
     *,
     reports: Sequence[str] = REPORTS,
     cutoffs: Cutoffs = DEFAULT_CUTOFFS,
     on_written: Callable[[str], None] | None = None,
+    journal: str | None = None,
 ) -> dict[str, DataFrame]:
     """Load, check and merge the bank tables, overwrite the chosen reports in order, and return them as read back.
 
+    Unless a format is named, reports are Delta tables where the session can write them and Parquet elsewhere.
     `on_written` is called with each report's name as soon as its table is complete, for example to notify readers.
+    Each stage is logged. With a `journal` folder it is also recorded there, at the cost of counting its rows.
     If no transaction survives the merge, nothing is written: summaries come back empty, and enrichments are an error.
     """
     try:
         if unknown := [name for name in reports if name not in REPORTS]:
             raise ValueError(f"Unknown reports: {unknown}")
         require_export_paths(reports, output_paths)
-        tables = load_bank(spark, input_paths)
-        for name in reports:
-            protect_inputs(spark, input_paths.values(), output_paths[name])
-        if not has_merged_rows(tables):
-            return _empty_summaries(tables, reports)
-
-        summaries = analyze_tables(tables, [name for name in reports if name in SUMMARIES])
-        written = {}
-        for name in dict.fromkeys(reports):
-            if name in summaries:
-                rows = summaries[name]
-            elif "classified_data" in written:
-                rows = enrich_stored(written["classified_data"], name)
-            else:
-                rows = enrich_tables(tables, name, cutoffs)
-            overwrite_table(rows, output_paths[name], table_format)
-            written[name] = read_table(spark, str(output_paths[name]), REPORT_SCHEMAS[name], table_format)
-            if on_written:
-                on_written(name)
+        table_format, progress = table_format or default_format(spark), Progress(spark, journal)
+        enrichments = [name for name in reports if name not in SUMMARIES]
+
+        with progress.stage("load") as stage:
+            tables = load_bank(spark, input_paths)
+            for name in reports:
+                protect_inputs(spark, filter(None, [*input_paths.values(), journal]), output_paths[name])
+            stage.count_rows = lambda: _count_rows(table for _, table in tables.items())
+
+        with progress.stage("transform") as stage:
+            if not (any_merged := has_merged_rows(tables)):
+                require_rows(tables.items())
+            holders = Holders.of(account_holders(tables)) if "classified_data" in reports else None
+            stage.count_rows = cache(lambda: count_merged_rows(tables))
+            merged_rows = stage.count_rows
+
+        with progress.stage("analyze") as stage:
+            ready = analyze_tables(tables, [name for name in reports if name in SUMMARIES], holders)
+            stage.count_rows = lambda: _count_rows(ready.values())
+
+        with progress.stage("enrich") as stage:
+            if enrichments and not any_merged:
+                raise ValueError(NO_MERGED_ROWS)
+            if holders:
+                ready["classified_data"] = classify(dates_to_timestamps(holders.merge(tables.transactions)), cutoffs)
+            stage.count_rows = lambda: sum(
+                merged_rows() if name in ready else enrich_tables(tables, name, cutoffs).count() for name in enrichments
+            )
+
+        with progress.stage("export", table_format) as stage:
+            if not any_merged:
+                log.warning("No transaction survives the merge; %s left untouched.", ", ".join(reports))
+                return ready
+            written = {}
+            for name in dict.fromkeys(reports):
+                rows = ready[name] if name in ready else _derived_report(name, tables, written, cutoffs)
+                overwrite_table(rows, output_paths[name], table_format)
+                written |= load_reports(spark, {name: output_paths[name]}, table_format)
+                if on_written:
+                    on_written(name)
+            stage.count_rows = lambda: _count_rows(written.values())
         return written
     except Exception:
         log.exception("The batch job failed.")
         raise
 
 
-def _empty_summaries(tables: BankTables, reports: Sequence[str]) -> dict[str, DataFrame]:
-    """Without merged rows, fail on an empty input or a wanted enrichment, and otherwise write nothing."""
-    require_rows(tables.items())
-    if any(name not in SUMMARIES for name in reports):
-        raise ValueError(NO_MERGED_ROWS)
-    log.warning("No transaction survives the merge; %s left untouched.", ", ".join(reports))
-    return analyze_tables(tables, reports)
+def _count_rows(tables: Iterable[DataFrame]) -> int:
+    return sum(table.count() for table in tables)
+
+
+def _derived_report(name: str, tables: BankTables, written: Mapping[str, DataFrame], cutoffs: Cutoffs) -> DataFrame:
+    """The weekly counts or the largest transactions, without a join if this run has written the classified table."""
+    if "classified_data" in written:
+        return enrich_stored(written["classified_data"], name)
+    return enrich_tables(tables, name, cutoffs)
 
 
 def control_totals(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Row count and an exact sum for each report, to compare runs and to reconcile with downstream copies."""
 
-    def summarise(name: str) -> DataFrame:
-        control = F.sum(F.expr(CONTROL_VALUES[name])).cast(DecimalType(38, 6))
-        return reports[name].agg(F.count("*").alias("row_count"), control.alias("control_total"))
+    def values(name: str) -> DataFrame:
+        value = F.expr(CONTROL_VALUES[name]).cast(DecimalType(38, 6))
+        rows = reports[name].select(value.alias("value"), F.lit(True).alias("is_row"))
+        # The extra row of nulls gives an empty report its line.
+        return stack([rows, rows.sparkSession.range(1, numPartitions=1).select()])
 
-    return stack_named(((name, summarise(name)) for name in reports), "output_name")
+    all_values = stack_named(((name, values(name)) for name in reports), "output_name").groupBy("output_name")
+    return all_values.agg(F.count("is_row").alias("row_count"), F.sum("value").alias("control_total"))
 
 
 def _run_in_new_folder(spark: SparkSession, data_dir: str, reports: Sequence[str]) -> dict[str, DataFrame]:

@@ -7,6 +7,8 @@ Reports that only count or add up merged rows need not multiply anything. They u
 where a row carries the number of merged rows that it stands for as `copies`.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tallymill.functions.dates import month_number, year_month
 from tallymill.functions.money import or_zero
 from tallymill.operators.checks import require_rows
 from tallymill.operators.rows import dates_to_timestamps, drop_incomplete, first_per_key
-from tallymill.operators.skew import join_dimension, salted_join
+from tallymill.operators.skew import fits_broadcast, salted_join
 from tallymill.sources.tables import BankTables, DataFolder
 from tallymill.workspace import checkpoint
 
@@ -34,21 +36,44 @@ def account_holders(tables: BankTables, how: str = "inner") -> DataFrame:
     return _join_accounts(tables, drop_incomplete(tables.customers), how, fans_out=True)
 
 
-def _join_transactions(transactions: DataFrame, holders: DataFrame, how: str, sample_from: DataFrame) -> DataFrame:
-    facts = drop_incomplete(transactions)
-    return join_dimension(facts, checkpoint(holders), ["account_id"], how, sample_from=sample_from, fans_out=True)
+@dataclass(frozen=True)
+class Holders:
+    """A table of holder rows that has been computed and measured once, for any number of joins by account."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, holders: DataFrame) -> "Holders":
+        rows = checkpoint(holders)
+        return cls(rows, fits_broadcast(rows))
+
+    def join(self, transactions: DataFrame, how: str = "inner", sample_from: DataFrame | None = None) -> DataFrame:
+        """Complete transactions with their holders. They are shuffled only if the holders are too many to broadcast."""
+        facts, sample_from = drop_incomplete(transactions), transactions if sample_from is None else sample_from
+        if self.is_small:
+            return facts.join(F.broadcast(self.rows), "account_id", how)
+        return salted_join(facts, self.rows, ["account_id"], how, sample_from=sample_from, fans_out=True)
+
+    def merge(self, transactions: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+        """Merged rows whose dates are still dates. `transactions` may be a stream and may carry further columns."""
+        keys = [key for key in ("customer_id", "account_id") if key in self.rows.columns]
+        return self.join(transactions, sample_from=sample_from).select(
+            *keys,
+            *(column for column in transactions.columns if column not in keys),
+            year_month("transaction_date").alias("year_month"),
+            *(column for column in self.rows.columns if column not in keys),
+        )
+
+    def credit(self, summary: DataFrame, *details: str) -> DataFrame:
+        """Like `credit_holders`, from these rows."""
+        copies = self.rows.groupBy("account_id", *details).agg(F.count("*").alias("copies"))
+        return salted_join(copies, summary, ["account_id"], sample_from=self.rows)
 
 
 def join_holders(transactions: DataFrame, holders: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
-    """Merged rows whose dates are still dates. `transactions` may be a stream and may carry further columns."""
-    keys = [key for key in ("customer_id", "account_id") if key in holders.columns]
-    joined = _join_transactions(transactions, holders, "inner", transactions if sample_from is None else sample_from)
-    return joined.select(
-        *keys,
-        *(column for column in transactions.columns if column not in keys),
-        year_month("transaction_date").alias("year_month"),
-        *(column for column in holders.columns if column not in keys),
-    )
+    """`Holders.merge` for holder rows that are needed only once."""
+    return Holders.of(holders).merge(transactions, sample_from)
 
 
 def join_tables(tables: BankTables, *details: str) -> DataFrame:
@@ -122,6 +147,12 @@ def merged_total(column: str) -> Column:
     return or_zero(merged_sum(column))
 
 
+def count_merged_rows(tables: BankTables) -> int:
+    """The number of merged rows, without forming them."""
+    by_account = drop_incomplete(tables.transactions).groupBy("account_id").count()
+    return credit_holders(by_account, tables).agg(merged_sum("count")).first()[0] or 0
+
+
 def sum_by_customer(tables: BankTables) -> DataFrame:
     """Each customer's `transaction_count` and `volume`: the number and summed amount of their merged rows."""
     by_account = (
@@ -138,7 +169,7 @@ def sum_by_customer(tables: BankTables) -> DataFrame:
 
 def merge_keeping_unmatched(tables: BankTables) -> DataFrame:
     """Merge by left joins, with a `match_status` of matched, no_account or no_customer. Dates stay dates."""
-    joined = _join_transactions(tables.transactions, account_holders(tables, "left"), "left", tables.transactions)
+    joined = Holders.of(account_holders(tables, "left")).join(tables.transactions, "left")
     status = (
         F.when(F.isnull("customer_id"), "no_account").when(F.isnull("join_date"), "no_customer").otherwise("matched")
     )

@@ -13,6 +13,7 @@ from tallymill.plans.analysis import SUMMARIES, analyze
 from tallymill.plans.batch import REPORTS, control_totals, load_reports, report_paths, run_batch
 from tallymill.plans.consistency import check_reports
 from tallymill.plans.enrichment import enrich, enrich_tables
+from tallymill.plans.journal import read_journal
 from tallymill.plans.merge import has_merged_rows, merge_tables
 from tallymill.sources.tables import BankTables, DataFolder
 from tests.small_bank import ACCOUNTS, CUSTOMERS, TABLES, TRANSACTIONS
@@ -224,3 +225,27 @@ def test_a_failure_is_logged_and_raised(spark, stored, outputs, caplog):
     with pytest.raises(PySparkException), caplog.at_level(logging.ERROR):
         run_batch(spark, stored(), outputs, "text", reports=["classified_data"])
     assert "The batch job failed." in caplog.messages
+
+
+def test_every_stage_is_logged_and_every_run_journaled(spark, stored, outputs, tmp_path, caplog):
+    journal = str(tmp_path / "journal")
+    with caplog.at_level(logging.INFO, "tallymill.plans.journal"):
+        run_batch(spark, stored(), outputs, journal=journal)
+    stages = ("load", "transform", "analyze", "enrich", "export")
+    assert caplog.messages == [f'Stage "{stage}" {event}.' for stage in stages for event in ("started", "completed")]
+    for swapped in ({"bank_customers": []}, {"bank_transactions": TRANSACTIONS[5:]}):
+        with pytest.raises(ValueError):
+            run_batch(spark, stored(**swapped), outputs, journal=journal)
+    assert texts(read_journal(spark, journal)) == [
+        "1 analyze completed 10 None None",
+        "1 enrich completed 14 None None",
+        "1 export completed 24 parquet None",
+        "1 load completed 15 None None",
+        "1 transform completed 7 None None",
+        "2 load completed 12 None None",
+        '2 transform failed None None ValueError: DataFrame "customers" is empty.',
+        "3 analyze completed 0 None None",
+        "3 enrich failed None None ValueError: Merged data is missing or empty.",
+        "3 load completed 10 None None",
+        "3 transform completed 0 None None",
+    ]
