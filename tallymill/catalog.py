@@ -1,4 +1,4 @@
-"""Every ready-made query. Each takes a session and a data folder and returns a DataFrame."""
+"""Every ready-made query on the bank tables. Each takes a session and a data folder and returns a DataFrame."""
 
 from collections.abc import Callable
 
@@ -6,8 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.incremental import accounts, backfill, history, restatements, totals, transactions
 from tallymill.models import amount_classes, anomalies, clipping, dormancy, forecast, identity, imputation, segments
-from tallymill.plans import batch, consistency, conversion, enrichment, merge
-from tallymill.quality import audit_sample, duplicates, exports, feed, inputs, keys, merge_audit, repairs, volumes
+from tallymill.plans import batch, conversion, enrichment, merge, monthly_close
+from tallymill.privacy import erasure, pseudonyms
+from tallymill.quality import (
+    audit_sample,
+    drift,
+    duplicates,
+    exports,
+    feed,
+    inputs,
+    keys,
+    merge_audit,
+    repairs,
+    volumes,
+)
 from tallymill.reports import amounts, customers, households, ledger, patterns, sketches, trends
 from tallymill.sources import tables
 from tallymill.streaming import bursts, ingest, live_reports, new_accounts
@@ -24,7 +36,7 @@ _QUERIES = (
     batch.classified_data,
     batch.weekly_aggregates,
     batch.largest_transactions,
-    consistency.report_consistency,
+    monthly_close.monthly_close_run,
     merge.merged_data,
     merge.merged_data_keep_unmatched,
     merge.merged_data_deduplicated,
@@ -50,6 +62,9 @@ _QUERIES = (
     merge_audit.transactions_before_joining,
     repairs.repaired_transactions,
     volumes.daily_volume_check,
+    drift.export_drift_check,
+    erasure.departed_customer_erasure,
+    pseudonyms.pseudonymized_tables,
     amounts.rank_in_class,
     amounts.amount_percentiles,
     amounts.class_cutoff_sensitivity,

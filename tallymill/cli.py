@@ -3,8 +3,10 @@
 import argparse
 import inspect
 import logging
+import os
 import shlex
 from collections.abc import Callable, Sequence
+from datetime import date
 from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import SparkSession
@@ -20,9 +22,13 @@ from tallymill.incremental.transactions import upsert_feed
 from tallymill.plans.batch import REPORTS, control_totals, load_reports, report_paths, run_batch
 from tallymill.plans.consistency import check_reports
 from tallymill.plans.conversion import convert_exports
+from tallymill.plans.monthly_close import close_month
+from tallymill.privacy import erasure
+from tallymill.privacy.pseudonyms import write_pseudonymized
 from tallymill.session import build_session
 from tallymill.sources.export import overwrite_table, protect_inputs
-from tallymill.sources.filesystem import join_path
+from tallymill.sources.filesystem import glob, join_path
+from tallymill.sources.monthly_table import TARGET_FILE_BYTES, compact_months
 from tallymill.sources.tables import DataFolder
 from tallymill.streaming import bursts, ingest, live_reports, new_accounts
 from tallymill.streaming.runtime import LiveTable, StreamTarget, read_stream
@@ -57,7 +63,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = DataFolder(spark, args.data).bank_paths() | dict(args.input)
     outputs = report_paths(args.reports) | dict(args.output)
     cutoffs = Cutoffs(args.medium_from, args.high_above)
-    written = run_batch(spark, inputs, outputs, args.format, reports=args.only, cutoffs=cutoffs)
+    written = run_batch(spark, inputs, outputs, args.format, reports=args.only, cutoffs=cutoffs, journal=args.journal)
     control_totals(written).show(truncate=False)
 
 
@@ -68,6 +74,28 @@ def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
         raise SystemExit(f"Out of step with classified_data: {', '.join(failed)}")
 
 
+def _close(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Issue one month's edition of the six reports, from the tables as they were known at its end."""
+    control_totals(close_month(DataFolder(spark, args.data), args.month, args.editions)).show(truncate=False)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of a transactions table that is stored by month."""
+    compact_months(spark, args.table, args.target_bytes)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase the customers whose accounts are all closed from the data folder's tables, for good."""
+    paths = {name: DataFolder(spark, args.data).path(name) for name in erasure.INPUTS}
+    erasure.erase_departed(spark, paths | dict(args.also), args.work)
+
+
+def _pseudonymize(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the three tables with tokens for ids and names, keyed by the variable TALLYMILL_PSEUDONYM_KEY."""
+    inputs, copies = (DataFolder(spark, folder).bank_paths() for folder in (args.data, args.copies))
+    write_pseudonymized(spark, inputs, copies, os.environ.get("TALLYMILL_PSEUDONYM_KEY"))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, and save its result or show its first rows."""
     result = QUERIES[args.name](spark, _protected_data(spark, args.data, args.save).folder)
@@ -115,7 +143,8 @@ def _start_stream(job: str, data: DataFolder, target: StreamTarget) -> LiveTable
     if job in LIVE_REPORTS:
         return LIVE_REPORTS[job](live_reports.LiveBank(feed, data.bank()), target)
     changes = read_stream(data.spark, data.path("account_changes"), schemas.ACCOUNT_CHANGES)
-    return new_accounts.start_opening_matches(feed, changes, target)
+    traffic = data.transactions() if glob(data.spark, data.path("bank_transactions")) else data.feed()
+    return new_accounts.start_opening_matches(feed, changes, target, traffic=traffic)
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -142,6 +171,13 @@ def _amount(text: str) -> Decimal:
         raise argparse.ArgumentTypeError(f'expected an amount, got "{text}"') from None
 
 
+def _month(text: str) -> date:
+    try:
+        return date.fromisoformat(f"{text}-01")
+    except ValueError:
+        raise argparse.ArgumentTypeError(f'expected a month as YYYY-MM, got "{text}"') from None
+
+
 class _Parser(argparse.ArgumentParser):
     def convert_arg_line_to_args(self, arg_line: str) -> list[str]:
         return shlex.split(arg_line, comments=True)
@@ -154,12 +190,12 @@ def _add_path_overrides(command: argparse.ArgumentParser, outputs: Sequence[str]
 
 
 def _add_format(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--format", default="parquet", help="parquet, orc, or delta if its connector is installed")
+    command.add_argument("--format", help="parquet, orc or delta; default: delta if Spark can write it, else parquet")
 
 
 def _add_save(command: argparse.ArgumentParser) -> None:
     command.add_argument("--save", metavar="PATH", help="overwrite this plain table with all resulting rows")
-    _add_format(command)
+    command.add_argument("--format", default="parquet", help="parquet, orc, or delta if its connector is installed")
 
 
 def _add_stream_target(command: argparse.ArgumentParser) -> None:
@@ -192,6 +228,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_path_overrides(report, REPORTS)
     report.add_argument("--only", nargs="+", default=REPORTS, choices=REPORTS, metavar="REPORT")
     _add_format(report)
+    report.add_argument("--journal", metavar="PATH", help="add this run's stages and row counts to a stored journal")
     report.add_argument("--medium-from", type=_amount, default=DEFAULT_CUTOFFS.medium_from, metavar="AMOUNT")
     report.add_argument("--high-above", type=_amount, default=DEFAULT_CUTOFFS.high_above, metavar="AMOUNT")
 
@@ -199,6 +236,24 @@ def build_parser() -> argparse.ArgumentParser:
     verify.add_argument("reports", help="folder with one table per report")
     _add_format(verify)
 
+    close = add_command("close", _close)
+    close.add_argument("month", type=_month, help="as YYYY-MM")
+    close.add_argument("data", help=data_help)
+    close.add_argument("editions", help="folder that gets a subfolder of reports for each month")
+
+    compact = add_command("compact", _compact)
+    compact.add_argument("table", help="folder with a subfolder year_month=YYYY-MM for each month")
+    compact.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, metavar="BYTES")
+
+    erase = add_command("erase", _erase)
+    erase.add_argument("data", help=data_help)
+    erase.add_argument("work", help="folder for progress; naming it again completes a stopped run")
+    erase.add_argument("--also", action="append", default=[], type=_assignment, metavar="NAME=PATH", help="more tables")
+
+    pseudonymize = add_command("pseudonymize", _pseudonymize)
+    pseudonymize.add_argument("data", help=data_help)
+    pseudonymize.add_argument("copies", help="folder that gets the three copies")
+
     query = add_command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("data", help=data_help)

@@ -8,7 +8,7 @@ import pytest
 from tallymill import cli, schemas
 from tallymill.catalog import QUERIES
 from tests.small_bank import TABLES
-from tests.support import arrow_table, texts, write_data_folder
+from tests.support import arrow_table, file_stamps, texts, write_data_folder
 
 MESSAGES = [(number, "2021-10-01", "9", "solo", "2021-10-01", "1.00", "deposit") for number in (1, 2)]
 
@@ -60,8 +60,24 @@ def test_a_stream_works_off_the_feed_folder(spark, run, tmp_path):
     (tmp_path / "transaction_feed.parquet").mkdir()
     pq.write_table(arrow_table(schemas.FEED, MESSAGES), tmp_path / "transaction_feed.parquet" / "1.parquet")
     run("stream", "distinct-messages", tmp_path, tmp_path / "job")
-    first_batch = spark.read.parquet(str(tmp_path / "job" / "output" / "batch=0"))
-    assert texts(first_batch) == ["9 solo 2021-10-01 1.00 deposit"]
+    assert texts(spark.read.parquet(str(tmp_path / "job" / "output"))) == ["9 solo 2021-10-01 1.00 deposit"]
+
+
+def test_closing_a_month_leaves_other_editions_alone(spark, run, tmp_path):
+    data = write_data_folder(tmp_path / "data", **TABLES, transaction_feed=MESSAGES)
+    run("close", "2021-09", data, tmp_path / "editions")
+    earlier = file_stamps(tmp_path)
+    run("close", "2021-10", data, tmp_path / "editions")
+    assert earlier.items() < file_stamps(tmp_path).items()
+    editions = (spark.read.parquet(f"{tmp_path}/editions/2021-{month}/classified_data") for month in ("09", "10"))
+    assert [edition.count() for edition in editions] == [7, 8]
+
+
+def test_the_pseudonym_key_comes_from_the_environment(spark, run, tmp_path, monkeypatch):
+    monkeypatch.setenv("TALLYMILL_PSEUDONYM_KEY", "made up for this test")
+    run("pseudonymize", write_data_folder(tmp_path / "data", **TABLES), tmp_path / "copies")
+    names = texts(spark.read.parquet(f"{tmp_path}/copies/bank_customers.parquet").select("customer_name"))
+    assert [len(name) for name in names] == [32] * 3
 
 
 def test_every_query_is_listed_with_its_purpose(run, capsys):
