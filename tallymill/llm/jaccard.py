@@ -1,10 +1,11 @@
 """An exact self-join on the Jaccard similarity of word shingles, by a token-group matrix.
 
 1. Documents with equal sets become one node.
-2. Nodes are partitioned into families by the rare shingle that they share with most others. A node that shares none of
-   its prefix can have no link and goes no further.
-3. The sparse matrix of prefix shingles against families tells which families each node has to probe.
-4. Families are cut into groups of bounded size. Each stores its token union, which bounds the overlap with a query, and
+2. Nodes are partitioned into families by the rare shingle that they share with most others. A node that shares too
+   little of its prefix, its rarest shingles, can have no link and goes no further.
+3. The union of each family's prefixes is stored as a sparse matrix of shingles against families. It bounds the overlap
+   of a node with any member, and so tells which other families the node has to probe.
+4. Families are cut into groups of bounded size. The union of a group's whole sets bounds the overlap once more, and
    only qualifying groups are opened (see `token_groups`).
 
 No candidate is ever dropped to save work, and pairs are never listed.
@@ -17,7 +18,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.shingles import common_shingles, shingle_set, signature
+from tallymill.functions.dates import floor_divide
+from tallymill.llm.shingles import common_shingles, prefix_margin, shingle_set, signature
 from tallymill.llm.tables import emit_copies, row_key, stored, with_fields
 from tallymill.llm.token_groups import GROUP_TOKENS, part_of, search_groups, set_weight
 from tallymill.operators.components import connected_components
@@ -91,20 +93,32 @@ def _find_probes(prefixes: DataFrame, threshold: Fraction, folder: str) -> DataF
     All holders of a very common shingle choose it, or a still commoner one, as their family. A shingle therefore occurs
     in few families, however many documents hold it. Of two families, the members of the lesser probe the greater.
     """
+    size, part, whole = F.col("size"), threshold.numerator, threshold.denominator
+    least = threshold * prefix_margin(threshold)
+    enough = F.col("count") > floor_divide(size * least.numerator, least.denominator)
+
     entries = prefixes.select("node", "size", F.explode("prefix").alias("code"))
     shared = entries.groupBy("code").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    entries = stored(salted_join(entries, shared, ["code"]), folder)
-    choices = entries.groupBy("node", "size").agg(F.max(F.struct("holders", "code")).alias("choice"))
-    members = stored(choices, folder)
-    entries = join_dimension(entries.select("node", "code"), members, ["node"])
-    matrix = entries.groupBy("code", F.col("choice").alias("target")).agg(
-        F.min("size").alias("smallest"), F.max("size").alias("largest")
+    members = (
+        salted_join(entries, shared, ["code"])
+        .groupBy("node", "size")
+        .agg(F.max(F.struct("holders", "code")).alias("choice"), F.collect_list("code").alias("codes"))
+        .withColumn("count", F.size("codes"))
     )
-    size, part, whole = F.col("size"), threshold.numerator, threshold.denominator
+    members = stored(members.where(enough), folder)
+    entries = members.select("node", "size", "choice", F.explode("codes").alias("code"))
+    sizes = F.min(size).alias("smallest"), F.max(size).alias("largest")
+    matrix = stored(entries.groupBy("code", F.col("choice").alias("target")).agg(*sizes), folder)
+
     sizes_allow = (whole * F.col("largest") >= part * size) & (whole * size >= part * F.col("smallest"))
-    visits = salted_join(entries, matrix, ["code"]).where((F.col("choice") < F.col("target")) & sizes_allow)
+    overlaps = (
+        salted_join(entries, matrix, ["code"])
+        .where((F.col("choice") < F.col("target")) & sizes_allow)
+        .groupBy("node", "size", F.col("target.code").alias("family"))
+        .count()
+    )
     own = members.select("node", "size", F.col("choice.code").alias("family"), F.lit(True).alias("is_member"))
-    return stored(own.union(visits.select("node", "size", "target.code", F.lit(False)).distinct()), folder)
+    return stored(own.union(overlaps.where(enough).select("node", "size", "family", F.lit(False))), folder)
 
 
 def _whole_sets(texts: DataFrame, rows: DataFrame, nodes: DataFrame, width: int) -> DataFrame:

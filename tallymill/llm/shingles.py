@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from fractions import Fraction
-from math import ceil
+from math import ceil, floor
 
 import numpy as np
 import pandas as pd
@@ -79,12 +79,22 @@ def common_shingles(docs: DataFrame, width: int, folder: str) -> pa.Table:
     return most_frequent(counts, COMMON_SHINGLES).toArrow().combine_chunks()
 
 
+def prefix_margin(threshold: Fraction) -> Fraction:
+    """The share of a set by which its prefix is longer than it would have to be to guarantee one common shingle."""
+    return (threshold * (1 - threshold) / 4).limit_denominator(1_000)
+
+
 def signature(width: int, threshold: Fraction, common: pa.Table) -> Column:
     """A struct of the set's `size`, a 128-bit `set_key` that equal sets share, and its `prefix`.
 
-    All shingles stand in one order, rarest first. Two sets that reach the threshold have a shingle in both prefixes,
-    as in Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning" (2006).
+    All shingles stand in one order, rarest first. If two sets reach the threshold, their prefixes have more shingles
+    in common than the `prefix_margin` of the smaller set, as in Wang et al., "Can We Beat the Prefix Filtering?"
+    (2012). A shared sentence is then not enough to make candidates of two long texts.
     """
+    margin = prefix_margin(threshold)
+
+    def prefix_length(size: int) -> int:
+        return size - ceil(threshold * size) + floor(margin * size) + 1
 
     def prepare() -> BatchFunction:
         index, frequencies = pd.Index(common["code"].to_numpy()), np.append(common["count"].to_numpy(), 0)
@@ -93,8 +103,7 @@ def signature(width: int, threshold: Fraction, common: pa.Table) -> Column:
             codes, bounds = shingle_sets(texts, width)
             sets, counts = np.split(codes, bounds[1:-1]), np.split(frequencies[index.get_indexer(codes)], bounds[1:-1])
             prefixes = [
-                text[np.argsort(count, kind="stable")[: len(text) - ceil(threshold * len(text)) + 1]]
-                for text, count in zip(sets, counts)
+                text[np.argsort(count, kind="stable")[: prefix_length(len(text))]] for text, count in zip(sets, counts)
             ]
             return {
                 "size": np.diff(bounds),

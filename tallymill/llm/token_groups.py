@@ -1,8 +1,7 @@
 """Searching groups of similar sets through the union of their tokens.
 
-The index is the token-group matrix of Li et al., "LES3: Learning-based Exact Set Similarity Search" (2021), stored
-column by column. A query shares no more tokens with any member than with the group's union, so a group is opened only
-for the queries whose bound reaches the threshold.
+The method is that of Li et al., "LES3: Learning-based Exact Set Similarity Search" (2021). A query shares no more with
+any member than with the group's union, so a group is opened only for queries whose bound reaches the threshold.
 """
 
 from collections.abc import Iterator
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.batches import bounds_of, flat_bytes, owners_of, stretches
 from tallymill.llm.tables import stored
+from tallymill.operators.rows import stack
 from tallymill.operators.skew import join_dimension
 
 # About the most tokens that a group, or a batch of queries to it, holds. A single set may be larger.
@@ -23,6 +23,8 @@ GROUP_TOKENS = 250_000
 # Small sets count for this much, which also bounds the number of members.
 LEAST_SET_TOKENS = 100
 
+_MEETING = ("family", "group", "lane")
+_ROLES = ("answers", "asks")
 _FOUND = pa.struct({"node": pa.int64(), "other": pa.int64(), "links": pa.int64()})
 
 
@@ -49,43 +51,31 @@ def search_groups(
     parts = F.ceil(F.sum(set_weight()) / group_tokens)
     group_counts = members.groupBy("family").agg(parts.alias("groups"))
     shapes = stored(group_counts.join(probes.groupBy("family").agg(parts.alias("lanes")), "family"), folder)
-    own_group, listed = part_of("groups", 1), F.collect_list(F.struct("node", "copies", "codes"))
-    groups = (
-        join_dimension(members, shapes, ["family"])
-        .join(sets, "node")
-        .groupBy("family", own_group.alias("group"), "lanes")
-        .agg(listed.alias("members"))
-        .withColumn("union", F.arrow_udf(_token_unions, "binary")("members"))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    own_group = part_of("groups", 1)
+    asked_groups = F.sequence(F.when(F.col("is_member"), own_group).otherwise(0), F.col("groups") - 1)
+    answering = join_dimension(members, shapes, ["family"]).withColumns(
+        {"group": own_group, "lane": F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)), "answers": F.lit(True)}
     )
-    first_group = F.when(F.col("is_member"), own_group).otherwise(0)
-    queries = (
-        join_dimension(probes, shapes, ["family"])
-        .join(sets, "node")
-        .withColumn("group", F.explode(F.sequence(first_group, F.col("groups") - 1)))
-        .groupBy("family", "group", part_of("lanes", 2).alias("lane"))
-        .agg(listed.alias("queries"))
+    asking = join_dimension(probes, shapes, ["family"]).withColumns(
+        {"group": F.explode(asked_groups), "lane": part_of("lanes", 2), "asks": F.lit(True)}
     )
+    # A set that both asks and answers in a meeting travels there once.
+    roles = (F.bool_or(role).alias(role) for role in _ROLES)
+    tickets = stored(stack([answering, asking]).groupBy("node", *_MEETING).agg(*roles), folder)
+    present = F.collect_list(F.struct(*sets.columns, *_ROLES)).alias("sets")
+    meetings = join_dimension(sets, tickets, ["node"]).groupBy(*_MEETING).agg(present).where(F.size("sets") > 1)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for union, group, lane in zip(*batch.columns):
-                found += TokenGroup(np.frombuffer(union.as_py(), np.int64), group.values).search(lane.values, threshold)
+            for meeting in batch["sets"]:
+                group, lane = (meeting.values.filter(meeting.values.field(role)) for role in _ROLES)
+                found += TokenGroup(group).search(lane, threshold)
             yield pa.RecordBatch.from_struct_array(pa.array(found, _FOUND))
 
-    meetings = groups.join(queries, ["family", "group", "lane"]).select("union", "members", "queries")
     return stored(meetings.mapInArrow(search, "node long, other long, links long"), folder)
 
 
-def _token_unions(groups: pa.Array) -> pa.Array:
-    unions = []
-    for members in groups:
-        codes = np.sort(_codes(members.values)[0])
-        unions.append(codes[np.diff(codes, prepend=-1) != 0].tobytes())
-    return pa.array(unions, pa.binary())
-
-
 def _codes(sets: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = flat_bytes(sets.field("codes"))
     return data.view(np.int64), bounds // 8
@@ -94,11 +84,11 @@ def _codes(sets: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
 class TokenGroup:
     """A group's sorted token union, and its members, which are looked at only once a query qualifies."""
 
-    def __init__(self, union: np.ndarray, members: pa.StructArray) -> None:
-        self._union = union
+    def __init__(self, members: pa.StructArray) -> None:
         self._nodes, self._copies = members.field("node").to_numpy(), members.field("copies").to_numpy()
         self._codes, bounds = _codes(members)
-        self._sizes = np.diff(bounds)
+        self._sizes, in_order = np.diff(bounds), np.sort(self._codes)
+        self._union = in_order[np.diff(in_order, prepend=-1) != 0]
 
     def search(self, queries: pa.StructArray, threshold: Fraction) -> Iterator[tuple[int, int | None, int]]:
         """The rows that `search_groups` describes."""
