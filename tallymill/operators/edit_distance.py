@@ -7,7 +7,8 @@ Two filters propose candidates, and each alone would miss no pair:
 * Deletions (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007). Texts within k edits become equal
   after at most k deletions from each. This takes many keys per text, but only texts that are truly close share one.
 
-Segments serve every bucket that is not crowded, and the texts of crowded buckets go through deletions.
+Segments serve every bucket that is not crowded. In a crowded one, short texts go through deletions, while long ones
+lose the segment that they share and are then split again on what is left.
 """
 
 from collections.abc import Sequence
@@ -19,6 +20,7 @@ from tallymill.operators.skew import join_dimension, piece_count, salted_join
 from tallymill.workspace import checkpoint
 
 MIN_CROWD = 16
+SHORT_TEXT = 48
 
 
 def similar_texts(rows: DataFrame, block: Sequence[str], text: str, max_edits: int) -> DataFrame:
@@ -41,7 +43,7 @@ def similar_texts(rows: DataFrame, block: Sequence[str], text: str, max_edits: i
 def _candidates(texts: DataFrame, max_edits: int) -> DataFrame:
     probes = _segment_keys(texts, max_edits)
     # The deletion keys of a text grow with the square of its length, so longer texts put up with fuller buckets.
-    crowd = F.greatest(F.lit(MIN_CROWD), F.pow("length", 2) / MIN_CROWD)
+    crowd = F.greatest(F.lit(MIN_CROWD), F.pow(F.least("length", F.lit(SHORT_TEXT)), 2) / MIN_CROWD)
     buckets = probes.where("own").groupBy("key", "length").count()
     crowded = checkpoint(buckets.where(F.col("count") > crowd).select("key"))
     if crowded.isEmpty():
@@ -49,9 +51,11 @@ def _candidates(texts: DataFrame, max_edits: int) -> DataFrame:
 
     marked = join_dimension(probes, crowded.withColumn("crowded", F.lit(True)), ["key"], "left")
     roomy = marked.where(F.isnull("crowded"))
-    in_crowd = texts.join(marked.where("crowded").select("id"), "id", "left_semi")
-    deletions = checkpoint(_deletion_keys(in_crowd, max_edits))
-    return _pairs_sharing_a_key(roomy, roomy.where("own")).union(_pairs_sharing_a_key(deletions, deletions)).distinct()
+    in_crowd, is_short = marked.where("crowded"), F.col("length") <= SHORT_TEXT
+    deletions = checkpoint(_deletion_keys(in_crowd.where(is_short).select(*texts.columns).distinct(), max_edits))
+    pairs = _pairs_sharing_a_key(roomy, roomy.where("own")).union(_pairs_sharing_a_key(deletions, deletions))
+    shortened = checkpoint(in_crowd.where(~is_short).select("id", "rest", "key").toDF(*texts.columns).distinct())
+    return (pairs if shortened.isEmpty() else pairs.union(checkpoint(_candidates(shortened, max_edits)))).distinct()
 
 
 def _pairs_sharing_a_key(probes: DataFrame, index: DataFrame) -> DataFrame:
@@ -73,12 +77,14 @@ def _segment_keys(texts: DataFrame, max_edits: int) -> DataFrame:
     ]
     length = F.length("text") - F.col("shorter")
     start, end = (F.floor((F.col("segment") + step) * length / segments) for step in (0, 1))
-    piece = F.substr("text", F.greatest(start + F.col("shift"), F.lit(0)) + 1, end - start)
+    position = F.greatest(start + F.col("shift"), F.lit(0)) + 1
+    piece = F.substr("text", position, end - start)
     return (
         texts.select("*", F.inline(F.array(*places)))
         .where(length >= 0)
         .select(
-            "id",
+            *texts.columns,
+            F.overlay("text", F.lit(""), position, end - start).alias("rest"),
             length.alias("length"),
             F.xxhash64("block", length, "segment", piece).alias("key"),
             ((F.col("shorter") == 0) & (F.col("shift") == 0)).alias("own"),

@@ -163,8 +163,9 @@ def edits(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize(("max_edits", "min_crowd"), [(2, 16), (2, 10**6), (1, 2)])
-def test_the_edit_distance_join_misses_no_pair(spark, monkeypatch, max_edits, min_crowd):
+@pytest.mark.parametrize(("max_edits", "min_crowd", "short"), [(2, 16, 48), (2, 10**6, 48), (1, 2, 48), (2, 4, 3)])
+def test_the_edit_distance_join_misses_no_pair(spark, monkeypatch, max_edits, min_crowd, short):
+    monkeypatch.setattr(edit_distance, "SHORT_TEXT", short)
     monkeypatch.setattr(edit_distance, "MIN_CROWD", min_crowd)
     chance = random.Random(5)
     words = {"".join(chance.choices("ab\U0001f33f", k=chance.randint(0, 8))) for _ in range(200)}
@@ -177,6 +178,19 @@ def test_the_edit_distance_join_misses_no_pair(spark, monkeypatch, max_edits, mi
     assert sorted((block, min(a, b), max(a, b), distance) for block, a, b, distance in found.collect()) == expected
 
 
+def test_long_texts_that_share_segments_are_not_compared_pair_by_pair(spark):
+    chance = random.Random(5)
+    endings = ["".join(chance.choices("abcdefghij", k=8)) for _ in range(160)]
+    endings += [ending[1:] for ending in endings[:10]]
+    stock = "the trustees of the benevolent society of the parish and borough of upper "
+    names = [stock + ending for ending in endings] + [stock[1:] + ending for ending in endings[20:30]]
+    table = spark.createDataFrame([(*row, 0) for row in enumerate(names)], "id long, text string, block long")
+    candidates = set(edit_distance._candidates(table, 1).collect())
+    planted = {(number, 160 + number) for number in range(10)} | {(20 + number, 170 + number) for number in range(10)}
+    # Every text also meets the ten shorter ones that begin like it, whose bucket is not crowded. All pairs are 16,110.
+    assert planted <= candidates and len(candidates) <= 10 * len(names)
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_components_span_long_chains_that_no_task_sees_whole(spark):
     nodes = random.Random(1).sample(range(10_000), 600)
