@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import floor_divide
 from tallymill.llm.shingles import common_shingles, prefix_margin, shingle_set, signature
 from tallymill.llm.tables import emit_copies, row_key, stored, with_fields
-from tallymill.llm.token_groups import GROUP_TOKENS, part_of, search_groups, set_weight
+from tallymill.llm.token_groups import GROUP_TOKENS, family_core, is_near_core, part_of, search_groups, set_weight
 from tallymill.operators.components import connected_components
 from tallymill.operators.skew import join_dimension, keep_keys, salted_join
 from tallymill.workspace import scratch_folder
@@ -29,6 +29,9 @@ from tallymill.workspace import scratch_folder
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
+# `search_groups` as a function of members and probes.
+_Search = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -43,8 +46,8 @@ def near_duplicate_classes(
     `width` words, or all its words as one if there are fewer. Two documents are linked if their sets have at least the
     given Jaccard `similarity`. `component_id` is the least `doc_id` that links lead to, and `is_first` marks its row.
 
-    Counting links takes a comparison for each pair of distinct near copies. Without it, sets that are known to be
-    connected are not compared, and the work on a huge class of near copies grows only in proportion to its size.
+    A huge class of near copies is not compared pair by pair. Those so near their common core that any two must be
+    linked are only counted. Without `count_links`, no sets are compared that are already known to be connected.
 
     A null text or one without words has no links. Repeated rows are linked like other copies and get equal results.
     Null ids sort last, ties in the id go by `row_key`, other columns are left out, and an empty table gives no rows.
@@ -61,13 +64,14 @@ def near_duplicate_classes(
         candidates = keep_keys(nodes, probes.where("is_member").select("node"))
         sets = stored(_whole_sets(texts, rows, candidates, width), folder)
         search = partial(search_groups, sets, threshold=threshold, group_tokens=group_tokens, folder=folder)
+        probes = _mark_leaders(probes, group_tokens, folder)
         if count_links:
-            found = search(probes.where("is_member"), probes)
+            found = _count_links(probes, sets, search, threshold, folder)
             components = connected_components(found.select("node", "other"))
             nodes = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             nodes = nodes.withColumn("n_links", F.zeroifnull("links") + F.col("copies") - 1)
         else:
-            components = _connect(probes, search, group_tokens, folder)
+            components = _connect(probes, search, folder)
         return stored(_label_rows(rows, nodes, components))
 
 
@@ -131,34 +135,68 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return join_dimension(rows, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _connect(
-    probes: DataFrame, search: Callable[[DataFrame, DataFrame], DataFrame], group_tokens: int, folder: str
-) -> DataFrame:
-    """The components, found without comparing every two members of a large family.
-
-    At first only one group's worth of each family, its leaders, is probed. That usually joins most of a large family
-    into one main component. The second search covers all remaining pairs except those within that component.
-    """
+def _mark_leaders(probes: DataFrame, group_tokens: int, folder: str) -> DataFrame:
+    """Add whether a family `is_large`, with more than one group's worth of members, and mark one such as `leads`."""
     parts = F.ceil(F.sum(set_weight()) / group_tokens).alias("parts")
     large = stored(probes.where("is_member").groupBy("family").agg(parts).where(F.col("parts") > 1), folder)
     leads = F.col("is_member") & (F.zeroifnull(part_of("parts", 0)) == 0)
-    probes = join_dimension(probes, large, ["family"], "left").withColumn("leads", leads)
+    marked = join_dimension(probes, large, ["family"], "left")
+    return marked.select(*probes.columns, F.isnotnull("parts").alias("is_large"), leads.alias("leads"))
+
+
+def _sparing_settled(probes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members and probes of a search that leaves out each family's pairs of two `settled` nodes.
+
+    Settled members become a family of their own. They need not probe at all, since the other members probe them.
+    """
+    members = probes.where("is_member").withColumn("family", F.xxhash64("family", "settled"))
+    is_member, to_settled = F.col("is_member"), F.col("to_settled")
+    return members, (
+        probes.withColumn("to_settled", F.explode(F.lit([False, True])))
+        .where(~(F.col("settled") & (is_member | to_settled)))
+        .withColumns({"family": F.xxhash64("family", to_settled), "is_member": is_member & ~to_settled})
+    )
+
+
+def _count_links(probes: DataFrame, sets: DataFrame, search: _Search, threshold: Fraction, folder: str) -> DataFrame:
+    """All links, as `search_groups` gives them. Those among sets near a large family's core are credited in bulk."""
+    of_large = probes.where("is_large")
+    if of_large.isEmpty():
+        return search(probes.where("is_member"), probes)
+    held = join_dimension(sets, of_large, ["node"])
+    cores = stored(held.where("leads").groupBy("family").agg(family_core().alias("core")), folder)
+    near = salted_join(held, cores, ["family"], sample_from=of_large).where(is_near_core(threshold))
+    near = stored(near.select("node", "family", "is_member", "copies"), folder)
+    is_member, copies = F.col("is_member"), F.col("copies")
+    cliques = near.groupBy("family").agg(
+        F.min(F.when(is_member, F.col("node"))).alias("other"),
+        F.sum(F.when(is_member, copies)).alias("members"),
+        F.sum(copies).alias("all"),
+    )
+    links = F.when(is_member, F.col("all") - copies).otherwise(F.col("members"))
+    in_bulk = salted_join(near, cliques, ["family"]).select("node", "other", links)
+    settled = near.select("node", "family", F.lit(True).alias("settled"))
+    probes = stored(join_dimension(probes, settled, ["node", "family"], "left").fillna(False, "settled"), folder)
+    return search(*_sparing_settled(probes)).union(in_bulk)
+
+
+def _connect(probes: DataFrame, search: _Search, folder: str) -> DataFrame:
+    """The components alone.
+
+    At first only the leaders of each family are probed. That usually joins most of a large family into one main
+    component. A second search covers all remaining pairs except those within that component.
+    """
     found = search(probes.where("leads"), probes.withColumn("is_member", F.col("leads")))
     components = connected_components(found.select("node", "other"))
-    if large.isEmpty():
+    rest = probes.where(F.col("is_large") & ~F.col("leads"))
+    if rest.isEmpty():
         return components
 
-    rest = stored(_with_component(probes.where(F.isnotnull("parts") & ~F.col("leads")), components), folder)
+    rest = stored(_with_component(rest, components), folder)
     sizes = rest.where("is_member").groupBy("family", "component").count()
     mains = stored(sizes.groupBy("family").agg(F.max_by("component", "count").alias("main")), folder)
-    rest = join_dimension(rest, mains, ["family"]).withColumn("in_main", F.col("component") == F.col("main"))
-    members = rest.where("is_member").withColumn("family", F.xxhash64("family", "in_main"))
-    # Members of the main component need not probe at all: the family's other members probe them.
-    asking = (
-        rest.withColumn("to_main", F.explode(F.lit([False, True])))
-        .where(~(F.col("in_main") & (F.col("is_member") | F.col("to_main"))))
-        .withColumns({"family": F.xxhash64("family", "to_main"), "is_member": F.col("is_member") & ~F.col("to_main")})
-    )
+    rest = join_dimension(rest, mains, ["family"]).withColumn("settled", F.col("component") == F.col("main"))
+    members, asking = _sparing_settled(rest)
     if asking.isEmpty():
         return components
     further = search(members, asking).select("node", "other").dropna()

@@ -76,6 +76,34 @@ def search_groups(
     return stored(meetings.mapInArrow(search, "node long, other long, links long"), folder)
 
 
+def family_core() -> Column:
+    """Aggregate over a bounded number of sets: the `codes` that most of them hold."""
+
+    def cores(groups: pa.Array) -> pa.Array:
+        found = []
+        for sets in groups:
+            codes, holders = np.unique(flat_bytes(sets.values)[0].view(np.int64), return_counts=True)
+            found.append(codes[2 * holders > len(sets)].tobytes())
+        return pa.array(found, pa.binary())
+
+    return F.arrow_udf(cores, "binary")(F.collect_list("codes"))
+
+
+def is_near_core(threshold: Fraction) -> Column:
+    """Whether `codes` differ from `core` by at most half of what a link allows. Any two such sets are linked."""
+
+    def judge(sets: pa.Array, cores: pa.Array) -> pa.Array:
+        verdicts = []
+        for pair in zip(sets, cores):
+            own, core = (np.frombuffer(codes.as_buffer(), np.int64) for codes in pair)
+            common = len(np.intersect1d(own, core, assume_unique=True))
+            least_overlap, greatest_union = 2 * common - len(core), len(core) + 2 * (len(own) - common)
+            verdicts.append(least_overlap >= threshold * greatest_union)
+        return pa.array(verdicts, pa.bool_())
+
+    return F.arrow_udf(judge, "boolean")("codes", "core")
+
+
 def _codes(sets: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = flat_bytes(sets.field("codes"))
     return data.view(np.int64), bounds // 8

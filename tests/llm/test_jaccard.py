@@ -57,6 +57,7 @@ def tangled_rows():
     texts = [edited(prose("star", 90), seed, seed % 4) for seed in range(150)] + [prose("chain", 100)]
     for seed in range(40):
         texts.append(edited(texts[-1], seed))
+    texts += [edited(prose("tight", 150), seed, 1 + seed % 3 // 2) for seed in range(200)]
     texts += [f"{prose('passage', 70)} {prose(seed, seed % 12)}" for seed in range(60)]
     texts += [" ".join(random.Random(seed).choices("aAbB", k=seed % 30)) for seed in range(90)]
     random.Random(0).shuffle(texts)
@@ -99,18 +100,19 @@ def test_a_similarity_exactly_on_the_threshold_links(spark):
     assert sorted(found.collect()) == [(1, 10, 1, True, 1), (2, 9, 1, False, 1), (3, 8, 3, True, 0)]
 
 
-def test_a_huge_class_is_compared_with_its_leaders_only(spark, monkeypatch):
-    searched, search = [], jaccard.search_groups
+@pytest.mark.parametrize("count_links", [False, True])
+def test_a_huge_class_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch, count_links):
+    pairs, search = [], jaccard.search_groups
 
     def counting_search(sets, members, probes, **options):
-        searched.append(members.count())
+        pairs.append(members.count() * probes.count())
         return search(sets, members, probes, **options)
 
     monkeypatch.setattr(jaccard, "search_groups", counting_search)
     docs = documents(spark, [(number, f"{prose(0, 90)} copy{number}") for number in range(3000)])
-    found = near_duplicate_classes(docs, count_links=False, group_tokens=5000)
-    assert {row.component_id for row in found.collect()} == {0}
-    assert len(searched) == 1 and searched[0] < 100
+    found = near_duplicate_classes(docs, count_links=count_links, group_tokens=5000).toPandas()
+    assert set(found.component_id) == {0} and set(found.get("n_links", [2999])) == {2999}
+    assert sum(pairs) < 3000 * 100
 
 
 def test_one_row_of_each_class_stays_unchanged(spark):
