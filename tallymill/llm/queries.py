@@ -15,6 +15,7 @@ from tallymill.llm.packing import SEQUENCE_TOKENS, cut_pieces, place_pieces
 from tallymill.llm.quality import judge_quality
 from tallymill.llm.sharding import shard_documents
 from tallymill.llm.token_counts import count_tokens
+from tallymill.sources.filesystem import file_sizes
 from tallymill.sources.tables import DataFolder
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -27,10 +28,20 @@ END_ID = 1
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 SCORING_VOCABULARY = "piece_bpe_32k.model"
 
+_BYTES_PER_CORE_WORTH_SPREADING = range(512 * 1024, 32 * 1024 * 1024)
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's `documents`: `doc_id`, `text`, `lang`, `source` and any further columns."""
-    return spark.read.parquet(DataFolder(spark, data_dir).path("documents"))
+    """The folder's `documents`: `doc_id`, `text`, `lang`, `source` and any further columns.
+
+    Work on text is heavy for its bytes. A table of a few files that would leave most cores idle is spread over them.
+    """
+    docs = _table(spark, data_dir, "documents")
+    files, cores = docs.inputFiles(), spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return docs
+    size = sum(sum(file_sizes(spark, file).values()) for file in files)
+    return docs.repartition(cores) if size // cores in _BYTES_PER_CORE_WORTH_SPREADING else docs
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +89,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each document in 24 shards of nearly equal bytes, with a checksum of the text that arrived there."""
-    return shard_documents(read_documents(spark, data_dir), SHARDS).select(
+    return shard_documents(_table(spark, data_dir, "documents"), SHARDS).select(
         "doc_id",
         "size",
         F.zeroifnull(F.crc32(F.col("text").cast("binary"))).alias("text_crc32"),
@@ -98,7 +109,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each embedding whose id is divisible by 50, the five nearest of all others."""
-    vectors = spark.read.parquet(DataFolder(spark, data_dir).path("embeddings"))
+    vectors = _table(spark, data_dir, "embeddings")
     return VectorIndex.build(vectors).nearest(vectors.where(F.col("vec_id") % 50 == 0), 5)
 
 
@@ -127,6 +138,10 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(DataFolder(spark, data_dir).path(name))
+
+
 def _held_out(folds: int) -> Column:
     """Whether a document is in the fold that no model learns from. One without an id never is."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(2)
