@@ -82,10 +82,12 @@ def _source_targets(sized: DataFrame, weights: DataFrame, scale: float, max_epoc
     """
     sizes = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     given = weights.where("weight > 0").groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
-    sources = stored(sizes.join(given, "source_key", "left").withColumn("limit", F.col("source_size") * max_epochs))
+    limits = {"limit": F.col("source_size") * max_epochs, "has_weight": F.isnotnull("weight")}
+    sources = stored(sizes.join(given, "source_key", "left").withColumns(limits))
     budget = scale * (sources.agg(F.sum("source_size")).first()[0] or 0)
     weighted = sources.where(F.isnotnull("weight")).withColumn("full_at", F.col("limit") / F.col("weight"))
-    sums = OrderedGroups.of(weighted, [], ["full_at"]).running_sums(limits=F.col("limit"), weights=F.col("weight")).rows
+    in_order = OrderedGroups.of(weighted, ["has_weight"], ["full_at"])
+    sums = in_order.running_sums(limits=F.col("limit"), weights=F.col("weight")).rows
     levels = F.try_divide(budget - F.col("limits_before"), F.col("weights_total") - F.col("weights_before"))
     level = sums.agg(F.max(levels)).first()[0] or 0.0
     target = F.least(F.zeroifnull("weight") * level, F.col("limit").cast("double"))

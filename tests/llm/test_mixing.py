@@ -69,3 +69,11 @@ def test_a_budget_beyond_all_limits_takes_everything_at_its_limit(spark):
     docs = documents(spark, [(1, "a", None, "x"), (2, "bcd", None, "y")])
     plan = plan_mix(docs, weights_of(spark, x=1, y=9), scale=10, max_epochs=3, size=F.length("text"))
     assert sorted(plan.select("size", "target", "copies").collect()) == [(1, 3.0, 3), (3, 9.0, 3)]
+
+
+@pytest.mark.usefixtures("no_broadcasts", "small_hot_keys")
+def test_targets_are_reshared_among_more_sources_than_one_task_orders(spark):
+    sizes = {f"site{number}": 1 + number * number % 23 for number in range(1500)}
+    docs = documents(spark, [(1, "word " * size, None, source) for source, size in sizes.items()])
+    plan = plan_mix(docs, rotating_weights(docs, (3, 1, 2)), 1.5, 2)
+    assert dict(plan.select("source", "target").collect()) == pytest.approx(reshared_targets(sizes))
