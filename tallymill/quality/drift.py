@@ -23,7 +23,8 @@ def measure_drift(old: DataFrame, new: DataFrame, column: str) -> DataFrame:
     types it is the total variation distance. Both lie from 0 to 1, and are null if a side has no values.
     """
     values = stack_named(zip(_SIDES, (table.select(F.col(column).alias("value")) for table in (old, new))), "side")
-    counts = checkpoint(values.groupBy("value").agg(*(F.count_if(values.side == side).alias(side) for side in _SIDES)))
+    per_side = (F.count_if(F.col("side") == side).alias(side) for side in _SIDES)
+    counts = checkpoint(values.groupBy("value").agg(*per_side).withColumn("is_null", F.isnull("value")))
     kinds = {"count": F.isnotnull("value"), "nulls": F.isnull("value")}
     sums = [F.sum(F.when(kinds[kind], F.col(side))).alias(f"{side}_{kind}") for kind in kinds for side in _SIDES]
     totals = {name: F.lit(total or 0).cast("long") for name, total in counts.agg(*sums).first().asDict().items()}
@@ -34,7 +35,7 @@ def measure_drift(old: DataFrame, new: DataFrame, column: str) -> DataFrame:
 
     known = counts.where(kinds["count"])
     if isinstance(old.schema[column].dataType, NumericType):
-        known = OrderedGroups.of(known, [], ["value"]).running_sums(old=F.col("old"), new=F.col("new")).rows
+        known = OrderedGroups.of(known, ["is_null"], ["value"]).running_sums(old=F.col("old"), new=F.col("new")).rows
         distance = F.max(gap("_through"))
     else:
         distance = F.sum(gap()) / 2
