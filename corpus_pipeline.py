@@ -6,6 +6,8 @@ source, a null or repeated id and further columns of any name pass through. Of r
 table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.llm.jaccard import drop_near_duplicates
@@ -15,6 +17,7 @@ from tallymill.llm.packing import pack_documents
 from tallymill.llm.quality import drop_low_quality
 from tallymill.llm.queries import END_ID, MAX_EPOCHS, MIX_SCALE, PACKING_TOKENIZER, SOURCE_WEIGHTS, read_documents
 from tallymill.llm.tables import stored
+from tallymill.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet table for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
