@@ -5,7 +5,9 @@
    little of its prefix, its rarest shingles, can have no link and goes no further.
 3. The union of each family's prefixes is stored as a sparse matrix of shingles against families. It bounds the overlap
    of a node with any member, and so tells which other families the node has to probe.
-4. Families are cut into groups of bounded size. The union of a group's whole sets bounds the overlap once more, and
+4. Nodes of one size that differ only in shingles of their own, such as one form filled in differently, are twins. They
+   have the same links to all others, so one stands in for them.
+5. Families are cut into groups of bounded size. The union of a group's whole sets bounds the overlap once more, and
    only qualifying groups are opened (see `token_groups`).
 
 No candidate is ever dropped to save work, and pairs are never listed.
@@ -19,11 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import floor_divide
-from tallymill.llm.shingles import common_shingles, prefix_margin, shingle_set, signature
+from tallymill.llm.shingles import ShingleOrder, prefix_margin, shared_parts, signature
 from tallymill.llm.tables import emit_copies, row_key, stored, with_fields
 from tallymill.llm.token_groups import GROUP_TOKENS, family_core, is_near_core, part_of, search_groups, set_weight
 from tallymill.operators.components import connected_components
-from tallymill.operators.skew import join_dimension, keep_keys, salted_join
+from tallymill.operators.rows import stack
+from tallymill.operators.skew import drop_keys, join_dimension, keep_keys, salted_join
 from tallymill.workspace import scratch_folder
 
 SHINGLE_WORDS = 5
@@ -57,22 +60,28 @@ def near_duplicate_classes(
     threshold = Fraction(similarity).limit_denominator(1_000_000)
     texts = docs.select(row_key(docs).alias("row_key"), "doc_id", "text")
     with scratch_folder(docs.sparkSession, "jaccard") as folder:
-        signed = with_fields(texts, signature(width, threshold, common_shingles(texts, width, folder)))
+        order = ShingleOrder.of(texts, width, folder)
+        signed = with_fields(texts, signature(order, threshold))
         rows = stored(signed.drop("text").withColumn("node", F.monotonically_increasing_id()), folder)
         nodes = stored(_distinct_sets(rows), folder)
         probes = _find_probes(keep_keys(rows.select("node", "size", "prefix"), nodes.select("node")), threshold, folder)
-        candidates = keep_keys(nodes, probes.where("is_member").select("node"))
-        sets = stored(_whole_sets(texts, rows, candidates, width), folder)
+
+        parts = stored(shared_parts(_candidate_texts(texts, rows, nodes, probes, folder), order), folder)
+        twins = stored(_find_twins(parts, threshold), folder)
+        sets = join_dimension(parts, twins, ["node"], "left").select(
+            "node", "size", F.coalesce("twin_copies", "copies").alias("copies"), "codes"
+        )
+        probes = drop_keys(probes.drop("private"), twins.where("node <> stand_in").select("node"))
+        probes = _mark_leaders(stored(probes, folder), group_tokens, folder)
+
         search = partial(search_groups, sets, threshold=threshold, group_tokens=group_tokens, folder=folder)
-        probes = _mark_leaders(probes, group_tokens, folder)
+        nodes = join_dimension(nodes, twins, ["node"], "left").withColumn("stand_in", F.coalesce("stand_in", "node"))
         if count_links:
             found = _count_links(probes, sets, search, threshold, folder)
-            components = connected_components(found.select("node", "other"))
-            nodes = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-            nodes = nodes.withColumn("n_links", F.zeroifnull("links") + F.col("copies") - 1)
+            nodes, components = _with_link_counts(nodes, found), connected_components(found.select("node", "other"))
         else:
             components = _connect(probes, search, folder)
-        return stored(_label_rows(rows, nodes, components))
+        return stored(_label_rows(rows, nodes, components, folder))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -96,18 +105,23 @@ def _find_probes(prefixes: DataFrame, threshold: Fraction, folder: str) -> DataF
 
     All holders of a very common shingle choose it, or a still commoner one, as their family. A shingle therefore occurs
     in few families, however many documents hold it. Of two families, the members of the lesser probe the greater.
+    The shingles before a member's first shared one are `private`: no set that it is linked with can hold them.
     """
     size, part, whole = F.col("size"), threshold.numerator, threshold.denominator
     least = threshold * prefix_margin(threshold)
     enough = F.col("count") > floor_divide(size * least.numerator, least.denominator)
 
-    entries = prefixes.select("node", "size", F.explode("prefix").alias("code"))
+    entries = prefixes.select("node", "size", F.posexplode("prefix").alias("place", "code"))
     shared = entries.groupBy("code").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     members = (
         salted_join(entries, shared, ["code"])
         .groupBy("node", "size")
-        .agg(F.max(F.struct("holders", "code")).alias("choice"), F.collect_list("code").alias("codes"))
-        .withColumn("count", F.size("codes"))
+        .agg(
+            F.max(F.struct("holders", "code")).alias("choice"),
+            F.min("place").alias("private"),
+            F.collect_list("code").alias("codes"),
+            F.count("*").alias("count"),
+        )
     )
     members = stored(members.where(enough), folder)
     entries = members.select("node", "size", "choice", F.explode("codes").alias("code"))
@@ -121,14 +135,27 @@ def _find_probes(prefixes: DataFrame, threshold: Fraction, folder: str) -> DataF
         .groupBy("node", "size", F.col("target.code").alias("family"))
         .count()
     )
-    own = members.select("node", "size", F.col("choice.code").alias("family"), F.lit(True).alias("is_member"))
-    return stored(own.union(overlaps.where(enough).select("node", "size", "family", F.lit(False))), folder)
+    own = members.withColumns({"family": F.col("choice.code"), "is_member": F.lit(True)})
+    probes = stack([own, overlaps.where(enough).withColumn("is_member", F.lit(False))])
+    return stored(probes.select("node", "size", "family", "is_member", "private"), folder)
+
 
+def _candidate_texts(texts: DataFrame, rows: DataFrame, nodes: DataFrame, probes: DataFrame, folder: str) -> DataFrame:
+    """One text of each node that may have a link. Shingling these again costs far less than storing all sets."""
+    candidates = join_dimension(nodes, probes.where("is_member"), ["node"])
+    wanted = stored(candidates.select("first.row_key", "node", "copies", "size", "private"), folder)
+    found = join_dimension(texts, wanted, ["row_key"], sample_from=rows)
+    return found.drop("row_key", "doc_id").dropDuplicates(["node"])
 
-def _whole_sets(texts: DataFrame, rows: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """Shingle one text of each node again. That is far less to store and shuffle than the sets of all documents."""
-    wanted = join_dimension(texts, nodes.select("first.row_key", "node", "copies"), ["row_key"], sample_from=rows)
-    return wanted.dropDuplicates(["node"]).select("node", "copies", shingle_set(width).alias("codes"))
+
+def _find_twins(parts: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each `node` that has twins, with their `stand_in`, all their `twin_copies`, and whether `twins_link`."""
+    alike = ["part_key", "size", "private"]
+    kinds = parts.groupBy(*alike).agg(F.min("node").alias("stand_in"), F.sum("copies").alias("twin_copies"))
+    overlap, union = F.col("size") - F.col("private"), F.col("size") + F.col("private")
+    twins_link = (threshold.denominator * overlap >= threshold.numerator * union).alias("twins_link")
+    twins = salted_join(parts.drop("codes"), kinds, alike).where(F.col("twin_copies") > F.col("copies"))
+    return twins.select("node", "stand_in", "twin_copies", twins_link)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -163,7 +190,7 @@ def _count_links(probes: DataFrame, sets: DataFrame, search: _Search, threshold:
     of_large = probes.where("is_large")
     if of_large.isEmpty():
         return search(probes.where("is_member"), probes)
-    held = join_dimension(sets, of_large, ["node"])
+    held = join_dimension(sets, of_large.drop("size"), ["node"])
     cores = stored(held.where("leads").groupBy("family").agg(family_core().alias("core")), folder)
     near = salted_join(held, cores, ["family"], sample_from=of_large).where(is_near_core(threshold))
     near = stored(near.select("node", "family", "is_member", "copies"), folder)
@@ -203,8 +230,17 @@ def _connect(probes: DataFrame, search: _Search, folder: str) -> DataFrame:
     return components if further.isEmpty() else connected_components(components.union(further))
 
 
-def _label_rows(rows: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
-    nodes = _with_component(nodes, components)
+def _with_link_counts(nodes: DataFrame, found: DataFrame) -> DataFrame:
+    links = found.groupBy(F.col("node").alias("stand_in")).agg(F.sum("links").alias("links"))
+    equals = F.coalesce(F.when(F.col("twins_link"), F.col("twin_copies")), "copies")
+    return salted_join(nodes, links, ["stand_in"], "left").withColumn("n_links", F.zeroifnull("links") + equals - 1)
+
+
+def _label_rows(rows: DataFrame, nodes: DataFrame, components: DataFrame, folder: str) -> DataFrame:
+    """Twins share a component if they are linked with each other, or if their stand-in is linked with anything."""
+    linked = components.select(F.explode(F.array("node", "component")).alias("stand_in"), "component").distinct()
+    component = F.coalesce("component", F.when(F.col("twins_link"), F.col("stand_in")), "node")
+    nodes = stored(salted_join(nodes, linked, ["stand_in"], "left").withColumn("component", component), folder)
     firsts = nodes.groupBy("component").agg(F.min("first").alias("first"))
     counted = [name for name in nodes.columns if name == "n_links"]
     labels = salted_join(nodes.drop("first"), firsts, ["component"]).select("set_key", "first", *counted)

@@ -1,7 +1,9 @@
 """Sets of word shingles as sorted arrays of 63-bit codes."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from math import ceil, floor
 
 import numpy as np
@@ -11,13 +13,12 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from tallymill.llm.batches import (
-    BatchFunction,
     balanced_rows,
     bounds_of,
     byte_lengths,
-    byte_strings,
     stretches,
     sums_within,
     text_function,
@@ -25,6 +26,7 @@ from tallymill.llm.batches import (
 )
 from tallymill.llm.tables import most_frequent, stored
 from tallymill.llm.words import Words, extend_hash, hash_words
+from tallymill.schemas import concat_schemas, schema_of
 
 # How many of the commonest shingles tasks are told to avoid. This steers the work; it cannot change a result.
 COMMON_SHINGLES = 1_000_000
@@ -57,26 +59,35 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return codes[is_new], bounds_of(sums_within(is_new, bounds))
 
 
-def shingle_set(width: int) -> Column:
-    """The codes of `text` as one binary value."""
+@dataclass(frozen=True)
+class ShingleOrder:
+    """One order of all shingles: by the `count` of their `code` in `common`, which is 0 for most, and then by code."""
 
-    def encode(texts: pa.Array) -> dict[str, pa.Array]:
-        return {"codes": byte_strings(*shingle_sets(texts, width)).cast(pa.binary())}
+    width: int
+    common: pa.Table
 
-    return text_function(lambda: encode, "codes binary")["codes"]
+    @classmethod
+    def of(cls, docs: DataFrame, width: int, folder: str) -> "ShingleOrder":
+        """Count, over all batches of documents, the shingles that recur within a batch."""
 
+        def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in balanced_rows(batches):
+                codes, counts = np.unique(shingle_sets(batch["text"], width)[0], return_counts=True)
+                yield pa.record_batch({"code": codes[counts > 1], "count": counts[counts > 1]})
 
-def common_shingles(docs: DataFrame, width: int, folder: str) -> pa.Table:
-    """The shingles that most often recur within a batch of documents, over all batches, as `code` and `count`."""
+        seen = docs.select(valid_text()).mapInArrow(recurring, "code long, count long")
+        counts = stored(seen.groupBy("code").agg(F.sum("count").alias("count")), folder)
+        return cls(width, most_frequent(counts, COMMON_SHINGLES).toArrow().combine_chunks())
 
-    def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in balanced_rows(batches):
-            codes, counts = np.unique(shingle_sets(batch["text"], width)[0], return_counts=True)
-            yield pa.record_batch({"code": codes[counts > 1], "count": counts[counts > 1]})
+    @cached_property
+    def _lookup(self) -> tuple[pd.Index, np.ndarray]:
+        return pd.Index(self.common["code"].to_numpy()), np.append(self.common["count"].to_numpy(), 0)
 
-    seen = docs.select(valid_text()).mapInArrow(recurring, "code long, count long")
-    counts = stored(seen.groupBy("code").agg(F.sum("count").alias("count")), folder)
-    return most_frequent(counts, COMMON_SHINGLES).toArrow().combine_chunks()
+    def rarest_first(self, texts: pa.Array) -> list[np.ndarray]:
+        """The set of each text, in this order."""
+        (codes, bounds), (index, counts) = shingle_sets(texts, self.width), self._lookup
+        sets = zip(np.split(codes, bounds[1:-1]), np.split(counts[index.get_indexer(codes)], bounds[1:-1]))
+        return [own[np.argsort(frequencies, kind="stable")] for own, frequencies in sets]
 
 
 def prefix_margin(threshold: Fraction) -> Fraction:
@@ -84,10 +95,10 @@ def prefix_margin(threshold: Fraction) -> Fraction:
     return (threshold * (1 - threshold) / 4).limit_denominator(1_000)
 
 
-def signature(width: int, threshold: Fraction, common: pa.Table) -> Column:
+def signature(order: ShingleOrder, threshold: Fraction) -> Column:
     """A struct of the set's `size`, a 128-bit `set_key` that equal sets share, and its `prefix`.
 
-    All shingles stand in one order, rarest first. If two sets reach the threshold, their prefixes have more shingles
+    The prefix holds the rarest shingles. If two sets reach the threshold, their prefixes have more shingles
     in common than the `prefix_margin` of the smaller set, as in Wang et al., "Can We Beat the Prefix Filtering?"
     (2012). A shared sentence is then not enough to make candidates of two long texts.
     """
@@ -96,21 +107,27 @@ def signature(width: int, threshold: Fraction, common: pa.Table) -> Column:
     def prefix_length(size: int) -> int:
         return size - ceil(threshold * size) + floor(margin * size) + 1
 
-    def prepare() -> BatchFunction:
-        index, frequencies = pd.Index(common["code"].to_numpy()), np.append(common["count"].to_numpy(), 0)
+    def sign(texts: pa.Array) -> dict[str, pa.Array]:
+        sets = order.rarest_first(texts)
+        return {
+            "size": pa.array(map(len, sets), pa.int64()),
+            "set_key": pa.array(map(xxhash.xxh3_128_hexdigest, sets)),
+            "prefix": pa.array([codes[: prefix_length(len(codes))] for codes in sets], pa.list_(pa.int64())),
+        }
+
+    return text_function(lambda: sign, "size long, set_key string, prefix array<long>")
 
-        def sign(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-            codes, bounds = shingle_sets(texts, width)
-            sets, counts = np.split(codes, bounds[1:-1]), np.split(frequencies[index.get_indexer(codes)], bounds[1:-1])
-            prefixes = [
-                text[np.argsort(count, kind="stable")[: prefix_length(len(text))]] for text, count in zip(sets, counts)
-            ]
-            return {
-                "size": np.diff(bounds),
-                "set_key": pa.array([xxhash.xxh3_128_hexdigest(text) for text in sets]),
-                "prefix": pa.array(prefixes, pa.list_(pa.int64())),
-            }
 
-        return sign
+def shared_parts(texts: DataFrame, order: ShingleOrder) -> DataFrame:
+    """Replace `text` by the sorted `codes` of all but its `private` rarest shingles, and a `part_key` for those."""
 
-    return text_function(prepare, "size long, set_key string, prefix array<long>")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in balanced_rows(batches):
+            sets = zip(order.rarest_first(batch["text"]), batch["private"].to_pylist())
+            parts = [np.sort(codes[private:]).tobytes() for codes, private in sets]
+            keys = pa.array(map(xxhash.xxh3_128_hexdigest, parts))
+            yield batch.drop_columns("text").append_column("part_key", keys).append_column("codes", pa.array(parts))
+
+    others = texts.drop("text")
+    schema = concat_schemas(others.schema, schema_of(part_key=StringType(), codes=BinaryType()))
+    return texts.select(*others.columns, valid_text()).mapInArrow(cut, schema)

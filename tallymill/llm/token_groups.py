@@ -42,8 +42,9 @@ def search_groups(
 ) -> DataFrame:
     """Compare each probe (`node`, `size`, `family`, `is_member`) with the members (`node`, `size`) of that `family`.
 
-    `sets` has the `codes` and the number of `copies` of each node. A family is cut into groups and its probes into
-    lanes, both of bounded size. Two members that both probe their family are compared only once.
+    `sets` has each node's `size`, its number of `copies`, and those of its `codes` that a partner could share. A family
+    is cut into groups and its probes into lanes, both of bounded size. Two members that both probe their family are
+    compared only once.
 
     Pairs are not listed. A result row credits a `node` with a number of `links`, or names an `other` node in the same
     component; there are just enough of the latter to connect everything that is linked.
@@ -92,16 +93,16 @@ def family_core() -> Column:
 def is_near_core(threshold: Fraction) -> Column:
     """Whether `codes` differ from `core` by at most half of what a link allows. Any two such sets are linked."""
 
-    def judge(sets: pa.Array, cores: pa.Array) -> pa.Array:
+    def judge(sets: pa.Array, cores: pa.Array, sizes: pa.Array) -> pa.Array:
         verdicts = []
-        for pair in zip(sets, cores):
+        for *pair, size in zip(sets, cores, sizes.to_pylist()):
             own, core = (np.frombuffer(codes.as_buffer(), np.int64) for codes in pair)
             common = len(np.intersect1d(own, core, assume_unique=True))
-            least_overlap, greatest_union = 2 * common - len(core), len(core) + 2 * (len(own) - common)
+            least_overlap, greatest_union = 2 * common - len(core), len(core) + 2 * (size - common)
             verdicts.append(least_overlap >= threshold * greatest_union)
         return pa.array(verdicts, pa.bool_())
 
-    return F.arrow_udf(judge, "boolean")("codes", "core")
+    return F.arrow_udf(judge, "boolean")("codes", "core", "size")
 
 
 def _codes(sets: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,18 +115,18 @@ class TokenGroup:
 
     def __init__(self, members: pa.StructArray) -> None:
         self._nodes, self._copies = members.field("node").to_numpy(), members.field("copies").to_numpy()
-        self._codes, bounds = _codes(members)
-        self._sizes, in_order = np.diff(bounds), np.sort(self._codes)
+        self._codes, self._bounds = _codes(members)
+        self._sizes, in_order = members.field("size").to_numpy(), np.sort(self._codes)
         self._union = in_order[np.diff(in_order, prepend=-1) != 0]
 
     def search(self, queries: pa.StructArray, threshold: Fraction) -> Iterator[tuple[int, int | None, int]]:
         """The rows that `search_groups` describes."""
         codes, bounds = _codes(queries)
-        nodes, copies = queries.field("node").to_pylist(), queries.field("copies").to_pylist()
+        details = (queries.field(name).to_pylist() for name in ("node", "copies", "size"))
         roots, credits = self._nodes.copy(), np.zeros(len(self._nodes), np.int64)
-        for node, count, query in zip(nodes, copies, np.split(codes, bounds[1:-1])):
+        for node, count, size, query in zip(*details, np.split(codes, bounds[1:-1])):
             wanted = self._nodes > node if node in self._nodes else np.ones(len(self._nodes), bool)
-            linked = np.flatnonzero(wanted & self.similar_members(query, threshold)) if wanted.any() else []
+            linked = np.flatnonzero(wanted & self.similar_members(query, size, threshold)) if wanted.any() else []
             if len(linked):
                 credits[linked] += count
                 yield node, None, int(self._copies[linked].sum())
@@ -134,13 +135,13 @@ class TokenGroup:
                 roots[np.isin(roots, reached)] = reached[0]
         yield from ((node, None, links) for node, links in zip(self._nodes.tolist(), credits.tolist()) if links)
 
-    def similar_members(self, query: np.ndarray, threshold: Fraction) -> np.ndarray:
+    def similar_members(self, query: np.ndarray, size: int, threshold: Fraction) -> np.ndarray:
         """For each member, whether its exact Jaccard similarity with a sorted query reaches the threshold."""
         places = np.searchsorted(self._union, query)
         shared = places[self._union.take(places, mode="clip") == query]
 
         def reaches(overlaps: np.ndarray) -> np.ndarray:
-            return threshold.denominator * overlaps >= threshold.numerator * (len(query) + self._sizes - overlaps)
+            return threshold.denominator * overlaps >= threshold.numerator * (size + self._sizes - overlaps)
 
         qualifying = reaches(np.minimum(len(shared), self._sizes))
         return reaches(self._overlaps(shared)) if qualifying.any() else qualifying
@@ -158,7 +159,7 @@ class TokenGroup:
     def _opened(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The core of tokens that most members have, and for each token the members that deviate from the core."""
         count = len(self._nodes)
-        tokens, holders = np.searchsorted(self._union, self._codes), owners_of(self._sizes)
+        tokens, holders = np.searchsorted(self._union, self._codes), owners_of(np.diff(self._bounds))
         is_core = 2 * np.bincount(tokens) > count
         whole_core = (np.flatnonzero(is_core)[:, None] * count + np.arange(count)).ravel()
         tokens, deviants = np.divmod(np.setxor1d(tokens * count + holders, whole_core, assume_unique=True), count)

@@ -52,13 +52,19 @@ def edited(text, seed, edits=1):
     return " ".join(words)
 
 
+def filled_in(form, seed, own_words):
+    return " ".join([prose(form, 90), *(f"{form}{seed}-{place}" for place in range(own_words))])
+
+
 def tangled_rows():
-    """Near copies on both sides of the threshold, a drifting chain, a shared passage, and texts of very few words."""
+    """Near copies on both sides of the threshold, a drifting chain, shared passages, and texts of very few words."""
     texts = [edited(prose("star", 90), seed, seed % 4) for seed in range(150)] + [prose("chain", 100)]
     for seed in range(40):
         texts.append(edited(texts[-1], seed))
     texts += [edited(prose("tight", 150), seed, 1 + seed % 3 // 2) for seed in range(200)]
     texts += [f"{prose('passage', 70)} {prose(seed, seed % 12)}" for seed in range(60)]
+    texts += [filled_in("linked", seed, 2 + seed % 12) for seed in range(48)] * 2
+    texts += [filled_in("unlinked", seed, (6, 13)[seed % 2]) for seed in range(20)]
     texts += [" ".join(random.Random(seed).choices("aAbB", k=seed % 30)) for seed in range(90)]
     random.Random(0).shuffle(texts)
     return odd_rows() + list(enumerate(texts, 100))
@@ -75,10 +81,10 @@ def test_codes_overlap_as_the_shingles_do(texts, width):
 @settings(deadline=None, database=None, max_examples=200)
 @given(st.lists(SETS, min_size=1, max_size=6), SETS)
 def test_a_group_is_opened_only_if_its_union_allows_a_link(members, query):
-    rows = [{"node": 0, "copies": 1, "codes": np.array(sorted(member)).tobytes()} for member in members]
+    rows = [{"node": 0, "copies": 1, "size": len(own), "codes": np.array(sorted(own)).tobytes()} for own in members]
     union = frozenset().union(*members)
     group = TokenGroup(pa.array(rows))
-    found = group.similar_members(np.array(sorted(query)), Fraction(3, 5))
+    found = group.similar_members(np.array(sorted(query)), len(query), Fraction(3, 5))
     assert found.tolist() == [5 * len(query & member) >= 3 * len(query | member) for member in members]
     assert "_opened" not in vars(group) or 5 * len(query & union) >= 3 * len(query)
 
@@ -100,19 +106,31 @@ def test_a_similarity_exactly_on_the_threshold_links(spark):
     assert sorted(found.collect()) == [(1, 10, 1, True, 1), (2, 9, 1, False, 1), (3, 8, 3, True, 0)]
 
 
-@pytest.mark.parametrize("count_links", [False, True])
-def test_a_huge_class_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch, count_links):
+@pytest.fixture
+def compared_pairs(monkeypatch):
+    """For each search, the most pairs that it could compare."""
     pairs, search = [], jaccard.search_groups
 
     def counting_search(sets, members, probes, **options):
-        pairs.append(members.count() * probes.count())
+        pairs.append(members.groupBy("family").count().join(probes, "family").groupBy().sum("count").first()[0] or 0)
         return search(sets, members, probes, **options)
 
     monkeypatch.setattr(jaccard, "search_groups", counting_search)
-    docs = documents(spark, [(number, f"{prose(0, 90)} copy{number}") for number in range(3000)])
-    found = near_duplicate_classes(docs, count_links=count_links, group_tokens=5000).toPandas()
+    return pairs
+
+
+@pytest.mark.parametrize("count_links", [False, True])
+def test_a_huge_class_of_near_copies_is_not_compared_pair_by_pair(spark, compared_pairs, count_links):
+    docs = documents(spark, [(seed, edited(prose(0, 400), seed, 2)) for seed in range(3000)])
+    found = near_duplicate_classes(docs, count_links=count_links, group_tokens=20_000).toPandas()
     assert set(found.component_id) == {0} and set(found.get("n_links", [2999])) == {2999}
-    assert sum(pairs) < 3000 * 100
+    assert sum(compared_pairs) < 3000 * 150
+
+
+def test_one_form_filled_in_many_times_is_compared_once_for_each_size(spark, compared_pairs):
+    docs = documents(spark, [(seed, filled_in("form", seed, (1, 15, 21)[seed % 3])) for seed in range(3000)])
+    found = {(row.doc_id % 3, row.component_id == 0, row.n_links) for row in near_duplicate_classes(docs).collect()}
+    assert found == {(0, True, 1999), (1, True, 1000), (2, False, 0)} and compared_pairs == [9]
 
 
 def test_one_row_of_each_class_stays_unchanged(spark):
