@@ -25,6 +25,8 @@ from tallymill.llm.tables import row_key, stored, unwrap
 SEQUENCE_TOKENS = 2048
 ID_TYPE = np.dtype("<u4")
 
+# The other columns of a piece weigh about as much as this many token ids.
+_ROW_TOKENS = 32
 _SLOT_COLUMNS = ("length", "first_rank", "last_rank", "first_sequence", "first_offset", "repeats")
 
 
@@ -96,7 +98,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}.")
     slots = pieces.sparkSession.createDataFrame(_slots(shortest_pack_first(histogram, capacity)))
     placed = (
-        sums_before(held, "length", ["content", "serial"], F.lit(1), "rank")
+        sums_before(held, "length", ["content", "serial"], F.lit(1), "rank", load=F.col("length") + _ROW_TOKENS)
         .join(F.broadcast(slots), "length")
         .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.tables import task_count
 
-SAMPLES_PER_RANGE = 32
+SAMPLES_PER_RANGE = 500
+MAX_SAMPLES = 1_000_000
 
 
 def literal_array(values: Sequence, element_type: str = "long") -> Column:
@@ -27,17 +28,25 @@ def range_number(position: Column, fences: Sequence, fence_type: str = "long") -
     return F.aggregate(steps, F.lit(0), advance)
 
 
-def sums_before(rows: DataFrame, group: str, order: Sequence[str], value: Column, name: str) -> DataFrame:
+def even_fences(rows: DataFrame, position: Column, load: Column) -> list:
+    """Positions, taken from a sample, that give each task of a shuffle about the same sum of a positive `load`."""
+    tasks = task_count(rows.sparkSession)
+    chance = load * (min(SAMPLES_PER_RANGE * tasks, MAX_SAMPLES) / (rows.agg(F.sum(load)).first()[0] or 1))
+    sample = sorted(row[0] for row in rows.where(F.rand(seed=0) < chance).select(position).collect())
+    return [sample[place] for place in sorted({len(sample) * task // tasks for task in range(tasks)} - {0})]
+
+
+def sums_before(
+    rows: DataFrame, group: str, order: Sequence[str], value: Column, name: str, load: Column | None = None
+) -> DataFrame:
     """Add the sum of an integer `value` over the earlier rows of each row's group.
 
     `group` and `order` name non-null long columns without ties. The rows are read three times, so store costly ones.
-    A sample cuts the table into even ranges, however large a group is, and rows are shuffled once, by range. Only the
+    They are shuffled once, into ranges of equal `load` (by default, equal rows), however large a group is. Only the
     group that runs across a fence needs a carry, so fewer carries are broadcast than there are tasks.
     """
     position = F.array(group, *order)
-    share = min(1.0, SAMPLES_PER_RANGE * task_count(rows.sparkSession) / max(rows.count(), 1))
-    sample = sorted(row[0] for row in rows.select(position).sample(share, seed=0).collect())
-    fences = sample[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
+    fences = even_fences(rows, position, F.lit(1) if load is None else load)
     ranged = rows.withColumn("_range", range_number(position, fences, "array<long>"))
 
     across = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
