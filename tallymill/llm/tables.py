@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.skew import PIECES_PER_TASK, join_dimension, piece_count
+from tallymill.session import temporary_settings
 from tallymill.sources.filesystem import join_path
 from tallymill.workspace import new_folder
 
+# A batch on its way to Python is held several times over outside the heap, and Spark's default is 64 MB.
+_SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "6000k"}
 _STEPS_PER_DOUBLING = 4
 _MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _EXACT_JSON = {"timeZone": "UTC", "timestampFormat": _MICROSECONDS, "timestampNTZFormat": _MICROSECONDS}
@@ -26,7 +29,8 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "corpus") if folder is None else join_path(folder, uuid.uuid4().hex)
-    rows.write.parquet(path, compression="zstd")
+    with temporary_settings(spark, _SMALL_ARROW_BATCHES):
+        rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
