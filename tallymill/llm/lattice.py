@@ -13,10 +13,12 @@ import pandas as pd
 import pyarrow as pa
 import sentencepiece
 
-from tallymill.llm.batches import balanced, bounds_of, flat_bytes, owners_of
+from tallymill.llm.batches import balanced, bounds_of, byte_strings, flat_bytes, owners_of
 from tallymill.llm.encoding import TokenizerFile
 
 LATTICE_BYTES = 128 * 1024
+# A recursion takes one step per byte of its longest stretch, so longer words are worth cutting. No score depends on it.
+UNCUT_WORD_BYTES = 2 * 1024
 
 _WORD_MARK = "▁"
 _ROOT = 0
@@ -28,6 +30,7 @@ class Vocabulary:
 
     branches: np.ndarray
     piece_at: np.ndarray
+    longest_piece: int
     log_probabilities: np.ndarray
 
     @classmethod
@@ -44,7 +47,7 @@ class Vocabulary:
         piece_at = np.full(len(nodes) + 1, -1)
         piece_at[last_nodes] = np.arange(len(weights))
         shares = np.array(list(weights.values()))
-        return cls(np.array(list(nodes)), piece_at, np.log(shares / shares.sum()))
+        return cls(np.array(list(nodes)), piece_at, max(map(len, weights)), np.log(shares / shares.sum()))
 
     @classmethod
     def read(cls, path: str) -> "Vocabulary":
@@ -79,46 +82,78 @@ class Vocabulary:
 
     def log_marginals(self, words: pa.Array) -> np.ndarray:
         """The natural logarithm of each word's probability."""
-        return np.concatenate([[], *(Lattice(self, part).log_marginals for part in balanced(words, LATTICE_BYTES))])
+        sums = np.zeros(len(words))
+        for lattice, owners in self.lattices(words):
+            np.add.at(sums, owners, lattice.log_marginals)
+        return sums
 
     def expected_counts(self, words: pa.Array, uses: np.ndarray) -> np.ndarray:
         """How often each piece is expected to occur when each word is used so many times."""
-        counts, done = np.zeros(len(self.log_probabilities)), 0
-        for part in balanced(words, LATTICE_BYTES):
-            lattice = Lattice(self, part)
-            counts += np.bincount(lattice.pieces, lattice.posteriors() * uses[done + lattice.words], len(counts))
-            done += len(part)
+        counts = np.zeros(len(self.log_probabilities))
+        for lattice, owners in self.lattices(words):
+            counts += np.bincount(lattice.pieces, lattice.posteriors() * uses[owners][lattice.stretches], len(counts))
         return counts
 
+    def lattices(self, words: pa.Array) -> Iterator[tuple["Lattice", np.ndarray]]:
+        """Lattices of about `LATTICE_BYTES` that cover the words, each with the word of every stretch in it.
+
+        A long word, such as unspaced script or an encoded file, is cut wherever no piece lies across. All segmentations
+        pass through such a place, so the word's probability is the product of its stretches'.
+        """
+        if not len(words):
+            return
+        data, bounds = flat_bytes(words)
+        data, bounds = np.insert(data, bounds[:-1], ord(" ")), bounds + np.arange(len(bounds))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = True
+        for word in np.flatnonzero(np.diff(bounds) > UNCUT_WORD_BYTES):
+            first, last = bounds[word : word + 2]
+            is_cut[first + 1 : last + 1] = ~self._joins_next(data[first:last])
+        cuts, done = np.flatnonzero(is_cut), 0
+        for part in balanced(byte_strings(data, cuts), LATTICE_BYTES):
+            yield Lattice(self, part), np.searchsorted(bounds, cuts[done : done + len(part)], "right") - 1
+            done += len(part)
+
+    def _joins_next(self, word: np.ndarray) -> np.ndarray:
+        """For each byte, whether some piece holds both it and the next. The word is read in overlapping windows."""
+        joined = np.zeros(len(word), bool)
+        for first in range(0, len(word), LATTICE_BYTES):
+            window = word[first : first + LATTICE_BYTES + self.longest_piece]
+            reach = np.zeros(len(window), np.int64)
+            for starts, ends, _ in self.occurrences(window, np.full(len(window), len(window))):
+                reach[starts] = ends
+            joined[first : first + len(window)] |= np.maximum.accumulate(reach) > np.arange(len(window)) + 1
+        return joined
+
 
 class Lattice:
-    """The lattices of a batch of words, with the forward recursion done.
+    """The lattices of a batch of stretches, which are words or parts of words, with the forward recursion done.
 
-    A word has a node before, between and after its bytes, and an edge for each piece in it. One step of a recursion
-    handles the edges that leave the same position in all words at once.
+    A stretch has a node before, between and after its bytes, and an edge for each piece in it. One step of a recursion
+    handles the edges that leave the same position in all stretches at once.
     """
 
-    def __init__(self, vocabulary: Vocabulary, words: pa.Array) -> None:
-        data, bounds = flat_bytes(words)
-        data, lengths = np.insert(data, bounds[:-1], ord(" ")), np.diff(bounds) + 1
-        bounds, owners = bounds_of(lengths), owners_of(lengths)
+    def __init__(self, vocabulary: Vocabulary, stretches: pa.Array) -> None:
+        data, bounds = flat_bytes(stretches)
+        lengths = np.diff(bounds)
+        owners = owners_of(lengths)
         edges = np.hstack(list(vocabulary.occurrences(data, bounds[1:][owners])))
         positions = (np.arange(len(data)) - bounds[owners]).astype(np.min_scalar_type(lengths.max()))[edges[0]]
         starts, ends, self.pieces = edges.take(np.argsort(positions, kind="stable"), axis=1)
-        self.words = owners[starts]
-        self._sources, self._targets = starts + self.words, ends + self.words
+        self.stretches = owners[starts]
+        self._sources, self._targets = starts + self.stretches, ends + self.stretches
         self._weights = vocabulary.log_probabilities[self.pieces]
         self._steps = bounds_of(np.bincount(positions))
-        self._last_nodes = bounds[1:] + np.arange(len(words))
+        self._last_nodes = bounds[1:] + np.arange(len(stretches))
 
-        self._forward = np.full(len(data) + len(words), -np.inf)
+        self._forward = np.full(len(data) + len(stretches), -np.inf)
         self._forward[self._last_nodes - lengths] = 0
         for step in map(slice, self._steps, self._steps[1:]):
             _add_paths(self._forward, self._sources[step], self._targets[step], self._weights[step])
         self.log_marginals = self._forward[self._last_nodes]
 
     def posteriors(self) -> np.ndarray:
-        """For each edge, the probability that its word's segmentation uses it."""
+        """For each edge, the probability that its stretch's segmentation uses it."""
         backward = np.full(len(self._forward), -np.inf)
         backward[self._last_nodes] = -self.log_marginals
         for step in map(slice, self._steps[-2::-1], self._steps[:0:-1]):

@@ -1,8 +1,11 @@
 """Likelihoods against listing every segmentation, and the word model against plain counting."""
 
+import base64
 import math
+import random
 import zlib
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallymill.llm.lattice import Vocabulary
+from tallymill.llm.lattice import LATTICE_BYTES, Vocabulary
 from tallymill.llm.lm_scoring import score_documents, score_with_baseline, train_language_model
 from tallymill.llm.queries import SCORING_VOCABULARY, document_likelihoods
 from tests.llm.corpus import ascii_lower, documents, odd_rows, prose, words_of
@@ -60,6 +63,23 @@ def test_the_recursions_equal_listing_all_segmentations(words):
     np.testing.assert_allclose(vocabulary.expected_counts(pa.array(words), uses), list(expected.values()))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("aabbéz", max_size=40), min_size=1, max_size=4), st.integers(1, 9))
+def test_cutting_words_changes_neither_scores_nor_counts(words, window):
+    vocabulary, words, uses = Vocabulary.of(WEIGHTS), pa.array(words), np.arange(1, len(words) + 1)
+    scores, counts = vocabulary.log_marginals(words), vocabulary.expected_counts(words, uses)
+    with patch.multiple("tallymill.llm.lattice", UNCUT_WORD_BYTES=3, LATTICE_BYTES=window):
+        np.testing.assert_allclose(vocabulary.log_marginals(words), scores)
+        np.testing.assert_allclose(vocabulary.expected_counts(words, uses), counts)
+
+
+def test_a_long_word_is_covered_by_lattices_of_bounded_size():
+    # Made up: random bytes, encoded like a file that is embedded in a page.
+    blob = base64.b64encode(random.Random(0).randbytes(3 * LATTICE_BYTES)).decode()
+    lattices = list(Vocabulary.read(SCORING_VOCABULARY).lattices(pa.array([blob])))
+    assert len(lattices) >= 4 and max(len(lattice.pieces) for lattice, _ in lattices) < 2 * LATTICE_BYTES
+
+
 def test_a_text_scores_as_its_words_and_one_end(spark):
     model = train_language_model(documents(spark, []), Vocabulary.of(WEIGHTS))
     end = math.exp(model.end_log_probability)
