@@ -1,12 +1,15 @@
 """Encoding batches of texts with a published tokenizer, segment by segment.
 
 Texts are split where no token can span the cut: before white space that follows something else. The tokenizer then
-never holds a long text, and a segment that has been seen before is not encoded again.
+never holds a long text, and a segment that has been seen before is not encoded again. A long segment, such as unspaced
+script or minified code, is split further at the ends of letter runs if the tokenizer ends its words there.
 """
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -23,11 +26,15 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 CALL_BYTES = 16 * 1024
 REMEMBERED_SEGMENTS = 500_000
 LONGEST_REMEMBERED = 48
+LONGEST_UNSPLIT = 16 * 1024
 
 # Every white-space character lies below U+3001. Sentencepiece also reads U+2581 as a space.
 _WHITE_SPACE = [chr(code).encode() for code in range(0x3001) if chr(code).isspace() or code == 0x2581]
 # A made-up text with the places at which tokenizers differ in how they treat white space.
 _PROBE = " One,  two's three.\n\nFour 12 345 \n\tfive  é ́e ! ? <|endoftext|> 六 七\r\n of the end.  "
+# Between a Latin, kana or Han letter and a digit, a tab or common punctuation; and a made-up text with such places.
+_AFTER_LETTER = re.compile(r"(?<=[A-Za-z\u3041-\u3096\u4e00-\u9fa5])(?=[0-9\t,.;/、。，])")
+_UNSPACED_PROBE = "One,two's.H2O;mp3/and/or\tsix，六七。はい、the.end"
 
 
 @dataclass(frozen=True)
@@ -70,6 +77,30 @@ class TokenizerFile:
             return None
         return np.bincount(list(ids.values()), list(map(len, ids))).astype(np.int64)
 
+    def ends_words_after_letters(self) -> bool:
+        """Whether the tokenizer itself splits wherever `unspaced_parts` may, and adds nothing to such a part."""
+        if self.suffix == ".model":
+            return False
+        tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        if splitter is None or any(token.single_word or _AFTER_LETTER.search(f"a{token.content}0") for token in added):
+            return False
+        normalize = str if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str
+
+        def words(*texts: str) -> list[str]:
+            return [word for text in texts for word, _ in splitter.pre_tokenize_str(normalize(text))]
+
+        return words(*unspaced_parts(_UNSPACED_PROBE, 1)) == words(_UNSPACED_PROBE)
+
+
+def unspaced_parts(text: str, length: int) -> Iterator[str]:
+    """Cut a text at the first end of a letter run after every `length` characters."""
+    start = 0
+    while cut := _AFTER_LETTER.search(text, start + length):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
 
 @dataclass(frozen=True)
 class Boundaries:
@@ -116,6 +147,7 @@ class SegmentEncoder:
     """One worker's tokenizer. Of each segment's ids it keeps only a `summary`, such as their number."""
 
     def __init__(self, file: TokenizerFile, summary: Callable[[list[int]], int | bytes]) -> None:
+        self._file = file
         self._encode = file.load()
         self._boundaries = safe_boundaries(self._encode)
         self._token_bytes = file.token_bytes()
@@ -142,6 +174,10 @@ class SegmentEncoder:
         calls = balanced(segments.vocabulary, CALL_BYTES)
         return segments, [summary for call in calls for summary in self._summaries(np.asarray(call).tolist())]
 
+    @cached_property
+    def _splits_unspaced(self) -> bool:
+        return self._file.ends_words_after_letters()
+
     def _summaries(self, segments: list[str]) -> list:
         summaries = list(map(self._remembered.get, segments))
         new = [segment for segment, summary in zip(segments, summaries) if summary is None]
@@ -155,7 +191,11 @@ class SegmentEncoder:
         separators = () if self._token_bytes is None else tuple(self._boundaries.separators.decode())
         inner, outer = [], []
         for segment in segments:
-            (inner if segment.startswith(separators) and not segment[-1].isspace() else outer).append(segment)
+            if len(segment) > LONGEST_UNSPLIT and self._splits_unspaced:
+                parts = unspaced_parts(segment, LONGEST_UNSPLIT)
+                yield segment, [token for part in parts for token in self._encode([part])[0]]
+            else:
+                (inner if segment.startswith(separators) and not segment[-1].isspace() else outer).append(segment)
         ids, *outer_ids = self._encode(["".join(inner), *outer])
         yield from zip(outer, outer_ids)
         if inner:

@@ -13,8 +13,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add `n_tokens`: as many as the tokenizer's own library gives for the whole text, without added special tokens.
 
     Nothing is shuffled. Batches are cut by bytes rather than rows, and texts of any length are split at safe
-    boundaries; only a stretch without white space is encoded in one piece. A null or empty text has no tokens, repeated
-    rows are each counted, an existing `n_tokens` is replaced, and an empty table stays empty.
+    boundaries; only a stretch without any is encoded in one piece. A null or empty text has no tokens, repeated rows
+    are each counted, an existing `n_tokens` is replaced, and an empty table stays empty.
     """
     get_encoder = SegmentEncoder.per_worker(docs.sparkSession, TokenizerFile.read(tokenizer_path), summary=len)
 

@@ -10,14 +10,14 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallymill.llm.encoding import SegmentEncoder, TokenizerFile, safe_boundaries
+from tallymill.llm.encoding import SegmentEncoder, TokenizerFile, safe_boundaries, unspaced_parts
 from tallymill.llm.queries import token_counts
 from tallymill.llm.token_counts import count_tokens
 from tests.llm.corpus import odd_rows
 from tests.support import physical_plan
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
-FRAGMENTS = [*"  \n\n\t\r'sa1.Σé́  　\x85\x1c▁語", "<|endoftext|>", "<s>", "'ll", "the"]
+FRAGMENTS = [*"  \n\n\t\r'sa1.Σé́  　\x85\x1c▁語", "<|endoftext|>", "<s>", "'ll", "the", *",/。か\u3099"]
 
 
 def whole_text_encoder(path):
@@ -27,8 +27,10 @@ def whole_text_encoder(path):
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("longest_unsplit", [1, 1000])
 @pytest.mark.parametrize("name", FILES)
-def test_splitting_never_changes_the_ids(tokenizer_dir, name):
+def test_splitting_never_changes_the_ids(tokenizer_dir, monkeypatch, name, longest_unsplit):
+    monkeypatch.setattr("tallymill.llm.encoding.LONGEST_UNSPLIT", longest_unsplit)
     file, encode = TokenizerFile.read(name), whole_text_encoder(tokenizer_dir / name)
     assert safe_boundaries(file.load()).separators
     encoder = SegmentEncoder(file, summary=list)
@@ -43,6 +45,16 @@ def test_splitting_never_changes_the_ids(tokenizer_dir, name):
     check()
 
 
+def test_unspaced_text_is_split_only_for_tokenizers_that_end_their_words_there(tokenizer_dir):
+    assert list(unspaced_parts("ab,cd1.ef/語。it's", 3)) == ["ab,cd", "1.ef", "/語。it's"]
+    assert [TokenizerFile.read(name).ends_words_after_letters() for name in FILES] == [True, True, False]
+    spanning, prefixing = (tokenizers.Tokenizer.from_file(str(tokenizer_dir / FILES[1])) for _ in range(2))
+    spanning.add_special_tokens(["[unused1]"])
+    prefixing.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=True)
+    for tokenizer in (spanning, prefixing):
+        assert not TokenizerFile(".json", tokenizer.to_str().encode()).ends_words_after_letters()
+
+
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
     assert safe_boundaries(lambda texts: [[len(text)] for text in texts]).separators == b""
 
