@@ -113,7 +113,7 @@ class UpsertTable:
 
     def commit(self, version: int, changes: DataFrame) -> None:
         """Store the result of `as_changes` as a version, unless that version is there already."""
-        write_once(changes.select(*self.initial.columns, "weight", self._part), self._path(_CHANGES, version), ["part"])
+        self._write(_CHANGES, version, changes.select(*self.initial.columns, "weight", self._part))
         if version >= self.compact_after:
             _, pending = self._layout([part for part, _ in self._places(_CHANGES, version=version)])
             backlog = Counter(part for part, _ in pending)
@@ -138,8 +138,12 @@ class UpsertTable:
     def _write_snapshot(self, version: int, rows: DataFrame, parts: Collection[int]) -> None:
         """Each of `parts` gets a row without weight, so that it has a folder even if all its rows are gone."""
         markers = listed_rows(self._spark, [(part, 0) for part in parts], "part long, weight long")
-        placed = stack([as_changes(rows.select(*self.initial.columns, self._part)), markers]).hint("rebalance", "part")
-        write_once(placed.sortWithinPartitions("part", *self.keys), self._path(_SNAPSHOTS, version), ["part"])
+        self._write(_SNAPSHOTS, version, stack([as_changes(rows.select(*self.initial.columns, self._part)), markers]))
+
+    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
+        """Rows are gathered by part, or every task would leave a file in every part. Spark splits a large part."""
+        placed = rows.hint("rebalance", "part").sortWithinPartitions("part", *self.keys)
+        write_once(placed, self._path(kind, version), ["part"])
 
     def _path(self, kind: str, version: int | str) -> str:
         return join_path(self.folder, kind, f"version={version}")

@@ -54,6 +54,14 @@ def test_each_part_is_compacted_on_its_own_and_stays_empty_once_emptied(letters,
     assert texts(table.read()) == ["None 3", "b 20", "c 30"]
 
 
+def test_a_change_set_from_many_tasks_leaves_one_file_in_each_part(spark, tmp_path):
+    rows = spark.range(0, 60, numPartitions=6)
+    table = UpsertTable(str(tmp_path), ["id"], rows.limit(0), F.col("id") % 3)
+    table.commit(1, as_changes(rows))
+    assert len([*tmp_path.glob("changes/version=1/part=*/*.parquet")]) == 3
+    assert texts(table.read()) == texts(rows)
+
+
 def test_prefetched_lookups_see_the_commits_in_between(letters):
     put(letters, 1, [("a", 10)])
     with letters.prefetched(letters.initial.select("key")):
