@@ -25,6 +25,18 @@ def monthly(account, day, months=(7, 8, 9)):
     return postings(*(f"{account}{month}-{day} {account} 2021-{month:02}-{day:02} 9.00 deposit" for month in months))
 
 
+def export(*lines):
+    """Lines of a CSV file that follow its header."""
+    return [("export.csv", number, line) for number, line in enumerate(("header", *lines), 1)]
+
+
+CHANGE_LOG = [
+    (1, "2021-11-02", "update", "solo", "ada", "savings", "7.00"),
+    (2, "2021-11-02", "update", "solo", "ada", "savings", "8.00"),
+    (3, "2021-11-30T23:59:59", "close", "joint", None, None, None),
+    (4, "2021-10-31T23:59:59", "update", "joint", "ada", "savings", "50.00"),
+]
+
 THREE_HOLDERS = {
     "bank_accounts": [*ACCOUNTS, ("joint", "cy", "savings", "200.00"), ("joint", "cy", "savings", "5.00")],
     "bank_customers": [*CUSTOMERS, ("cy", "Cy Fenn", "2019-01-01")],
@@ -187,6 +199,113 @@ EXAMPLES = {
         {"transaction_feed": messages("1 a 2021-10-31 1 fee", "2 a 2021-11-01 1 fee", "3 a 2021-11-04 1 fee")},
         ["2021-11-01 1 1 1 1 1", "2021-11-02 1 1 0 1 1", "2021-11-03 1 0 0 -1 -1"],
     ),
+    "table_row_counts": (
+        {"bank_transactions": [*TRANSACTIONS, TRANSACTIONS[0]], "bank_customers": []},
+        ["accounts 4 4 4 True", "customers 0 0 0 False", "transactions 9 8 8 True"],
+    ),
+    "orphan_keys": (
+        {
+            "bank_accounts": [*ACCOUNTS, ("idle", "ghost", "savings", None), (None, "ghost", None, None)],
+            "bank_customers": [*CUSTOMERS, ("lone", None, None)],
+        },
+        [
+            "customer_without_account lone 1",
+            "unknown_account SOLO 1",
+            "unknown_customer ghost 2",
+            "unused_account idle 1",
+        ],
+    ),
+    "merged_data_keep_unmatched": (
+        {"bank_transactions": [TRANSACTIONS[0], *TRANSACTIONS[5:]]},
+        [
+            "1 solo 2023-01-01 1000.01 deposit ada checking 10.00 Ada Quill 2018-01-01 matched",
+            "7 SOLO 2024-01-02 9000.00 deposit None None None None None no_account",
+            "8 unheld 2024-01-02 9000.00 deposit undated savings 1.00 None None no_customer",
+        ],
+    ),
+    "rank_in_class": (
+        {},
+        [
+            "high 1 1 solo ada 1000.01",
+            "low 1 2 solo ada 499.99",
+            "low 2 3 solo ada -3.00",
+            "medium 1 5 joint ada 1000.00",
+            "medium 2 5 joint bo 1000.00",
+            "medium 3 4 joint ada 500.00",
+            "medium 4 4 joint bo 500.00",
+        ],
+    ),
+    "customer_volume_deciles": ({}, ["ada 2997.00 1 1 2997.00", "bo 1500.00 2 6 4497.00"]),
+    "join_cohort_activity": (
+        {
+            "bank_customers": [*CUSTOMERS, ("idle", "Di Moor", "2019-05-31")],
+            "bank_transactions": postings("1 joint 2019-04-30 1.00 fee", "2 joint 2019-05-01 1.00 fee"),
+        },
+        ["2018-01 15 1 1 1.0", "2018-01 16 1 1 1.0", "2019-05 0 1 2 0.5"],
+    ),
+    "customer_class_migration": (
+        {
+            "bank_transactions": postings(
+                "1 solo 2021-12-31 499.99 fee", "2 joint 2022-01-01 500.00 fee", "3 solo 2022-01-31 1000.01 fee"
+            )
+        },
+        [
+            "2021-12 none low 1",
+            "2022-01 low high 1",
+            "2022-01 none medium 1",
+            "2022-02 high none 1",
+            "2022-02 medium none 1",
+        ],
+    ),
+    "weekly_trend_by_class": (
+        {"bank_transactions": postings("1 solo 2020-01-05 1 x", "2 joint 2021-01-03 2 x", "3 solo 2021-01-04 5 x")},
+        ["low 2020 1 2019-12-30 1 1.00 0 0", "low 2020 53 2020-12-28 2 4.00 0 0", "low 2021 1 2021-01-04 1 5.00 2 1"],
+    ),
+    "flow_subtotals": (
+        {"bank_transactions": postings("1 solo 2021-01-01 5.00 deposit", "2 joint 2021-01-31 3.00 withdrawal")},
+        [
+            f"{account_type} {classification} {month} {figures}"
+            for account_type, figures in (
+                (None, "3 2 5.00 6.00"),
+                ("checking", "1 1 5.00 0.00"),
+                ("savings", "2 2 0.00 6.00"),
+            )
+            for classification in (None, "low")
+            for month in ("2021-01", None)
+        ],
+    ),
+    "csv_reject_report": (
+        {"customers_csv": export('ada,"Quill, Ada",2018-01-01', "bo,Bo", "cy,Cy,2021-11-31,x", " ")},
+        [
+            "customers export.csv 3 too_few_fields bo,Bo",
+            "customers export.csv 4 bad_date cy,Cy,2021-11-31,x",
+            "customers export.csv 4 too_many_fields cy,Cy,2021-11-31,x",
+        ],
+    ),
+    "account_snapshot_diff": (
+        {"accounts_csv": export(*["solo,ada,checking,10"] * 2, "joint,ada,savings,200.00", "new,bo,savings,n/a")},
+        ["joint changed 2 1 200.00 200.00", "new added 0 1 None None", "unheld removed 1 0 1.00 None"],
+    ),
+    "feed_export_reconciliation": (
+        {
+            "transaction_feed": messages(
+                "1 a 2021-10-01 1 fee", "1 a 2021-10-01 2 fee", "2 a 2021-10-01 3 fee", "3 a 2021-10-01 4 fee"
+            ),
+            "transactions_csv": export("1,a,2021-10-01,1,fee", "2,a,2021-10-01,3,FEE", "4,a,2021-10-01,5,fee"),
+        },
+        ["1 differs 2.00 1.00", "3 only_feed 4.00 None", "4 only_export None 5.00"],
+    ),
+    "feed_with_account_as_of": (
+        {
+            "account_changes": CHANGE_LOG,
+            "transaction_feed": messages("1 solo 2021-10-01 1 x", "2 solo 2021-10-01 2 x", "3 joint 2021-10-01 3 x"),
+        },
+        ["1 solo 1.00 None None None None", "2 solo 2.00 2 update savings 8.00", "3 joint 3.00 4 update savings 50.00"],
+    ),
+    "month_end_balance_by_type": (
+        {"account_changes": CHANGE_LOG},
+        ["2021-10 checking 1 10.00", "2021-10 savings 2 51.00", "2021-11 savings 2 9.00"],
+    ),
 }
 
 
