@@ -1,13 +1,14 @@
 """Which feed message and which logged change count."""
 
 from collections.abc import Iterator
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import midnight_utc, month_start, utc_date
 from tallymill.operators.rows import drop_incomplete, last_per_key
-from tallymill.operators.skew import drop_keys
+from tallymill.operators.skew import drop_keys, join_dimension, keep_keys, narrow_keys
 from tallymill.workspace import checkpoint
 
 # Later entries win; the id settles entries of the same instant.
@@ -28,7 +29,30 @@ def latest_messages(feed: DataFrame) -> DataFrame:
 def with_messages(history: DataFrame, feed: DataFrame) -> DataFrame:
     """The transactions as now known: each id's latest message replaces all its stored rows, or is added."""
     latest = checkpoint(latest_messages(feed).select(*history.columns))
-    return drop_keys(history, latest.select("transaction_id")).unionByName(latest)
+    return drop_keys(history, narrow_keys(latest.select("transaction_id"), history)).unionByName(latest)
+
+
+def monthly_versions(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """`with_messages` for all month ends at once, to be read with `known_at`.
+
+    A row holds from the UTC month `known_from` and is replaced in the month `replaced_in`. Null leaves that end open.
+    """
+    key = "transaction_id"
+    arrivals = drop_incomplete(feed).withColumn("known_from", month_start(utc_date("received_at")))
+    latest = last_per_key(arrivals, [key, "known_from"], MESSAGE_ORDER).select(*history.columns, "known_from")
+    next_arrival = F.lead("known_from").over(Window.partitionBy(key).orderBy("known_from"))
+    messages = checkpoint(latest.withColumn("replaced_in", next_arrival))
+    corrections = keep_keys(messages, narrow_keys(messages.select(key), history))
+    first = checkpoint(corrections.groupBy(key).agg(F.min("known_from").alias("replaced_in")))
+    return messages.unionByName(join_dimension(history, first, [key], "left"), allowMissingColumns=True)
+
+
+def known_at(versions: DataFrame, month: date) -> DataFrame:
+    """The transactions among `monthly_versions` that hold at the end of a month."""
+    first_day = month_start(F.lit(month))
+    arrived = F.isnull("known_from") | (F.col("known_from") <= first_day)
+    current = F.isnull("replaced_in") | (F.col("replaced_in") > first_day)
+    return versions.where(arrived & current).drop("known_from", "replaced_in")
 
 
 def monthly_batches(feed: DataFrame) -> Iterator[DataFrame]:

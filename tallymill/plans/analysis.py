@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import month_start, year_month
 from tallymill.functions.money import DEPOSIT, WITHDRAWAL, amount_of, exact_mean, total
 from tallymill.operators.checks import require_columns
-from tallymill.operators.rows import drop_incomplete
+from tallymill.operators.rows import drop_incomplete, stack
 from tallymill.plans.merge import Holders, credit_holders
 from tallymill.sources.tables import BankTables
 from tallymill.workspace import checkpoint
@@ -40,14 +40,18 @@ def average_amounts(rollup: DataFrame) -> DataFrame:
 
 
 class Summary(NamedTuple):
-    """How a summary is computed from a roll-up, and the columns besides the account that it needs kept apart there."""
+    """How a summary is computed from a roll-up, and the columns besides the account that it needs kept apart there.
+
+    One that is `per_account` never adds up different accounts.
+    """
 
     compute: Callable[[DataFrame], DataFrame]
     kept_apart: set[str]
+    per_account: bool = False
 
 
 SUMMARIES = {
-    "total_deposits_withdrawals": Summary(sum_monthly_flows, {"year_month"}),
+    "total_deposits_withdrawals": Summary(sum_monthly_flows, {"year_month"}, per_account=True),
     "total_balance_by_account_type": Summary(sum_balances, {"year_month", "account_type", "balance"}),
     "avg_transaction_per_customer": Summary(average_amounts, {"customer_id"}),
 }
@@ -77,6 +81,17 @@ def analyze_tables(
     return {name: SUMMARIES[name].compute(rollup) for name in names}
 
 
+def analyze_groups(groups: Sequence[tuple[BankTables, Holders]], names: Sequence[str]) -> dict[str, DataFrame]:
+    """The named summaries from the result of `group_by_account`. The roll-up is neither shuffled nor stored."""
+    kept_apart = {column for name in names for column in SUMMARIES[name].kept_apart}
+    rollups = [roll_up(tables, kept_apart, holders) for tables, holders in groups]
+
+    def summarise(summary: Summary) -> DataFrame:
+        return stack(map(summary.compute, rollups)) if summary.per_account else summary.compute(stack(rollups))
+
+    return {name: summarise(SUMMARIES[name]) for name in names}
+
+
 def roll_up(tables: BankTables, kept_apart: Collection[str], holders: Holders | None = None) -> DataFrame:
     """The merged table summed up by account and the `kept_apart` columns.
 

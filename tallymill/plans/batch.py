@@ -3,12 +3,13 @@
 Every report replaces its whole table and the job keeps no other state. After a stop, running it again is all that is
 needed; until then, the tables it had not reached still hold the previous run.
 
-A full run reads the transactions twice and caches nothing: once to sum them up for the three summaries, and once to
-write the classified table, from which the last two reports are then read. Accounts and customers are joined once.
+A full run shuffles the transactions once, into a scratch table by account, and caches nothing. That table gives the
+summaries and the classified table, from which the last two reports are read. Accounts and customers are joined once.
 """
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +19,16 @@ from pyspark.sql.types import DecimalType
 from tallymill.functions.classes import DEFAULT_CUTOFFS, Cutoffs
 from tallymill.operators.checks import require_rows
 from tallymill.operators.rows import dates_to_timestamps, stack, stack_named
-from tallymill.plans.analysis import SUMMARIES, analyze_tables
+from tallymill.plans.analysis import SUMMARIES, analyze_groups, analyze_tables
 from tallymill.plans.enrichment import NO_MERGED_ROWS, classify, enrich_stored, enrich_tables
 from tallymill.plans.journal import Progress
-from tallymill.plans.merge import Holders, account_holders, count_merged_rows, has_merged_rows
+from tallymill.plans.merge import Holders, account_holders, count_merged_rows, group_by_account, has_merged_rows
 from tallymill.schemas import REPORT_SCHEMAS
+from tallymill.sources.buckets import Bucketed
 from tallymill.sources.export import default_format, overwrite_table, protect_inputs, require_export_paths
 from tallymill.sources.filesystem import join_path
 from tallymill.sources.tables import BankTables, DataFolder, load_bank, read_table
-from tallymill.workspace import new_folder
+from tallymill.workspace import new_folder, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +68,7 @@ def run_batch(
     cutoffs: Cutoffs = DEFAULT_CUTOFFS,
     on_written: Callable[[str], None] | None = None,
     journal: str | None = None,
+    transactions: Bucketed | None = None,
 ) -> dict[str, DataFrame]:
     """Load, check and merge the bank tables, overwrite the chosen reports in order, and return them as read back.
 
@@ -73,16 +76,19 @@ def run_batch(
     `on_written` is called with each report's name as soon as its table is complete, for example to notify readers.
     Each stage is logged. With a `journal` folder it is also recorded there, at the cost of counting its rows.
     If no transaction survives the merge, nothing is written: summaries come back empty, and enrichments are an error.
+    `transactions` that the caller has already stored by account take the place of that input path.
     """
+    scratch = ExitStack()
     try:
         if unknown := [name for name in reports if name not in REPORTS]:
             raise ValueError(f"Unknown reports: {unknown}")
         require_export_paths(reports, output_paths)
         table_format, progress = table_format or default_format(spark), Progress(spark, journal)
+        summaries = [name for name in reports if name in SUMMARIES]
         enrichments = [name for name in reports if name not in SUMMARIES]
 
         with progress.stage("load") as stage:
-            tables = load_bank(spark, input_paths)
+            tables = load_bank(spark, input_paths, transactions.rows if transactions else None)
             for name in reports:
                 protect_inputs(spark, filter(None, [*input_paths.values(), journal]), output_paths[name])
             stage.count_rows = lambda: _count_rows(table for _, table in tables.items())
@@ -90,19 +96,23 @@ def run_batch(
         with progress.stage("transform") as stage:
             if not (any_merged := has_merged_rows(tables)):
                 require_rows(tables.items())
-            holders = Holders.of(account_holders(tables)) if "classified_data" in reports else None
+            if by_account := any_merged and bool(summaries) and "classified_data" in reports:
+                groups = group_by_account(tables, scratch.enter_context(scratch_folder(spark, "batch")), transactions)
+            else:
+                groups = [(tables, Holders.of(account_holders(tables)))] if "classified_data" in reports else []
             stage.count_rows = cache(lambda: count_merged_rows(tables))
             merged_rows = stage.count_rows
 
         with progress.stage("analyze") as stage:
-            ready = analyze_tables(tables, [name for name in reports if name in SUMMARIES], holders)
+            ready = analyze_groups(groups, summaries) if by_account else analyze_tables(tables, summaries)
             stage.count_rows = lambda: _count_rows(ready.values())
 
         with progress.stage("enrich") as stage:
             if enrichments and not any_merged:
                 raise ValueError(NO_MERGED_ROWS)
-            if holders:
-                ready["classified_data"] = classify(dates_to_timestamps(holders.merge(tables.transactions)), cutoffs)
+            if groups:
+                merged = stack(holders.merge(group.transactions) for group, holders in groups)
+                ready["classified_data"] = classify(dates_to_timestamps(merged), cutoffs)
             stage.count_rows = lambda: sum(
                 merged_rows() if name in ready else enrich_tables(tables, name, cutoffs).count() for name in enrichments
             )
@@ -123,6 +133,8 @@ def run_batch(
     except Exception:
         log.exception("The batch job failed.")
         raise
+    finally:
+        scratch.close()
 
 
 def _count_rows(tables: Iterable[DataFrame]) -> int:

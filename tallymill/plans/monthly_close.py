@@ -1,17 +1,19 @@
 """The monthly close: an edition of the six reports from the three tables as they were known at a month's end."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import schemas
 from tallymill.functions.dates import midnight_utc, month_start, utc_date
 from tallymill.incremental.accounts import with_changes
-from tallymill.incremental.messages import with_messages
-from tallymill.operators.rows import drop_incomplete, no_rows, stack_named
-from tallymill.operators.skew import drop_keys
+from tallymill.incremental.messages import known_at, monthly_versions
+from tallymill.operators.rows import drop_incomplete, no_rows, stack, stack_named
+from tallymill.operators.skew import KeySpread, drop_keys
 from tallymill.plans.batch import control_totals, report_paths, run_batch
+from tallymill.sources.buckets import Bucketed
 from tallymill.sources.csv_files import parse_archive
 from tallymill.sources.export import protect_inputs, write_once
 from tallymill.sources.filesystem import join_path
@@ -21,16 +23,17 @@ from tallymill.workspace import new_folder, scratch_folder
 _RESULT = "close_month string, output_name string, row_count bigint, control_total decimal(38,6)"
 
 
-def tables_at_month_end(data: DataFolder, month: date) -> BankTables:
-    """The stored tables with all messages, account changes and newly joined customers up to the end of a UTC month."""
-    next_month = F.add_months(month_start(F.lit(month)), 1)
+def _next_month(month: date) -> Column:
+    return F.add_months(month_start(F.lit(month)), 1)
+
+
+def masters_at_month_end(data: DataFolder, month: date) -> dict[str, DataFrame]:
+    """The accounts with all changes, and the customers with all who joined, up to the end of a UTC month."""
+    next_month = _next_month(month)
     exported = drop_incomplete(parse_archive(data.csv_lines("customers"), schemas.CUSTOMERS))
     joined = drop_keys(exported.where(F.col("join_date") < next_month), data.customers().select("customer_id"))
-    return BankTables(
-        with_messages(data.transactions(), data.feed().where(F.col("received_at") < midnight_utc(next_month))),
-        with_changes(data.accounts(), data.account_changes().where(F.col("changed_at") < midnight_utc(next_month))),
-        data.customers().unionByName(joined),
-    )
+    changes = data.account_changes().where(F.col("changed_at") < midnight_utc(next_month))
+    return {"accounts": with_changes(data.accounts(), changes), "customers": data.customers().unionByName(joined)}
 
 
 def close_month(data: DataFolder, month: date, editions: str) -> dict[str, DataFrame]:
@@ -38,13 +41,30 @@ def close_month(data: DataFolder, month: date, editions: str) -> dict[str, DataF
 
     A close depends on no other. It can be repeated after a stop, and gives the same edition whenever it is run.
     """
-    spark, edition = data.spark, join_path(editions, _label(month))
-    protect_inputs(spark, data.paths(), edition)
-    with scratch_folder(spark, "close") as folder:
-        current = DataFolder(spark, folder).bank_paths()
-        for name, table in tables_at_month_end(data, month).items():
+    return close_months(data, [month], editions)[_label(month)]
+
+
+def close_months(data: DataFolder, months: Sequence[date], editions: str) -> dict[str, dict[str, DataFrame]]:
+    """Like `close_month` for each month in turn, by `yyyy-MM`. The transactions are stored once for all of them."""
+    if not months:
+        return {}
+    for month in months:
+        protect_inputs(data.spark, data.paths(), join_path(editions, _label(month)))
+    history = data.transactions()
+    feed = data.feed().where(F.col("received_at") < midnight_utc(_next_month(max(months))))
+    spread = KeySpread.of(stack([history, feed]), ["account_id"])
+    with scratch_folder(data.spark, "versions") as folder:
+        versions = Bucketed.store(monthly_versions(history, feed), spread, folder)
+        return {_label(month): _issue(data, versions, month, editions) for month in months}
+
+
+def _issue(data: DataFolder, versions: Bucketed, month: date, editions: str) -> dict[str, DataFrame]:
+    known = versions.transform(lambda part: known_at(part, month))
+    with scratch_folder(data.spark, "close") as folder:
+        current = DataFolder(data.spark, folder).bank_paths()
+        for name, table in masters_at_month_end(data, month).items():
             write_once(table, current[name])
-        return run_batch(spark, current, report_paths(edition))
+        return run_batch(data.spark, current, report_paths(join_path(editions, _label(month))), transactions=known)
 
 
 def months_to_close(data: DataFolder) -> list[date]:
@@ -61,5 +81,6 @@ def _label(month: date) -> str:
 def monthly_close_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close every month of the feed and the change log, and return the control totals of all editions."""
     data, editions = DataFolder(spark, data_dir), new_folder(spark, "editions")
-    closed = {_label(month): control_totals(close_month(data, month, editions)) for month in months_to_close(data)}
+    issued = close_months(data, months_to_close(data), editions)
+    closed = {label: control_totals(reports) for label, reports in issued.items()}
     return stack_named(closed.items(), "close_month") if closed else no_rows(spark, _RESULT)

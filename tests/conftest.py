@@ -2,11 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallymill.session import build_session, temporary_settings
 from tallymill.workspace import SHARED_FOLDER_SETTING
 from tests.awkward_bank import write_awkward_bank
-from tests.support import FAR_FROM_UTC, NO_BROADCASTS, SMALL_HOT_KEYS
+from tests.support import FAR_FROM_UTC, NO_BROADCASTS, SMALL_HOT_KEYS, SMALL_TASKS, formatted_plan
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +42,26 @@ def small_hot_keys(spark):
         yield
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Let a task hold only 100 rows."""
+    with temporary_settings(spark, SMALL_TASKS):
+        yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Collects the plan of every table that is written."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        plans.append(formatted_plan(rows))
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans
+
+
 @pytest.fixture
 def many_tasks(spark):
     """Keep small data spread over several partitions."""

@@ -1,5 +1,6 @@
 """Building small tables from text, and comparing results with DuckDB."""
 
+import re
 from collections import Counter
 from configparser import ConfigParser
 from datetime import UTC, date, datetime
@@ -12,12 +13,13 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallymill import schemas
-from tallymill.session import MIN_HOT_KEY_ROWS
+from tallymill.session import MIN_HOT_KEY_ROWS, ROWS_PER_TASK
 from tallymill.sources.tables import BankTables
 from tallymill.sql_definitions import sql_of, with_shared_relations
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_HOT_KEYS = {MIN_HOT_KEY_ROWS.key: "100"}
+SMALL_TASKS = {ROWS_PER_TASK.key: "100"}
 FAR_FROM_UTC = {"spark.sql.session.timeZone": "America/Los_Angeles"}
 
 _FROM_TEXT = {
@@ -122,3 +124,18 @@ def area_under_roc(scores, labels):
 
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def formatted_plan(result):
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def shuffled_columns(*plans):
+    """The set of columns that each shuffle in some formatted plans carries."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "\n".join(plans))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def chosen_task_counts(plan):
+    """The number of tasks after each shuffle by key that does not leave it to the session."""
+    return [int(tasks) for tasks in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)]
