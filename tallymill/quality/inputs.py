@@ -4,11 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from tallymill.functions.text import names_where
-from tallymill.operators.rows import drop_incomplete, is_complete, stack_named
+from tallymill.operators.folding import count_copies
+from tallymill.operators.rows import drop_incomplete, is_complete, stack, stack_named
 from tallymill.schemas import BANK_SCHEMAS
+from tallymill.session import ROWS_PER_TASK
 from tallymill.sources.export import overwrite_table, protect_inputs, require_export_paths
 from tallymill.sources.tables import BankTables, DataFolder, load_bank, read_table, require_stored_columns
 from tallymill.workspace import new_folder
@@ -30,23 +31,40 @@ def count_rows(table: DataFrame) -> DataFrame:
     )
 
 
+def _many_valued(table: DataFrame) -> list[str]:
+    """The columns that seem to have more distinct values than one task should hold. This only steers the plan."""
+    limit = ROWS_PER_TASK.value(table.sparkSession)
+    if table.count() <= limit:
+        return []
+    estimates = table.agg(*(F.approx_count_distinct(name) for name in table.columns)).first()
+    return [name for name, estimate in zip(table.columns, estimates) if estimate > limit]
+
+
 def profile_columns(table: DataFrame) -> DataFrame:
-    """Per column: nulls, exact distinct values, range and most frequent value, from one scan.
+    """Per column: nulls, exact distinct values, range and most frequent value.
 
+    Columns with few values are counted together in one scan, and each of the others in tasks of bounded size.
     Values travel in one slot per data type, so that they compare in their own order and become text only at the end.
     """
     slots = {f"slot_{i}": kind for i, kind in enumerate(dict.fromkeys(field.dataType for field in table.schema))}
 
-    def cell(name: str, kind: DataType) -> Column:
-        values = (F.col(name) if kind == slot_kind else F.lit(None).cast(slot_kind) for slot_kind in slots.values())
+    def cell(name: str, content: Column) -> Column:
+        values = (content if table.schema[name].dataType == kind else F.lit(None).cast(kind) for kind in slots.values())
         return F.struct(F.lit(name).alias("column_name"), *(value.alias(slot) for slot, value in zip(slots, values)))
 
     def as_text(value: Column) -> Column:
         return F.coalesce(*(value[slot].cast("string") for slot in slots))
 
-    cells = table.select(F.inline(F.array(*(cell(field.name, field.dataType) for field in table.schema))))
+    def count_alone(name: str) -> DataFrame:
+        counted = count_copies(table.select(F.col(name).alias("value")))
+        return counted.select(cell(name, F.col("value")).alias("cell"), "count").select("cell.*", "count")
+
+    many_valued = _many_valued(table)
+    counted = [count_alone(name) for name in many_valued]
+    if cells := [cell(name, F.col(name)) for name in table.columns if name not in many_valued]:
+        counted.append(table.select(F.inline(F.array(*cells))).groupBy("column_name", *slots).count())
     every_column = table.sparkSession.range(1).select(F.explode(F.lit(table.columns)).alias("column_name"))
-    counts = cells.groupBy("column_name", *slots).count().unionByName(every_column, allowMissingColumns=True)
+    counts = stack([*counted, every_column])
 
     has_value = F.greatest(F.lit(False), *(F.isnotnull(slot) for slot in slots))
     value = F.when(has_value, F.struct(*slots))
