@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import day_in_month, month_label, month_number, year_month
 from tallymill.functions.money import flow_totals, or_zero, signed_amount
+from tallymill.operators.folding import fold_groups
 from tallymill.operators.ordered import OrderedGroups
 from tallymill.operators.rows import drop_incomplete, stack
+from tallymill.operators.skew import KeySpread
 from tallymill.periods import PERIOD_END, PERIOD_START
 from tallymill.schemas import MONEY_TOTAL
 from tallymill.sources.tables import DataFolder
@@ -72,10 +74,11 @@ def _balance_spells(transactions: DataFrame, accounts: DataFrame, first_day: dat
         .where((F.col("day") > first_day) & (F.col("day") <= last_day))
     )
     openings = drop_incomplete(accounts).select("account_id", F.lit(first_day).alias("day"), "balance")
-    days = (
-        stack([movements, openings])
-        .groupBy("account_id", "day")
-        .agg(F.sum("net").alias("net"), F.max("balance").alias("stated"))
+    days = fold_groups(
+        stack([movements, openings.withColumnRenamed("balance", "stated")]),
+        ["account_id", "day"],
+        [F.sum("net").alias("net"), F.max("stated").alias("stated")],
+        KeySpread.of(stack(table.select("account_id") for table in (transactions, accounts)), ["account_id"]),
     )
     backwards = Window.partitionBy("account_id").orderBy(F.desc("day"))
     stated = F.max("stated").over(backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
