@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tallymill.operators.rows import last_per_key, listed_rows, no_rows, stack
-from tallymill.operators.skew import drop_keys, join_dimension, keep_keys
+from tallymill.operators.skew import drop_keys, join_dimension, keep_keys, narrow_keys
 from tallymill.schemas import concat_schemas, schema_of
 from tallymill.sources.export import SUCCESS_MARKER, write_once
 from tallymill.sources.filesystem import glob, join_path
@@ -71,7 +71,8 @@ class UpsertTable:
         rows = self._snapshot_rows(snapshots, parts)
         if pending:
             changes, has_changes = self._read(_CHANGES, pending), F.col("part").isin(*dict(pending))
-            kept = drop_keys(rows.where(has_changes), changes.select(*self.keys))
+            touched = rows.where(has_changes)
+            kept = drop_keys(touched, narrow_keys(changes.select(*self.keys), touched))
             newest = last_per_key(changes, self.keys, ["version", "weight"]).where(F.col("weight") > 0)
             rows = stack([rows.where(~has_changes), kept, newest])
         return rows.select(*self.initial.columns)
@@ -84,10 +85,10 @@ class UpsertTable:
         if self._prefetched:
             rows, version = self._prefetched
             later = [self.change_set(other) for other in self._versions(_CHANGES) if other > version]
-            return self._net(keep_keys(stack([rows, *later]), wanted))
+            return self._net_of(stack([rows, *later]), wanted)
         key = F.col(self.keys[0])
         [(parts, least, greatest)] = wanted.agg(F.collect_set(self._part), F.min(key), F.max(key)).collect()
-        return self._net(keep_keys(self._ledger(parts).where(key.between(least, greatest)), wanted))
+        return self._net_of(self._ledger(parts).where(key.between(least, greatest)), wanted)
 
     def lookup_near(self, probes: DataFrame, matches: Column, within: Column) -> DataFrame:
         """Like `lookup`, for the rows that meet `matches` when joined to `probes`, which is unique in the first key.
@@ -184,5 +185,8 @@ class UpsertTable:
         snapshots, pending = self._layout(parts)
         return stack([self._snapshot_rows(snapshots, parts), self._read(_CHANGES, pending)])
 
+    def _net_of(self, ledger: DataFrame, wanted: DataFrame) -> DataFrame:
+        return self._net(keep_keys(ledger, narrow_keys(wanted, ledger)))
+
     def _net(self, ledger: DataFrame) -> DataFrame:
         return ledger.groupBy(*self.initial.columns).agg(F.sum("weight").alias("weight")).where(F.col("weight") > 0)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tallymill import schemas
 from tallymill.incremental import accounts, backfill, totals, transactions
+from tallymill.session import BROADCAST_LIMIT_BYTES, temporary_settings
 from tallymill.sources import upsert_table
 from tallymill.sources.tables import DataFolder, read_table
 from tallymill.sources.upsert_table import UpsertTable, as_changes
 from tests.small_bank import ACCOUNTS, CUSTOMERS
-from tests.support import assert_result_of, bank, file_stamps, frame, texts
+from tests.support import assert_result_of, bank, file_stamps, frame, physical_plan, texts
 
 
 @pytest.fixture
@@ -71,6 +72,19 @@ def test_prefetched_lookups_see_the_commits_in_between(letters):
     assert texts(letters.change_set(4)) == ["b 3 -1", "b 4 1"]
 
 
+def test_stored_rows_are_not_shuffled_for_a_large_batch_of_mostly_new_keys(spark, letters):
+    batch = [("a", 10), *((f"new{number}", 0) for number in range(50))]
+    letters.create()
+    with temporary_settings(spark, {BROADCAST_LIMIT_BYTES.key: "200", "spark.sql.autoBroadcastJoinThreshold": "0"}):
+        found = letters.lookup(spark.createDataFrame(batch, letters.initial.schema).select("key"))
+        put(letters, 1, batch)
+        current = letters.read()
+        for plan in map(physical_plan, (found, current)):
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert texts(found) == ["a 1 1"]
+    assert texts(current.where("value > 0")) == ["None 3", "a 10", "b 2", "b 2"] and current.count() == 54
+
+
 def test_a_version_counts_only_when_complete_and_is_then_never_rewritten(letters, tmp_path):
     unfinished = tmp_path / "changes" / "version=1"
     unfinished.mkdir(parents=True)
