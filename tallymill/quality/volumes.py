@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import floor_divide
+from tallymill.operators.folding import count_copies
 from tallymill.operators.rows import every_day, stack
 from tallymill.periods import PERIOD_END, PERIOD_START
 from tallymill.sources.tables import DataFolder
@@ -31,12 +32,12 @@ def compare_daily_volumes(
     in_period = transactions.where(F.col("transaction_date").between(first_day, last_day))
     calendar = every_day(transactions.sparkSession, first_day, last_day, "transaction_date")
     days = (
-        stack([in_period.select("transaction_date", "transaction_id", F.lit(True).alias("posted")), calendar])
+        stack([count_copies(in_period.select("transaction_date", "transaction_id")), calendar])
         .groupBy("transaction_date")
         .agg(
-            F.count("posted").alias("row_count"),
-            F.count("transaction_id").alias("with_id"),
-            F.count_distinct("transaction_id").alias("distinct_ids"),
+            F.zeroifnull(F.sum("count")).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(F.isnotnull("transaction_id"), F.col("count")))).alias("with_id"),
+            F.count("transaction_id").alias("distinct_ids"),
         )
     )
 
