@@ -29,6 +29,21 @@ def test_only_crowded_months_are_brought_within_their_allowance(spark, table):
     assert len(file_stamps(table, "*.parquet")) == 3
 
 
+def test_loading_and_compacting_keep_a_file_open_per_month_instead_of_sorting(spark, table, monkeypatch):
+    setting, open_files, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        if path == table:
+            open_files.append(int(spark.conf.get(setting)))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    append_by_month(frame(spark, schemas.TRANSACTIONS, LOAD), table)
+    compact_months(spark, table)
+    assert len(open_files) == 2 and min(open_files) > len(data_files(spark, table))
+    assert spark.conf.get(setting) == "0" and read_table(spark, table, SCHEMA).count() == 2 * len(LOAD) + 1
+
+
 def test_a_stop_while_a_month_is_replaced_loses_nothing(spark, table, monkeypatch):
     rows, write = texts(read_table(spark, table, SCHEMA)), DataFrameWriter.parquet
 
