@@ -10,7 +10,7 @@ from tallymill.functions.classes import DEFAULT_CUTOFFS, HIGH, Cutoffs
 from tallymill.functions.money import total
 from tallymill.incremental.messages import latest_messages
 from tallymill.operators.rows import stack
-from tallymill.operators.skew import keep_keys
+from tallymill.operators.skew import keep_keys, narrow_keys
 from tallymill.plans.enrichment import classify
 from tallymill.plans.merge import merge_tables
 from tallymill.sources.export import append_table, write_once
@@ -25,7 +25,7 @@ def _classified(tables: BankTables, cutoffs: Cutoffs, from_feed: bool) -> DataFr
 def _unseen(messages: DataFrame, *stores: DataFrame) -> DataFrame:
     """The messages whose id is in none of the stores. Those are narrowed to the messages' ids before any shuffle."""
     stored_ids = stack(store.select("transaction_id") for store in stores)
-    seen = keep_keys(stored_ids, messages.select("transaction_id"))
+    seen = keep_keys(stored_ids, narrow_keys(messages.select("transaction_id"), stored_ids))
     return messages.join(seen.distinct(), "transaction_id", "left_anti")
 
 
@@ -36,7 +36,8 @@ def backfill_months(tables: BankTables, feed: DataFrame, path: str, cutoffs: Cut
     left out, which makes a second run change nothing. `from_feed` marks the added rows.
     """
     history = _classified(tables, cutoffs, from_feed=False)
-    write_once(history, path, partition_by=["year_month"])
+    # Each writer sorts its rows by month. Rebalancing cuts them into pieces of Spark's advisory size beforehand.
+    write_once(history.hint("rebalance", "year_month"), path, partition_by=["year_month"])
     stored = read_table(history.sparkSession, path, history.schema)
 
     messages = checkpoint(latest_messages(feed).select(*schemas.TRANSACTIONS.names))
