@@ -27,7 +27,7 @@ from tallymill.schemas import REPORT_SCHEMAS
 from tallymill.sources.buckets import Bucketed
 from tallymill.sources.export import default_format, overwrite_table, protect_inputs, require_export_paths
 from tallymill.sources.filesystem import join_path
-from tallymill.sources.tables import BankTables, DataFolder, load_bank, read_table
+from tallymill.sources.tables import BankTables, DataFolder, TablePaths, input_parts, load_bank, read_table
 from tallymill.workspace import new_folder, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ def load_reports(
 
 def run_batch(
     spark: SparkSession,
-    input_paths: Mapping[str, str],
+    input_paths: TablePaths,
     output_paths: Mapping[str, str],
     table_format: str | None = None,
     *,
@@ -72,6 +72,7 @@ def run_batch(
 ) -> dict[str, DataFrame]:
     """Load, check and merge the bank tables, overwrite the chosen reports in order, and return them as read back.
 
+    An input that lies in several places, such as a history and later deliveries, can be given as a list of paths.
     Unless a format is named, reports are Delta tables where the session can write them and Parquet elsewhere.
     `on_written` is called with each report's name as soon as its table is complete, for example to notify readers.
     Each stage is logged. With a `journal` folder it is also recorded there, at the cost of counting its rows.
@@ -89,8 +90,9 @@ def run_batch(
 
         with progress.stage("load") as stage:
             tables = load_bank(spark, input_paths, transactions.rows if transactions else None)
+            sources = [part for name in input_paths if input_paths[name] for part in input_parts(input_paths, name)]
             for name in reports:
-                protect_inputs(spark, filter(None, [*input_paths.values(), journal]), output_paths[name])
+                protect_inputs(spark, filter(None, [*sources, journal]), output_paths[name])
             stage.count_rows = lambda: _count_rows(table for _, table in tables.items())
 
         with progress.stage("transform") as stage:

@@ -9,15 +9,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallymill.functions.classes import Cutoffs
-from tallymill.plans.analysis import SUMMARIES, analyze
+from tallymill.plans.analysis import SUMMARIES, analyze, analyze_groups
 from tallymill.plans.batch import REPORTS, control_totals, load_reports, report_paths, run_batch
 from tallymill.plans.consistency import check_reports
 from tallymill.plans.enrichment import enrich, enrich_tables
 from tallymill.plans.journal import read_journal
-from tallymill.plans.merge import has_merged_rows, merge_tables
-from tallymill.sources.tables import BankTables, DataFolder
+from tallymill.plans.merge import group_by_account, has_merged_rows, merge_tables
+from tallymill.sources.tables import BankTables, DataFolder, load_bank
 from tests.small_bank import ACCOUNTS, CUSTOMERS, TABLES, TRANSACTIONS
-from tests.support import bank, file_stamps, physical_plan, texts, write_data_folder
+from tests.support import bank, file_stamps, formatted_plan, physical_plan, shuffled_columns, texts, write_data_folder
 
 MERGED_COLUMNS = (
     "customer_id:string,account_id:string,transaction_id:string,transaction_date:timestamp,amount:decimal(18,2),"
@@ -175,6 +175,56 @@ def test_chosen_reports_are_written_without_the_others(spark, stored, outputs, t
     assert sorted(path.name for path in tmp_path.iterdir()) == chosen
 
 
+def many_accounts(crowd=0):
+    """Tables of 400 accounts with two transactions and one holder each. The first has a `crowd` of further holders."""
+    holdings = [(number, number) for number in range(400)] + [(0, number + 1) for number in range(crowd)]
+    return {
+        "bank_transactions": [(f"{n}", f"a{n % 400}", "2020-01-01", f"{2 * n}", "deposit") for n in range(800)],
+        "bank_accounts": [(f"a{account}", f"c{customer}", "checking", "1.00") for account, customer in holdings],
+        "bank_customers": [(f"c{number}", f"name{number}", "2019-01-01") for number in range(400)],
+    }
+
+
+@pytest.mark.usefixtures("no_broadcasts", "small_tasks")
+def test_transactions_are_shuffled_once_with_more_buckets_than_partitions(spark, stored, outputs, written_plans):
+    rows = many_accounts()
+    # Incomplete rows count towards the number of buckets, which so differs from the tasks that the rest would need.
+    rows["bank_transactions"] += [("0", "a0", "2020-01-01", None, "deposit")] * 200
+    reports = run_batch(spark, stored(**rows), outputs)
+    assert "classified_data 800 639200.000000" in texts(control_totals(reports))
+    unclassified = [columns for columns in shuffled_columns(*written_plans) if "classification" not in columns]
+    assert sum("transaction_id" in columns for columns in unclassified) == 1
+
+
+@pytest.mark.usefixtures("no_broadcasts", "small_tasks", "small_hot_keys")
+def test_an_account_with_very_many_holders_is_spread_without_moving_the_others(spark, stored, outputs, tmp_path):
+    inputs = stored(**many_accounts(crowd=300))
+    tables = load_bank(spark, inputs)
+    groups = group_by_account(tables, str(tmp_path / "groups"))
+    merged = [holders.merge(group.transactions) for group, holders in groups]
+    flows = analyze_groups(groups[:1], ["total_deposits_withdrawals"])["total_deposits_withdrawals"]
+    assert not shuffled_columns(formatted_plan(merged[0]), formatted_plan(flows))
+    assert [rows.count() for rows in merged] == [798, 602]
+    assert any("_share" in columns for columns in shuffled_columns(formatted_plan(merged[1])))
+    whole = merge_tables(tables)
+    expected = analyze(whole) | enrich(whole)
+    for name, rows in run_batch(spark, inputs, outputs).items():
+        assert texts(rows) == texts(expected[name])
+
+
+def test_an_input_in_parts_is_read_whole_and_every_part_is_checked(spark, stored, outputs, tmp_path):
+    parts = [stored(bank_transactions=rows)["transactions"] for rows in (TRANSACTIONS[:2], TRANSACTIONS[2:])]
+    inputs = stored() | {"transactions": parts}
+    assert_reports(run_batch(spark, inputs, outputs))
+    with pytest.raises(ValueError, match="would overwrite the input"):
+        run_batch(spark, inputs, outputs | {"classified_data": parts[1]})
+    with pytest.raises(FileNotFoundError, match="File not found: .*nowhere"):
+        run_batch(spark, inputs | {"transactions": [*parts, str(tmp_path / "nowhere")]}, outputs)
+    for unnamed in ([], [*parts, ""]):
+        with pytest.raises(ValueError, match='Data path for "transactions" is not specified.'):
+            run_batch(spark, inputs | {"transactions": unnamed}, outputs)
+
+
 def test_a_stopped_run_leaves_every_table_readable_and_a_restart_completes_it(spark, stored, outputs):
     def stop(name):
         if name == "avg_transaction_per_customer":
