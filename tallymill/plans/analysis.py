Stop rescanning the stored transactions in every monthly close

Symptom: monthly_close_run read all stored transactions five times per close, where only the classified table needs them.
Evidence: each of the three summaries summed them by account and month anew, and the test for an empty merge fell back to a full join because rows sorted by account began with a stray id.
Fix: store the monthly sums once in the same buckets, for all summaries and all closes, and probe from the customers' side before falling back to the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3917 -> 3783 s, shuffle 3.90 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 20.07 -> 11.46 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 571 -> 571 MB; at 6 GB of input CPU 22853 -> 13917 s, shuffle 26.60 -> 25.31 GB, spill 0.00 -> 0.00 GB, read 122.58 -> 69.92 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 4660 -> 2354 s, shuffle 3.61 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 19.52 -> 11.20 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 571 -> 571 MB.

@@ -11,11 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import month_start, year_month
 from tallymill.functions.money import DEPOSIT, WITHDRAWAL, amount_of, exact_mean, total
 from tallymill.operators.checks import require_columns
-from tallymill.operators.rows import drop_incomplete, stack
-from tallymill.plans.merge import Holders, credit_holders
+from tallymill.operators.rows import stack
+from tallymill.plans.merge import ACTIVITY_SUMS, AccountGroup, Holders, credit_holders, sum_activity
 from tallymill.sources.tables import BankTables
 from tallymill.workspace import checkpoint
 
@@ -81,10 +80,10 @@ def analyze_tables(
     return {name: SUMMARIES[name].compute(rollup) for name in names}
 
 
-def analyze_groups(groups: Sequence[tuple[BankTables, Holders]], names: Sequence[str]) -> dict[str, DataFrame]:
-    """The named summaries from the result of `group_by_account`. The roll-up is neither shuffled nor stored."""
+def analyze_groups(groups: Sequence[tuple[AccountGroup, Holders]], names: Sequence[str]) -> dict[str, DataFrame]:
+    """The named summaries from the result of `group_by_account`. They read its monthly sums, and no transaction."""
     kept_apart = {column for name in names for column in SUMMARIES[name].kept_apart}
-    rollups = [roll_up(tables, kept_apart, holders) for tables, holders in groups]
+    rollups = [roll_up(group, kept_apart, holders, group.activity) for group, holders in groups]
 
     def summarise(summary: Summary) -> DataFrame:
         return stack(map(summary.compute, rollups)) if summary.per_account else summary.compute(stack(rollups))
@@ -92,26 +91,17 @@ def analyze_groups(groups: Sequence[tuple[BankTables, Holders]], names: Sequence
     return {name: summarise(SUMMARIES[name]) for name in names}
 
 
-def roll_up(tables: BankTables, kept_apart: Collection[str], holders: Holders | None = None) -> DataFrame:
+def roll_up(
+    tables: BankTables, kept_apart: Collection[str], holders: Holders | None = None, activity: DataFrame | None = None
+) -> DataFrame:
     """The merged table summed up by account and the `kept_apart` columns.
 
     Transactions are summed before they meet their holders, so neither a busy account nor one with many holders weighs
-    on the join.
+    on the join. Pass their `activity` if they have been summed already.
     """
-    month = month_start("transaction_date") if "year_month" in kept_apart else F.lit(None).cast("date")
-    sums = {
-        "rows": F.count("*"),
-        "amount": F.sum("amount"),
-        "deposits": F.sum(amount_of(DEPOSIT)),
-        "withdrawals": F.sum(amount_of(WITHDRAWAL)),
-    }
-    activity = (
-        drop_incomplete(tables.transactions)
-        .groupBy("account_id", month.alias("month"))
-        .agg(*(value.alias(name) for name, value in sums.items()))
-        .select("account_id", year_month("month").alias("year_month"), *sums)
-    )
+    if activity is None:
+        activity = sum_activity(tables.transactions, monthly="year_month" in kept_apart)
     details = sorted(set(kept_apart) - {"year_month"})
     credited = holders.credit(activity, *details) if holders else credit_holders(activity, tables, *details)
-    rollup = credited.withColumns({name: F.col(name) * F.col("copies") for name in sums}).drop("copies")
+    rollup = credited.withColumns({name: F.col(name) * F.col("copies") for name in ACTIVITY_SUMS}).drop("copies")
     return rollup.withColumn("balance", F.col("balance") * F.col("rows")) if "balance" in kept_apart else rollup

@@ -3,8 +3,9 @@
 Every report replaces its whole table and the job keeps no other state. After a stop, running it again is all that is
 needed; until then, the tables it had not reached still hold the previous run.
 
-A full run shuffles the transactions once, into a scratch table by account, and caches nothing. That table gives the
-summaries and the classified table, from which the last two reports are read. Accounts and customers are joined once.
+A full run shuffles the transactions once, into a scratch table by account, and caches nothing. That table is read once
+for the monthly sums that all summaries share, and once for the classified table, from which the last two reports are
+read. Accounts and customers are joined once.
 """
 
 import logging
@@ -69,6 +70,7 @@ def run_batch(
     on_written: Callable[[str], None] | None = None,
     journal: str | None = None,
     transactions: Bucketed | None = None,
+    activity: Bucketed | None = None,
 ) -> dict[str, DataFrame]:
     """Load, check and merge the bank tables, overwrite the chosen reports in order, and return them as read back.
 
@@ -77,7 +79,8 @@ def run_batch(
     `on_written` is called with each report's name as soon as its table is complete, for example to notify readers.
     Each stage is logged. With a `journal` folder it is also recorded there, at the cost of counting its rows.
     If no transaction survives the merge, nothing is written: summaries come back empty, and enrichments are an error.
-    `transactions` that the caller has already stored by account take the place of that input path.
+    `transactions` that the caller has already stored by account take the place of that input path. If their
+    monthly sums are stored alike, pass those too as `activity`.
     """
     scratch = ExitStack()
     try:
@@ -99,7 +102,8 @@ def run_batch(
             if not (any_merged := has_merged_rows(tables)):
                 require_rows(tables.items())
             if by_account := any_merged and bool(summaries) and "classified_data" in reports:
-                groups = group_by_account(tables, scratch.enter_context(scratch_folder(spark, "batch")), transactions)
+                folder = scratch.enter_context(scratch_folder(spark, "batch"))
+                groups = group_by_account(tables, folder, transactions, activity)
             else:
                 groups = [(tables, Holders.of(account_holders(tables)))] if "classified_data" in reports else []
             stage.count_rows = cache(lambda: count_merged_rows(tables))

@@ -12,10 +12,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import month_number, year_month
-from tallymill.functions.money import or_zero
+from tallymill.functions.dates import month_number, month_start, year_month
+from tallymill.functions.money import DEPOSIT, WITHDRAWAL, amount_of, or_zero
 from tallymill.operators.checks import require_rows
-from tallymill.operators.rows import dates_to_timestamps, drop_incomplete, first_per_key
+from tallymill.operators.rows import dates_to_timestamps, drop_incomplete, first_per_key, is_complete
 from tallymill.operators.skew import FAN_OUT_FINENESS, KeySpread, find_hot_keys, fits_broadcast, salted_join
 from tallymill.sources.buckets import Bucketed
 from tallymill.sources.filesystem import join_path
@@ -23,6 +23,7 @@ from tallymill.sources.tables import BankTables, DataFolder
 from tallymill.workspace import checkpoint
 
 HOLDER_DETAILS = ("account_type", "balance", "customer_name", "join_date")
+ACTIVITY_SUMS = ("rows", "amount", "deposits", "withdrawals")
 
 _PROBE_ROWS = 20
 
@@ -86,27 +87,58 @@ class Holders:
         return salted_join(copies, summary, ["account_id"], sample_from=self.rows)
 
 
+def sum_activity(transactions: DataFrame, *labels: str, monthly: bool = True) -> DataFrame:
+    """The `ACTIVITY_SUMS` of complete transactions per account and `year_month`, which is null unless `monthly`.
+
+    `labels` name further columns to keep apart. A null in one of those does not make a transaction incomplete.
+    """
+    month = month_start("transaction_date") if monthly else F.lit(None).cast("date")
+    return (
+        transactions.where(is_complete(column for column in transactions.columns if column not in labels))
+        .groupBy("account_id", month.alias("month"), *labels)
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum("amount").alias("amount"),
+            F.sum(amount_of(DEPOSIT)).alias("deposits"),
+            F.sum(amount_of(WITHDRAWAL)).alias("withdrawals"),
+        )
+        .select("account_id", year_month("month").alias("year_month"), *labels, *ACTIVITY_SUMS)
+    )
+
+
+@dataclass(frozen=True, kw_only=True)
+class AccountGroup(BankTables):
+    """A bank with the transactions of only some accounts, and their `activity` as `sum_activity` gives it."""
+
+    activity: DataFrame
+
+
 def group_by_account(
-    tables: BankTables, folder: str, transactions: Bucketed | None = None
-) -> list[tuple[BankTables, Holders]]:
-    """Store transactions and holders alike by account below `folder`, as groups that share no account.
+    tables: BankTables, folder: str, transactions: Bucketed | None = None, activity: Bucketed | None = None
+) -> list[tuple[AccountGroup, Holders]]:
+    """Store transactions, monthly sums and holders alike by account below `folder`, as groups that share no account.
 
     The first group, of ordinary accounts, can then be summed up and merged without a shuffle. Accounts with very many
-    transactions or very many holders form groups of their own. Pass `transactions` that are stored already.
+    transactions or very many holders form groups of their own. Pass `transactions` that are stored already, and with
+    them their `activity` if that is stored too.
     """
     if transactions is None:
         spread = KeySpread.of(tables.transactions, ["account_id"])
         transactions = Bucketed.store(drop_incomplete(tables.transactions), spread, join_path(folder, "transactions"))
+    if activity is None:
+        activity = transactions.transform(sum_activity).save(join_path(folder, "activity"))
     holders = Bucketed.store(checkpoint(account_holders(tables)), transactions.spread, join_path(folder, "holders"))
-    stored, *busy = zip(transactions.parts, holders.parts, strict=True)
+    stored, *busy = zip(transactions.parts, activity.parts, holders.parts, strict=True)
     by_holders = replace(holders.spread, hot=find_hot_keys(holders.parts[0], ["account_id"], FAN_OUT_FINENESS))
-    (ordinary, crowded), (ordinary_holders, crowded_holders) = map(by_holders.split, stored)
-    groups = [(ordinary, Holders(ordinary_holders, fits_broadcast(ordinary_holders), in_buckets=True))]
-    groups += [(part, Holders(held, fits_broadcast(held))) for part, held in busy]
+    (ordinary, ordinary_sums, ordinary_holders), (crowded, crowded_sums, crowded_holders) = zip(
+        *map(by_holders.split, stored), strict=True
+    )
+    groups = [(ordinary, ordinary_sums, Holders(ordinary_holders, fits_broadcast(ordinary_holders), in_buckets=True))]
+    groups += [(part, sums, Holders(held, fits_broadcast(held))) for part, sums, held in busy]
     if crowded is not None:
         # A broadcast would leave all merged rows of such an account to the one task that reads its bucket.
-        groups.append((crowded, Holders(crowded_holders, is_small=False)))
-    return [(replace(tables, transactions=part), held) for part, held in groups]
+        groups.append((crowded, crowded_sums, Holders(crowded_holders, is_small=False)))
+    return [(AccountGroup(part, tables.accounts, tables.customers, activity=sums), held) for part, sums, held in groups]
 
 
 def join_holders(transactions: DataFrame, holders: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
@@ -138,6 +170,9 @@ def has_merged_rows(tables: BankTables) -> bool:
 
     if not follow(follow(transactions, "account_id", accounts), "customer_id", customers).isEmpty():
         return True
+    # Transactions that are sorted by account begin with only one or two ids, which may well be stray ones.
+    if not follow(follow(customers, "customer_id", accounts), "account_id", transactions).isEmpty():
+        return True
     used = transactions.select("account_id").distinct()
     return not holder_copies(tables).join(used, "account_id", "left_semi").isEmpty()
 

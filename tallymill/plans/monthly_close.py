@@ -13,6 +13,7 @@ from tallymill.incremental.messages import known_at, monthly_versions
 from tallymill.operators.rows import drop_incomplete, no_rows, stack, stack_named
 from tallymill.operators.skew import KeySpread, drop_keys
 from tallymill.plans.batch import control_totals, report_paths, run_batch
+from tallymill.plans.merge import sum_activity
 from tallymill.sources.buckets import Bucketed
 from tallymill.sources.csv_files import parse_archive
 from tallymill.sources.export import protect_inputs, write_once
@@ -45,7 +46,7 @@ def close_month(data: DataFolder, month: date, editions: str) -> dict[str, DataF
 
 
 def close_months(data: DataFolder, months: Sequence[date], editions: str) -> dict[str, dict[str, DataFrame]]:
-    """Like `close_month` for each month in turn, by `yyyy-MM`. The transactions are stored once for all of them."""
+    """Like `close_month` for each month in turn, by `yyyy-MM`. Transactions are stored and summed once for all."""
     if not months:
         return {}
     for month in months:
@@ -55,16 +56,21 @@ def close_months(data: DataFolder, months: Sequence[date], editions: str) -> dic
     spread = KeySpread.of(stack([history, feed]), ["account_id"])
     with scratch_folder(data.spark, "versions") as folder:
         versions = Bucketed.store(monthly_versions(history, feed), spread, folder)
-        return {_label(month): _issue(data, versions, month, editions) for month in months}
+        sums = versions.transform(lambda part: sum_activity(part, "known_from", "replaced_in"))
+        activity = sums.save(join_path(folder, "activity"))
+        return {_label(month): _issue(data, versions, activity, month, editions) for month in months}
 
 
-def _issue(data: DataFolder, versions: Bucketed, month: date, editions: str) -> dict[str, DataFrame]:
-    known = versions.transform(lambda part: known_at(part, month))
+def _issue(
+    data: DataFolder, versions: Bucketed, activity: Bucketed, month: date, editions: str
+) -> dict[str, DataFrame]:
+    known, known_activity = (table.transform(lambda part: known_at(part, month)) for table in (versions, activity))
     with scratch_folder(data.spark, "close") as folder:
         current = DataFolder(data.spark, folder).bank_paths()
         for name, table in masters_at_month_end(data, month).items():
             write_once(table, current[name])
-        return run_batch(data.spark, current, report_paths(join_path(editions, _label(month))), transactions=known)
+        outputs = report_paths(join_path(editions, _label(month)))
+        return run_batch(data.spark, current, outputs, transactions=known, activity=known_activity)
 
 
 def months_to_close(data: DataFolder) -> list[date]:

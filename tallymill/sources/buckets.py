@@ -27,25 +27,31 @@ class Bucketed:
     def store(cls, rows: DataFrame, spread: KeySpread, folder: str) -> "Bucketed":
         """Write `rows` below a new folder, which must stay for as long as they are read."""
         ordinary, hot = spread.split(rows)
-        parts = [_write_buckets(ordinary, spread, join_path(folder, "buckets"))]
-        if hot is not None:
+        dealt = ordinary.repartition(spread.tasks, *spread.keys)
+        return cls(spread, [dealt] if hot is None else [dealt, hot]).save(folder)
+
+    def save(self, folder: str) -> "Bucketed":
+        """Like `store`, for the result of `transform`. Each part is written as it lies, without a shuffle."""
+        parts = [_write_buckets(self.parts[0], self.spread, join_path(folder, "buckets"))]
+        if self.spread.hot:
+            hot = self.parts[1]
             write_once(hot, join_path(folder, "hot"))
-            parts.append(read_table(rows.sparkSession, join_path(folder, "hot"), rows.schema))
-        return cls(spread, parts)
+            parts.append(read_table(hot.sparkSession, join_path(folder, "hot"), hot.schema))
+        return Bucketed(self.spread, parts)
 
     @property
     def rows(self) -> DataFrame:
         return stack(self.parts)
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Bucketed":
-        """Filter or project every part, leaving the keys as they are."""
+        """Filter, project or aggregate every part, leaving the keys as they are."""
         return Bucketed(self.spread, [change(part) for part in self.parts])
 
 
 def _write_buckets(rows: DataFrame, spread: KeySpread, path: str) -> DataFrame:
     """Spark learns of buckets only through its catalog. The entry can go as soon as the scan has been resolved."""
     spark, name = rows.sparkSession, f"tallymill_{uuid.uuid4().hex}"
-    writer = table_writer(rows.repartition(spread.tasks, *spread.keys)).option("path", path)
+    writer = table_writer(rows).option("path", path)
     try:
         writer.bucketBy(spread.tasks, *spread.keys).sortBy(*spread.keys).saveAsTable(name)
         return spark.table(name).select(*rows.columns)

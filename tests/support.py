@@ -136,6 +136,12 @@ def shuffled_columns(*plans):
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+def scanned_columns(*plans):
+    """The set of columns that each Parquet scan in some formatted plans reads."""
+    outputs = re.findall(r"\) Scan parquet.*\nOutput \[\d+\]: (.*)", "\n".join(plans))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in outputs]
+
+
 def chosen_task_counts(plan):
     """The number of tasks after each shuffle by key that does not leave it to the session."""
     return [int(tasks) for tasks in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)]

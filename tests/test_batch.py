@@ -155,6 +155,18 @@ def test_a_single_merged_row_is_found_behind_many_unmatched_ones(spark):
     assert not has_merged_rows(bank(spark, strays, ACCOUNTS, CUSTOMERS))
 
 
+def test_a_stray_account_in_front_does_not_cause_a_join_of_the_tables(spark, monkeypatch):
+    monkeypatch.setattr("tallymill.plans.merge.holder_copies", lambda _: pytest.fail("The tables were joined."))
+    strays = [("9", "", "2020-01-01", "1.00", "fee")] * 100
+    assert has_merged_rows(bank(spark, strays + TRANSACTIONS, ACCOUNTS, CUSTOMERS))
+
+
+def test_a_merged_row_is_found_behind_both_stray_transactions_and_idle_customers(spark):
+    strays = [("9", "", "2020-01-01", "1.00", "fee")] * 100
+    idle = [(f"idle{number}", "name", "2019-01-01") for number in range(100)]
+    assert has_merged_rows(bank(spark, strays + TRANSACTIONS, ACCOUNTS, idle + CUSTOMERS))
+
+
 def test_the_largest_merged_row_is_found_below_many_larger_unmatched_ones(spark):
     strays = [("9", f"stray{number}", "2020-01-01", f"{5000 + number}", "fee") for number in range(500)]
     largest = enrich_tables(bank(spark, strays + TRANSACTIONS, ACCOUNTS, CUSTOMERS), "largest_transactions")

@@ -7,7 +7,7 @@ import pytest
 from tallymill.plans.monthly_close import close_month, monthly_close_run
 from tallymill.sources.tables import DataFolder
 from tests.small_bank import TABLES
-from tests.support import shuffled_columns, texts, write_data_folder
+from tests.support import assert_result_of, scanned_columns, shuffled_columns, texts, write_data_folder
 
 HISTORY = [("1", "solo", "2021-09-01", "1.00", "deposit")] * 2 + [("2", "solo", "2021-09-02", "10.00", "deposit")]
 FEED = [
@@ -33,6 +33,31 @@ def test_all_closes_together_shuffle_transactions_once_by_id_and_once_by_account
     assert not spark.catalog.listTables(pattern="tallymill_*")
 
 
+def test_the_summaries_of_all_closes_share_one_pass_over_the_transactions(spark, data_dir, written_plans):
+    monthly_close_run(spark, data_dir)
+    scans = scanned_columns(*(plan for plan in written_plans if "classification" not in plan))
+    assert sum({"transaction_date", "known_from"} <= columns for columns in scans) == 1
+
+
+@pytest.mark.usefixtures("no_broadcasts", "small_tasks", "small_hot_keys")
+def test_shared_sums_follow_corrections_among_repeated_incomplete_and_hot_rows(spark, tmp_path):
+    busy = [(f"b{number}", "joint", "2021-08-01", "2.50", "Withdrawal") for number in range(300)]
+    odd = [
+        (None, "solo", "2021-06-01", "7.00", "deposit"),
+        ("4", None, "2021-06-01", "7.00", "deposit"),
+        ("5", "solo", "2021-06-01", "7.00", None),
+        ("6", "solo", "2021-07-01", "8.00", ""),
+    ]
+    corrections = [
+        (6, "2021-11-04", "5", "solo", "2021-05-01", "7.00", "fee"),
+        (7, "2021-11-04", "6", "", "2021-07-01", "8.00", ""),
+        (8, "2021-11-04", "b0", "solo", "2021-08-01", "2.50", "deposit"),
+    ]
+    rows = TABLES | {"bank_transactions": HISTORY + busy + odd * 2, "transaction_feed": FEED + corrections}
+    data_dir = write_data_folder(tmp_path / "data", **rows)
+    assert_result_of(monthly_close_run, data_dir, monthly_close_run(spark, data_dir))
+
+
 def test_a_month_closed_alone_knows_no_later_message(spark, data_dir, tmp_path):
     edition = close_month(DataFolder(spark, data_dir), date(2021, 10, 15), str(tmp_path / "editions"))
     rows = edition["classified_data"].select("transaction_id", "amount")
