@@ -21,7 +21,7 @@ from tallymill.functions.classes import DEFAULT_CUTOFFS, Cutoffs
 from tallymill.operators.checks import require_rows
 from tallymill.operators.rows import dates_to_timestamps, stack, stack_named
 from tallymill.plans.analysis import SUMMARIES, analyze_groups, analyze_tables
-from tallymill.plans.enrichment import NO_MERGED_ROWS, classify, enrich_stored, enrich_tables
+from tallymill.plans.enrichment import NO_MERGED_ROWS, ClassTally, classify, enrich_stored, enrich_tables
 from tallymill.plans.journal import Progress
 from tallymill.plans.merge import Holders, account_holders, count_merged_rows, group_by_account, has_merged_rows
 from tallymill.schemas import REPORT_SCHEMAS
@@ -128,8 +128,9 @@ def run_batch(
                 log.warning("No transaction survives the merge; %s left untouched.", ", ".join(reports))
                 return ready
             written = {}
+            tally = cache(lambda: ClassTally.of(written["classified_data"]))
             for name in dict.fromkeys(reports):
-                rows = ready[name] if name in ready else _derived_report(name, tables, written, cutoffs)
+                rows = ready[name] if name in ready else _derived_report(name, tables, written, cutoffs, tally)
                 overwrite_table(rows, output_paths[name], table_format)
                 written |= load_reports(spark, {name: output_paths[name]}, table_format)
                 if on_written:
@@ -147,10 +148,12 @@ def _count_rows(tables: Iterable[DataFrame]) -> int:
     return sum(table.count() for table in tables)
 
 
-def _derived_report(name: str, tables: BankTables, written: Mapping[str, DataFrame], cutoffs: Cutoffs) -> DataFrame:
+def _derived_report(
+    name: str, tables: BankTables, written: Mapping[str, DataFrame], cutoffs: Cutoffs, tally: Callable[[], ClassTally]
+) -> DataFrame:
     """The weekly counts or the largest transactions, without a join if this run has written the classified table."""
     if "classified_data" in written:
-        return enrich_stored(written["classified_data"], name)
+        return enrich_stored(written["classified_data"], name, tally())
     return enrich_tables(tables, name, cutoffs)
 
 

@@ -1,12 +1,15 @@
 """Amount classes on transactions, and the two tables derived from them."""
 
+from dataclasses import dataclass
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.classes import DEFAULT_CUTOFFS, Cutoffs
 from tallymill.functions.dates import utc_date, year_month
 from tallymill.operators.checks import require_columns
-from tallymill.operators.rows import any_of, dates_to_timestamps, drop_incomplete, first_per_key
+from tallymill.operators.rows import any_of, dates_to_timestamps, drop_incomplete, first_per_key, listed_rows
 from tallymill.plans.merge import join_weighted, merge_first_holders, merge_tables
 from tallymill.sources.tables import BankTables, DataFolder
 from tallymill.workspace import checkpoint
@@ -23,11 +26,33 @@ def classify(rows: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
     return rows.withColumn("classification", cutoffs.classify())
 
 
-def count_by_week(classified: DataFrame, copies: Column | None = None) -> DataFrame:
-    """Rows per class and ISO week number. The same week of all years falls together, which shows seasonality."""
+def count_by_week(classified: DataFrame, copies: Column | None = None, *figures: Column) -> DataFrame:
+    """Rows per class and ISO week number, with any further aggregates.
+
+    The same week of all years falls together, which shows seasonality.
+    """
     week = F.weekofyear(utc_date("transaction_date")).alias("week_number")
     count = F.count("*") if copies is None else F.sum(copies)
-    return dates_to_timestamps(classified).groupBy("classification", week).agg(count.alias("transaction_count"))
+    weeks = dates_to_timestamps(classified).groupBy("classification", week)
+    return weeks.agg(count.alias("transaction_count"), *figures)
+
+
+@dataclass(frozen=True)
+class ClassTally:
+    """What one pass over complete classified rows tells: the `weekly` counts, and each class's greatest amount."""
+
+    weekly: DataFrame
+    peaks: dict[str, Decimal]
+
+    @classmethod
+    def of(cls, classified: DataFrame) -> "ClassTally":
+        by_week = count_by_week(classified, None, F.max("amount").alias("peak"))
+        # A class has at most 53 weeks, however large the table.
+        weeks, peaks = by_week.collect(), {}
+        for week in weeks:
+            peaks[week.classification] = max(week.peak, peaks.get(week.classification, week.peak))
+        counts = [week[:-1] for week in weeks]
+        return cls(listed_rows(classified.sparkSession, counts, by_week.drop("peak").schema), peaks)
 
 
 def largest_per_class(classified: DataFrame) -> DataFrame:
@@ -59,13 +84,16 @@ def enrich_tables(tables: BankTables, name: str, cutoffs: Cutoffs = DEFAULT_CUTO
     return classify(merge_tables(tables, check_inputs=False), cutoffs)
 
 
-def enrich_stored(classified: DataFrame, name: str) -> DataFrame:
-    """The weekly counts or the largest transactions from a stored classified table, without any join."""
+def enrich_stored(classified: DataFrame, name: str, tally: ClassTally | None = None) -> DataFrame:
+    """The weekly counts or the largest transactions from a stored classified table, without any join.
+
+    The table's `tally` spares each of them a pass over it.
+    """
     if name == "weekly_aggregates":
-        return count_by_week(classified)
+        return tally.weekly if tally else count_by_week(classified)
     # Finding the greatest amounts takes no sort. Only the rows that hold them are then ranked.
-    peaks = classified.groupBy("classification").agg(F.max("amount")).collect()
-    return largest_per_class(classified.where(F.col("amount").isin([amount for _, amount in peaks])))
+    peaks = tally.peaks if tally else dict(classified.groupBy("classification").agg(F.max("amount")).collect())
+    return largest_per_class(classified.where(F.col("amount").isin([*peaks.values()])))
 
 
 def _find_largest(tables: BankTables, cutoffs: Cutoffs) -> DataFrame:

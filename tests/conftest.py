@@ -62,6 +62,24 @@ def written_plans(monkeypatch):
     return plans
 
 
+@pytest.fixture
+def queried_plans(spark, monkeypatch):
+    """Collects the plan of every table that is counted, collected or checkpointed as a whole."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def run(rows):
+            if "CollectLimit" not in (plan := formatted_plan(rows)):
+                plans.append(plan)
+            return action(rows)
+
+        return run
+
+    for name in ("count", "collect", "checkpoint"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    return plans
+
+
 @pytest.fixture
 def many_tasks(spark):
     """Keep small data spread over several partitions."""

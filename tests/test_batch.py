@@ -17,7 +17,16 @@ from tallymill.plans.journal import read_journal
 from tallymill.plans.merge import group_by_account, has_merged_rows, merge_tables
 from tallymill.sources.tables import BankTables, DataFolder, load_bank
 from tests.small_bank import ACCOUNTS, CUSTOMERS, TABLES, TRANSACTIONS
-from tests.support import bank, file_stamps, formatted_plan, physical_plan, shuffled_columns, texts, write_data_folder
+from tests.support import (
+    bank,
+    file_stamps,
+    formatted_plan,
+    physical_plan,
+    scanned_columns,
+    shuffled_columns,
+    texts,
+    write_data_folder,
+)
 
 MERGED_COLUMNS = (
     "customer_id:string,account_id:string,transaction_id:string,transaction_date:timestamp,amount:decimal(18,2),"
@@ -60,6 +69,18 @@ EXPECTED_ROWS = {
     "weekly_aggregates": ["high 52 1", "low 1 1", "low 5 1", "medium 1 4"],
     "largest_transactions": ["1 ada high", "2 ada low", "5 ada medium"],
 }
+# Made up for the tests: a tie in another week, empty texts, null keys, and rows that come twice.
+ODD_TABLES = {
+    "bank_transactions": [
+        *TRANSACTIONS * 2,
+        ("", "joint", "2023-06-01", "1000.01", ""),
+        (None, "solo", "2023-06-01", "7000.00", "deposit"),
+        ("9", None, "2023-06-01", "7000.00", "deposit"),
+        ("9", "solo", None, "7000.00", "deposit"),
+    ],
+    "bank_accounts": [*ACCOUNTS, ACCOUNTS[0], (None, "ada", "savings", "1.00"), ("solo", None, "savings", "1.00")],
+    "bank_customers": [*CUSTOMERS, CUSTOMERS[1], (None, "Di Moor", "2019-05-05")],
+}
 
 
 def assert_reports(reports, names=REPORTS):
@@ -224,6 +245,25 @@ def test_an_account_with_very_many_holders_is_spread_without_moving_the_others(s
         assert texts(rows) == texts(expected[name])
 
 
+def test_a_run_repeats_no_pass_over_the_transactions_or_the_classified_table(
+    spark, stored, outputs, written_plans, queried_plans
+):
+    run_batch(spark, stored(), outputs)
+    scans = scanned_columns(*written_plans, *queried_plans)
+    # Transactions are counted, stored, summed and merged. The classified table is tallied and searched.
+    assert sum("transaction_date" in columns and "classification" not in columns for columns in scans) == 4
+    assert sum("classification" in columns for columns in scans) == 2
+
+
+@pytest.mark.usefixtures("far_from_utc")
+def test_shared_passes_keep_ties_repeats_and_nulls_as_the_merged_table_has_them(spark, stored, outputs):
+    inputs = stored(**ODD_TABLES)
+    whole = merge_tables(load_bank(spark, inputs))
+    expected = analyze(whole) | enrich(whole)
+    for name, rows in run_batch(spark, inputs, outputs).items():
+        assert texts(rows) == texts(expected[name])
+
+
 def test_an_input_in_parts_is_read_whole_and_every_part_is_checked(spark, stored, outputs, tmp_path):
     parts = [stored(bank_transactions=rows)["transactions"] for rows in (TRANSACTIONS[:2], TRANSACTIONS[2:])]
     inputs = stored() | {"transactions": parts}
