Count a journal's rows from what the run already has

Symptom: batch_run_journal went back to the raw transactions for each stage's row count, and the export then worked out the same two reports again.
Evidence: the load, transform and enrich counts made five passes over the transactions, and the run without customers started a full join only to learn that nothing merges.
Fix: count merged rows from the stored monthly sums, reuse the load count to size the buckets, export the weekly counts and largest transactions that were counted, and skip the join when accounts or customers have no complete row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1766 -> 1158 s, shuffle 1.71 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 8.73 -> 4.28 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 218 MB; at 6 GB of input CPU 8507 -> 6703 s, shuffle 15.97 -> 9.57 GB, spill 0.00 -> 0.00 GB, read 53.76 -> 25.76 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1686 -> 1504 s, shuffle 1.51 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 8.45 -> 4.16 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 218 MB.

@@ -89,8 +89,8 @@ class KeySpread:
     hot: dict[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "KeySpread":
-        spark, row_count = rows.sparkSession, rows.count()
+    def of(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> "KeySpread":
+        spark, row_count = rows.sparkSession, rows.count() if row_count is None else row_count
         busy_cores = min(spark.sparkContext.defaultParallelism, row_count // _LEAST_ROWS_PER_TASK + 1)
         tasks = min(max(ceil(row_count / ROWS_PER_TASK.value(spark)), busy_cores), MAX_PIECES)
         fineness = min(ceil(tasks * PIECES_PER_TASK / piece_count(spark)), _MAX_SPREAD_FINENESS)

@@ -21,7 +21,7 @@ from tallymill.functions.classes import DEFAULT_CUTOFFS, Cutoffs
 from tallymill.operators.checks import require_rows
 from tallymill.operators.rows import dates_to_timestamps, stack, stack_named
 from tallymill.plans.analysis import SUMMARIES, analyze_groups, analyze_tables
-from tallymill.plans.enrichment import NO_MERGED_ROWS, ClassTally, classify, enrich_stored, enrich_tables
+from tallymill.plans.enrichment import NO_MERGED_ROWS, ClassTally, classify, enrich_stored, enrich_tables, tally_groups
 from tallymill.plans.journal import Progress
 from tallymill.plans.merge import Holders, account_holders, count_merged_rows, group_by_account, has_merged_rows
 from tallymill.schemas import REPORT_SCHEMAS
@@ -96,39 +96,51 @@ def run_batch(
             sources = [part for name in input_paths if input_paths[name] for part in input_parts(input_paths, name)]
             for name in reports:
                 protect_inputs(spark, filter(None, [*sources, journal]), output_paths[name])
-            stage.count_rows = lambda: _count_rows(table for _, table in tables.items())
+            transaction_rows = cache(tables.transactions.count)
+            stage.count_rows = lambda: transaction_rows() + _count_rows([tables.accounts, tables.customers])
 
         with progress.stage("transform") as stage:
             if not (any_merged := has_merged_rows(tables)):
                 require_rows(tables.items())
             if by_account := any_merged and bool(summaries) and "classified_data" in reports:
                 folder = scratch.enter_context(scratch_folder(spark, "batch"))
-                groups = group_by_account(tables, folder, transactions, activity)
+                to_store = None if transactions else transaction_rows()
+                groups = group_by_account(tables, folder, transactions, activity, to_store)
             else:
                 groups = [(tables, Holders.of(account_holders(tables)))] if "classified_data" in reports else []
-            stage.count_rows = cache(lambda: count_merged_rows(tables))
+            sums = stack(group.activity for group, _ in groups) if by_account else None
+            stage.count_rows = cache(lambda: count_merged_rows(tables, sums))
             merged_rows = stage.count_rows
 
         with progress.stage("analyze") as stage:
             ready = analyze_groups(groups, summaries) if by_account else analyze_tables(tables, summaries)
             stage.count_rows = lambda: _count_rows(ready.values())
 
+        written = {}
+
+        @cache
+        def tally() -> ClassTally:
+            """A journal needs this before the classified table has been written. The export then takes it over."""
+            classified = written.get("classified_data")
+            return tally_groups(tables, groups, cutoffs) if classified is None else ClassTally.of(classified)
+
+        def count_enrichment(name: str) -> int:
+            if name in ready:
+                return merged_rows()
+            return enrich_tables(tables, name, cutoffs, tally() if set(reports) == set(REPORTS) else None).count()
+
         with progress.stage("enrich") as stage:
             if enrichments and not any_merged:
                 raise ValueError(NO_MERGED_ROWS)
             if groups:
                 merged = stack(holders.merge(group.transactions) for group, holders in groups)
                 ready["classified_data"] = classify(dates_to_timestamps(merged), cutoffs)
-            stage.count_rows = lambda: sum(
-                merged_rows() if name in ready else enrich_tables(tables, name, cutoffs).count() for name in enrichments
-            )
+            stage.count_rows = lambda: sum(map(count_enrichment, enrichments))
 
         with progress.stage("export", table_format) as stage:
             if not any_merged:
                 log.warning("No transaction survives the merge; %s left untouched.", ", ".join(reports))
                 return ready
-            written = {}
-            tally = cache(lambda: ClassTally.of(written["classified_data"]))
             for name in dict.fromkeys(reports):
                 rows = ready[name] if name in ready else _derived_report(name, tables, written, cutoffs, tally)
                 overwrite_table(rows, output_paths[name], table_format)
@@ -145,7 +157,8 @@ def run_batch(
 
 
 def _count_rows(tables: Iterable[DataFrame]) -> int:
-    return sum(table.count() for table in tables)
+    marks = [table.select(F.lit(True).alias("is_row")) for table in tables]
+    return stack(marks).count() if marks else 0
 
 
 def _derived_report(

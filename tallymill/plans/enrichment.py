@@ -1,16 +1,17 @@
 """Amount classes on transactions, and the two tables derived from them."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.classes import DEFAULT_CUTOFFS, Cutoffs
 from tallymill.functions.dates import utc_date, year_month
 from tallymill.operators.checks import require_columns
-from tallymill.operators.rows import any_of, dates_to_timestamps, drop_incomplete, first_per_key, listed_rows
-from tallymill.plans.merge import join_weighted, merge_first_holders, merge_tables
+from tallymill.operators.rows import any_of, dates_to_timestamps, drop_incomplete, first_per_key, listed_rows, stack
+from tallymill.plans.merge import Holders, join_weighted, merge_first_holders, merge_tables
 from tallymill.sources.tables import BankTables, DataFolder
 from tallymill.workspace import checkpoint
 
@@ -39,14 +40,18 @@ def count_by_week(classified: DataFrame, copies: Column | None = None, *figures:
 
 @dataclass(frozen=True)
 class ClassTally:
-    """What one pass over complete classified rows tells: the `weekly` counts, and each class's greatest amount."""
+    """What one pass over complete classified rows tells: the `weekly` counts, and each class's greatest amount.
+
+    It also keeps the `largest` transactions, if those have been found already.
+    """
 
     weekly: DataFrame
     peaks: dict[str, Decimal]
+    largest: DataFrame | None = None
 
     @classmethod
-    def of(cls, classified: DataFrame) -> "ClassTally":
-        by_week = count_by_week(classified, None, F.max("amount").alias("peak"))
+    def of(cls, classified: DataFrame, copies: Column | None = None) -> "ClassTally":
+        by_week = count_by_week(classified, copies, F.max("amount").alias("peak"))
         # A class has at most 53 weeks, however large the table.
         weeks, peaks = by_week.collect(), {}
         for week in weeks:
@@ -75,15 +80,27 @@ def enrich(merged: DataFrame | None, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> dict
     }
 
 
-def enrich_tables(tables: BankTables, name: str, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
-    """One enrichment straight from the bank tables. Only the classified table itself needs all merged rows."""
+def enrich_tables(
+    tables: BankTables, name: str, cutoffs: Cutoffs = DEFAULT_CUTOFFS, tally: ClassTally | None = None
+) -> DataFrame:
+    """One enrichment straight from the bank tables. Only the classified table itself needs all merged rows.
+
+    What a `tally` of these tables holds is not worked out again.
+    """
     if name == "weekly_aggregates":
-        return count_by_week(classify(join_weighted(tables), cutoffs), F.col("copies"))
+        return tally.weekly if tally else count_by_week(classify(join_weighted(tables), cutoffs), F.col("copies"))
     if name == "largest_transactions":
-        return _find_largest(tables, cutoffs)
+        return tally.largest if tally and tally.largest is not None else _find_largest(tables, cutoffs, tally)
     return classify(merge_tables(tables, check_inputs=False), cutoffs)
 
 
+def tally_groups(tables: BankTables, groups: Sequence[tuple[BankTables, Holders]], cutoffs: Cutoffs) -> ClassTally:
+    """The tally of a bank, largest transactions included, from its `group_by_account` and without a merged table."""
+    weighted = stack(join_weighted(group, holders=holders) for group, holders in groups)
+    tally = ClassTally.of(classify(weighted, cutoffs), F.col("copies"))
+    return replace(tally, largest=enrich_tables(tables, "largest_transactions", cutoffs, tally))
+
+
 def enrich_stored(classified: DataFrame, name: str, tally: ClassTally | None = None) -> DataFrame:
     """The weekly counts or the largest transactions from a stored classified table, without any join.
 
@@ -91,18 +108,16 @@ def enrich_stored(classified: DataFrame, name: str, tally: ClassTally | None = N
     """
     if name == "weekly_aggregates":
         return tally.weekly if tally else count_by_week(classified)
+    if tally and tally.largest is not None:
+        return tally.largest
     # Finding the greatest amounts takes no sort. Only the rows that hold them are then ranked.
     peaks = tally.peaks if tally else dict(classified.groupBy("classification").agg(F.max("amount")).collect())
     return largest_per_class(classified.where(F.col("amount").isin([*peaks.values()])))
 
 
-def _find_largest(tables: BankTables, cutoffs: Cutoffs) -> DataFrame:
-    """Merge only the leading transactions of each class, and all of them if the leaders of a class have no holder."""
-
-    def largest_of(candidates: BankTables) -> DataFrame:
-        return largest_per_class(classify(merge_first_holders(candidates), cutoffs))
-
-    leading_ranges = (
+def _leading_ranges(tables: BankTables, cutoffs: Cutoffs) -> list[Row]:
+    """Each class with the least and the greatest amount of its leading transactions."""
+    return (
         classify(drop_incomplete(tables.transactions), cutoffs)
         .groupBy("classification", F.pmod(F.hash("account_id"), F.lit(_LEADING_ACCOUNTS)))
         .agg(F.max("amount").alias("peak"))
@@ -110,6 +125,18 @@ def _find_largest(tables: BankTables, cutoffs: Cutoffs) -> DataFrame:
         .agg(F.min("peak"), F.max("peak"))
         .collect()
     )
+
+
+def _find_largest(tables: BankTables, cutoffs: Cutoffs, tally: ClassTally | None) -> DataFrame:
+    """Merge only the leading transactions of each class, and all of them if the leaders of a class have no holder."""
+
+    def largest_of(candidates: BankTables) -> DataFrame:
+        return largest_per_class(classify(merge_first_holders(candidates), cutoffs))
+
+    if tally:
+        leading_ranges = [(label, peak, peak) for label, peak in tally.peaks.items()]
+    else:
+        leading_ranges = _leading_ranges(tables, cutoffs)
     is_leading = any_of(F.col("amount").between(least, most) for _, least, most in leading_ranges)
     found = checkpoint(largest_of(tables.where(is_leading)))
     return found if found.count() == len(leading_ranges) else largest_of(tables)

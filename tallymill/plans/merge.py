@@ -79,9 +79,13 @@ class Holders:
             *(column for column in self.rows.columns if column not in keys),
         )
 
+    def copies(self, *details: str) -> DataFrame:
+        """Like `holder_copies`, from these rows."""
+        return self.rows.groupBy("account_id", *details).agg(F.count("*").alias("copies"))
+
     def credit(self, summary: DataFrame, *details: str) -> DataFrame:
         """Like `credit_holders`, from these rows."""
-        copies = self.rows.groupBy("account_id", *details).agg(F.count("*").alias("copies"))
+        copies = self.copies(*details)
         if self.in_buckets:
             return copies.join(summary, "account_id")
         return salted_join(copies, summary, ["account_id"], sample_from=self.rows)
@@ -114,16 +118,20 @@ class AccountGroup(BankTables):
 
 
 def group_by_account(
-    tables: BankTables, folder: str, transactions: Bucketed | None = None, activity: Bucketed | None = None
+    tables: BankTables,
+    folder: str,
+    transactions: Bucketed | None = None,
+    activity: Bucketed | None = None,
+    transaction_count: int | None = None,
 ) -> list[tuple[AccountGroup, Holders]]:
     """Store transactions, monthly sums and holders alike by account below `folder`, as groups that share no account.
 
     The first group, of ordinary accounts, can then be summed up and merged without a shuffle. Accounts with very many
     transactions or very many holders form groups of their own. Pass `transactions` that are stored already, and with
-    them their `activity` if that is stored too.
+    them their `activity` if that is stored too. Others are counted first, unless their `transaction_count` is known.
     """
     if transactions is None:
-        spread = KeySpread.of(tables.transactions, ["account_id"])
+        spread = KeySpread.of(tables.transactions, ["account_id"], transaction_count)
         transactions = Bucketed.store(drop_incomplete(tables.transactions), spread, join_path(folder, "transactions"))
     if activity is None:
         activity = transactions.transform(sum_activity).save(join_path(folder, "activity"))
@@ -170,6 +178,8 @@ def has_merged_rows(tables: BankTables) -> bool:
 
     if not follow(follow(transactions, "account_id", accounts), "customer_id", customers).isEmpty():
         return True
+    if customers.isEmpty() or accounts.isEmpty():
+        return False
     # Transactions that are sorted by account begin with only one or two ids, which may well be stray ones.
     if not follow(follow(customers, "customer_id", accounts), "account_id", transactions).isEmpty():
         return True
@@ -190,9 +200,15 @@ def first_holders(tables: BankTables) -> DataFrame:
     return first_per_key(_join_accounts(tables, customers), ["account_id"], ["customer_id", *HOLDER_DETAILS])
 
 
-def join_weighted(tables: BankTables, *details: str) -> DataFrame:
-    """Like `join_tables`, but merged rows that agree in the named holder columns stay one row with `copies`."""
-    return join_holders(tables.transactions, holder_copies(tables, *details))
+def join_weighted(tables: BankTables, *details: str, holders: Holders | None = None) -> DataFrame:
+    """Like `join_tables`, but merged rows that agree in the named holder columns stay one row with `copies`.
+
+    Pass the `holders` if they are at hand, so that accounts and customers need not be joined again.
+    """
+    if holders is None:
+        return join_holders(tables.transactions, holder_copies(tables, *details))
+    copies = holders.copies(*details)
+    return Holders(copies, holders.is_small or fits_broadcast(copies), holders.in_buckets).merge(tables.transactions)
 
 
 def credit_holders(summary: DataFrame, tables: BankTables, *details: str) -> DataFrame:
@@ -220,9 +236,12 @@ def merged_total(column: str) -> Column:
     return or_zero(merged_sum(column))
 
 
-def count_merged_rows(tables: BankTables) -> int:
-    """The number of merged rows, without forming them."""
-    by_account = drop_incomplete(tables.transactions).groupBy("account_id").count()
+def count_merged_rows(tables: BankTables, activity: DataFrame | None = None) -> int:
+    """The number of merged rows, without forming them. Given the transactions' `activity`, it reads none of them."""
+    if activity is None:
+        by_account = drop_incomplete(tables.transactions).groupBy("account_id").count()
+    else:
+        by_account = activity.groupBy("account_id").agg(F.sum("rows").alias("count"))
     return credit_holders(by_account, tables).agg(merged_sum("count")).first()[0] or 0
 
 

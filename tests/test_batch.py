@@ -329,6 +329,41 @@ def test_a_failure_is_logged_and_raised(spark, stored, outputs, caplog):
     assert "The batch job failed." in caplog.messages
 
 
+def test_a_journaled_run_exports_the_enrichments_that_it_has_counted(
+    spark, stored, outputs, tmp_path, written_plans, queried_plans
+):
+    reports = run_batch(spark, stored(), outputs, journal=str(tmp_path / "journal"))
+    scans = scanned_columns(*written_plans, *queried_plans)
+    # Transactions are counted, stored, summed, tallied, searched and merged.
+    assert sum("transaction_date" in columns and "classification" not in columns for columns in scans) == 6
+    assert not any("classification" in columns for columns in scans)
+    assert_reports(reports)
+
+
+def test_a_bank_without_customers_is_not_joined_to_learn_that_nothing_merges(spark, monkeypatch):
+    monkeypatch.setattr("tallymill.plans.merge.holder_copies", lambda _: pytest.fail("The tables were joined."))
+    assert not has_merged_rows(bank(spark, TRANSACTIONS, ACCOUNTS, []))
+
+
+@pytest.mark.usefixtures("no_broadcasts", "small_tasks", "small_hot_keys")
+def test_a_journal_counts_busy_and_crowded_accounts_and_odd_rows_in_full(spark, stored, outputs, tmp_path):
+    rows = {name: [*table, *ODD_TABLES[name]] for name, table in many_accounts(crowd=300).items()}
+    rows["bank_transactions"] += [("0", "joint", "2020-03-01", "3.00", "fee")] * 600
+    inputs, journal = stored(**rows), str(tmp_path / "journal")
+    whole = merge_tables(load_bank(spark, inputs)).checkpoint()
+    expected = {name: texts(report) for name, report in (analyze(whole) | enrich(whole)).items()}
+    written = run_batch(spark, inputs, outputs, journal=journal)
+    assert {name: texts(report) for name, report in written.items()} == expected
+    sizes = [len(report) for report in expected.values()]
+    assert dict(read_journal(spark, journal).select("stage", "row_count").collect()) == {
+        "load": sum(map(len, rows.values())),
+        "transform": len(expected["classified_data"]),
+        "analyze": sum(sizes[:3]),
+        "enrich": sum(sizes[3:]),
+        "export": sum(sizes),
+    }
+
+
 def test_every_stage_is_logged_and_every_run_journaled(spark, stored, outputs, tmp_path, caplog):
     journal = str(tmp_path / "journal")
     with caplog.at_level(logging.INFO, "tallymill.plans.journal"):
